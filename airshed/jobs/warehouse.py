@@ -74,14 +74,16 @@ def build_days(
 def build_pending_days(
     lake: Lake,
     warehouse: Warehouse,
-    state: JobState,
-    run_number: int | None = None,
+    state: JobState | None,
     start: date | None = None,
+    run_number: int | None = None,
 ) -> list[date]:
-    """Build the lake's days from the date cursor on, or from ``start``, and move the cursor."""
+    """Build the lake's days from ``start`` or the date cursor on, and then move the cursor."""
     lake.recover()
-    days = build_days(lake.since(start or state.date_cursor.get()), warehouse, run_number)
-    advance_date_cursor(days, state)
+    first_day = start or (state.date_cursor.get() if state else None)
+    days = build_days(lake.since(first_day), warehouse, run_number)
+    if state:
+        advance_date_cursor(days, state)
     return days
 
 

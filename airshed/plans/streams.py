@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airshed import schemas
 from airshed.operators.live import recent_readings
-from airshed.operators.stations import index_baselines
 from airshed.session import concurrently
 from airshed.sources.files import Folder
 from airshed.sources.lake import Lake
@@ -22,7 +21,7 @@ from airshed.sources.tables import Table, read_table
 from airshed.sources.topic import FolderTopic
 from airshed.sources.warehouse import Warehouse
 from airshed.streaming import alerts, grid, ingest, stations
-from airshed.streaming.runner import in_arrival_order, replay
+from airshed.streaming.runner import ONCE, in_arrival_order, replay
 
 _DELIVERIES = 2
 
@@ -49,7 +48,7 @@ def _replay_topic(
     replay(
         _message_parts(home.spark, data_dir, parts),
         topic.publish,
-        lambda: start(topic.stream(), *arguments, home / "checkpoint", interval=None),
+        lambda: start(topic.stream(), *arguments, home / "checkpoint", ONCE),
     )
 
 
@@ -72,8 +71,8 @@ def station_feed_end_to_end_job(
     replay(
         in_arrival_order(polls, F.unix_micros("polled_at"), _DELIVERIES),
         landing.append,
-        lambda: ingest.start_producer([landing.stream()], topic, home / "producer", interval=None),
-        lambda: ingest.start_consumer(topic.stream(), table, home / "consumer", interval=None),
+        lambda: ingest.start_producer([landing.stream()], topic, home / "producer", ONCE),
+        lambda: ingest.start_consumer(topic.stream(), table, home / "consumer", ONCE),
     )
     return recent_readings(table.read(), now)
 
@@ -130,10 +129,8 @@ def stream_aqi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_baseline_excess(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages whose index is above the 95th percentile of their station's history."""
     home = scratch_folder(spark, "excess")
-    baselines = Table(home / "baselines", "uid STRING, baseline_aqi DOUBLE")
-    baselines.overwrite(index_baselines(read_table(spark, data_dir, "station_log")))
-    table = stations.excess_table(home / "excesses")
-    _replay_topic(home, data_dir, stations.start_baseline_excesses, baselines.read(), table)
+    log, table = read_table(spark, data_dir, "station_log"), stations.excess_table(home / "flagged")
+    _replay_topic(home, data_dir, stations.start_baseline_excesses, log, table)
     return table.read()
 
 
@@ -156,7 +153,7 @@ def stream_station_grid_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def start() -> StreamingQuery:
         streams = topic.stream(), landing.stream()
-        return grid.start_grid_pairing(*streams, table, home / "checkpoint", interval=None)
+        return grid.start_grid_pairing(*streams, table, home / "checkpoint", ONCE)
 
     replay(zip(_message_parts(spark, data_dir), _reading_parts(spark, data_dir)), deliver, start)
     return table.read()
@@ -169,6 +166,6 @@ def stream_daily_avg_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(
         _reading_parts(spark, data_dir),
         lake.append,
-        lambda: grid.start_daily_means(lake, warehouse, home / "checkpoint", interval=None),
+        lambda: grid.start_daily_means(lake, warehouse, home / "checkpoint", ONCE),
     )
     return warehouse.daily_avg.read().drop("location_id", "run_number")

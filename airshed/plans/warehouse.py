@@ -82,7 +82,7 @@ def star_schema_incremental_job(
     arrivals = during(readings, end=second_run_from), during(readings, start=second_run_from)
     for run_number, arrived in enumerate(arrivals, start=1):
         lake.append(arrived)
-        jobs.build_pending_days(lake, warehouse, state, run_number)
+        jobs.build_pending_days(lake, warehouse, state, run_number=run_number)
     cursor = F.lit(state.date_cursor.get()).cast("date").alias("next_cursor")
     return warehouse.daily_avg.read().select("date_id", *POINT, *DAILY_MEANS, "run_number", cursor)
 

@@ -64,7 +64,7 @@ def start_alerts(
     messages: DataFrame,
     table: AlertTable,
     checkpoint: Folder,
-    interval: str | None = DEFAULT_INTERVAL,
+    interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Keep the alert table up to date from timely messages, which must arrive in sending order."""
 

@@ -61,7 +61,7 @@ def start_cell_index(
     messages: DataFrame,
     table: UpsertTable,
     checkpoint: Folder,
-    interval: str | None = DEFAULT_INTERVAL,
+    interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Keep the hourly station index of each grid cell, over the distinct readings."""
     fields = "uid STRING, measured_at TIMESTAMP, lat DOUBLE, lon DOUBLE, aqi DOUBLE"
@@ -96,7 +96,7 @@ def start_grid_pairing(
     readings: DataFrame,
     table: AppendTable,
     checkpoint: Folder,
-    interval: str | None = DEFAULT_INTERVAL,
+    interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Pair each message with every version of its cell's grid reading at the start of its hour.
 
@@ -131,7 +131,7 @@ def start_grid_pairing(
 
 
 def start_daily_means(
-    lake: Lake, warehouse: Warehouse, checkpoint: Folder, interval: str | None = DEFAULT_INTERVAL
+    lake: Lake, warehouse: Warehouse, checkpoint: Folder, interval: str = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Keep the warehouse's daily means current as files land in the lake.
 

@@ -48,7 +48,7 @@ def distinct_timely(decoded: DataFrame, *columns: str) -> DataFrame:
 
 
 def start_producer(
-    feeds: list[DataFrame], topic: Topic, checkpoint: Folder, interval: str | None = DEFAULT_INTERVAL
+    feeds: list[DataFrame], topic: Topic, checkpoint: Folder, interval: str = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Merge the regional feeds' streams of polls into one topic. Repeats stay."""
     messages = encode_messages(reported_items(reduce(DataFrame.unionByName, feeds)))
@@ -59,7 +59,7 @@ def start_consumer(
     messages: DataFrame,
     table: AppendTable,
     checkpoint: Folder,
-    interval: str | None = DEFAULT_INTERVAL,
+    interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Append one row per message to the station table: late, repeated and unreadable ones too."""
     readings = decode_messages(messages).select(*STATION_COLUMNS)
@@ -71,7 +71,7 @@ def start_dead_letter_split(
     usable: AppendTable,
     dead_letters: AppendTable,
     checkpoint: Folder,
-    interval: str | None = DEFAULT_INTERVAL,
+    interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Put each message into one of two tables: its reading, or its bytes and its first fault."""
     judged = decode_messages(messages).withColumn("reason", message_fault())
@@ -83,7 +83,7 @@ def start_deduplication(
     readings: AppendTable,
     untimely: AppendTable,
     checkpoint: Folder,
-    interval: str | None = DEFAULT_INTERVAL,
+    interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Append each distinct timely reading once, and set the other messages aside."""
     decoded = decode_messages(messages)
@@ -99,7 +99,7 @@ def start_deduplication(
 
 
 def _start_split(
-    rows: DataFrame, kept: AppendTable, aside: AppendTable, checkpoint: Folder, interval: str | None
+    rows: DataFrame, kept: AppendTable, aside: AppendTable, checkpoint: Folder, interval: str
 ) -> StreamingQuery:
     def write(batch_rows: DataFrame, batch: Batch) -> None:
         with cached(batch_rows):

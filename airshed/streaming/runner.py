@@ -14,13 +14,15 @@ from airshed.sources.sinks import Batch
 Part = TypeVar("Part")
 
 DEFAULT_INTERVAL = "10 seconds"
+# In place of an interval: process what has arrived, then end.
+ONCE = "once"
 
 
 def start_writer(
-    writer: DataStreamWriter, checkpoint: Folder, interval: str | None
+    writer: DataStreamWriter, checkpoint: Folder, interval: str
 ) -> StreamingQuery:
-    """Start a query that runs every ``interval``; with none, it ends once it has caught up."""
-    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
+    """Start a query from its checkpoint, with a micro-batch every ``interval``."""
+    trigger = {"availableNow": True} if interval == ONCE else {"processingTime": interval}
     return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
 
 
@@ -28,7 +30,7 @@ def start_batches(
     rows: DataFrame,
     write: Callable[[DataFrame, Batch], None],
     checkpoint: Folder,
-    interval: str | None,
+    interval: str,
     mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch of ``rows`` to ``write``."""

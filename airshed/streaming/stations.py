@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.operators.messages import LIVE_HOURS, decode_messages
-from airshed.operators.stations import numeric_readings, with_numeric_index
+from airshed.operators.stations import index_baselines, numeric_readings, with_numeric_index
 from airshed.schemas import MESSAGE_KEY
 from airshed.session import configured
 from airshed.sources.files import Folder
 from airshed.sources.sinks import AppendTable, Batch, UpsertTable
+from airshed.sources.tables import Table
 from airshed.streaming.ingest import distinct_timely
 from airshed.streaming.runner import DEFAULT_INTERVAL, start_batches
 
@@ -27,7 +28,7 @@ def start_latest_readings(
     messages: DataFrame,
     table: UpsertTable,
     checkpoint: Folder,
-    interval: str | None = DEFAULT_INTERVAL,
+    interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Keep each station's current reading: a revision replaces it, a late older one doesn't.
 
@@ -58,7 +59,7 @@ def start_sliding_statistics(
     messages: DataFrame,
     table: UpsertTable,
     checkpoint: Folder,
-    interval: str | None = DEFAULT_INTERVAL,
+    interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Keep each station's index statistics over six-hour windows that advance hourly."""
     windows = (
@@ -85,7 +86,7 @@ def start_sessions(
     messages: DataFrame,
     closed: AppendTable,
     checkpoint: Folder,
-    interval: str | None = DEFAULT_INTERVAL,
+    interval: str = DEFAULT_INTERVAL,
     gap_hours: int = 2,
 ) -> StreamingQuery:
     """Append each station's periods of steady reporting once no timely reading can extend them.
@@ -133,16 +134,21 @@ def excess_table(folder: Folder) -> AppendTable:
 
 def start_baseline_excesses(
     messages: DataFrame,
-    baselines: DataFrame,
+    log: DataFrame,
     table: AppendTable,
     checkpoint: Folder,
-    interval: str | None = DEFAULT_INTERVAL,
+    interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
-    """Append each message whose index is above its station's ``baseline_aqi``.
+    """Append each message whose index is above its station's baseline in the history ``log``.
 
-    ``baselines`` is read by every micro-batch, so pass a stored table. The join runs as a batch
+    Baselines are learned at the first start and kept with the checkpoint. The join runs as a batch
     query, where Spark broadcasts only a side that is small and splits a busy station's rows.
     """
+    stored = Table(checkpoint / "baselines", "uid STRING, baseline_aqi DOUBLE")
+    if not (stored.folder / "_LEARNED").exists():
+        stored.overwrite(index_baselines(log))
+        stored.folder.mark("_LEARNED")
+    baselines = stored.read()
 
     def write(readings: DataFrame, batch: Batch) -> None:
         above = readings.join(baselines, "uid").where(F.col("aqi") > F.col("baseline_aqi"))
