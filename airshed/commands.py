@@ -116,7 +116,7 @@ def build(
     state: Folder | None = None,
     start: date | None = None,
 ) -> None:
-    """Build the warehouse: all days, those from ``start`` on, or those from the stored cursor on."""
+    """Build the warehouse: all days, or those from ``start`` or the stored cursor on."""
     jobs_state = JobState(state) if state else None
     warehouse_jobs.build_pending_days(Lake(lake), Warehouse(warehouse, format), jobs_state, start)
 
@@ -207,7 +207,9 @@ def live_page(
     spark: SparkSession, table: Folder, now: datetime | None = None, hours: float = LIVE_HOURS
 ) -> DataFrame:
     """Report the station table's distinct readings of the last hours."""
-    return live.recent_readings(ingest.station_table(table).read(), now or datetime.now(UTC), hours)
+    now = now or datetime.now(UTC)
+    log = ingest.station_table(table).read(live.trailing_days(now, hours))
+    return live.recent_readings(log, now, hours)
 
 
 def train(
@@ -279,7 +281,7 @@ def split(
     keep: Literal["usable", "distinct"] = "usable",
     interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
-    """Stream the usable or the distinct timely readings into a table, and set other messages aside."""
+    """Stream the usable or the distinct timely readings into a table; set the rest aside."""
     start = ingest.start_dead_letter_split if keep == "usable" else ingest.start_deduplication
     tables = ingest.station_table(table), ingest.set_aside_table(set_aside)
     return start(open_topic(spark, topic).stream(), *tables, checkpoint, interval)

@@ -18,14 +18,10 @@ class Band(NamedTuple):
     index_low: int
     index_high: int
 
-    def covers(self, value: str) -> str:
-        """SQL that tells whether ``value`` lies in this band."""
-        return f"{value} >= {self.low!r}D AND {value} <= {self.high!r}D"
-
-    def index(self, value: str) -> str:
-        """SQL for the index of ``value`` on this band's line."""
-        slope = (self.index_high - self.index_low) / (self.high - self.low)
-        return f"{slope!r}D * ({value} - {self.low!r}D) + {self.index_low}"
+    @property
+    def slope(self) -> float:
+        """Index points per unit of concentration."""
+        return (self.index_high - self.index_low) / (self.high - self.low)
 
 
 # US EPA breakpoints (2012 edition) for PM2.5, in micrograms per cubic metre.
@@ -55,6 +51,7 @@ _CONCENTRATIONS = {
 }
 # Micrograms per cubic metre in one unit of those tables: molar mass over 24.45 litres (25 Celsius).
 _MICROGRAMS_PER_UNIT = {
+    "pm10": 1.0,
     "o3": 48.00 / 24.45,
     "so2": 64.07 / 24.45,
     "no2": 46.01 / 24.45,
@@ -62,16 +59,21 @@ _MICROGRAMS_PER_UNIT = {
 }
 BANDS = {"pm2_5": PM25_BANDS} | {
     pollutant: tuple(
-        band._replace(low=low, high=high) for band, (low, high) in zip(PM25_BANDS, ranges)
+        band._replace(low=low * unit, high=high * unit)
+        for band, (low, high) in zip(PM25_BANDS, _CONCENTRATIONS[pollutant])
     )
-    for pollutant, ranges in _CONCENTRATIONS.items()
+    for pollutant, unit in _MICROGRAMS_PER_UNIT.items()
 }
 
 
 def pm25_aqi_sql(concentration: str, unmatched: float | None = FALLBACK_AQI) -> str:
     """The SQL text of :func:`pm25_aqi`."""
     value = f"({concentration})"
-    cases = [f"WHEN {band.covers(value)} THEN {band.index(value)}" for band in PM25_BANDS]
+    cases = [
+        f"WHEN {value} >= {band.low!r}D AND {value} <= {band.high!r}D "
+        f"THEN {band.slope!r}D * ({value} - {band.low!r}D) + {band.index_low}"
+        for band in PM25_BANDS
+    ]
     if unmatched is not None:
         cases.append(f"WHEN {value} IS NOT NULL THEN {float(unmatched)!r}D")
     return f"CASE {' '.join(cases)} END"
@@ -107,10 +109,12 @@ def sub_index(pollutant: str) -> Column:
     Unlike :func:`pm25_aqi` it never falls as the concentration rises: a value between two bands
     takes the top of the lower one, and one beyond the scale takes 500. Negative values give null.
     """
-    value = f"({pollutant} / {_MICROGRAMS_PER_UNIT.get(pollutant, 1.0)!r}D)"
-    cases = [
-        f"WHEN {value} >= {band.high!r}D THEN {band.index_high}D "
-        f"WHEN {value} >= {band.low!r}D THEN {band.index(value)}"
+    # One formula over a looked-up band: seven inlined formulas for each of six pollutants would
+    # make a generated method too large for the JVM to compile.
+    cases = " ".join(
+        f"WHEN {pollutant} >= {band.low!r}D THEN struct({band.low!r}D AS low, "
+        f"{band.slope!r}D AS slope, {band.index_low} AS base, {band.index_high} AS top)"
         for band in reversed(BANDS[pollutant])
-    ]
-    return F.expr(f"CASE {' '.join(cases)} END")
+    )
+    line = f"least(band.slope * ({pollutant} - band.low) + band.base, band.top)"
+    return F.expr(f"transform(array(CASE {cases} END), band -> {line})[0]")

@@ -11,11 +11,10 @@ MINUTE = 60
 HOUR = 3600
 DAY = 86400
 
-# ISO 8601 date-time in three groups: up to the minute, optional seconds, optional offset.
-_DATE_TIME = (
-    r"\A\s*(\d{4}-\d\d-\d\d[T ]\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?\s*\z"
-)
-_FULL_DATE_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)\z"
+# The parts of an ISO 8601 date-time; the last two are optional.
+_TO_MINUTE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
+_SECONDS = r"(?::\d\d(?:\.\d+)?)"
+_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
 def epoch_seconds(moment: date | datetime) -> int:
@@ -72,12 +71,11 @@ def floor_minute(instant: ColumnOrName) -> Column:
 
 def parse_instant(text: ColumnOrName) -> Column:
     """ISO 8601 text as an instant: its offset is honoured, UTC without one; null if unreadable."""
-    text = as_column(text)
-
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, _DATE_TIME, group)
-        return F.when(found == "", default).otherwise(found)
-
-    completed = F.concat(part(1, ""), part(2, ":00"), part(3, "Z"))
-    full = F.when(text.rlike(_FULL_DATE_TIME), text).when(text.rlike(_DATE_TIME), completed)
-    return full.try_cast("timestamp_ltz")
+    text = F.trim(text)
+    with_seconds = F.regexp_replace(text, rf"\A({_TO_MINUTE})(?!:)", "$1:00")
+    with_offset = F.regexp_replace(with_seconds, rf"\A({_TO_MINUTE}{_SECONDS})\z", "$1Z")
+    return (
+        F.when(text.rlike(rf"\A{_TO_MINUTE}{_SECONDS}{_OFFSET}\z"), text)
+        .when(text.rlike(rf"\A{_TO_MINUTE}{_SECONDS}?{_OFFSET}?\z"), with_offset)
+        .try_cast("timestamp_ltz")
+    )

@@ -12,7 +12,13 @@ from airshed.jobs.extract import advance_fetch_cursor, load_id_from
 from airshed.operators.history import response_readings
 from airshed.operators.quality import LOAD_SUITE
 from airshed.operators.readings import days_of, latest_readings
-from airshed.operators.records import has_calendar_time, newest_fetched, rounded, typed_records
+from airshed.operators.records import (
+    has_calendar_time,
+    newest_fetched,
+    rejects,
+    rounded,
+    typed_records,
+)
 from airshed.schemas import READING_COLUMNS, READING_KEY
 from airshed.session import cached, concurrently
 from airshed.sources.lake import COLUMNS, Lake
@@ -41,7 +47,7 @@ def load_records(
     lake.recover()
     with cached(typed_records(records)) as typed:
         accepted = typed.where(F.col("reason").isNull())
-        rejected = typed.where(F.col("reason").isNotNull()).select("file", "reason", "text")
+        rejected = rejects(typed).withColumn("load_id", F.lit(load_id))
         readings = _as_load(newest_fetched(accepted) if newest_only else accepted, load_id)
         stored = lake.on(days_of(accepted)).select(*COLUMNS)
 
@@ -55,9 +61,7 @@ def load_records(
             records.sparkSession,
             store,
             lambda: check_load(accepted, LOAD_SUITE, state, load_id, per_day=True),
-            lambda: state.quarantine.replace_partitions(
-                rejected.withColumn("load_id", F.lit(load_id))
-            ),
+            lambda: state.quarantine.replace_partitions(rejected),
         )
     state.record_load(
         load_id,

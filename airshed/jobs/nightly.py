@@ -34,7 +34,7 @@ def run_nightly(responses: DataFrame, home: Folder, load_id: int | None = None)
         stage_responses(responses, staging, state, load_id)
 
     def load() -> None:
-        records = staging.records("lines")
+        records = Staging(staging.extracted).records("lines")
         load_records(records, lake, state, load_id, staging.folder.path, newest_only=True)
         advance_fetch_cursor(responses, state)
 
@@ -47,7 +47,7 @@ def run_nightly(responses: DataFrame, home: Folder, load_id: int | None = None)
     # The mark of the extract lies among the staged files, and goes when they are replaced.
     progress = state.progress(load_id)
     stages = (
-        (extract, staging.folder, f"_LOAD_{load_id}"),
+        (extract, staging.extracted, f"_LOAD_{load_id}"),
         (load, progress, "loaded"),
         (build, progress, "built"),
     )

@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.clock import utc_date
 from airshed.operators.messages import decode_messages, encode_messages
 from airshed.operators.polls import failed_polls, reported_items
 from airshed.operators.readings import days_of
@@ -39,10 +38,9 @@ def backfill_station_log(messages: DataFrame, log: AppendTable) -> DataFrame:
     collapses before the shuffle. Only stored rows of the replay's days take part.
     """
     readings = decode_messages(messages).select(*STATION_COLUMNS).dropna(how="all")
-    seconds = F.unix_seconds("measured_at")
     with cached(readings) as replayed:
-        on_same_days = seconds.isNull() | utc_date(seconds).isin(days_of(replayed, seconds))
-        stored = log.read().where(on_same_days).withColumn("stored", F.lit(True))
+        days = days_of(replayed, F.unix_seconds("measured_at"))
+        stored = log.read([*days, None]).withColumn("stored", F.lit(True))
         missing = (
             stored.unionByName(replayed.withColumn("stored", F.lit(False)))
             .groupBy(*STATION_COLUMNS)

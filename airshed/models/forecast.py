@@ -30,7 +30,7 @@ TREES = 100
 UNLIMITED_DEPTH = 30
 POOLS = 16
 
-_POOLS_PER_TASK = 20_000
+_POOLS_PER_TASK = 100_000
 _TRIAL = """
     max_depth INT, fold INT, train_rows BIGINT, test_rows BIGINT, baseline_mse DOUBLE, mse DOUBLE,
     chosen BOOLEAN
@@ -170,7 +170,8 @@ def select_depth(
         setup = {"max_depth": depth, "fold": fold, "train_rows": train_rows, "test_rows": test_rows}
         return setup | errors.first().asDict()
 
-    trials = concurrently(spark, *(partial(trial, d, *size) for d in depths for size in sorted(sizes)))
+    runs = [partial(trial, depth, *size) for depth in depths for size in sorted(sizes)]
+    trials = concurrently(spark, *runs)
     best = min(sorted(depths), key=lambda d: fmean(t["mse"] for t in trials if t["max_depth"] == d))
     report = pa.Table.from_pylist([t | {"chosen": t["max_depth"] == best} for t in trials])
     return Training(fit_forest(pools, features, trees, best), spark.createDataFrame(report, _TRIAL))

@@ -84,51 +84,55 @@ def grow_trees(counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
     A node is a rectangle of the week, so running totals give any part's count and sum at once.
     All nodes of one depth are split together, each at the cut that removes most squared error.
     """
-    running = np.pad(np.stack([counts, sums]).cumsum(2).cumsum(3), [(0, 0), (0, 0), (1, 0), (1, 0)])
+    # Count and sum travel as one complex number, which halves the lookups.
+    running = np.pad((counts + 1j * sums).cumsum(1).cumsum(2), [(0, 0), (1, 0), (1, 0)])
+    shape, next_day, running = running.shape, running.shape[2], running.ravel()
 
-    def totals(boxes: np.ndarray) -> np.ndarray:
-        tree, top, bottom, left, right = boxes
-        upper = running[:, tree, top, right] - running[:, tree, top, left]
-        return running[:, tree, bottom, right] - running[:, tree, bottom, left] - upper
+    def totals(corner: np.ndarray, days: np.ndarray, hours: np.ndarray) -> np.ndarray:
+        below = corner + days * next_day
+        return running[below + hours] - running[below] - running[corner + hours] + running[corner]
 
-    corners = np.zeros(running.shape[1:])
-    nodes = np.array([(tree, 0, _WEEK[0], 0, _WEEK[1]) for tree in range(len(counts))]).T
+    steps = np.zeros(running.size)
+    nodes = np.array([(corner, *_WEEK) for corner in range(0, running.size, shape[1] * next_day)]).T
     while nodes.size:
-        parent, first, second = _all_cuts(nodes)
-        (count, total), (other_count, other_total) = totals(first), totals(second)
-        usable = np.flatnonzero((count > 0) & (other_count > 0))
-        gain = total[usable] ** 2 / count[usable] + other_total[usable] ** 2 / other_count[usable]
-        best = usable[_middle_of_best(parent[usable], gain)]
-
-        leaves = np.delete(nodes, parent[best], axis=1)
-        leaf_count, leaf_total = totals(leaves)
-        for day, hour, sign in ((1, 3, 1), (1, 4, -1), (2, 3, -1), (2, 4, 1)):
-            np.add.at(corners, tuple(leaves[[0, day, hour]]), sign * leaf_total / leaf_count)
-        nodes = np.hstack([first[:, best], second[:, best]])
-    return corners.cumsum(1).cumsum(2)[:, :-1, :-1]
-
-
-def _all_cuts(nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every way to cut each rectangle in two: the rectangle's number and the two parts."""
-    _, top, bottom, left, right = nodes
-    day_cuts = bottom - top - 1
-    cuts = day_cuts + right - left - 1
+        corner, days, hours = nodes
+        whole = totals(corner, days, hours)
+        parent, first_days, first_hours = _all_cuts(days, hours)
+        first = totals(corner[parent], first_days, first_hours)
+        best = _best_cuts(parent, first, whole[parent] - first)
+
+        leaf = np.ones(len(corner), dtype=bool)
+        leaf[parent[best]] = False
+        mean = whole.imag[leaf] / whole.real[leaf]
+        for down, across, sign in ((0, 0, 1), (0, 1, -1), (1, 0, -1), (1, 1, 1)):
+            steps[(corner + down * days * next_day + across * hours)[leaf]] += sign * mean
+
+        corner, days, hours = nodes[:, parent[best]]
+        down, across = first_days[best] % days, first_hours[best] % hours
+        rest = [corner + down * next_day + across, days - down, hours - across]
+        nodes = np.hstack([[corner, first_days[best], first_hours[best]], rest])
+    return steps.reshape(shape).cumsum(1).cumsum(2)[:, :-1, :-1]
+
+
+def _all_cuts(days: np.ndarray, hours: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every way to cut each rectangle in two: the rectangle's number and the first part's size."""
+    cuts = days + hours - 2
     parent = np.repeat(np.arange(len(cuts)), cuts)
-    number = np.arange(len(parent)) - (cuts.cumsum() - cuts)[parent]
-    by_day = number < day_cuts[parent]
-    line = np.where(by_day, top[parent], (left - day_cuts)[parent]) + number + 1
-    first, second, each = nodes[:, parent], nodes[:, parent], np.arange(len(parent))
-    first[np.where(by_day, 2, 4), each] = second[np.where(by_day, 1, 3), each] = line
-    return parent, first, second
+    number = np.arange(1, len(parent) + 1) - (cuts.cumsum() - cuts)[parent]
+    days, hours = days[parent], hours[parent]
+    return parent, np.minimum(number, days), np.where(number < days, hours, number - days + 1)
 
 
-def _middle_of_best(groups: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """Per run of equal ``groups``, the index of the best score; the middle one of equals.
+def _best_cuts(parent: np.ndarray, first: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """The index of each rectangle's best cut among those that leave examples on both sides.
 
     Cuts through hours without examples score alike, and the middle one shares those hours fairly.
     """
-    top = np.full(groups.max(initial=0) + 1, -np.inf)
-    np.maximum.at(top, groups, scores)
-    best = np.flatnonzero(scores == top[groups])
-    _, first, ties = np.unique(groups[best], return_index=True, return_counts=True)
-    return best[first + ties // 2]
+    usable = np.flatnonzero((first.real > 0) & (rest.real > 0))
+    parent, first, rest = parent[usable], first[usable], rest[usable]
+    scores = first.imag**2 / first.real + rest.imag**2 / rest.real
+    top = np.zeros(parent.max(initial=0) + 1)
+    np.maximum.at(top, parent, scores)
+    best = np.flatnonzero(scores >= top[parent] * (1 - 1e-12))
+    starts = np.flatnonzero(np.diff(parent[best], prepend=-1))
+    return usable[best[starts + np.diff(starts, append=len(best)) // 2]]

@@ -1,8 +1,8 @@
 """Grouping grid points by the shape of their daily PM2.5 cycle."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import hour_of_day
@@ -10,7 +10,8 @@ from airshed.models.examples import SEED
 from airshed.operators.readings import hourly_pm25
 from airshed.schemas import POINT
 from airshed.sources.scratch import materialize
-from airshed.sources.tables import no_rows
+
+Centres = list[list[float]]
 
 _STARTS = 10
 
@@ -34,26 +35,36 @@ def cluster_profiles(readings: DataFrame, clusters: int = 3, seed: int = SEED) -
 
     Clusters are numbered by their least point, so the numbers don't depend on the random start.
     """
-    profiles = materialize(daily_profiles(readings)).withColumn("features", array_to_vector("profile"))
-    possible = profiles.select("profile").distinct().limit(clusters).count()
-    if not possible:
-        return no_rows(readings.sparkSession, "lat DOUBLE, lon DOUBLE, cluster INT, distance DOUBLE")
-    model, in_order = _fit_all_clusters(profiles, possible, seed)
-    centre = F.lit([centre.tolist() for centre in model.clusterCenters()])[F.col("prediction")]
-    squares = F.zip_with("profile", centre, lambda ours, mean: F.pow(ours - mean, 2))
-    return model.transform(profiles).select(
-        *POINT,
-        (F.array_position(F.lit(in_order), F.col("prediction")) - 1).cast("int").alias("cluster"),
-        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, it: total + it)).alias("distance"),
-    )
+    profiles = materialize(daily_profiles(readings))
+    distinct = [row.profile for row in profiles.select("profile").distinct().take(clusters + 1)]
+    if len(distinct) <= clusters:
+        return _assign(profiles, _by_least_point(profiles, distinct))
 
-
-def _fit_all_clusters(profiles: DataFrame, clusters: int, seed: int) -> tuple[KMeansModel, list]:
-    """A converged model and its clusters by least point; starts anew if a cluster ends up empty."""
+    vectors = profiles.select(array_to_vector("profile").alias("features"))
     for start in range(seed, seed + _STARTS):
-        model = KMeans(k=max(clusters, 2), seed=start, maxIter=500, tol=1e-9).fit(profiles)
-        firsts = model.transform(profiles).groupBy("prediction").agg(F.min(F.struct(*POINT)))
-        in_order = [cluster for cluster, _ in sorted(firsts.collect(), key=lambda row: row[1])]
-        if len(in_order) == clusters:
+        model = KMeans(k=clusters, seed=start, maxIter=500, tol=1e-9).fit(vectors)
+        centres = _by_least_point(profiles, [centre.tolist() for centre in model.clusterCenters()])
+        if len(centres) == clusters:
             break
-    return model, in_order
+    return _assign(profiles, centres)
+
+
+def _by_least_point(profiles: DataFrame, centres: Centres) -> Centres:
+    """The centres that are nearest to some profile, in the order of their least points."""
+    firsts = _assign(profiles, centres).groupBy("cluster").agg(F.min(F.struct(*POINT))).collect()
+    return [centres[cluster] for cluster, _ in sorted(firsts, key=lambda row: row[1])]
+
+
+def _assign(profiles: DataFrame, centres: Centres) -> DataFrame:
+    """Each point with the number of its nearest centre and the distance to it."""
+
+    def distance(centre: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda ours, mean: F.pow(ours - mean, 2))
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+
+    distances = F.transform(F.lit(centres).cast("array<array<double>>"), distance)
+    return profiles.withColumn("distances", distances).selectExpr(
+        *POINT,
+        "CAST(array_position(distances, array_min(distances)) - 1 AS INT) AS cluster",
+        "array_min(distances) AS distance",
+    )

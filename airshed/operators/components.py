@@ -50,7 +50,8 @@ def component_labels(edges: DataFrame, task_edges: int = TASK_EDGES, depth: int
     first = F.min_by("label", F.xxhash64(F.lit(depth), "label")).alias("label")
     merged = materialize(neighbourhoods.groupBy("node").agg(first))
     contracted = relabel(relabel(edges, "src", merged), "dst", merged)
-    return materialize(relabel(merged, "label", component_labels(contracted, task_edges, depth + 1)))
+    labels = component_labels(contracted, task_edges, depth + 1)
+    return materialize(relabel(merged, "label", labels))
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 The station log keeps every resent message, so these views remove exact repeats as they read.
 """
 
-from datetime import datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,13 @@ def trailing(log: DataFrame, now: datetime, hours: float = LIVE_HOURS) -> DataFr
     return log.where(F.col("measured_at").between(now - timedelta(hours=hours), now))
 
 
+def trailing_days(now: datetime, hours: float = LIVE_HOURS) -> list[date]:
+    """The UTC days that the trailing window touches, for reading only those of a stored table."""
+    end = as_instant(now).astimezone(UTC)
+    first = (end - timedelta(hours=hours)).date()
+    return [first + timedelta(days) for days in range((end.date() - first).days + 1)]
+
+
 def recent_readings(log: DataFrame, now: datetime, hours: float = LIVE_HOURS) -> DataFrame:
     """The distinct readings of the trailing window. A revised index is a second row."""
     recent = trailing(log, now, hours).select(*STATION_COLUMNS)

@@ -38,7 +38,7 @@ def with_cells_in_reach(rows: DataFrame, size: Column, radius_km: Column) -> Dat
 
 
 def with_grid_points_in_reach(rows: DataFrame, radius_km: float) -> DataFrame:
-    """Repeat each row for every grid point within ``radius_km``: ``grid_lat``, ``grid_lon``, ``km``."""
+    """Repeat each row for every grid point in range, adding ``grid_lat``, ``grid_lon``, ``km``."""
     for axis, reach in zip(POINT, degree_reach("lat", F.lit(radius_km))):
         first = F.ceil((F.col(axis) - reach) / GRID_STEP)
         last = F.floor((F.col(axis) + reach) / GRID_STEP)
@@ -65,8 +65,8 @@ def nearest_stations(positions: DataFrame, count: int = 3, within_m: int = 25_00
     cells = with_cell(eligible.withColumn("level", levels), size)
     key = ["level", *CELL]
     crowded = cells.groupBy(key).count().where(F.col("count") > count)
-    crowded_level = F.when(F.col("count").isNotNull(), F.col("level")).otherwise(0)
-    places = cells.join(crowded, key, "left").groupBy(*POINT).agg(F.max(crowded_level).alias("level"))
+    finest = F.max(F.when(F.col("count").isNotNull(), F.col("level")).otherwise(0))
+    places = cells.join(crowded, key, "left").groupBy(*POINT).agg(finest.alias("level"))
 
     # The extra metre takes in stations that tie with the last one after rounding.
     radius_km = F.least(size * _DIAGONAL_KM, F.lit(within_m / 1000)) + 0.001
@@ -154,9 +154,8 @@ def _compare_cells(
     )
 
     def near_theirs(ours: Column) -> Column:
-        return F.exists(
-            "theirs", lambda it: distance_km(ours["lat"], ours["lon"], it["lat"], it["lon"]) <= link_km
-        )
+        place = ours["lat"], ours["lon"]
+        return F.exists("theirs", lambda it: distance_km(*place, it["lat"], it["lon"]) <= link_km)
 
     return (
         pairs.join(probes, list(CELL))

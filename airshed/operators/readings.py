@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.aqi import pm25_aqi, pm25_aqi_decimal, sub_index
-from airshed.functions.clock import epoch_hour, epoch_seconds, hour_start, utc_date, utc_hour
+from airshed.functions.clock import HOUR, epoch_hour, epoch_seconds, hour_start, utc_date, utc_hour
 from airshed.functions.columns import ColumnOrName
 from airshed.functions.geo import Point, snap_to_grid
 from airshed.functions.numbers import fixed_point
@@ -16,6 +16,9 @@ from airshed.schemas import FACT_POLLUTANTS, POINT, READING_KEY
 # PM2.5 outside this range, in micrograms per cubic metre, is a fault of the provider.
 PLAUSIBLE_PM25 = (0, 1000)
 
+# This many load ids fit into a long beside the second of the hour.
+_LOAD_IDS = 2**51
+
 
 def during(readings: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """Readings from the UTC day ``start`` up to, not including, ``end``; pushed to the scan."""
@@ -71,14 +74,25 @@ def hourly_readings(readings: DataFrame, *columns: str) -> DataFrame:
     A point that is read every second shrinks to the size of any other, before the shuffle. Windows
     over a point's hourly series therefore hold 8,784 rows a year at most.
     """
-    last = F.max(F.struct("dt", "load_id", *columns)).alias("last")
     return (
-        readings.groupBy(epoch_hour("dt").alias("epoch_hour"), *POINT)
-        .agg(last)
-        .select(*POINT, "epoch_hour", *(f"last.{name}" for name in columns))
+        readings.withColumn("order", _order_within_hour(readings))
+        .groupBy(*POINT, epoch_hour("dt").alias("epoch_hour"))
+        .agg(*(F.max_by(name, "order").alias(name) for name in columns))
     )
 
 
+def _order_within_hour(readings: DataFrame) -> Column:
+    """A value that orders the readings of one hour by time and then by load.
+
+    As a single number it keeps the aggregate hash-based, more than twice as fast as sorting by a
+    struct. Whether all load ids fit into one is answered by the files' statistics.
+    """
+    load = F.col("load_id")
+    if readings.where((load < 0) | (load >= _LOAD_IDS)).count():
+        return F.struct("dt", load)
+    return F.pmod("dt", F.lit(HOUR)) * _LOAD_IDS + load
+
+
 def hourly_pm25(readings: DataFrame) -> DataFrame:
     """Each point's hourly PM2.5. An hour whose last reading is missing or implausible has none."""
     return hourly_readings(readings, "pm2_5").where(F.col("pm2_5").between(*PLAUSIBLE_PM25))

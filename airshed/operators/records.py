@@ -73,6 +73,11 @@ def typed_records(records: DataFrame) -> DataFrame:
     )
 
 
+def rejects(typed: DataFrame) -> DataFrame:
+    """The :func:`typed_records` that were set aside: their ``file``, ``reason`` and ``text``."""
+    return typed.where(F.col("reason").isNotNull()).select("file", "reason", "text")
+
+
 def rounded(readings: DataFrame) -> DataFrame:
     """Readings with coordinates and pollutants rounded as the lake stores them."""
     return readings.withColumns({name: round_stored(name) for name in _DOUBLES})

@@ -32,13 +32,17 @@ def number_rows(
 
 
 def station_runs(
-    readings: DataFrame, same: Sequence[str], peaks: Sequence[str] = (), chunk_seconds: int = DAY
+    readings: DataFrame,
+    same: Sequence[str],
+    peaks: Sequence[str] = (),
+    wanted: Column | None = None,
+    chunk_seconds: int = DAY,
 ) -> DataFrame:
     """Collapse each station's consecutive readings that agree in the columns ``same``.
 
     ``readings`` has one row per ``uid`` and ``measured_at``. A run has ``first_at``, ``last_at``,
     its number of ``readings``, the greatest value of each column in ``peaks``, and ``next_at``,
-    the start of the following run.
+    the start of the following run. Only runs that meet the condition ``wanted`` are returned.
 
     Runs are found per station and time chunk. Only a chunk's first and last run can continue
     elsewhere, so at most two rows per chunk meet in the window over a whole station.
@@ -53,17 +57,17 @@ def station_runs(
         F.lit(None).cast("timestamp").alias("next_at"),
         F.lit(1).alias("readings"),
     )
-    pieces = _join_pieces(singles, ["uid", "chunk"], same, peaks)
+    pieces = _join_pieces(singles, same, peaks)
     inner = (F.col("run") > 1) & F.col("next_at").isNotNull()
-    stitched = _join_pieces(pieces.where(~inner), ["uid"], same, peaks)
-    return pieces.where(inner).drop("chunk").unionByName(stitched).drop("run")
+    wanted = F.lit(True) if wanted is None else wanted
+    # Inner pieces are finished runs and stay in their chunks; the others meet in one of their own.
+    regrouped = pieces.where(~inner | wanted).withColumn("chunk", F.when(inner, F.col("chunk")))
+    return _join_pieces(regrouped, same, peaks).where(wanted).drop("chunk", "run")
 
 
-def _join_pieces(
-    pieces: DataFrame, key: list[str], same: Sequence[str], peaks: Sequence[str]
-) -> DataFrame:
+def _join_pieces(pieces: DataFrame, same: Sequence[str], peaks: Sequence[str]) -> DataFrame:
     """Join each piece of a run to the one before if that has the same values and no known end."""
-    in_order = Window.partitionBy(key).orderBy("first_at")
+    in_order = Window.partitionBy("uid", "chunk").orderBy("first_at")
     values = F.struct(*same)
     open_values = F.when(F.col("next_at").isNull(), values)
     marked = pieces.withColumns(
@@ -75,7 +79,7 @@ def _join_pieces(
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         marked.withColumn("run", F.count_if("starts").over(so_far))
-        .groupBy(*key, "run", *same)
+        .groupBy("uid", "chunk", "run", *same)
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),

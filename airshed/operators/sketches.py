@@ -62,7 +62,7 @@ def daily_activity_summaries(log: DataFrame) -> DataFrame:
 
 
 def station_activity(summaries: DataFrame, days: int = 7) -> DataFrame:
-    """Distinct stations and readings per day, and stations over ``days``, from the summaries alone."""
+    """Distinct stations and readings per day, and stations over ``days``, from the summaries."""
     own = F.col("later") == 0
 
     def of_the_day(value: Column) -> Column:

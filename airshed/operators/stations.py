@@ -72,12 +72,9 @@ def attribute_history(log: DataFrame) -> DataFrame:
 def stuck_runs(log: DataFrame, least_readings: int = 6, least_hours: int = 6) -> DataFrame:
     """Long runs in which a station kept reporting the same index under new times."""
     microseconds = F.unix_micros("last_at") - F.unix_micros("first_at")
-    return (
-        station_runs(highest_per_time(numeric_readings(log)), same=["aqi"])
-        .where(F.col("readings") >= least_readings)
-        .where(microseconds >= least_hours * HOUR * 1_000_000)
-        .select("uid", "first_at", "last_at", "readings", "aqi")
-    )
+    long = (F.col("readings") >= least_readings) & (microseconds >= least_hours * HOUR * 1_000_000)
+    runs = station_runs(highest_per_time(numeric_readings(log)), same=["aqi"], wanted=long)
+    return runs.select("uid", "first_at", "last_at", "readings", "aqi")
 
 
 def alert_periods(readings: DataFrame, peaks: Sequence[str] = ()) -> DataFrame:
@@ -89,8 +86,8 @@ def alert_periods(readings: DataFrame, peaks: Sequence[str] = ()) -> DataFrame:
     """
     unhealthy = F.col("aqi") >= UNHEALTHY.index_low
     decisive = readings.where(unhealthy | (F.col("aqi") <= MODERATE.index_high))
-    runs = station_runs(decisive.withColumn("open", unhealthy), ["open"], ["aqi", *peaks])
-    return runs.where("open").selectExpr(
+    classed = decisive.withColumn("open", unhealthy)
+    return station_runs(classed, ["open"], ["aqi", *peaks], wanted=F.col("open")).selectExpr(
         "uid", "first_at AS raised_at", "next_at AS cleared_at", "aqi AS peak_aqi", *peaks
     )
 

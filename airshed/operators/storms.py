@@ -1,11 +1,11 @@
 """Storm tracks from an outside source, by day and against the grid."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.clock import DAY, HOUR, epoch_hour, epoch_seconds, utc_date
+from airshed.functions.clock import DAY, HOUR, epoch_hour, utc_date
 from airshed.functions.geo import KM_PER_DEGREE, distance_km
 from airshed.operators.proximity import CELL, with_cell, with_cells_in_reach
 from airshed.operators.readings import hourly_pm25
@@ -19,7 +19,8 @@ LAST_FRAME_HOUR = 23
 def fixes_by_day(tracks: DataFrame, day: date | None = None) -> DataFrame:
     """The fixes that go with each day's maps, or with one day's, numbered by their time."""
     if day is not None:
-        start, end = (F.timestamp_seconds(F.lit(epoch_seconds(d))) for d in (day, day + timedelta(1)))
+        start = datetime.combine(day, time(), UTC)
+        end = start + timedelta(days=1)
         tracks = tracks.where((F.col("observed_at") >= start) & (F.col("observed_at") < end))
     seconds = F.unix_seconds("observed_at")
     into_day = F.pmod(F.unix_micros("observed_at"), F.lit(DAY * 1_000_000))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.aqi import PM25_BANDS, sub_index
-from airshed.functions.clock import DAY, HOUR, epoch_day, epoch_hour, hour_start
+from airshed.functions.clock import HOUR, epoch_day, epoch_hour, hour_start
 from airshed.functions.geo import snap_to_grid
 from airshed.operators.lattice import on_grid
 from airshed.operators.proximity import with_grid_points_in_reach
@@ -47,8 +47,10 @@ def compare_with_grid(log: DataFrame, readings: DataFrame, max_age_hours: int =
     key = [*POINT, "dt"]
     observed = cell_readings(log)
     grid = indexed_readings(_while_logged(readings, log, days_before=1))
-    matches = _index_as_of(observed.select(key).distinct(), grid, max_age_hours * HOUR)
-    aqi, grid_aqi = F.col("aqi"), F.col("grid_aqi")
+    max_age = max_age_hours * HOUR
+    matches = _index_as_of(observed.select(key).distinct(), grid, max_age)
+    fresh = F.col("measured_at") <= F.timestamp_seconds(F.col("grid_dt") + max_age)
+    aqi, grid_aqi = F.col("aqi"), F.when(fresh, F.col("grid_aqi"))
     return (
         observed.join(matches, key, "left")
         .groupBy("uid")
@@ -82,7 +84,7 @@ def _index_as_of(moments: DataFrame, grid: DataFrame, max_age: int) -> DataFrame
         values.unionByName(questions, allowMissingColumns=True)
         .withColumns(latest)
         .where(asking & (F.col("dt") - F.col("grid_dt") <= max_age))
-        .select(*POINT, "dt", "grid_aqi")
+        .select(*POINT, "dt", *latest)
     )
 
 

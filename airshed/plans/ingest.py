@@ -10,7 +10,7 @@ from airshed.jobs.extract import extract_history, load_id_from
 from airshed.jobs.load import compact_into, load_records, merge_responses
 from airshed.jobs.nightly import run_nightly
 from airshed.operators import audits, history
-from airshed.operators.records import array_records
+from airshed.operators.records import array_records, rejects, typed_records
 from airshed.plans.defaults import CURSOR_DAY
 from airshed.schemas import POINT, READING_COLUMNS
 from airshed.sources.lake import Lake
@@ -49,6 +49,11 @@ def history_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.readings()
 
 
+def staged_record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged files and records that a load would set aside, with the reason and their text."""
+    return rejects(typed_records(array_records(read_table(spark, data_dir, "staged_files"))))
+
+
 def lake_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake that the load job makes of the staged JSON files."""
     home = scratch_folder(spark, "load")

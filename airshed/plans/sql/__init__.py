@@ -23,9 +23,8 @@ def definition(name: str) -> str:
 
 def with_shared_steps(query: str) -> str:
     """``query`` preceded by the shared steps that it reads, directly or through other steps."""
-    shared = {
-        entry.name.removesuffix(".sql"): entry.read_text() for entry in (_FOLDER / "shared").iterdir()
-    }
+    entries = (_FOLDER / "shared").iterdir()
+    shared = {entry.name.removesuffix(".sql"): entry.read_text() for entry in entries}
     steps: dict[str, str] = {}
 
     def add_steps_of(text: str) -> None:

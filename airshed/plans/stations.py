@@ -20,6 +20,11 @@ def regional_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.merge_feeds(read_table(spark, data_dir, "station_polls"))
 
 
+def station_poll_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polls that gave no stations, and why, to tell a failing feed from silent stations."""
+    return polls.failed_polls(read_table(spark, data_dir, "station_polls"))
+
+
 def station_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the publish job sends for all feeds' polls, as text and as fields."""
     topic = FolderTopic(scratch_folder(spark, "publish") / "topic")
@@ -71,6 +76,11 @@ def heatmap_first_frame(
     return live.heatmap_frame(read_table(spark, data_dir, "station_log"), now, frame)
 
 
+def heatmap_replay_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered minutes of the map replay, for its time slider."""
+    return live.replay_steps(read_table(spark, data_dir, "station_log")).orderBy("frame_number")
+
+
 def heatmap_replay_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole station log as numbered minute frames of weighted points."""
     return live.replay_frames(read_table(spark, data_dir, "station_log"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed import schemas
-from airshed.operators.live import recent_readings
+from airshed.operators.live import recent_readings, trailing_days
 from airshed.session import concurrently
 from airshed.sources.files import Folder
 from airshed.sources.lake import Lake
@@ -74,7 +74,7 @@ def station_feed_end_to_end_job(
         lambda: ingest.start_producer([landing.stream()], topic, home / "producer", ONCE),
         lambda: ingest.start_consumer(topic.stream(), table, home / "consumer", ONCE),
     )
-    return recent_readings(table.read(), now)
+    return recent_readings(table.read(trailing_days(now)), now)
 
 
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,9 +93,5 @@ class Lake:
 
 
 def _laid_out(readings: DataFrame) -> DataFrame:
-    """Few files per day, a large day split over tasks, and points in order for row-group skips."""
-    return (
-        with_partition_columns(readings.select(*COLUMNS))
-        .hint("rebalance", *PARTITIONS)
-        .sortWithinPartitions(*PARTITIONS, *schemas.POINT, "dt")
-    )
+    """Readings arranged to give few files per day, a large day being split over tasks."""
+    return with_partition_columns(readings.select(*COLUMNS)).hint("rebalance", *PARTITIONS)

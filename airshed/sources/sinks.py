@@ -1,6 +1,6 @@
 """Parquet tables written by micro-batches.
 
-Spark may run a micro-batch again after a failure. Each one therefore has its own folder and
+Spark may run a micro-batch again after a failure. Each one therefore has its own partition and
 overwrites it, which makes a replay harmless.
 """
 
@@ -13,8 +13,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.clock import utc_date
 from airshed.sources.files import Folder
-from airshed.sources.tables import Table, no_rows
+from airshed.sources.tables import Table
+
+Days = Sequence[date | None] | None
+
+_PARTITIONS = ("date", "writer", "batch")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Batch(NamedTuple):
@@ -25,7 +31,7 @@ class Batch(NamedTuple):
 
 
 def claim(folder: Folder, batch: Batch) -> None:
-    """Tie ``folder`` to one checkpoint. A new one would count from 0 and overwrite its batches."""
+    """Tie ``folder`` to one checkpoint. A new one would count its batches from 0 again."""
     owners = (folder / "_owner").names()
     if not owners:
         (folder / "_owner").mark(batch.query)
@@ -33,110 +39,116 @@ def claim(folder: Folder, batch: Batch) -> None:
         raise ValueError(f"{folder.path} was written under another checkpoint.")
 
 
+def batch_numbers(folder: Folder) -> list[int]:
+    """The numbers of the ``batch=`` folders in ``folder``, in order."""
+    names = (name for name in folder.names() if name.startswith("batch="))
+    return sorted(int(name.removeprefix("batch=")) for name in names)
+
+
 @dataclass(frozen=True)
 class AppendTable:
-    """An append-only table that any number of streams and batch jobs may add to."""
+    """An append-only table that any number of streams and batch jobs may add to.
+
+    Rows lie in folders by the UTC date of the column ``dated_by``. Reading some ``days``, where
+    ``None`` stands for the rows without a time, lists no other folder.
+    """
 
     folder: Folder
     schema: str
+    dated_by: str
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         """Store the rows of one micro-batch."""
-        self._part(batch).overwrite(rows)
+        place = utc_date(F.unix_seconds(self.dated_by)), F.lit(batch.query), F.lit(batch.number)
+        self._table.replace_partitions(rows.withColumns(dict(zip(_PARTITIONS, place))))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows from a batch job, and return them as stored."""
-        part = self._part(Batch(f"job-{uuid4().hex}", 0))
-        part.overwrite(rows)
-        return part.read()
+        writer = f"job-{uuid4().hex}"
+        self.write(rows, Batch(writer, 0))
+        return self._table.read().where(F.col("writer") == writer).drop(*_PARTITIONS)
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return Table(self.folder, self.schema).read()
+    def read(self, days: Days = None) -> DataFrame:
+        """All rows, or those of some days."""
+        return self.with_batches(days).drop("batch")
 
-    def _part(self, batch: Batch) -> Table:
-        return Table(self.folder / f"writer={batch.query}" / f"batch={batch.number}", self.schema)
+    def with_batches(self, days: Days = None) -> DataFrame:
+        """The rows of :meth:`read` with the number of the ``batch`` that wrote each."""
+        parts = None if days is None else [f"date={day or _NULL_PARTITION}" for day in days]
+        return self._table.read(parts).drop("date", "writer")
+
+    @property
+    def _table(self) -> Table:
+        schema = f"{self.schema}, date DATE, writer STRING, batch BIGINT"
+        return Table(self.folder, schema, _PARTITIONS)
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table of one row per ``key``, kept by one stream.
+    """One row per ``key``, kept by one stream, for keys that include the time ``dated_by``.
 
-    A micro-batch writes only the rows that changed, and reading picks each key's newest. For keys
-    that keep changing, ``fold_every`` makes every such batch write the whole table, so that readers
-    can skip all earlier ones.
+    A micro-batch writes only the rows that changed, and reading picks each key's newest. As a key
+    stops changing once its time has passed, its versions stay few.
     """
 
     folder: Folder
     schema: str
     key: Sequence[str]
-    fold_every: int | None = None
+    dated_by: str
 
     def write(self, changed: DataFrame, batch: Batch) -> None:
         """Insert or replace the rows of one micro-batch."""
         claim(self.folder, batch)
-        if batch.number and self._is_whole(batch.number):
-            current = changed.withColumn("batch", F.lit(batch.number))
-            changed = self._newest(self._versions(before=batch.number).unionByName(current))
-        part = self.folder / f"batch={batch.number}"
-        Table(part, self.schema).overwrite(changed)
-        if self._is_whole(batch.number):
-            part.mark("_WHOLE")
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._newest(self._versions())
-
-    def _is_whole(self, number: int) -> bool:
-        return self.fold_every is not None and number % self.fold_every == 0
+        self._versions.write(changed, batch)
 
-    def _versions(self, before: float = float("inf")) -> DataFrame:
-        numbers = [number for number in batch_numbers(self.folder) if number < before]
-        folds = (number for number in reversed(numbers) if self._is_whole(number))
-        first = next((n for n in folds if (self.folder / f"batch={n}" / "_WHOLE").exists()), 0)
-        parts = [f"batch={number}" for number in numbers if number >= first]
-        return _read_parts(self.folder, parts, f"{self.schema}, batch BIGINT")
+    def read(self, days: Days = None) -> DataFrame:
+        """The current rows, or those of some days."""
+        return _newest(self._versions.with_batches(days), self.key)
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        columns = versions.drop("batch").columns
-        values = [F.max_by(name, "batch").alias(name) for name in columns if name not in self.key]
-        return versions.groupBy(*self.key).agg(*values).select(columns)
+    @property
+    def _versions(self) -> AppendTable:
+        return AppendTable(self.folder, self.schema, self.dated_by)
 
 
 @dataclass(frozen=True)
-class DayJournal:
-    """Everything one stream has received, by ``date`` and ``batch``.
+class CurrentTable:
+    """One row per ``key``, kept by one stream, for keys that never stop changing.
 
-    It is the memory of a job that accepts any lateness. Such memory can never expire, so it belongs
-    in storage, of which a micro-batch reads only its own days, and not in the executors' state.
+    A micro-batch writes only the rows that changed, except that one in ``fold_every`` writes the
+    whole table, so that readers can skip all earlier ones.
     """
 
     folder: Folder
     schema: str
+    key: Sequence[str]
+    fold_every: int = 30
 
-    def extend(self, rows: DataFrame, batch: Batch) -> None:
-        """Store the rows of one micro-batch under their ``date``."""
+    def write(self, changed: DataFrame, batch: Batch) -> None:
+        """Insert or replace the rows of one micro-batch."""
         claim(self.folder, batch)
-        numbered = rows.withColumn("batch", F.lit(batch.number)).hint("rebalance", "date")
-        Table(self.folder, self._schema, ("date", "batch")).replace_partitions(numbered)
-
-    def on(self, days: Sequence[date]) -> DataFrame:
-        """The rows received so far for ``days``, with the ``batch`` that brought each."""
-        return _read_parts(self.folder, [f"date={day}" for day in days], self._schema)
-
-    @property
-    def _schema(self) -> str:
-        return f"{self.schema}, date DATE, batch BIGINT"
-
+        part = Table(self.folder / f"batch={batch.number}", self.schema)
+        if batch.number == 0 or batch.number % self.fold_every:
+            part.overwrite(changed)
+            return
+        numbered = changed.withColumn("batch", F.lit(batch.number))
+        part.overwrite(_newest(self._versions(batch.number).unionByName(numbered), self.key))
+        part.folder.mark("_WHOLE")
 
-def batch_numbers(folder: Folder) -> list[int]:
-    """The numbers of the ``batch=`` folders in ``folder``, in order."""
-    names = (name for name in folder.names() if name.startswith("batch="))
-    return sorted(int(name.removeprefix("batch=")) for name in names)
-
-
-def _read_parts(folder: Folder, parts: Sequence[str], schema: str) -> DataFrame:
-    if not parts:
-        return no_rows(folder.spark, schema)
-    reader = folder.spark.read.schema(schema).option("basePath", folder.path)
-    return reader.parquet(*((folder / part).path for part in parts))
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return _newest(self._versions(), self.key)
+
+    def _versions(self, before: int | None = None) -> DataFrame:
+        parts = []
+        for number in reversed(batch_numbers(self.folder)):
+            if before is None or number < before:
+                parts.append(f"batch={number}")
+                if (self.folder / parts[-1] / "_WHOLE").exists():
+                    break
+        return Table(self.folder, f"{self.schema}, batch BIGINT").read(parts)
+
+
+def _newest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    columns = versions.drop("batch").columns
+    values = [F.max_by(name, "batch").alias(name) for name in columns if name not in key]
+    return versions.groupBy(*key).agg(*values).select(columns)

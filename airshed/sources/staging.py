@@ -1,5 +1,6 @@
 """The staging folder: JSON files of readings that wait for the load job."""
 
+import re
 from dataclasses import dataclass
 from typing import Literal
 from urllib.parse import unquote
@@ -21,10 +22,15 @@ _STAGED_READING = f"""
 
 @dataclass(frozen=True)
 class Staging:
-    """Staged readings under ``folder``."""
+    """Staged readings anywhere under ``folder``."""
 
     folder: Folder
 
+    @property
+    def extracted(self) -> Folder:
+        """Where the extract job stages. Files that others put beside it are never replaced."""
+        return self.folder / "extracted"
+
     def replace(self, readings: DataFrame) -> None:
         """Stage provider readings in place of the last run's, as JSON Lines so that files split."""
         named = [F.col(column).alias(json_name(column)) for column in READING_COLUMNS]
@@ -37,7 +43,9 @@ class Staging:
 
     def files(self) -> DataFrame:
         """The ``file`` name and ``written_at`` time of each staged file, without reading it."""
-        listing = self.folder.spark.read.format("binaryFile").load(self.folder.path)
+        listing = self.folder.spark.read.load(
+            self.folder.path, format="binaryFile", recursiveFileLookup=True
+        )
         return listing.selectExpr("path AS file", "modificationTime AS written_at")
 
     def records(self, layout: Layout = "mixed") -> DataFrame:
@@ -53,19 +61,20 @@ class Staging:
         arrays = _files_starting_an_array(lines) if layout == "mixed" else []
         if not arrays:
             return records
-        from_arrays = self._array_records([unquote(uri) for uri in arrays])
-        return records.where(~F.col("file").isin(arrays)).unionByName(from_arrays)
+        # Spark reads paths as glob patterns.
+        paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri)) for uri in arrays]
+        return records.where(~F.col("file").isin(arrays)).unionByName(self._array_records(paths))
 
     def _array_records(self, paths: list[str]) -> DataFrame:
         return array_records(self._text(paths, whole_files=True), name="file", text="text")
 
     def _text(self, paths: list[str], whole_files: bool) -> DataFrame:
-        rows = self.folder.spark.read.text(paths, wholetext=whole_files)
+        rows = self.folder.spark.read.text(paths, wholetext=whole_files, recursiveFileLookup=True)
         return rows.selectExpr("_metadata.file_path AS file", "value AS text")
 
     @property
     def _table(self) -> Table:
-        return Table(self.folder, _STAGED_READING, format="json")
+        return Table(self.extracted, _STAGED_READING, format="json")
 
 
 def _files_starting_an_array(lines: DataFrame) -> list[str]:

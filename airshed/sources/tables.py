@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airshed import schemas
 from airshed.sources.files import Folder
@@ -41,13 +42,15 @@ class Table:
     partition_by: Sequence[str] = ()
     format: str = "parquet"
 
-    def read(self) -> DataFrame:
-        """All rows, with the columns in their declared order."""
-        empty = no_rows(self.folder.spark, self.schema)
-        if not self.folder.exists():
-            return empty
-        reader = self.folder.spark.read.schema(self.schema).format(self.format)
-        return reader.load(self.folder.path).select(empty.columns)
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or those in some partition folders, with the columns in declared order."""
+        folders = [self.folder] if parts is None else [self.folder / part for part in parts]
+        paths = [folder.path for folder in folders if folder.exists()]
+        if not paths:
+            return no_rows(self.folder.spark, self.schema)
+        reader = self.folder.spark.read.option("basePath", self.folder.path)
+        rows = reader.load(paths, self.format, self.schema)
+        return rows.selectExpr(StructType.fromDDL(self.schema).names)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows as a stream that picks up files as they land, oldest first."""

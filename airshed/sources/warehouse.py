@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airshed import schemas
 from airshed.functions.aqi import pm25_aqi_sql
 from airshed.operators.star import Star
+from airshed.session import configured
 from airshed.sources.files import Folder
 from airshed.sources.tables import Table
 
@@ -47,15 +48,21 @@ class Warehouse:
         return Star(*(table.read() for table in tables))
 
     def replace_facts(self, facts: DataFrame) -> None:
-        """Replace the days of ``facts``; sorted by point, so that lookups skip row groups."""
-        balanced = facts.hint("rebalance", "date_id")
-        self.fact.replace_partitions(balanced.sortWithinPartitions("date_id", *schemas.POINT))
+        """Replace the days of ``facts``."""
+        self.fact.replace_partitions(_laid_out(facts))
 
     def replace_daily_means(self, means: DataFrame, run_number: int | None = None) -> None:
         """Replace the days of ``means``, noting the run that wrote them."""
         stamped = means.withColumn("run_number", F.lit(run_number).cast("int"))
-        balanced = stamped.hint("rebalance", "date_id")
-        self.daily_avg.replace_partitions(balanced.sortWithinPartitions("date_id", *schemas.POINT))
+        # These files are small, and one task that wrote them all would mostly wait for storage.
+        spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+        with configured(means.sparkSession, spread):
+            self.daily_avg.replace_partitions(_laid_out(stamped))
+
+
+def _laid_out(rows: DataFrame) -> DataFrame:
+    """Few files per date, a large date split over tasks, and points in order for quick lookups."""
+    return rows.hint("rebalance", "date_id").sortWithinPartitions("date_id", *schemas.POINT)
 
 
 def export_star(

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airshed.functions.clock import HOUR
 from airshed.operators.messages import LIVE_HOURS, decode_messages, is_timely
 from airshed.operators.stations import alert_periods, highest_per_time, numeric_readings
-from airshed.session import cached
+from airshed.session import cached, concurrently
 from airshed.sources.files import Folder
 from airshed.sources.sinks import Batch, batch_numbers, claim
 from airshed.sources.tables import Table
@@ -70,14 +70,19 @@ def start_alerts(
 
     def write(arrived: DataFrame, batch: Batch) -> None:
         claim(table.folder, batch)
-        with cached(highest_per_time(arrived.union(_carried_into(batch.number, table)))) as readings:
+        unsettled = arrived.union(_carried_into(batch.number, table))
+        with cached(highest_per_time(unsettled)) as readings:
             (newest,) = readings.agg(F.unix_seconds(F.max("measured_at"))).first()
             horizon = F.timestamp_seconds(F.lit((newest or 0) - LIVE_HOURS * HOUR))
-            settled_index = F.when(F.col("measured_at") < horizon, F.col("aqi"))
-            alerts = alert_periods(readings.withColumn("settled_peak", settled_index), ["settled_peak"])
+            recent = F.col("measured_at") >= horizon
+            marked = readings.withColumn("settled_peak", F.when(~recent, F.col("aqi")))
             settled = F.coalesce(F.col("cleared_at") < horizon, F.lit(False))
-            table.carried(batch.number).overwrite(readings.where(F.col("measured_at") >= horizon))
-            table.alerts(batch.number).overwrite(alerts.withColumn("settled", settled))
+            alerts = alert_periods(marked, ["settled_peak"]).withColumn("settled", settled)
+            concurrently(
+                arrived.sparkSession,
+                lambda: table.carried(batch.number).overwrite(readings.where(recent)),
+                lambda: table.alerts(batch.number).overwrite(alerts),
+            )
         table.alerts(batch.number).folder.mark("_DONE")
 
     readings = numeric_readings(decode_messages(messages).where(is_timely()))

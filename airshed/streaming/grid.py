@@ -4,13 +4,13 @@ No watermark can bound their state, so they keep what they received in storage,
 micro-batch reads back only the days and hours that it touches.
 """
 
-from datetime import date, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.functions.clock import HOUR, epoch_hour, hour_start, utc_date
+from airshed.functions.clock import HOUR, epoch_day, epoch_hour, hour_start
 from airshed.functions.geo import snap_to_grid
 from airshed.operators.lattice import on_grid
 from airshed.operators.messages import decode_messages
@@ -21,12 +21,12 @@ from airshed.schemas import MESSAGE_KEY, POINT
 from airshed.session import cached
 from airshed.sources.files import Folder
 from airshed.sources.lake import Lake
-from airshed.sources.sinks import AppendTable, Batch, DayJournal, UpsertTable
+from airshed.sources.sinks import AppendTable, Batch, UpsertTable, claim
 from airshed.sources.warehouse import Warehouse
 from airshed.streaming.runner import DEFAULT_INTERVAL, start_batches
 
-_CELL_HOUR = ["epoch_hour", "cell_lat", "cell_lon"]
-_CELL_HOUR_FIELDS = "epoch_hour BIGINT, cell_lat DOUBLE, cell_lon DOUBLE"
+_CELL_HOUR = ["hour_start", "cell_lat", "cell_lon"]
+_CELL_HOUR_FIELDS = "hour_start TIMESTAMP, cell_lat DOUBLE, cell_lon DOUBLE"
 _PAIR = """
     msg_partition INT, msg_offset BIGINT, load_id BIGINT, uid STRING, measured_at TIMESTAMP,
     aqi STRING, pm2_5 DOUBLE
@@ -35,26 +35,32 @@ _PAIR = """
 
 def _with_cell_hour(readings: DataFrame) -> DataFrame:
     cell = {f"cell_{axis}": snap_to_grid(axis) for axis in POINT}
-    return readings.withColumns({"epoch_hour": epoch_hour(F.unix_seconds("measured_at")), **cell})
+    hour = hour_start(epoch_hour(F.unix_seconds("measured_at")))
+    return readings.withColumns({"hour_start": hour, **cell})
 
 
-def _receive(arrived: DataFrame, batch: Batch, journal: DayJournal) -> DataFrame:
+def _journal(checkpoint: Folder, fields: str) -> AppendTable:
+    return AppendTable(checkpoint / "journal", f"{_CELL_HOUR_FIELDS}, {fields}", "hour_start")
+
+
+def _receive(arrived: DataFrame, batch: Batch, journal: AppendTable) -> DataFrame:
     """Add a micro-batch to the journal, and return all rows of the hours that it touches."""
+    claim(journal.folder, batch)
+    seconds = F.unix_seconds("hour_start")
     with cached(arrived):
         # The calendar bounds this list.
-        hours = [row.epoch_hour for row in arrived.select("epoch_hour").distinct().collect()]
-        journal.extend(arrived.withColumn("date", utc_date(F.col("epoch_hour") * HOUR)), batch)
-    days = sorted({date(1970, 1, 1) + timedelta(days=hour // 24) for hour in hours})
-    return journal.on(days).where(f"epoch_hour IN ({', '.join(map(str, hours)) or 'NULL'})")
+        hours = [row[0] for row in arrived.select(seconds).distinct().collect()]
+        by_day = arrived.withColumn("day", epoch_day(seconds)).hint("rebalance", "day").drop("day")
+        journal.write(by_day, batch)
+    days = sorted({datetime.fromtimestamp(hour, UTC).date() for hour in hours})
+    touched = f"unix_seconds(hour_start) IN ({', '.join(map(str, hours)) or 'NULL'})"
+    return journal.with_batches(days).where(touched)
 
 
 def cell_table(folder: Folder) -> UpsertTable:
     """The table of :func:`start_cell_index`."""
-    schema = """
-        hour_start TIMESTAMP, cell_lat DOUBLE, cell_lon DOUBLE, readings BIGINT, stations BIGINT,
-        mean_aqi DOUBLE, max_aqi DOUBLE
-    """
-    return UpsertTable(folder, schema, ["hour_start", "cell_lat", "cell_lon"])
+    fields = "readings BIGINT, stations BIGINT, mean_aqi DOUBLE, max_aqi DOUBLE"
+    return UpsertTable(folder, f"{_CELL_HOUR_FIELDS}, {fields}", _CELL_HOUR, dated_by="hour_start")
 
 
 def start_cell_index(
@@ -65,14 +71,14 @@ def start_cell_index(
 ) -> StreamingQuery:
     """Keep the hourly station index of each grid cell, over the distinct readings."""
     fields = "uid STRING, measured_at TIMESTAMP, lat DOUBLE, lon DOUBLE, aqi DOUBLE"
-    journal = DayJournal(checkpoint / "journal", f"{_CELL_HOUR_FIELDS}, {fields}")
+    journal = _journal(checkpoint, fields)
 
     def write(arrived: DataFrame, batch: Batch) -> None:
         cells = (
             _receive(arrived, batch, journal)
-            .drop("date", "batch")
+            .drop("batch")
             .distinct()
-            .groupBy(hour_start("epoch_hour").alias("hour_start"), "cell_lat", "cell_lon")
+            .groupBy(_CELL_HOUR)
             .agg(
                 F.count("*").alias("readings"),
                 F.count_distinct("uid").alias("stations"),
@@ -88,7 +94,7 @@ def start_cell_index(
 
 def pair_table(folder: Folder) -> AppendTable:
     """The table of :func:`start_grid_pairing`."""
-    return AppendTable(folder, _PAIR)
+    return AppendTable(folder, _PAIR, dated_by="measured_at")
 
 
 def start_grid_pairing(
@@ -102,7 +108,7 @@ def start_grid_pairing(
 
     A pair is appended by the micro-batch that first brings the later of its two sides.
     """
-    journal = DayJournal(checkpoint / "journal", f"{_CELL_HOUR_FIELDS}, {_PAIR}")
+    journal = _journal(checkpoint, _PAIR)
     message_columns = (*MESSAGE_KEY, "uid", "measured_at", "aqi")
 
     def write(arrived: DataFrame, batch: Batch) -> None:
@@ -122,9 +128,11 @@ def start_grid_pairing(
 
     located = decode_messages(messages).dropna(subset=["uid", "measured_at", *POINT])
     station_side = _with_cell_hour(located).select(*_CELL_HOUR, *message_columns)
-    grid_side = on_grid(readings).where(F.col("dt") % HOUR == 0)
-    grid_side = grid_side.select(epoch_hour("dt"), *POINT, "load_id", "pm2_5").toDF(
-        *_CELL_HOUR, "load_id", "pm2_5"
+    grid_side = (
+        on_grid(readings)
+        .where(F.col("dt") == epoch_hour("dt") * HOUR)
+        .select(F.timestamp_seconds("dt"), *POINT, "load_id", "pm2_5")
+        .toDF(*_CELL_HOUR, "load_id", "pm2_5")
     )
     both = station_side.unionByName(grid_side, allowMissingColumns=True)
     return start_batches(both, write, checkpoint, interval)

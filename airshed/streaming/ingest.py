@@ -25,12 +25,12 @@ from airshed.streaming.runner import DEFAULT_INTERVAL, start_batches, start_writ
 
 def station_table(folder: Folder) -> AppendTable:
     """An append-only table of station readings."""
-    return AppendTable(folder, schemas.STATION_READING)
+    return AppendTable(folder, schemas.STATION_READING, dated_by="measured_at")
 
 
 def set_aside_table(folder: Folder) -> AppendTable:
     """A table of messages that were set aside, with their original bytes and the ``reason``."""
-    return AppendTable(folder, f"{schemas.MESSAGE}, reason STRING")
+    return AppendTable(folder, f"{schemas.MESSAGE}, reason STRING", dated_by="sent_at")
 
 
 def distinct_timely(decoded: DataFrame, *columns: str) -> DataFrame:

@@ -39,11 +39,12 @@ def start_batches(
         query = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         write(batch_rows, Batch(query, number))
 
-    return start_writer(rows.writeStream.outputMode(mode).foreachBatch(handle), checkpoint, interval)
+    writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
+    return start_writer(writer, checkpoint, interval)
 
 
 def in_arrival_order(rows: DataFrame, arrival: Column, parts: int) -> list[DataFrame]:
-    """All of ``rows``, cut into consecutive parts of equal spans of the whole number ``arrival``."""
+    """All of ``rows``, cut into consecutive, equal spans of the whole number ``arrival``."""
     first, last = (end or 0 for end in rows.agg(F.min(arrival), F.max(arrival)).first())
     edges = [first + (last + 1 - first) * part // parts for part in range(parts + 1)]
     return [rows.where(arrival.between(start, end - 1)) for start, end in pairwise(edges)]
@@ -52,7 +53,7 @@ def in_arrival_order(rows: DataFrame, arrival: Column, parts: int) -> list[DataF
 def replay(
     parts: Iterable[Part], deliver: Callable[[Part], None], *consumers: Callable[[], StreamingQuery]
 ) -> None:
-    """Deliver each part in turn and let the consumers catch up, each time from their checkpoints."""
+    """Deliver each part in turn and let the consumers catch up from their checkpoints."""
     for part in parts:
         deliver(part)
         for start in consumers:

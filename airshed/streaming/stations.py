@@ -12,21 +12,21 @@ from airshed.operators.stations import index_baselines, numeric_readings, with_n
 from airshed.schemas import MESSAGE_KEY
 from airshed.session import configured
 from airshed.sources.files import Folder
-from airshed.sources.sinks import AppendTable, Batch, UpsertTable
+from airshed.sources.sinks import AppendTable, Batch, CurrentTable, UpsertTable
 from airshed.sources.tables import Table
 from airshed.streaming.ingest import distinct_timely
 from airshed.streaming.runner import DEFAULT_INTERVAL, start_batches
 
 
-def latest_table(folder: Folder) -> UpsertTable:
+def latest_table(folder: Folder) -> CurrentTable:
     """The table of :func:`start_latest_readings`."""
     schema = "uid STRING, measured_at TIMESTAMP, aqi DOUBLE, lat DOUBLE, lon DOUBLE, station STRING"
-    return UpsertTable(folder, schema, ["uid"], fold_every=30)
+    return CurrentTable(folder, schema, ["uid"])
 
 
 def start_latest_readings(
     messages: DataFrame,
-    table: UpsertTable,
+    table: CurrentTable,
     checkpoint: Folder,
     interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
@@ -52,7 +52,7 @@ def sliding_table(folder: Folder) -> UpsertTable:
         uid STRING, window_start TIMESTAMP, window_end TIMESTAMP, readings BIGINT,
         mean_aqi DOUBLE, min_aqi DOUBLE, max_aqi DOUBLE
     """
-    return UpsertTable(folder, schema, ["uid", "window_start"])
+    return UpsertTable(folder, schema, ["uid", "window_start"], dated_by="window_start")
 
 
 def start_sliding_statistics(
@@ -79,7 +79,8 @@ def start_sliding_statistics(
 
 def session_table(folder: Folder) -> AppendTable:
     """The table of :func:`start_sessions`."""
-    return AppendTable(folder, "uid STRING, first_at TIMESTAMP, last_at TIMESTAMP, readings BIGINT")
+    schema = "uid STRING, first_at TIMESTAMP, last_at TIMESTAMP, readings BIGINT"
+    return AppendTable(folder, schema, dated_by="last_at")
 
 
 def start_sessions(
@@ -129,7 +130,7 @@ def excess_table(folder: Folder) -> AppendTable:
         msg_partition INT, msg_offset BIGINT, uid STRING, measured_at TIMESTAMP, aqi DOUBLE,
         baseline_aqi DOUBLE
     """
-    return AppendTable(folder, schema)
+    return AppendTable(folder, schema, dated_by="measured_at")
 
 
 def start_baseline_excesses(
