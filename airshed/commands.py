@@ -272,6 +272,12 @@ def consume(
     return start(open_topic(spark, topic).stream(), open_table(table), checkpoint, interval)
 
 
+def read_view(spark: SparkSession, table: Folder, view: View = "log") -> DataFrame:
+    """Read the current rows of a table that ``consume`` keeps; of sessions, the closed ones."""
+    _, open_table = _VIEWS[view]
+    return open_table(table).read()
+
+
 def split(
     spark: SparkSession,
     topic: str,
@@ -348,6 +354,7 @@ COMMANDS = (
     backfill,
     produce,
     consume,
+    read_view,
     split,
     flag_excesses,
     pair_with_grid,

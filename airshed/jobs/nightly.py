@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airshed.jobs.extract import advance_fetch_cursor, load_id_from, stage_responses
 from airshed.jobs.load import load_records
@@ -40,9 +39,8 @@ def run_nightly(responses: DataFrame, home: Folder, load_id: int | None = None)
 
     def build() -> None:
         # A sweep starts in the last hour of the sweep before, a day that is behind the cursor.
-        loaded = days_of(lake.read().where(F.col("load_id") == load_id))
-        pending = days_of(lake.since(state.date_cursor.get()))
-        advance_date_cursor(build_days(lake.on(sorted({*loaded, *pending})), warehouse), state)
+        days = state.days_of_load(load_id) + days_of(lake.since(state.date_cursor.get()))
+        advance_date_cursor(build_days(lake.on(days), warehouse), state)
 
     # The mark of the extract lies among the staged files, and goes when they are replaced.
     progress = state.progress(load_id)

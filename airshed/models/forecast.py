@@ -30,7 +30,7 @@ TREES = 100
 UNLIMITED_DEPTH = 30
 POOLS = 16
 
-_POOLS_PER_TASK = 100_000
+_POOLS_PER_TASK = 50_000
 _TRIAL = """
     max_depth INT, fold INT, train_rows BIGINT, test_rows BIGINT, baseline_mse DOUBLE, mse DOUBLE,
     chosen BOOLEAN
@@ -44,16 +44,20 @@ class Training(NamedTuple):
     report: DataFrame
 
 
-def fit_forest(
-    pools: DataFrame,
-    features: Sequence[str] = WEEK_FEATURES,
-    trees: int = TREES,
-    max_depth: int = UNLIMITED_DEPTH,
-) -> PipelineModel | None:
-    """A model that adds ``predicted_aqi``, learned from pooled examples; none without any.
-
-    The bootstrap is drawn per task and row, so the rows are first put in an order that depends on
-    nothing but themselves.
+class ForestInput(NamedTuple):
+    """Pooled examples that are ready to be fitted, and the range of their labels."""
+
+    rows: DataFrame
+    assembler: VectorAssembler
+    lowest: float
+    highest: float
+
+
+def forest_input(pools: DataFrame, features: Sequence[str]) -> ForestInput | None:
+    """Prepare pooled examples for any number of fits; none without any.
+
+    The bootstrap is drawn per task and row, so the rows are put in an order that depends on nothing
+    but themselves.
     """
     size, lowest, highest = pools.selectExpr("count(*)", "min(lowest)", "max(highest)").first()
     if not size:
@@ -61,6 +65,14 @@ def fit_forest(
     key = (*features, "pool", "weight", "lowest", "highest")
     ordered = pools.repartition(math.ceil(size / _POOLS_PER_TASK), *key).sortWithinPartitions(*key)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    rows = materialize(assembler.transform(ordered).select("features", "aqi", "weight"))
+    return ForestInput(rows, assembler, lowest, highest)
+
+
+def fit_forest(
+    training: ForestInput, trees: int = TREES, max_depth: int = UNLIMITED_DEPTH
+) -> PipelineModel:
+    """A model that adds ``predicted_aqi``, which never leaves the range of the training labels."""
     forest = RandomForestRegressor(
         labelCol="aqi",
         weightCol="weight",
@@ -68,12 +80,12 @@ def fit_forest(
         maxDepth=max_depth,
         featureSubsetStrategy="all",
         seed=SEED,
-    ).fit(materialize(assembler.transform(ordered).select("features", "aqi", "weight")))
-    within_labels = SQLTransformer(
-        statement=f"SELECT * EXCEPT (features, prediction), "
-        f"least(greatest(prediction, {lowest!r}D), {highest!r}D) AS predicted_aqi FROM __THIS__"
     )
-    return PipelineModel([assembler, forest, within_labels])
+    clamped = f"least(greatest(prediction, {training.lowest!r}D), {training.highest!r}D)"
+    output = f"SELECT * EXCEPT (features, prediction), {clamped} AS predicted_aqi FROM __THIS__"
+    return PipelineModel(
+        [training.assembler, forest.fit(training.rows), SQLTransformer(statement=output)]
+    )
 
 
 def train_forecaster(examples: DataFrame) -> Training:
@@ -83,11 +95,12 @@ def train_forecaster(examples: DataFrame) -> Training:
     """
     examples = materialize(with_holdout(examples))
     pools = materialize(pool_examples(examples, ("is_test", *WEEK_FEATURES), POOLS))
-    model = fit_forest(pools.where("NOT is_test"))
-    if model is None:
+    training = forest_input(pools.where("NOT is_test"), WEEK_FEATURES)
+    if training is None:
         unknown = F.lit(None).cast("double")
         return Training(None, examples.withColumns({"predicted_aqi": unknown, "test_mse": unknown}))
 
+    model = fit_forest(training)
     week = examples.sparkSession.range(7 * 24, numPartitions=1).selectExpr(
         "CAST(id DIV 24 + 1 AS INT) AS day_of_week", "CAST(id % 24 AS INT) AS hour"
     )
@@ -160,18 +173,24 @@ def select_depth(
         return Training(None, no_rows(spark, _TRIAL))
     all_rows, all_sum = sum(size[1] for size in sizes), sum(size[2] for size in sizes)
 
-    def trial(depth: int, fold: int, test_rows: int, test_sum: float) -> dict:
-        model = fit_forest(pools.where(F.col("fold") != fold), features, trees, depth)
+    def try_depths(fold: int, test_rows: int, test_sum: float) -> list[dict]:
+        training = forest_input(pools.where(F.col("fold") != fold), features)
         train_rows = all_rows - test_rows
-        errors = model.transform(pools.where(F.col("fold") == fold)).agg(
-            _mean_squared_error(F.lit((all_sum - test_sum) / train_rows)).alias("baseline_mse"),
-            _mean_squared_error(F.col("predicted_aqi")).alias("mse"),
-        )
-        setup = {"max_depth": depth, "fold": fold, "train_rows": train_rows, "test_rows": test_rows}
-        return setup | errors.first().asDict()
-
-    runs = [partial(trial, depth, *size) for depth in depths for size in sorted(sizes)]
-    trials = concurrently(spark, *runs)
+
+        def trial(depth: int) -> dict:
+            model = fit_forest(training, trees, depth)
+            errors = model.transform(pools.where(F.col("fold") == fold)).agg(
+                _mean_squared_error(F.lit((all_sum - test_sum) / train_rows)).alias("baseline_mse"),
+                _mean_squared_error(F.col("predicted_aqi")).alias("mse"),
+            )
+            counts = {"fold": fold, "train_rows": train_rows, "test_rows": test_rows}
+            return {"max_depth": depth, **counts, **errors.first().asDict()}
+
+        return concurrently(spark, *(partial(trial, depth) for depth in depths))
+
+    by_fold = concurrently(spark, *(partial(try_depths, *size) for size in sorted(sizes)))
+    trials = [trial for by_depth in zip(*by_fold) for trial in by_depth]
     best = min(sorted(depths), key=lambda d: fmean(t["mse"] for t in trials if t["max_depth"] == d))
     report = pa.Table.from_pylist([t | {"chosen": t["max_depth"] == best} for t in trials])
-    return Training(fit_forest(pools, features, trees, best), spark.createDataFrame(report, _TRIAL))
+    model = fit_forest(forest_input(pools, features), trees, best)
+    return Training(model, spark.createDataFrame(report, _TRIAL))

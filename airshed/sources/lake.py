@@ -47,8 +47,8 @@ class Lake:
         return rows if first_day is None else rows.where(F.make_date(*PARTITIONS) >= first_day)
 
     def on(self, days: Sequence[date]) -> DataFrame:
-        """The rows of the given days. Files of other days aren't opened."""
-        return self.read().where(F.make_date(*PARTITIONS).isin(list(days)))
+        """The rows of the given days. Folders of other days aren't even listed."""
+        return self._table.read([f"year={d.year}/month={d.month}/day={d.day}" for d in set(days)])
 
     def stream(self) -> DataFrame:
         """The rows as a stream of landing files."""

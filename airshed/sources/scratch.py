@@ -5,6 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.session import is_single_machine
 from airshed.sources.files import Folder, WorkFolder
 
 SETTING = "spark.checkpoint.dir"
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         root = spark.conf.get(SETTING, None)
-        if root is None and context.master.split("[")[0] != "local":
+        if root is None and not is_single_machine(spark):
             raise RuntimeError(f"Set {SETTING} to a folder that all executors can reach.")
         context.setCheckpointDir(root or tempfile.mkdtemp(prefix="airshed-"))
     return Folder(spark, context.getCheckpointDir())

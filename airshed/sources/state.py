@@ -75,6 +75,11 @@ class JobState:
         """The files and records that a load set aside, with their text."""
         return Table(self.folder / "quarantine", _REJECT, ("load_id",))
 
+    def days_of_load(self, load_id: int) -> list[date]:
+        """The lake days that a load wrote to, known from their verdicts without a search."""
+        checked = self.verdicts.read().where(F.col("load_id") == load_id)
+        return sorted({row.date for row in checked.select("date").dropna().collect()})
+
     def progress(self, load_id: int) -> Folder:
         """Holds a mark for each finished stage of a load."""
         return self.folder / "progress" / str(load_id)

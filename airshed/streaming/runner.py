@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from airshed.session import configured, is_single_machine
 from airshed.sources.files import Folder
 from airshed.sources.sinks import Batch
 
@@ -17,13 +18,23 @@ DEFAULT_INTERVAL = "10 seconds"
 # In place of an interval: process what has arrived, then end.
 ONCE = "once"
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def start_writer(
     writer: DataStreamWriter, checkpoint: Folder, interval: str
 ) -> StreamingQuery:
     """Start a query from its checkpoint, with a micro-batch every ``interval``."""
+    spark, settings = checkpoint.spark, {}
+    if interval == ONCE:
+        # Expired state can go with the next run's rows; it needs no micro-batch of its own.
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+    if is_single_machine(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        # State partitions are never merged, and Spark's default of 200 is meant for a cluster.
+        settings[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     trigger = {"availableNow": True} if interval == ONCE else {"processingTime": interval}
-    return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
+    with configured(spark, settings):
+        return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
 
 
 def start_batches(

@@ -12,7 +12,7 @@ from airshed.operators.stations import index_baselines, numeric_readings, with_n
 from airshed.schemas import MESSAGE_KEY
 from airshed.session import configured
 from airshed.sources.files import Folder
-from airshed.sources.sinks import AppendTable, Batch, CurrentTable, UpsertTable
+from airshed.sources.sinks import AppendTable, Batch, CurrentTable, UpsertTable, claim
 from airshed.sources.tables import Table
 from airshed.streaming.ingest import distinct_timely
 from airshed.streaming.runner import DEFAULT_INTERVAL, start_batches
@@ -106,22 +106,29 @@ def start_sessions(
         )
         .drop("session_window")
     )
+
+    def write(ended: DataFrame, batch: Batch) -> None:
+        claim(closed.folder, batch)
+        closed.write(ended, batch)
+
     # Merging before the shuffle sends a busy station's sessions to its task, not its readings.
     merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     with configured(messages.sparkSession, merge_early):
-        return start_batches(sessions, closed.write, checkpoint, interval)
+        return start_batches(sessions, write, checkpoint, interval)
 
 
 def all_sessions(closed: AppendTable, checkpoint: Folder) -> DataFrame:
     """The closed sessions, and the open ones from the state of the last finished micro-batch."""
-    if not (checkpoint / "commits").names():
+    finished = [int(name) for name in (checkpoint / "commits").names() if name.isdigit()]
+    if not finished:
         return closed.read()
     # Operators are numbered from the sink, so 0 is the session window.
-    state = checkpoint.spark.read.format("statestore").option("operatorId", 0).load(checkpoint.path)
+    last = max(finished)
+    state = checkpoint.spark.read.load(checkpoint.path, "statestore", operatorId=0, batchId=last)
     still_open = state.selectExpr(
         "key.uid", "value.min AS first_at", "value.max AS last_at", "value.count AS readings"
     )
-    return closed.read().unionByName(still_open)
+    return closed.with_batches().where(F.col("batch") <= last).drop("batch").unionByName(still_open)
 
 
 def excess_table(folder: Folder) -> AppendTable:

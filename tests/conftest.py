@@ -1,6 +1,7 @@
 """Fixtures: one Spark session, a fresh folder per test, and the sample tables."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -9,6 +10,8 @@ import pytest
 from airshed.session import build_session
 from airshed.sources.files import Folder
 
+pytest.register_assert_rewrite("tests.support")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -40,6 +43,19 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Starts ``run(name)`` for the module's selected tests, a few at a time; gives the futures.
+
+    On small tables a query mostly waits for Spark's scheduling, so several fit side by side.
+    """
+    selected = (test for test in request.session.items if test.module is request.module)
+    names = [test.callspec.params["name"] for test in selected if "name" in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield lambda run: {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def stop_once(monkeypatch):
     """A context in which calling ``owner.name`` runs ``partly`` and then stops the job."""

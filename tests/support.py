@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airshed import schemas
@@ -160,10 +160,10 @@ def _in_utc(rows):
 
 
 def assert_matches_sql(rows, data_dir, text):
-    """A DataFrame has the columns, types and rows of DuckDB SQL over the same tables."""
-    actual, expected = _in_utc(rows.toArrow()), run_sql(data_dir, text)
-    assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
+    """An Arrow table has the columns, types and rows of DuckDB SQL over the same tables."""
+    actual, expected = _in_utc(rows), run_sql(data_dir, text)
+    found, wanted = (from_arrow_schema(side.schema).simpleString() for side in (actual, expected))
+    assert found == wanted
     assert_same_rows(*(zip(*side.to_pydict().values()) for side in (actual, expected)))
 
 

@@ -7,6 +7,11 @@ from airshed.plans.catalog import named_queries
 from tests.support import assert_matches_sql
 
 
+@pytest.fixture(scope="module")
+def results(spark, sample_dir, run_ahead):
+    return run_ahead(lambda name: named_queries()[name](spark, sample_dir).toArrow())
+
+
 @pytest.mark.parametrize("name", sql.defined_names())
-def test_query_matches_its_definition(spark, sample_dir, name):
-    assert_matches_sql(named_queries()[name](spark, sample_dir), sample_dir, sql.definition(name))
+def test_query_matches_its_definition(results, sample_dir, name):
+    assert_matches_sql(results[name].result(), sample_dir, sql.definition(name))

@@ -6,11 +6,14 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from airshed.functions.clock import epoch_hour, hour_start
 from airshed.operators import components, inpainting, lattice, proximity, storms, surfaces
 from airshed.plans import spatial
 from airshed.plans.sql import with_shared_steps
 from airshed.schemas import STORM_FIX
+from airshed.sources.tables import read_table
 from tests.support import (
     assert_same_rows,
     at,
@@ -257,6 +260,20 @@ def test_fusion_is_closer_to_the_truth_at_a_point_without_stations(spark):
     assert all(it["fused_aqi"] == it["grid_aqi"] and it["stations"] == 0 for it in far)
 
 
+def test_fusion_of_the_sample_is_closer_to_stations_it_has_not_seen(spark, sample_dir):
+    log, held_out = read_table(spark, sample_dir, "station_log"), F.xxhash64("uid") % 4 == 0
+    fused = surfaces.fuse_with_grid(
+        log.where(~held_out), read_table(spark, sample_dir, "lake_readings")
+    )
+    seen = surfaces.cell_readings(log.where(held_out)).where("aqi <= 500")
+    paired = seen.withColumn("hour_start", hour_start(epoch_hour("dt"))).join(
+        fused, ["hour_start", "lat", "lon"]
+    )
+    errors = paired.selectExpr("avg(pow(fused_aqi - aqi, 2))", "avg(pow(grid_aqi - aqi, 2))")
+    fused_error, grid_error = errors.first()
+    assert fused_error < grid_error
+
+
 def test_storm_fixes_of_one_day_end_at_23_sharp(spark):
     times = [at(0), at(0), at(0.5), at(23), at(23, seconds=0.5), at(24), at(-1), None]
     tracks = table(spark, STORM_FIX, ({"observed_at": time} for time in times))

@@ -63,7 +63,7 @@ def test_sample_messages_hold_their_poll_items(spark, sample_dir):
         SELECT coalesce(uid::VARCHAR, 'None') AS key_text, uid, lat, lon, aqi, time_text, station
         FROM poll_items
     """
-    assert_matches_sql(published.drop("value_text"), sample_dir, with_shared_steps(text))
+    assert_matches_sql(published.drop("value_text").toArrow(), sample_dir, with_shared_steps(text))
     for row in records(published.drop("key_text").withColumnRenamed("time_text", "time")):
         assert json.loads(row.pop("value_text")) == row
 
@@ -190,7 +190,7 @@ def test_activity_of_the_sample_is_exact_while_sketches_are_not_full(spark, samp
         FROM known
         GROUP BY date
     """
-    found = approx_active_stations(spark, sample_dir)
+    found = approx_active_stations(spark, sample_dir).toArrow()
     assert_matches_sql(found, sample_dir, with_shared_steps(text))
 
 

@@ -48,9 +48,7 @@ def deliver(spark, home):
         start(topic.stream(), *arguments, home / "checkpoint", ONCE).awaitTermination()
         return query
 
-    # Without empty micro-batches, the repeated one is one with messages.
-    with configured(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        yield run
+    return run
 
 
 def test_consumer_stores_each_message_once(home, deliver):
