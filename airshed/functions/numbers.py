@@ -16,6 +16,12 @@ def parse_decimal(text: ColumnOrName, allow_exponent: bool = False) -> Column:
     return F.when(text.rlike(pattern), text.try_cast("double"))
 
 
+def whole_number(value: ColumnOrName) -> Column:
+    """A double as a long if it has no fraction and fits, else null."""
+    value = as_column(value)
+    return F.when(value == F.rint(value), value.try_cast("bigint"))
+
+
 def round_stored(value: ColumnOrName) -> Column:
     """Round as the lake stores doubles: times 100, half to even, divided by 100.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airshed.functions.clock import DAY, HOUR, epoch_hour, epoch_seconds
 from airshed.functions.columns import evaluated_once
 from airshed.functions.geo import HOME_GRID, Grid
+from airshed.functions.numbers import whole_number
 from airshed.functions.payloads import parse_listing
 from airshed.schemas import POINT, POLLUTANTS, fields, json_name
 
@@ -19,9 +20,10 @@ DEFAULT_WAIT_SECONDS = 60
 HTTP_OK = 200
 HTTP_TOO_MANY_REQUESTS = 429
 
+# JSON has one kind of number, so the time and the level may also be written like 3.0.
 _ENTRY = f"""
-    dt BIGINT,
-    main STRUCT<aqi: BIGINT>,
+    dt DOUBLE,
+    main STRUCT<aqi: DOUBLE>,
     components STRUCT<{fields(map(json_name, POLLUTANTS), "DOUBLE")}>
 """
 
@@ -37,11 +39,11 @@ def response_readings(responses: DataFrame) -> DataFrame:
     The coordinates are those asked for, as the provider answers with those of its own raster.
     """
     entries = F.posexplode(_payload()["list"]).alias("position", "entry")
-    return responses.select("response_id", *POINT, entries).selectExpr(
-        "entry.dt",
+    return responses.select("response_id", *POINT, entries).select(
+        whole_number("entry.dt").alias("dt"),
         *POINT,
-        *(f"entry.components.`{json_name(name)}` AS {name}" for name in POLLUTANTS),
-        "entry.main.aqi AS aqi_level",
+        *(F.col(f"entry.components.{json_name(name)}").alias(name) for name in POLLUTANTS),
+        whole_number("entry.main.aqi").alias("aqi_level"),
         "response_id",
         "position",
     )

@@ -1,6 +1,8 @@
 -- The entries as readings. JSON text keeps its quotes here, so only numbers survive the cast.
 SELECT
-    try_cast((entry -> '$.dt')::VARCHAR AS BIGINT) AS dt,
+    CASE WHEN try_cast((entry -> '$.dt')::VARCHAR AS DOUBLE) % 1 = 0
+        THEN try_cast(entry -> '$.dt' AS BIGINT)
+    END AS dt,
     lat,
     lon,
     try_cast((entry -> '$.components.co')::VARCHAR AS DOUBLE) AS co,
@@ -11,7 +13,9 @@ SELECT
     try_cast((entry -> '$.components.pm2_5')::VARCHAR AS DOUBLE) AS pm2_5,
     try_cast((entry -> '$.components.pm10')::VARCHAR AS DOUBLE) AS pm10,
     try_cast((entry -> '$.components.nh3')::VARCHAR AS DOUBLE) AS nh3,
-    try_cast((entry -> '$.main.aqi')::VARCHAR AS BIGINT) AS aqi_level,
+    CASE WHEN try_cast((entry -> '$.main.aqi')::VARCHAR AS DOUBLE) % 1 = 0
+        THEN try_cast(entry -> '$.main.aqi' AS BIGINT)
+    END AS aqi_level,
     response_id,
     position
 FROM response_entries

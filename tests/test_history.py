@@ -15,7 +15,7 @@ from tests.support import HOUR, START, entry, response, responses, values
 
 
 def test_faulty_entries_keep_their_place(spark):
-    entries = [entry(0, "7", no=1.234), None, 5, {"dt": "soon", "components": 3, "extra": []}]
+    entries = [entry(0, "7", 2.0, no=1.234), None, 5, {"dt": "soon", "components": 3, "extra": []}]
     body = json.dumps({"coord": {"lat": 0, "lon": 0}, "list": entries})
     found = history.response_readings(responses(spark, [response(body=body)]))
     assert values(found, "position", "dt", "lat", "pm2_5", "nitric_oxide", "aqi_level") == [
