@@ -32,6 +32,7 @@ _CENTRE = NORTH // 2
 
 # A tile is 64 time steps of 128 by 128 points: the cells that agree outside these bits.
 _WITHIN_TILE = 63 * LATER + 127 * NORTH + 127 * EAST
+_STRIP_ROWS = 16
 
 # Tasks receive this module's functions with the job, so executors needn't have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -162,8 +163,15 @@ def spatial_outliers(
 ) -> DataFrame:
     """Hourly values more than ``factor`` above or below the median of the eight points around.
 
-    Values are shuffled once, by hour, and handed to their neighbours within the task.
+    Values are shuffled once, to their strip of the hour's map and at its edge to the next one too,
+    and are handed to their neighbours within the task, in map order to keep memory access local.
     """
+
+    def strip(cell: Column) -> Column:
+        return F.floor(cell / (_STRIP_ROWS * NORTH))
+
+    cell, receiver = F.col("cell"), F.col("cell") + F.col("offset")
+    strips = F.sequence(strip(cell - NORTH), strip(cell + NORTH))
     around = [north + east for north in (-NORTH, 0, NORTH) for east in (-EAST, 0, EAST)]
     value_at = {offset: F.expr(f"max(IF(offset = {offset}, pm2_5, NULL))") for offset in around}
     own = value_at.pop(0)
@@ -171,16 +179,19 @@ def spatial_outliers(
     direction = F.when(pm2_5 > median * factor, "high").when(pm2_5 < median / factor, "low")
     return (
         hourly_pm25(on_grid(readings))
-        .select("epoch_hour", cell_at(F.lit(0)).alias("cell"), "pm2_5")
-        .repartition("epoch_hour")
+        .select(cell_at("epoch_hour").alias("cell"), "pm2_5")
+        .withColumn("strip", F.explode(strips))
+        .repartition("strip")
+        .sortWithinPartitions(cell)
         .withColumn("offset", F.explode(F.lit(around)))
-        .groupBy("epoch_hour", (F.col("cell") + F.col("offset")).alias("cell"))
+        .where(strip(receiver) == F.col("strip"))
+        .groupBy("strip", receiver.alias("cell"))
         .agg(own.alias("pm2_5"), F.array(*value_at.values()).alias("around"))
         .where((pm2_5 > F.array_min("around") * factor) | (pm2_5 < F.array_max("around") / factor))
         .withColumn("around", F.array_compact("around"))
         .select(
             *cell_point("cell"),
-            hour_start("epoch_hour").alias("hour_start"),
+            hour_start(cell_step("cell")).alias("hour_start"),
             "pm2_5",
             F.size("around").alias("neighbours"),
             lower_median(F.col("around")).alias("neighbour_median"),

@@ -1,11 +1,13 @@
 """Exact distance searches as equi-joins on map cells, also where stations crowd."""
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.functions.columns import ColumnOrName
 from airshed.functions.geo import GRID_STEP, KM_PER_DEGREE, degree_reach, distance_km
 from airshed.operators.components import component_labels, relabel
 from airshed.schemas import POINT
@@ -48,6 +50,22 @@ def with_grid_points_in_reach(rows: DataFrame, radius_km: float) -> DataFrame:
     return measured.where(F.col("km") <= radius_km)
 
 
+def _first_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], count: int
+) -> DataFrame:
+    """Each group's first ``count`` rows. Spark already discards the others before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
+
+
+def _join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join rows to an aggregate by the same key, in a way that lets Spark split a crowded key.
+
+    It can't do so while one side keeps the partitioning of its aggregation.
+    """
+    return rows.join(materialize(summary), list(key))
+
+
 def nearest_stations(positions: DataFrame, count: int = 3, within_m: int = 25_000) -> DataFrame:
     """Each station's ``count`` nearest others, by whole metres and then uid. The result is exact.
 
@@ -57,34 +75,43 @@ def nearest_stations(positions: DataFrame, count: int = 3, within_m: int = 25_00
     """
     positions = materialize(positions)
     # Ties go to the lesser uid, so of the stations at one place only the first few can be chosen.
-    rank = F.row_number().over(Window.partitionBy(*POINT).orderBy("uid"))
-    eligible = positions.withColumn("rank", rank).where(F.col("rank") <= count + 1).drop("rank")
+    eligible = _first_per_group(positions, POINT, ["uid"], count + 1)
 
     size = within_m / 1000 / KM_PER_DEGREE / F.pow(F.lit(2.0), "level")
     levels = F.explode(F.sequence(F.lit(0), F.lit(_FINEST_LEVEL)))
     cells = with_cell(eligible.withColumn("level", levels), size)
     key = ["level", *CELL]
-    crowded = cells.groupBy(key).count().where(F.col("count") > count)
-    finest = F.max(F.when(F.col("count").isNotNull(), F.col("level")).otherwise(0))
-    places = cells.join(crowded, key, "left").groupBy(*POINT).agg(finest.alias("level"))
+    too_fine = (
+        _first_per_group(cells, key, ["uid"], count + 1)
+        .withColumn("stations", F.count("*").over(Window.partitionBy(key)))
+        .where(F.col("stations") <= count)
+    )
+    places = (
+        too_fine.select(*POINT, F.greatest(F.col("level") - 1, F.lit(0)).alias("level"))
+        .union(positions.select(*POINT, F.lit(_FINEST_LEVEL)))
+        .groupBy(*POINT)
+        .agg(F.min("level").alias("level"))
+    )
 
     # The extra metre takes in stations that tie with the last one after rounding.
     radius_km = F.least(size * _DIAGONAL_KM, F.lit(within_m / 1000)) + 0.001
     others = cells.withColumnsRenamed({"uid": "neighbour_uid", "lat": "to_lat", "lon": "to_lon"})
     metres = F.floor(distance_km(*POINT, "to_lat", "to_lon") * 1000 + 0.5)
     order = ("distance_m", "neighbour_uid")
-    nearest = (
+    candidates = (
         with_cells_in_reach(places, size, radius_km)
         .join(others, key)
         .select(*POINT, "neighbour_uid", metres.alias("distance_m"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy(*POINT).orderBy(*order)))
-        .where((F.col("rank") <= count + 1) & (F.col("distance_m") <= within_m))
+    )
+    nearest = (
+        _first_per_group(candidates, POINT, order, count + 1)
+        .where(F.col("distance_m") <= within_m)
         .groupBy(*POINT)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("nearest"))
     )
     but_itself = F.filter("nearest", lambda other: other["neighbour_uid"] != F.col("uid"))
     return (
-        positions.join(nearest, list(POINT))
+        _join_summary(positions, nearest, POINT)
         .select("uid", F.posexplode(F.slice(but_itself, 1, count)))
         .selectExpr("uid", "pos + 1 AS position", "col.neighbour_uid", "col.distance_m")
     )
@@ -100,13 +127,13 @@ def station_sites(
     """
     size = 0.999 * link_km / _DIAGONAL_KM
     positions = materialize(positions)
-    links = _linked_cells(positions.select(*POINT).distinct(), size, link_km, direct_positions)
+    labels = _cell_labels(positions.select(*POINT).distinct(), size, link_km, direct_positions)
     placed = with_cell(positions, F.lit(size)).select("uid", _cell_id(*CELL).alias("site"))
-    members = materialize(relabel(placed, "site", component_labels(links)))
+    members = materialize(relabel(placed, "site", labels))
     sites = members.groupBy("site").agg(
         F.min("uid").alias("site_uid"), F.count("*").alias("site_size")
     )
-    return members.join(sites, "site").select("uid", "site_uid", "site_size")
+    return _join_summary(members, sites, ["site"]).select("uid", "site_uid", "site_size")
 
 
 def _cell_id(row: str, col: str, splits: int = 0) -> Column:
@@ -114,11 +141,11 @@ def _cell_id(row: str, col: str, splits: int = 0) -> Column:
     return F.shiftright(row, splits) * (1 << 32) + F.shiftright(col, splits)
 
 
-def _linked_cells(places: DataFrame, size: float, link_km: float, direct: int) -> DataFrame:
-    """The pairs of cells (``src``, ``dst``) that hold two places at most ``link_km`` apart.
+def _cell_labels(places: DataFrame, size: float, link_km: float, direct: int) -> DataFrame:
+    """The components of the cells, two being linked by any places at most ``link_km`` apart.
 
-    A few places of each cell are compared. If that finds no link and a cell holds more, both cells
-    are quartered and the parts that could still be in range are compared in the same way.
+    A few places of each cell are compared. If that leaves two cells unconnected and one holds more,
+    both are quartered and the parts that could still be in range are compared in the same way.
     """
     cells = with_cell(places, F.lit(size)).withColumnsRenamed(dict(zip(CELL, _OTHER_CELL)))
     pairs = (
@@ -133,22 +160,22 @@ def _linked_cells(places: DataFrame, size: float, link_km: float, direct: int) -
         compared = _compare_cells(pairs, places, size / 2**splits, link_km, direct)
         verdicts = materialize(compared.withColumns(ends))
         found.append(verdicts.where("linked").select(*ends))
-        undecided = verdicts.where("NOT linked AND NOT whole").join(found[-1], list(ends), "anti")
+        labels = materialize(component_labels(reduce(DataFrame.union, found)))
+        partial = verdicts.where("NOT linked AND NOT whole")
+        undecided = relabel(relabel(partial, "src", labels), "dst", labels).where("src != dst")
         if undecided.isEmpty():
             break
         pairs = _quarters_in_range(undecided, size / 2 ** (splits + 1), link_km)
-    return reduce(DataFrame.union, found)
+    return labels
 
 
 def _compare_cells(
     pairs: DataFrame, places: DataFrame, size: float, link_km: float, direct: int
 ) -> DataFrame:
     """Per pair of cells: did their probes show a link, and were those the ``whole`` cells?"""
-    rank = F.row_number().over(Window.partitionBy(*CELL).orderBy(F.xxhash64(*POINT), *POINT))
+    scattered = [F.xxhash64(*POINT), *POINT]
     probes = (
-        with_cell(places, F.lit(size))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= direct + 1)
+        _first_per_group(with_cell(places, F.lit(size)), CELL, scattered, direct + 1)
         .groupBy(*CELL)
         .agg(F.collect_list(F.struct(*POINT)).alias("ours"))
     )

@@ -27,10 +27,11 @@ def fixes_by_day(tracks: DataFrame, day: date | None = None) -> DataFrame:
     fixes = tracks.where(into_day <= LAST_FRAME_HOUR * HOUR * 1_000_000)
     times = fixes.select("observed_at").distinct().withColumn("date", utc_date(seconds))
     steps = number_rows(times, "observed_at", epoch_hour(seconds), "time_step", by=["date"])
+    # Breaking ties by task lets the sort split a time that has very many fixes.
     return (
         fixes.join(steps, "observed_at")
         .select("date", F.col("time_step").cast("int"), *tracks.columns)
-        .orderBy(tracks.columns)
+        .orderBy("observed_at", F.spark_partition_id())
     )
 
 

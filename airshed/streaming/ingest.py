@@ -1,7 +1,9 @@
 """The live chain: polls into the topic, and the topic into station tables."""
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,10 +40,19 @@ def distinct_timely(decoded: DataFrame, *columns: str) -> DataFrame:
 
     Messages arrive in the order they were sent, and a timely one is at most six hours old. So none
     falls behind a watermark just over six hours back, and older state can go.
+
+    Streaming deduplication has no step before its shuffle, so a flood of one message would reach a
+    single task whole. Copies that were read together are therefore dropped first.
     """
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    timely = decoded.where(is_timely()).select("measured_at", *columns)
     return (
-        decoded.where(is_timely())
-        .select("measured_at", *columns)
+        timely.mapInArrow(drop_copies, timely.schema)
         .withWatermark("measured_at", f"{LIVE_HOURS} hours 1 second")
         .dropDuplicates()
     )
