@@ -130,10 +130,11 @@ def refresh(
     format: str = "parquet",
 ) -> DataFrame:
     """Repair the days behind the cursor that loads since ``built_at`` completed or revised."""
-    jobs_state = JobState(state)
+    jobs_state, readings = JobState(state), Lake(lake)
+    readings.recover()
     cut = warehouse_jobs.last_load_before(jobs_state.lineage.read(), built_at)
     return warehouse_jobs.refresh_late_loads(
-        Lake(lake).read(), Warehouse(warehouse, format), cut, jobs_state.date_cursor.get()
+        readings.read(), Warehouse(warehouse, format), cut, jobs_state.date_cursor.get()
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.clock import utc_date
 from airshed.operators.quality import Suite, offending_values, validate
+from airshed.schemas import VERDICT
 from airshed.session import concurrently
 from airshed.sources.files import Folder
 from airshed.sources.state import JobState
@@ -16,10 +17,6 @@ from airshed.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
-_VERDICT = """
-    suite STRING, rule STRING, row_count BIGINT, null_count BIGINT, unexpected_count BIGINT,
-    success BOOLEAN, suite_success BOOLEAN
-"""
 _OFFENCE = "suite STRING, rule STRING, value STRING, row_count BIGINT"
 
 
@@ -33,10 +30,10 @@ def check_load(
     outcome = verdicts.withColumn("load_id", F.lit(load_id)).toArrow()
     state.verdicts.replace_partitions(readings.sparkSession.createDataFrame(outcome).coalesce(1))
     for rule in suite.rules:
-        failed = [v for v in outcome.to_pylist() if v["rule"] == rule.name and not v["success"]]
-        if failed:
-            rows = sum(verdict["unexpected_count"] for verdict in failed)
-            logger.warning("Load %d: %d rows break %s.%s", load_id, rows, suite.name, rule.name)
+        failed = [it for it in outcome.to_pylist() if it["rule"] == rule.name and not it["success"]]
+        if rows := sum(verdict["unexpected_count"] for verdict in failed):
+            where = f" on {len(failed)} days" if per_day else ""
+            logger.warning("Load %d: %d rows%s break %s", load_id, rows, where, rule.name)
 
 
 def run_checkpoint(checks: Sequence[tuple[DataFrame, Suite]], results: Folder) -> DataFrame:
@@ -45,7 +42,7 @@ def run_checkpoint(checks: Sequence[tuple[DataFrame, Suite]], results: Folder) -
     ``results`` gets two tables: ``verdicts``, and ``offending_values`` with every value that broke
     a rule.
     """
-    verdicts = Table(results / "verdicts", _VERDICT)
+    verdicts = Table(results / "verdicts", VERDICT)
     offences = Table(results / "offending_values", _OFFENCE)
     all_verdicts = reduce(DataFrame.unionByName, (validate(*check) for check in checks))
     all_offences = reduce(DataFrame.unionByName, (offending_values(*check) for check in checks))

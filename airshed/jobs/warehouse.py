@@ -44,7 +44,7 @@ def report_shared_location_ids(warehouse: Warehouse) -> DataFrame:
 
 
 def _of_days(table: Table, days: list[date]) -> DataFrame:
-    return table.read().where(F.col("date_id").isin([date_id_of(day) for day in days]))
+    return table.read([f"date_id={date_id_of(day)}" for day in days])
 
 
 def build_days(
@@ -100,7 +100,7 @@ def last_load_before(lineage: DataFrame, moment: datetime) -> int | None:
 
 
 def refresh_late_loads(
-    readings: DataFrame, warehouse: Warehouse, after_load: int | None, cursor: date
+    readings: DataFrame, warehouse: Warehouse, after_load: int | None, cursor: date | None
 ) -> DataFrame:
     """Build again the days before ``cursor`` that loads later than ``after_load`` wrote to.
 

@@ -49,6 +49,11 @@ STORM_FIX = """
     wind_speed DOUBLE, amplitude DOUBLE, area DOUBLE
 """
 
+VERDICT = """
+    suite STRING, rule STRING, row_count BIGINT, null_count BIGINT, unexpected_count BIGINT,
+    success BOOLEAN, suite_success BOOLEAN
+"""
+
 DIM_LOCATION = "lat DOUBLE, lon DOUBLE, location_id INT"
 DIM_DATE = "date DATE, year INT, month INT, day INT, date_id BIGINT, day_of_week INT"
 FACT = f"""

@@ -51,8 +51,8 @@ class Lake:
         return self._table.read([f"year={d.year}/month={d.month}/day={d.day}" for d in set(days)])
 
     def stream(self) -> DataFrame:
-        """The rows as a stream of landing files."""
-        return self._table.stream()
+        """The rows as a stream of landing files. A replaced file is skipped for its successor."""
+        return self._table.stream(ignoreMissingFiles=True)
 
     def append(self, readings: DataFrame) -> None:
         """Add readings beside the stored files."""

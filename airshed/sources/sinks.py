@@ -21,6 +21,7 @@ Days = Sequence[date | None] | None
 
 _PARTITIONS = ("date", "writer", "batch")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FINISHED = "_FINISHED_"
 
 
 class Batch(NamedTuple):
@@ -39,10 +40,29 @@ def claim(folder: Folder, batch: Batch) -> None:
         raise ValueError(f"{folder.path} was written under another checkpoint.")
 
 
-def batch_numbers(folder: Folder) -> list[int]:
-    """The numbers of the ``batch=`` folders in ``folder``, in order."""
-    names = (name for name in folder.names() if name.startswith("batch="))
-    return sorted(int(name.removeprefix("batch=")) for name in names)
+@dataclass(frozen=True)
+class Generations:
+    """Numbered versions of a table, each derived from the one before.
+
+    They use two folders in turn. That is enough, as Spark repeats only the last micro-batch.
+    """
+
+    folder: Folder
+    schema: str
+    partition_by: Sequence[str] = ()
+
+    def __getitem__(self, number: int) -> Table:
+        return Table(self.folder / str(number % 2), self.schema, self.partition_by)
+
+    def finish(self, number: int) -> None:
+        """Open a generation to readers. The mark goes when its folder is overwritten."""
+        self[number].folder.mark(f"{_FINISHED}{number}")
+
+    def latest(self) -> int:
+        """The number of the newest finished generation; before the first, -1, which is empty."""
+        names = self[0].folder.names() + self[1].folder.names()
+        marks = [name for name in names if name.startswith(_FINISHED)]
+        return max((int(mark.removeprefix(_FINISHED)) for mark in marks), default=-1)
 
 
 @dataclass(frozen=True)
@@ -114,8 +134,8 @@ class UpsertTable:
 class CurrentTable:
     """One row per ``key``, kept by one stream, for keys that never stop changing.
 
-    A micro-batch writes only the rows that changed, except that one in ``fold_every`` writes the
-    whole table, so that readers can skip all earlier ones.
+    A micro-batch writes only the rows that changed, except that one in ``fold_every`` starts a new
+    generation with the whole table. Neither storage nor reading time grows as the stream runs.
     """
 
     folder: Folder
@@ -126,26 +146,23 @@ class CurrentTable:
     def write(self, changed: DataFrame, batch: Batch) -> None:
         """Insert or replace the rows of one micro-batch."""
         claim(self.folder, batch)
-        part = Table(self.folder / f"batch={batch.number}", self.schema)
-        if batch.number == 0 or batch.number % self.fold_every:
-            part.overwrite(changed)
+        generation, step = divmod(batch.number, self.fold_every)
+        number = F.lit(batch.number)
+        if step:
+            self._generations[generation].replace_partitions(changed.withColumn("batch", number))
             return
-        numbered = changed.withColumn("batch", F.lit(batch.number))
-        part.overwrite(_newest(self._versions(batch.number).unionByName(numbered), self.key))
-        part.folder.mark("_WHOLE")
+        earlier = self._generations[generation - 1].read()
+        whole = _newest(earlier.unionByName(changed.withColumn("batch", number)), self.key)
+        self._generations[generation].overwrite(whole.withColumn("batch", number))
+        self._generations.finish(generation)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return _newest(self._versions(), self.key)
-
-    def _versions(self, before: int | None = None) -> DataFrame:
-        parts = []
-        for number in reversed(batch_numbers(self.folder)):
-            if before is None or number < before:
-                parts.append(f"batch={number}")
-                if (self.folder / parts[-1] / "_WHOLE").exists():
-                    break
-        return Table(self.folder, f"{self.schema}, batch BIGINT").read(parts)
+        return _newest(self._generations[self._generations.latest()].read(), self.key)
+
+    @property
+    def _generations(self) -> Generations:
+        return Generations(self.folder, f"{self.schema}, batch BIGINT", ["batch"])
 
 
 def _newest(versions: DataFrame, key: Sequence[str]) -> DataFrame:

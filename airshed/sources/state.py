@@ -17,10 +17,7 @@ Position = TypeVar("Position", int, date)
 FEATURE_NAME = "aqi"
 FEATURE_VERSION = "v1"
 
-_VERDICT = """
-    suite STRING, load_id BIGINT, date DATE, rule STRING, row_count BIGINT, null_count BIGINT,
-    unexpected_count BIGINT, success BOOLEAN, suite_success BOOLEAN
-"""
+_VERDICT = f"load_id BIGINT, date DATE, {schemas.VERDICT}"
 _REJECT = "load_id BIGINT, file STRING, reason STRING, text STRING"
 
 

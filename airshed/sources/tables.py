@@ -52,12 +52,10 @@ class Table:
         rows = reader.load(paths, self.format, self.schema)
         return rows.selectExpr(StructType.fromDDL(self.schema).names)
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The rows as a stream that picks up files as they land, oldest first."""
-        reader = self.folder.spark.readStream.schema(self.schema).format(self.format)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.load(self.folder.create().path)
+    def stream(self, **options: str | int | bool) -> DataFrame:
+        """The rows as a stream that picks up files as they land, with file source ``options``."""
+        path = self.folder.create().path
+        return self.folder.spark.readStream.load(path, self.format, self.schema, **options)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""

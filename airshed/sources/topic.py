@@ -46,7 +46,6 @@ class FolderTopic:
     """
 
     folder: Folder
-    files_per_batch: int | None = None
 
     def read(self, start: Offsets | None = None, end: Offsets | None = None) -> DataFrame:
         """The stored messages, optionally between offsets."""
@@ -54,7 +53,7 @@ class FolderTopic:
 
     def stream(self) -> DataFrame:
         """The messages as a stream, from the first one on."""
-        return self._table.stream(self.files_per_batch)
+        return self._table.stream()
 
     def publish(self, messages: DataFrame) -> None:
         """Add a batch of messages."""
@@ -84,8 +83,8 @@ class KafkaTopic:
         """The retained messages. Kafka wants bounds for all partitions or for none."""
         reader = self.spark.read.format("kafka").options(
             **self._subscription,
-            startingOffsets=json.dumps(start) if start else "earliest",
-            endingOffsets=json.dumps(end) if end else "latest",
+            startingOffsets=json.dumps({self.name: start}) if start else "earliest",
+            endingOffsets=json.dumps({self.name: end}) if end else "latest",
         )
         return from_kafka(reader.load())
 
@@ -122,7 +121,7 @@ Topic = FolderTopic | KafkaTopic
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """Kafka source records under the library's message columns."""
-    return records.select(*(F.col(theirs).alias(ours) for ours, theirs in _KAFKA_COLUMNS.items()))
+    return records.selectExpr(*(f"{theirs} AS {ours}" for ours, theirs in _KAFKA_COLUMNS.items()))
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:

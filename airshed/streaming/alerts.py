@@ -19,15 +19,11 @@ from airshed.operators.messages import LIVE_HOURS, decode_messages, is_timely
 from airshed.operators.stations import alert_periods, highest_per_time, numeric_readings
 from airshed.session import cached, concurrently
 from airshed.sources.files import Folder
-from airshed.sources.sinks import Batch, batch_numbers, claim
-from airshed.sources.tables import Table
+from airshed.sources.sinks import AppendTable, Batch, Generations, claim
 from airshed.streaming.runner import DEFAULT_INTERVAL, start_batches
 
 _READING = "uid STRING, measured_at TIMESTAMP, aqi DOUBLE"
-_ALERT = """
-    uid STRING, raised_at TIMESTAMP, cleared_at TIMESTAMP, peak_aqi DOUBLE,
-    settled_peak DOUBLE, settled BOOLEAN
-"""
+_ALERT = "uid STRING, raised_at TIMESTAMP, cleared_at TIMESTAMP, peak_aqi DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -37,60 +33,55 @@ class AlertTable:
     folder: Folder
 
     def read(self) -> DataFrame:
-        """One row per alert: the settled ones of every micro-batch and the others of the latest."""
-        written = reversed(batch_numbers(self.folder / "alerts"))
-        latest = next((n for n in written if (self.alerts(n).folder / "_DONE").exists()), -1)
-        batch = F.col("batch")
-        return (
-            Table(self.folder / "alerts", f"{_ALERT}, batch BIGINT")
-            .read()
-            .where((batch == latest) | (F.col("settled") & (batch < latest)))
-            .select("uid", "raised_at", "cleared_at", "peak_aqi")
-        )
-
-    def alerts(self, number: int) -> Table:
-        """The alerts that a micro-batch saw."""
-        return Table(self.folder / "alerts" / f"batch={number}", _ALERT)
-
-    def carried(self, number: int) -> Table:
-        """The unsettled readings after a micro-batch.
-
-        Spark replays only the last micro-batch, so two folders in turn are enough.
-        """
-        return Table(self.folder / "carried" / str(number % 2), _READING)
-
-
-def start_alerts(
-    messages: DataFrame,
-    table: AlertTable,
-    checkpoint: Folder,
-    interval: str = DEFAULT_INTERVAL,
-) -> StreamingQuery:
-    """Keep the alert table up to date from timely messages, which must arrive in sending order."""
-
-    def write(arrived: DataFrame, batch: Batch) -> None:
-        claim(table.folder, batch)
-        unsettled = arrived.union(_carried_into(batch.number, table))
-        with cached(highest_per_time(unsettled)) as readings:
+        """One row per alert as of the last finished micro-batch; open ones aren't cleared."""
+        last = self._recent.latest()
+        settled = self._settled.with_batches().where(F.col("batch") <= last).drop("batch")
+        return settled.union(self._recent[last].read().where("NOT settled").select(settled.columns))
+
+    def write(self, arrived: DataFrame, batch: Batch) -> None:
+        """Take in the timely readings of one micro-batch."""
+        claim(self.folder, batch)
+        number = batch.number
+        with cached(highest_per_time(arrived.union(self._carried_out_of(number - 1)))) as readings:
             (newest,) = readings.agg(F.unix_seconds(F.max("measured_at"))).first()
             horizon = F.timestamp_seconds(F.lit((newest or 0) - LIVE_HOURS * HOUR))
-            recent = F.col("measured_at") >= horizon
-            marked = readings.withColumn("settled_peak", F.when(~recent, F.col("aqi")))
+            unsettled = F.col("measured_at") >= horizon
+            marked = readings.withColumn("settled_peak", F.when(~unsettled, F.col("aqi")))
             settled = F.coalesce(F.col("cleared_at") < horizon, F.lit(False))
             alerts = alert_periods(marked, ["settled_peak"]).withColumn("settled", settled)
             concurrently(
                 arrived.sparkSession,
-                lambda: table.carried(batch.number).overwrite(readings.where(recent)),
-                lambda: table.alerts(batch.number).overwrite(alerts),
+                lambda: self._carried[number].overwrite(readings.where(unsettled)),
+                lambda: self._recent[number].overwrite(alerts),
             )
-        table.alerts(batch.number).folder.mark("_DONE")
+        final = self._recent[number].read().where("settled").drop("settled", "settled_peak")
+        self._settled.write(final, batch)
+        self._recent.finish(number)
+
+    def _carried_out_of(self, number: int) -> DataFrame:
+        """A batch's unsettled readings, and for each alert open before them its start and peak."""
+        open_before = self._recent[number].read().where("NOT settled AND settled_peak IS NOT NULL")
+        stand_ins = open_before.select("uid", "raised_at", "settled_peak")
+        return self._carried[number].read().union(stand_ins)
+
+    @property
+    def _settled(self) -> AppendTable:
+        return AppendTable(self.folder / "settled", _ALERT, dated_by="cleared_at")
 
-    readings = numeric_readings(decode_messages(messages).where(is_timely()))
-    return start_batches(readings.select("uid", "measured_at", "aqi"), write, checkpoint, interval)
+    @property
+    def _recent(self) -> Generations:
+        schema = f"{_ALERT}, settled_peak DOUBLE, settled BOOLEAN"
+        return Generations(self.folder / "recent", schema)
 
+    @property
+    def _carried(self) -> Generations:
+        return Generations(self.folder / "carried", _READING)
 
-def _carried_into(number: int, table: AlertTable) -> DataFrame:
-    """The unsettled readings so far, and for each alert open before them its start and peak."""
-    open_before = table.alerts(number - 1).read().where("NOT settled AND settled_peak IS NOT NULL")
-    stand_ins = open_before.selectExpr("uid", "raised_at AS measured_at", "settled_peak AS aqi")
-    return table.carried(number - 1).read().union(stand_ins)
+
+def start_alerts(
+    messages: DataFrame, table: AlertTable, checkpoint: Folder, interval: str = DEFAULT_INTERVAL
+) -> StreamingQuery:
+    """Keep the alert table up to date from timely messages, which must arrive in sending order."""
+    timely = numeric_readings(decode_messages(messages).where(is_timely()))
+    readings = timely.select("uid", "measured_at", "aqi")
+    return start_batches(readings, table.write, checkpoint, interval)

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from datetime import timedelta
 from itertools import groupby, pairwise
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,6 +112,15 @@ def test_topic_addresses(spark, home):
         topic.open_topic(spark, "kafka://a:1")
 
 
+def test_kafka_offsets_are_given_under_the_topic_name():
+    session = Mock()
+    # The broker name is made up for the test.
+    topic.KafkaTopic(session, "a:1", "aqi").read(start={0: 5, 1: 0})
+    options = session.read.format("kafka").options.call_args.kwargs
+    assert json.loads(options["startingOffsets"]) == {"aqi": {"0": 5, "1": 0}}
+    assert (options["subscribe"], options["endingOffsets"]) == ("aqi", "latest")
+
+
 def test_kafka_columns_map_both_ways(spark):
     sent = messages(spark, [message()])
     stamps = {"offset": F.lit(0).cast("bigint"), "partition": F.lit(0), "timestamp": F.lit(at())}

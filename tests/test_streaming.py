@@ -141,11 +141,13 @@ def test_latest_reading_yields_to_revisions_only(home, deliver):
 
 def test_upserts_are_folded_so_that_readers_skip_old_batches(spark, home):
     table = CurrentTable(home / "table", "k INT, v INT", ["k"], fold_every=2)
-    for number, (key, value) in [(0, (1, 1)), (1, (2, 2)), *[(2, (1, None))] * 2, (3, (3, 3))]:
+    batches = [(0, 1, 1), (1, 2, 2), (2, 1, None), (2, 1, None), (3, 3, 3), (4, 3, 4), (5, 4, 5)]
+    for number, key, value in batches:
         changed = support.table(spark, table.schema, [{"k": key, "v": value}])
         table.write(changed, Batch("query", number))
-    assert values(table.read()) == [(1, None), (2, 2), (3, 3)]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=2", "batch=3"}
+    assert values(table.read()) == [(1, None), (2, 2), (3, 4), (4, 5)]
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=4", "batch=5"}
+    assert len(list(Path(table.folder.path).glob("*/batch=*"))) == 4
 
 
 def test_upsert_table_refuses_another_checkpoint(home, deliver):
