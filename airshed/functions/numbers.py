@@ -1,4 +1,4 @@
-"""Reading numbers from text, and the two ways of rounding them."""
+"""Reading numbers from text, and the ways of rounding them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +30,15 @@ def round_stored(value: ColumnOrName) -> Column:
     return F.rint(as_column(value) * 100) / 100
 
 
+def round_reported(mean: ColumnOrName) -> Column:
+    """Round a mean to two places, halves away from zero.
+
+    Its last bits depend on the order of summing. They are dropped first, so that an exact half
+    goes the same way on every run.
+    """
+    return F.round(F.round(mean, 9), 2)
+
+
 def fixed_point(value: ColumnOrName) -> Column:
     """A value as ``decimal(5,2)``, halves away from zero; null if it doesn't fit."""
     return as_column(value).try_cast("decimal(5,2)")

@@ -1,29 +1,21 @@
 """Exact distance searches as equi-joins on map cells, also where stations crowd."""
 
 import math
-from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.columns import ColumnOrName
 from airshed.functions.geo import GRID_STEP, KM_PER_DEGREE, degree_reach, distance_km
-from airshed.operators.components import component_labels, relabel
+from airshed.operators.skew import first_per_group, join_summary
 from airshed.schemas import POINT
 from airshed.sources.scratch import materialize
 
 CELL = ("cell_row", "cell_col")
-_OTHER_CELL = ("other_row", "other_col")
 
 # No two points of a cell one degree wide are further apart than this.
-_DIAGONAL_KM = math.sqrt(2) * KM_PER_DEGREE
+DIAGONAL_KM = math.sqrt(2) * KM_PER_DEGREE
 # Halving a 25 km cell this often leaves less than a metre, the unit of reported distances.
 _FINEST_LEVEL = 15
-# Two cells are compared point by point once both hold at most this many positions.
-_DIRECT_POSITIONS = 32
-# After this many halvings a cell is too small for doubles to tell its points apart.
-_DEEPEST_SPLIT = 40
 
 
 def with_cell(rows: DataFrame, size: Column) -> DataFrame:
@@ -50,22 +42,6 @@ def with_grid_points_in_reach(rows: DataFrame, radius_km: float) -> DataFrame:
     return measured.where(F.col("km") <= radius_km)
 
 
-def _first_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], count: int
-) -> DataFrame:
-    """Each group's first ``count`` rows. Spark already discards the others before the shuffle."""
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
-
-
-def _join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Join rows to an aggregate by the same key, in a way that lets Spark split a crowded key.
-
-    It can't do so while one side keeps the partitioning of its aggregation.
-    """
-    return rows.join(materialize(summary), list(key))
-
-
 def nearest_stations(positions: DataFrame, count: int = 3, within_m: int = 25_000) -> DataFrame:
     """Each station's ``count`` nearest others, by whole metres and then uid. The result is exact.
 
@@ -75,14 +51,14 @@ def nearest_stations(positions: DataFrame, count: int = 3, within_m: int = 25_00
     """
     positions = materialize(positions)
     # Ties go to the lesser uid, so of the stations at one place only the first few can be chosen.
-    eligible = _first_per_group(positions, POINT, ["uid"], count + 1)
+    eligible = first_per_group(positions, POINT, ["uid"], count + 1)
 
     size = within_m / 1000 / KM_PER_DEGREE / F.pow(F.lit(2.0), "level")
     levels = F.explode(F.sequence(F.lit(0), F.lit(_FINEST_LEVEL)))
     cells = with_cell(eligible.withColumn("level", levels), size)
     key = ["level", *CELL]
     too_fine = (
-        _first_per_group(cells, key, ["uid"], count + 1)
+        first_per_group(cells, key, ["uid"], count + 1)
         .withColumn("stations", F.count("*").over(Window.partitionBy(key)))
         .where(F.col("stations") <= count)
     )
@@ -94,7 +70,7 @@ def nearest_stations(positions: DataFrame, count: int = 3, within_m: int = 25_00
     )
 
     # The extra metre takes in stations that tie with the last one after rounding.
-    radius_km = F.least(size * _DIAGONAL_KM, F.lit(within_m / 1000)) + 0.001
+    radius_km = F.least(size * DIAGONAL_KM, F.lit(within_m / 1000)) + 0.001
     others = cells.withColumnsRenamed({"uid": "neighbour_uid", "lat": "to_lat", "lon": "to_lon"})
     metres = F.floor(distance_km(*POINT, "to_lat", "to_lon") * 1000 + 0.5)
     order = ("distance_m", "neighbour_uid")
@@ -104,107 +80,14 @@ def nearest_stations(positions: DataFrame, count: int = 3, within_m: int = 25_00
         .select(*POINT, "neighbour_uid", metres.alias("distance_m"))
     )
     nearest = (
-        _first_per_group(candidates, POINT, order, count + 1)
+        first_per_group(candidates, POINT, order, count + 1)
         .where(F.col("distance_m") <= within_m)
         .groupBy(*POINT)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("nearest"))
     )
     but_itself = F.filter("nearest", lambda other: other["neighbour_uid"] != F.col("uid"))
     return (
-        _join_summary(positions, nearest, POINT)
+        join_summary(positions, nearest, POINT)
         .select("uid", F.posexplode(F.slice(but_itself, 1, count)))
         .selectExpr("uid", "pos + 1 AS position", "col.neighbour_uid", "col.distance_m")
     )
-
-
-def station_sites(
-    positions: DataFrame, link_km: float = 1.0, direct_positions: int = _DIRECT_POSITIONS
-) -> DataFrame:
-    """Group stations into sites: chains of stations at most ``link_km`` apart. The result is exact.
-
-    Cells are so small that all stations of one cell are linked without being compared. What is
-    left is to find which neighbouring cells are linked, and the components of that graph.
-    """
-    size = 0.999 * link_km / _DIAGONAL_KM
-    positions = materialize(positions)
-    labels = _cell_labels(positions.select(*POINT).distinct(), size, link_km, direct_positions)
-    placed = with_cell(positions, F.lit(size)).select("uid", _cell_id(*CELL).alias("site"))
-    members = materialize(relabel(placed, "site", labels))
-    sites = members.groupBy("site").agg(
-        F.min("uid").alias("site_uid"), F.count("*").alias("site_size")
-    )
-    return _join_summary(members, sites, ["site"]).select("uid", "site_uid", "site_size")
-
-
-def _cell_id(row: str, col: str, splits: int = 0) -> Column:
-    """A number for the whole cell from which a part was split off by ``splits`` halvings."""
-    return F.shiftright(row, splits) * (1 << 32) + F.shiftright(col, splits)
-
-
-def _cell_labels(places: DataFrame, size: float, link_km: float, direct: int) -> DataFrame:
-    """The components of the cells, two being linked by any places at most ``link_km`` apart.
-
-    A few places of each cell are compared. If that leaves two cells unconnected and one holds more,
-    both are quartered and the parts that could still be in range are compared in the same way.
-    """
-    cells = with_cell(places, F.lit(size)).withColumnsRenamed(dict(zip(CELL, _OTHER_CELL)))
-    pairs = (
-        with_cells_in_reach(cells, F.lit(size), F.lit(link_km))
-        .where(_cell_id(*CELL) < _cell_id(*_OTHER_CELL))
-        .select(*CELL, *_OTHER_CELL)
-        .distinct()
-    )
-    found = []
-    for splits in range(_DEEPEST_SPLIT + 1):
-        ends = {"src": _cell_id(*CELL, splits), "dst": _cell_id(*_OTHER_CELL, splits)}
-        compared = _compare_cells(pairs, places, size / 2**splits, link_km, direct)
-        verdicts = materialize(compared.withColumns(ends))
-        found.append(verdicts.where("linked").select(*ends))
-        labels = materialize(component_labels(reduce(DataFrame.union, found)))
-        partial = verdicts.where("NOT linked AND NOT whole")
-        undecided = relabel(relabel(partial, "src", labels), "dst", labels).where("src != dst")
-        if undecided.isEmpty():
-            break
-        pairs = _quarters_in_range(undecided, size / 2 ** (splits + 1), link_km)
-    return labels
-
-
-def _compare_cells(
-    pairs: DataFrame, places: DataFrame, size: float, link_km: float, direct: int
-) -> DataFrame:
-    """Per pair of cells: did their probes show a link, and were those the ``whole`` cells?"""
-    scattered = [F.xxhash64(*POINT), *POINT]
-    probes = (
-        _first_per_group(with_cell(places, F.lit(size)), CELL, scattered, direct + 1)
-        .groupBy(*CELL)
-        .agg(F.collect_list(F.struct(*POINT)).alias("ours"))
-    )
-
-    def near_theirs(ours: Column) -> Column:
-        place = ours["lat"], ours["lon"]
-        return F.exists("theirs", lambda it: distance_km(*place, it["lat"], it["lon"]) <= link_km)
-
-    return (
-        pairs.join(probes, list(CELL))
-        .join(probes.toDF(*_OTHER_CELL, "theirs"), list(_OTHER_CELL))
-        .select(
-            *CELL,
-            *_OTHER_CELL,
-            F.exists("ours", near_theirs).alias("linked"),
-            (F.greatest(F.size("ours"), F.size("theirs")) <= direct).alias("whole"),
-        )
-    )
-
-
-def _quarters_in_range(pairs: DataFrame, size: float, link_km: float) -> DataFrame:
-    """The pairs of quarter cells, ``size`` degrees wide, whose nearest edges are within range."""
-    for line in (*CELL, *_OTHER_CELL):
-        pairs = pairs.withColumn(line, F.explode(F.array(F.col(line) * 2, F.col(line) * 2 + 1)))
-    north, east = (
-        F.greatest(F.abs(F.col(ours) - F.col(theirs)) - 1, F.lit(0)) * size
-        for ours, theirs in zip(CELL, _OTHER_CELL)
-    )
-    # Measured where the two cells are nearest to a pole, the gap is never overstated.
-    lat = (F.greatest(F.abs("cell_row"), F.abs("other_row")) + 1) * size
-    gap_km = distance_km(lat, F.lit(0.0), lat + north, east)
-    return pairs.where(gap_km <= link_km * (1 + 1e-9)).select(*CELL, *_OTHER_CELL)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.geo import Point
 from airshed.functions.keys import date_from_id, date_id_of
+from airshed.functions.numbers import round_reported
 from airshed.operators.readings import at_point
 from airshed.operators.star import Star, with_dimensions
 from airshed.schemas import POINT
@@ -72,6 +73,6 @@ def monthly_means(daily: DataFrame) -> DataFrame:
 def yearly_report(daily: DataFrame, year: int, point: Point | None = None) -> DataFrame:
     """The monthly means of the index, SO2 and NO2 in one year, rounded to two places."""
     in_year = F.col("date_id").between(date_id_of(date(year, 1, 1)), date_id_of(date(year, 12, 31)))
-    means = [F.round(f"avg_{measure}", 2).alias(f"avg_{measure}") for measure in _YEARLY_MEASURES]
+    means = [round_reported(f"avg_{name}").alias(f"avg_{name}") for name in _YEARLY_MEASURES]
     months = monthly_means(at_point(daily, point).where(in_year))
     return months.select(*POINT, "month", *means).orderBy(*POINT, "month")

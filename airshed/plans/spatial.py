@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.operators import inpainting, lattice, proximity, storms, surfaces
+from airshed.operators import inpainting, lattice, proximity, sites, storms, surfaces
 from airshed.operators.stations import station_positions
 from airshed.sources.tables import read_table
 
@@ -40,7 +40,7 @@ def station_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_site_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations that stand close together, grouped into sites."""
-    return proximity.station_sites(station_positions(read_table(spark, data_dir, "station_log")))
+    return sites.station_sites(station_positions(read_table(spark, data_dir, "station_log")))
 
 
 def station_surface_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,9 @@ from airshed.sources.tables import Table
 PARTITIONS = ("year", "month", "day")
 COLUMNS = ("load_id", *schemas.READING_COLUMNS)
 
+# A stream that starts on a full lake works through it in micro-batches of this size.
+_BATCH_BYTES = 100 * 2**30
+
 _PENDING = "_pending"
 _COMPLETE = "_COMPLETE"
 _APPLIED = "_APPLIED"
@@ -52,7 +55,7 @@ class Lake:
 
     def stream(self) -> DataFrame:
         """The rows as a stream of landing files. A replaced file is skipped for its successor."""
-        return self._table.stream(ignoreMissingFiles=True)
+        return self._table.stream(ignoreMissingFiles=True, maxBytesPerTrigger=_BATCH_BYTES)
 
     def append(self, readings: DataFrame) -> None:
         """Add readings beside the stored files."""

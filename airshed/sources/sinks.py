@@ -77,15 +77,20 @@ class AppendTable:
     schema: str
     dated_by: str
 
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        """Store the rows of one micro-batch."""
+    def write(self, rows: DataFrame, batch: Batch, many_days: bool = False) -> None:
+        """Store the rows of one micro-batch.
+
+        Most batches lie within a day or two and need no shuffle. Rows of ``many_days`` are first
+        gathered by day, or every task would write a file for each.
+        """
         place = utc_date(F.unix_seconds(self.dated_by)), F.lit(batch.query), F.lit(batch.number)
-        self._table.replace_partitions(rows.withColumns(dict(zip(_PARTITIONS, place))))
+        placed = rows.withColumns(dict(zip(_PARTITIONS, place)))
+        self._table.replace_partitions(placed.hint("rebalance", "date") if many_days else placed)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows from a batch job, and return them as stored."""
         writer = f"job-{uuid4().hex}"
-        self.write(rows, Batch(writer, 0))
+        self.write(rows, Batch(writer, 0), many_days=True)
         return self._table.read().where(F.col("writer") == writer).drop(*_PARTITIONS)
 
     def read(self, days: Days = None) -> DataFrame:

@@ -103,12 +103,11 @@ class KafkaTopic:
 
     @property
     def _subscription(self) -> dict[str, str]:
-        # The topic is keyed by station, so one partition may be far larger than the others.
-        tasks = str(self.spark.sparkContext.defaultParallelism)
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "minPartitions": tasks,
+            # The topic is keyed by station, so one partition may need several tasks.
+            "maxRecordsPerPartition": "500000",
         }
 
     @property

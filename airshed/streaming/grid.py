@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.functions.clock import HOUR, epoch_day, epoch_hour, hour_start
+from airshed.functions.clock import HOUR, epoch_hour, hour_start
 from airshed.functions.geo import snap_to_grid
 from airshed.operators.lattice import on_grid
 from airshed.operators.messages import decode_messages
@@ -18,15 +18,18 @@ from airshed.operators.readings import days_of
 from airshed.operators.star import build_fact, daily_means
 from airshed.operators.stations import located_readings
 from airshed.schemas import MESSAGE_KEY, POINT
-from airshed.session import cached
+from airshed.session import cached, concurrently
 from airshed.sources.files import Folder
 from airshed.sources.lake import Lake
-from airshed.sources.sinks import AppendTable, Batch, UpsertTable, claim
+from airshed.sources.sinks import AppendTable, Batch, UpsertTable
 from airshed.sources.warehouse import Warehouse
 from airshed.streaming.runner import DEFAULT_INTERVAL, start_batches
 
 _CELL_HOUR = ["hour_start", "cell_lat", "cell_lon"]
 _CELL_HOUR_FIELDS = "hour_start TIMESTAMP, cell_lat DOUBLE, cell_lon DOUBLE"
+_MESSAGE_FIELDS = """
+    msg_partition INT, msg_offset BIGINT, uid STRING, measured_at TIMESTAMP, aqi STRING
+"""
 _PAIR = """
     msg_partition INT, msg_offset BIGINT, load_id BIGINT, uid STRING, measured_at TIMESTAMP,
     aqi STRING, pm2_5 DOUBLE
@@ -39,22 +42,20 @@ def _with_cell_hour(readings: DataFrame) -> DataFrame:
     return readings.withColumns({"hour_start": hour, **cell})
 
 
-def _journal(checkpoint: Folder, fields: str) -> AppendTable:
-    return AppendTable(checkpoint / "journal", f"{_CELL_HOUR_FIELDS}, {fields}", "hour_start")
+def _journal(folder: Folder, fields: str) -> AppendTable:
+    return AppendTable(folder, f"{_CELL_HOUR_FIELDS}, {fields}", dated_by="hour_start")
+
+
+def _hours_of(rows: DataFrame) -> list[int]:
+    """The distinct hour starts of ``rows`` in epoch seconds. The calendar bounds this list."""
+    return [row[0] for row in rows.select(F.unix_seconds("hour_start")).distinct().collect()]
 
 
-def _receive(arrived: DataFrame, batch: Batch, journal: AppendTable) -> DataFrame:
-    """Add a micro-batch to the journal, and return all rows of the hours that it touches."""
-    claim(journal.folder, batch)
-    seconds = F.unix_seconds("hour_start")
-    with cached(arrived):
-        # The calendar bounds this list.
-        hours = [row[0] for row in arrived.select(seconds).distinct().collect()]
-        by_day = arrived.withColumn("day", epoch_day(seconds)).hint("rebalance", "day").drop("day")
-        journal.write(by_day, batch)
+def _recall(journal: AppendTable, hours: list[int]) -> DataFrame:
+    """All that a journal holds for some hours, with the ``batch`` that brought each row."""
     days = sorted({datetime.fromtimestamp(hour, UTC).date() for hour in hours})
-    touched = f"unix_seconds(hour_start) IN ({', '.join(map(str, hours)) or 'NULL'})"
-    return journal.with_batches(days).where(touched)
+    listed = ", ".join(map(str, hours)) or "NULL"
+    return journal.with_batches(days).where(f"unix_seconds(hour_start) IN ({listed})")
 
 
 def cell_table(folder: Folder) -> UpsertTable:
@@ -71,11 +72,14 @@ def start_cell_index(
 ) -> StreamingQuery:
     """Keep the hourly station index of each grid cell, over the distinct readings."""
     fields = "uid STRING, measured_at TIMESTAMP, lat DOUBLE, lon DOUBLE, aqi DOUBLE"
-    journal = _journal(checkpoint, fields)
+    journal = _journal(checkpoint / "readings", fields)
 
     def write(arrived: DataFrame, batch: Batch) -> None:
+        with cached(arrived):
+            hours = _hours_of(arrived)
+            journal.write(arrived, batch)
         cells = (
-            _receive(arrived, batch, journal)
+            _recall(journal, hours)
             .drop("batch")
             .distinct()
             .groupBy(_CELL_HOUR)
@@ -108,22 +112,28 @@ def start_grid_pairing(
 
     A pair is appended by the micro-batch that first brings the later of its two sides.
     """
-    journal = _journal(checkpoint, _PAIR)
+    message_journal = _journal(checkpoint / "messages", _MESSAGE_FIELDS)
+    grid_journal = _journal(checkpoint / "grid", "load_id BIGINT, pm2_5 DOUBLE")
     message_columns = (*MESSAGE_KEY, "uid", "measured_at", "aqi")
 
     def write(arrived: DataFrame, batch: Batch) -> None:
-        received = _receive(arrived, batch, journal)
+        with cached(arrived):
+            hours = _hours_of(arrived)
+            sent = arrived.where("uid IS NOT NULL").drop("load_id", "pm2_5")
+            landed = arrived.where("uid IS NULL").drop(*message_columns)
+            concurrently(
+                arrived.sparkSession,
+                lambda: message_journal.write(sent, batch),
+                lambda: grid_journal.write(landed, batch, many_days=True),
+            )
+        candidates = _recall(message_journal, hours)
         versions = (
-            received.where(F.col("load_id").isNotNull())
+            _recall(grid_journal, _hours_of(candidates))
             .groupBy(*_CELL_HOUR, "load_id", "pm2_5")
             .agg(F.min("batch").alias("first_batch"))
         )
-        pairs = (
-            received.where(F.col("uid").isNotNull())
-            .select(*_CELL_HOUR, *message_columns, "batch")
-            .join(versions, _CELL_HOUR)
-            .where(F.greatest("batch", "first_batch") == batch.number)
-        )
+        new = F.greatest("batch", "first_batch") == batch.number
+        pairs = candidates.join(versions, _CELL_HOUR).where(new)
         table.write(pairs.select(*message_columns, "load_id", "pm2_5"), batch)
 
     located = decode_messages(messages).dropna(subset=["uid", "measured_at", *POINT])

@@ -85,8 +85,8 @@ def start_dead_letter_split(
     interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Put each message into one of two tables: its reading, or its bytes and its first fault."""
-    judged = decode_messages(messages).withColumn("reason", message_fault())
-    return _start_split(judged, usable, dead_letters, checkpoint, interval)
+    checked = decode_messages(messages).withColumn("reason", message_fault())
+    return _start_split(checked, usable, dead_letters, checkpoint, interval)
 
 
 def start_deduplication(

@@ -59,6 +59,12 @@ def test_stored_rounding_is_that_of_numpy(spark):
     assert found == list(np.round(inputs, 2))
 
 
+def test_reported_halves_go_away_from_zero_despite_summing_noise(spark):
+    inputs = [math.nextafter(4.955, 0), math.nextafter(4.955, 9), math.nextafter(-4.955, 0), 4.9549]
+    found = evaluate(spark, numbers.round_reported("x"), "DOUBLE", inputs)
+    assert found == [4.96, 4.96, -4.96, 4.95]
+
+
 def test_fixed_point_takes_halves_up_and_gives_null_on_overflow(spark):
     found = evaluate(spark, numbers.fixed_point("x"), "DOUBLE", [0.125, -0.125, 999.995, -1000.0])
     assert found == [Decimal("0.13"), Decimal("-0.13"), None, None]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.clock import epoch_hour, hour_start
 from airshed.operators import components, inpainting, lattice, proximity, storms, surfaces
+from airshed.operators.sites import station_sites
 from airshed.plans import spatial
 from airshed.plans.sql import with_shared_steps
 from airshed.schemas import STORM_FIX
@@ -194,7 +195,7 @@ def test_sites_against_all_pairs(spark, direct_positions):
         return [other for other, to in stations.items() if great_circle_km(stations[uid], to) <= 1]
 
     sites = flood_fill(stations, in_range)
-    found = proximity.station_sites(as_positions(spark, stations), 1.0, direct_positions)
+    found = station_sites(as_positions(spark, stations), 1.0, direct_positions)
     assert values(found) == sorted((uid, min(site), len(site)) for site in sites for uid in site)
 
 
