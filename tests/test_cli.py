@@ -4,7 +4,22 @@ import pytest
 
 from airshed import cli
 from airshed.commands import COMMANDS
-from tests.support import HOUR, START, entry, item, poll, polls, response, responses, values
+from airshed.streaming.ingest import station_table
+from tests.support import (
+    HOUR,
+    START,
+    entry,
+    item,
+    log_rows,
+    logged,
+    message,
+    messages,
+    poll,
+    polls,
+    response,
+    responses,
+    values,
+)
 
 
 @pytest.fixture
@@ -82,6 +97,27 @@ def test_station_chain(spark, home, airshed):
     assert airshed("backfill --topic @archive --table @log --output @added").isEmpty()
 
 
+def test_streams_beside_the_station_table(spark, home, airshed):
+    fetched = response(1, [entry(0, 6.0)], lat=21.0)
+    responses(spark, [fetched]).write.parquet((home / "responses").path)
+    messages(spark, [message(1), message(1), message(2, aqi="-")]).write.parquet((home / "t").path)
+    station_table(home / "log").append(log_rows(spark, [logged("1", h, "9") for h in range(24)]))
+    airshed("merge --responses @responses --lake @lake --state @state")
+    commands = [
+        "consume --topic @t --table @latest --view latest",
+        "split --topic @t --table @distinct --set-aside @aside --keep distinct",
+        "flag-excesses --topic @t --log @log --table @excesses",
+        "pair-with-grid --topic @t --lake @lake --table @pairs",
+        "follow-lake --lake @lake --warehouse @star",
+    ]
+    for number, command in enumerate(commands):
+        airshed(f"{command} --checkpoint @checkpoint{number} --interval once")
+
+    assert values(airshed("read-view --table @latest --view latest --output @now"), "uid") == ["1"]
+    sizes = {"distinct": 2, "excesses": 2, "pairs": 3, "star/daily_avg": 1}
+    assert {name: spark.read.parquet((home / name).path).count() for name in sizes} == sizes
+
+
 def test_named_query_takes_its_parameters(airshed, sample_dir, capsys):
     airshed(f"query yearly_report --data-dir {sample_dir} --year 2024 --point 21,105.75 --show 1")
     assert "|21.0|105.75|4 " in capsys.readouterr().out

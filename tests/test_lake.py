@@ -9,6 +9,8 @@ import pytest
 
 from airshed.jobs.load import compact_lake, load_records, merge_responses
 from airshed.operators.records import array_records
+from airshed.plans import sql
+from airshed.plans.ingest import staged_record_rejects
 from airshed.sources.lake import Lake
 from airshed.sources.staging import Staging
 from airshed.sources.state import JobState
@@ -21,6 +23,7 @@ from tests.support import (
     reading,
     response,
     responses,
+    run_sql,
     table,
     values,
 )
@@ -71,6 +74,17 @@ def test_load_coerces_rounds_and_quarantines(spark, lake, state):
     assert values(state.lineage.read(), "load_id", "destination") == [(5, lake.folder.path)]
 
 
+def test_every_sample_record_is_either_storable_or_rejected(spark, sample_dir):
+    def count(text):
+        return len(run_sql(sample_dir, text))
+
+    broken_files = count("FROM staged_files WHERE NOT json_valid(json_text)")
+    records = count(sql.with_shared_steps("FROM staged_records"))
+    reasons = values(staged_record_rejects(spark, sample_dir), "reason")
+    assert reasons.count("unreadable_file") == broken_files > 0
+    assert len(reasons) - broken_files == records - count(sql.definition("lake_load_job"))
+
+
 def test_failed_days_are_reported_and_written(spark, lake, state):
     records = staged(spark, json.dumps([record(0, pm2_5=1000), record(24, pm2_5=1000.01)]))
     load_records(records, lake, state, load_id=1)

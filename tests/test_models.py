@@ -14,7 +14,7 @@ from airshed.plans import forecasts
 from airshed.plans.defaults import CURSOR_DAY, FORECAST_POINT
 from airshed.schemas import POLLUTANTS
 from airshed.sources.tables import read_table
-from tests.support import DAY, assert_same_rows, lake_rows, reading, values
+from tests.support import DAY, HOUR, START, assert_same_rows, lake_rows, reading, values
 
 SATURDAY = date(2025, 6, 14)
 
@@ -40,6 +40,14 @@ def test_holdout_is_a_fifth_of_every_hour_whatever_the_layout(spark, sample_dir)
     assert values(shuffled) == values(forecasts.forecast_holdout_split(spark, sample_dir))
 
 
+def test_examples_skip_missing_values_and_never_fall_back_to_an_older_load(spark):
+    rows = [reading(0, 6.0), reading(0, None, load_id=2), reading(24 * 30), reading(1, -9999.0)]
+    rows += [reading(24 * 365 + 2, 12.0)] * 2
+    examples = with_holdout(june_examples(spark, rows))
+    assert values(examples, "day_of_week", "hour", "aqi") == [(1, 2, 50), (7, 1, 8.5)]
+    assert None not in values(examples, "is_test")
+
+
 def test_forecaster_explains_the_week_and_reports_its_holdout_error(spark, sample_dir):
     scored = frame(forecasts.forecast_train_job(spark, sample_dir))
     train, test = scored[~scored.is_test], scored[scored.is_test]
@@ -154,6 +162,44 @@ def test_day_ahead_beats_the_day_before_and_never_looks_ahead(spark, sample_dir)
     assert not same[~unaffected].all()
 
 
+def test_lag_features_against_looking_back_by_hand(spark):
+    draw = np.random.default_rng(2)
+    hourly = {int(hour): float(draw.integers(99)) for hour in draw.choice(150, 110, replace=False)}
+    faulty = [reading(hour, -9999.0) for hour in range(150) if hour not in hourly]
+
+    def mean(hours):
+        return float(np.mean([hourly[hour] for hour in hours if hour in hourly]))
+
+    expected = [
+        (START // HOUR + now, value, hourly[now - 24])
+        + tuple(mean(range(first, now - 23)) for first in (now - 26, now - 47, 0))
+        + (mean(range(now % 24, now - 23, 24)),)
+        for now, value in hourly.items()
+        if now - 24 in hourly
+    ]
+    rows = lake_rows(spark, [reading(*it) for it in hourly.items()] * 2 + faulty)
+    assert_same_rows(values(day_ahead.lag_features(rows).drop("lat", "lon")), expected)
+
+
+@pytest.mark.parametrize("first_hour", [-24, -26, -96])
+def test_day_ahead_with_little_or_constant_history_repeats_it(spark, first_hour):
+    rows = lake_rows(spark, [reading(hour, 7.0) for hour in range(first_hour, 3)])
+    predicted = day_ahead.backtest_day_ahead(rows, date(2025, 6, 7))
+    assert values(predicted, "predicted_pm2_5") == pytest.approx([7.0] * 3)
+
+
+def test_level_classifier_learns_only_from_earlier_valid_levels(spark):
+    def complete(hour, pm2_5, level, **faults):
+        return dict.fromkeys(POLLUTANTS, 1.0) | reading(hour, pm2_5, aqi_level=level, **faults)
+
+    earlier = [(5.0, 1), (6.0, 1), (80.0, 5), (90.0, 5), *[(85.0, 99), (85.0, None)] * 5]
+    rows = [complete(-hour, *example) for hour, example in enumerate(earlier, 1)]
+    rows += [complete(0, 5.0, 4), complete(1, 85.0, None), complete(2, 85.0, 0)]
+    rows += [complete(3, 5.0, 1, co=None), complete(4, 5.0, 1, o3=-9999.0)]
+    predicted = levels.predict_levels(lake_rows(spark, rows), date(2025, 6, 7))
+    assert values(predicted, "aqi_level", "predicted_level") == [(None, 5), (0, 5), (4, 1)]
+
+
 def test_level_classifier_is_accurate_on_later_days(spark, sample_dir):
     predicted = frame(forecasts.provider_level_classifier(spark, sample_dir))
     valid = predicted[predicted.aqi_level.between(1, 5)]

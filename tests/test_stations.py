@@ -3,7 +3,7 @@
 import json
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import timedelta, timezone
 from itertools import groupby, pairwise
 from unittest.mock import Mock
 
@@ -145,6 +145,15 @@ def test_recent_window_includes_both_ends(spark):
     assert values(live.recent_readings(log, naive_now), "ts") == [at(6), at(12)]
 
 
+def test_trailing_window_reads_only_its_days_of_the_table(spark, home):
+    log = station_table(home / "log")
+    log.append(log_rows(spark, [logged(hour=hour) for hour in (-30, -1, 1, 30)]))
+    now = at(2).astimezone(timezone(timedelta(hours=-9)))
+    stored = log.read(live.trailing_days(now))
+    assert len(stored.inputFiles()) == 2
+    assert values(live.recent_readings(stored, now), "ts") == [at(-1), at(1)]
+
+
 @pytest.mark.parametrize(("frame", "weights"), [(1, [None, 10.0]), (2, [60.0]), (3, [])])
 def test_heatmap_frames(spark, frame, weights):
     seconds = {-1: "1", 10: " 10 ", 50: "NaN", 60: "60"}
