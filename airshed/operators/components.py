@@ -2,6 +2,8 @@
 
 import sys
 from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.sources.scratch import materialize
+from airshed.sources.tables import no_rows
 
-# The most edges that one task is given: some tens of megabytes.
-TASK_EDGES = 2_000_000
+# A task looks at this many Arrow batches of edges together: some tens of megabytes.
+BATCHES_AT_ONCE = 32
 
 # Tasks receive this module's functions with the job, so executors needn't have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,28 +33,27 @@ def least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarra
     return root
 
 
-def component_labels(edges: DataFrame, task_edges: int = TASK_EDGES, depth: int = 0) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
     """Map the nodes of ``edges`` (``src``, ``dst``) to one ``label`` node of their component.
 
-    While the graph has more than ``task_edges`` edges, every node merges into the neighbour that
-    comes first in a pseudo-random order. That removes a steady share of the nodes, so even a long
-    chain takes a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). One task labels the counted remainder. Nodes that are only linked
-    to themselves get no row.
+    The graph is contracted until no edge is left. In each pass, every node merges into the node
+    that comes first in a pseudo-random order, among its neighbours and whatever else the edges
+    within one task connect it to. That removes a steady share of the nodes, so even a long chain
+    takes a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020). Nodes that are only linked to themselves get no row.
     """
-    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-    edges = materialize(edges.where("src != dst").select(*ends).distinct())
-    if edges.count() <= task_edges:
-        return edges.coalesce(1).mapInArrow(_label_in_task, "node BIGINT, label BIGINT")
+    passes = []
+    while not (edges := _distinct_links(edges)).isEmpty():
+        propose = partial(_propose_labels, seed=len(passes))
+        proposals = edges.mapInArrow(propose, "node BIGINT, label BIGINT, place BIGINT")
+        first = F.min_by("label", "place").alias("label")
+        passes.append(merged := materialize(proposals.groupBy("node").agg(first)))
+        edges = relabel(relabel(edges, "src", merged), "dst", merged)
 
-    neighbourhoods = edges.selectExpr(
-        "stack(4, src, src, src, dst, dst, src, dst, dst) AS (node, label)"
-    )
-    first = F.min_by("label", F.xxhash64(F.lit(depth), "label")).alias("label")
-    merged = materialize(neighbourhoods.groupBy("node").agg(first))
-    contracted = relabel(relabel(edges, "src", merged), "dst", merged)
-    labels = component_labels(contracted, task_edges, depth + 1)
-    return materialize(relabel(merged, "label", labels))
+    labels = passes.pop() if passes else no_rows(edges.sparkSession, "node BIGINT, label BIGINT")
+    for merged in reversed(passes):
+        labels = materialize(relabel(merged, "label", labels))
+    return labels
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -60,9 +62,24 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("replacement", column)).select(rows.columns)
 
 
-def _label_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = [np.stack([batch["src"].to_numpy(), batch["dst"].to_numpy()]) for batch in batches]
-    if pairs:
-        nodes, (left, right) = np.unique(np.hstack(pairs), return_inverse=True)
-        labels = nodes[least_connected(len(nodes), left, right)]
-        yield pa.record_batch({"node": nodes, "label": labels})
+def _distinct_links(edges: DataFrame) -> DataFrame:
+    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    return materialize(edges.where("src != dst").select(*ends).distinct())
+
+
+def _propose_labels(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(batches, BATCHES_AT_ONCE)):
+        ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(some).columns])
+        places, seen, (left, right) = np.unique(
+            _shuffled(ends, seed), return_index=True, return_inverse=True
+        )
+        nodes, first = ends.ravel()[seen], least_connected(len(places), left, right)
+        yield pa.record_batch({"node": nodes, "label": nodes[first], "place": places[first]})
+
+
+def _shuffled(nodes: np.ndarray, seed: int) -> np.ndarray:
+    """Each node's place in a pseudo-random order. Every step is one-to-one, so none tie."""
+    places = nodes.astype(np.uint64)
+    for factor in np.random.SeedSequence(seed).generate_state(2, np.uint64) | 1:
+        places = (places ^ (places >> 32)) * factor
+    return places.view(np.int64)

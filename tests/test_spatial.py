@@ -15,6 +15,7 @@ from airshed.plans import spatial
 from airshed.plans.sql import with_shared_steps
 from airshed.schemas import STORM_FIX
 from airshed.sources.tables import read_table
+from airshed.session import configured
 from tests.support import (
     assert_same_rows,
     at,
@@ -53,14 +54,16 @@ def sample_cells(sample_dir):
     return {tuple(cell): it if it is not None and 0 <= it <= 1000 else None for *cell, it in rows}
 
 
-@pytest.mark.parametrize("task_edges", [10_000, 40])
-def test_components_of_a_chain_a_hub_and_loose_pairs(spark, task_edges):
+@pytest.mark.parametrize("batch_edges", ["10000", "1"])
+def test_components_of_a_chain_a_hub_and_loose_pairs(spark, batch_edges):
     draw = random.Random(1)
     edges = [(node, node + 1) for node in range(300)] + [(-1, -node) for node in range(2, 200)]
     edges += [(draw.randrange(1000, 1300), draw.randrange(1300, 1600)) for _ in range(200)]
     rows = table(spark, "src BIGINT, dst BIGINT", ({"src": a, "dst": b} for a, b in edges * 2))
     groups = {}
-    for node, label in values(components.component_labels(rows, task_edges)):
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_edges}):
+        labels = values(components.component_labels(rows))
+    for node, label in labels:
         groups.setdefault(label, []).append(node)
 
     def neighbours(node):
