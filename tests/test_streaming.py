@@ -16,7 +16,18 @@ from airshed.sources.warehouse import Warehouse
 from airshed.streaming import alerts, grid, ingest, stations
 from airshed.streaming.runner import ONCE
 from tests import support
-from tests.support import at, item, lake_rows, logged, message, poll, raw_message, reading, values
+from tests.support import (
+    at,
+    forget_last_commit,
+    item,
+    lake_rows,
+    logged,
+    message,
+    poll,
+    raw_message,
+    reading,
+    values,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -25,14 +36,6 @@ def few_state_partitions(spark):
         yield
 
 
-def forget_last_commit(checkpoint):
-    """Leave the checkpoint as if the job had died right after writing its last micro-batch."""
-    commits = Path(checkpoint.path, "commits")
-    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
-    for file in (commits / str(last), commits / f".{last}.crc"):
-        file.unlink(missing_ok=True)
-
-
 @pytest.fixture
 def deliver(spark, home):
     """Runs a job over each delivery of messages in turn, and has it repeat its last micro-batch."""
