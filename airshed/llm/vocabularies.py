@@ -51,7 +51,7 @@ def json_encoder(definition: str, batch_bytes: int = BATCH_BYTES) -> WordEncoder
     tokenizer.no_truncation()
     tokenizer.no_padding()
     added = tokenizer.get_added_tokens_decoder().values()
-    special = "".join(f"a  {token.content} a " for token in added)
+    special = "".join(f"a  {it.content} a\n\n{it.content}\n\na " for it in added)
     return WordEncoder(partial(_encode_each, tokenizer), special, batch_bytes)
 
 

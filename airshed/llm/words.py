@@ -28,11 +28,12 @@ KNOWN_WORDS = 650_000
 KNOWN_WORD_BYTES = 40
 
 _BLANK, _VISIBLE, _LETTER, _STOP = 1, 2, 4, 8
-# The first bytes of all white space outside ASCII in UTF-8.
-_MAYBE_BLANK = b"\xc2\xe1\xe2\xe3"
+# The first bytes of all white space outside ASCII, and of special tokens. Blanks in front of those
+# may belong together.
+_NOT_WORDS = b"\xc2\xe1\xe2\xe3<["
 _BYTES = {
     _BLANK: string.whitespace.encode(),
-    _VISIBLE: bytes(byte for byte in range(0x21, 0x100) if byte not in _MAYBE_BLANK),
+    _VISIBLE: bytes(byte for byte in range(0x21, 0x100) if byte not in _NOT_WORDS),
     _LETTER: string.ascii_letters.encode(),
     _STOP: b".,;:!?",
 }
