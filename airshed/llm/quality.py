@@ -56,7 +56,8 @@ def is_boilerplate(line: Column) -> Column:
 
 def is_navigation(line: Column) -> Column:
     """Short items between at least two bars, arrows or bullets, or a lone menu item."""
-    separators = F.regexp_count(line, F.lit(r"[|›•·]| >(?= )|(?<=^[^«]{1,200}) »"))
+    marks, quotations = (F.regexp_count(line, F.lit(it)) for it in ("[|•·›»]| >(?= )", "[‹«]"))
+    separators = marks - quotations
     is_list = (separators >= 2) & (F.length(line) <= 30 * (separators + 1))
     is_item = (F.length(line) <= 30) & F.lower(line).rlike(rf"^\W*({'|'.join(MENU_ITEMS)})\W*$")
     return line.rlike("[|›•·>»]") & is_list | is_item
