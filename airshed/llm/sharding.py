@@ -64,6 +64,7 @@ def assign_shards(docs: DataFrame, shards: int, size: Column | None = None) -> D
 
     middle = F.expr(f"CAST(2 * before + size AS DECIMAL(25)) * {shards} DIV {2 * max(total, 1)}")
     placed = summed.withColumn("shard", F.least(middle, F.lit(shards - 1)).cast("int"))
+    # One row per shard.
     firsts = placed.groupBy("shard").agg(F.min("number").alias("first"))
     slot = (F.col("number") - F.col("first")).alias("slot")
     return placed.join(F.broadcast(firsts), "shard").select("row", "size", "shard", slot)

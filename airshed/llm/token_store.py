@@ -130,7 +130,10 @@ class TokenStore:
                 yield dict(position=first + offsets, token=shard.matrix.access(offsets))
 
         overlaps = (F.col("shard_start") < end) & (F.col("shard_end") > start)
-        shards = self._shards().join(self._manifest().where(overlaps), "shard")
+        wanted = self._manifest().where(overlaps)
+        # A range of shard numbers reaches the scan, which then skips the other files' planes.
+        numbers = F.col("shard").between(*wanted.agg(F.min("shard"), F.max("shard")).first())
+        shards = self._shards().where(numbers).join(wanted, "shard")
         found = _per_shard(shards, access, "position BIGINT, token BIGINT", "shard_start")
         return found.drop("shard")
 
