@@ -49,5 +49,5 @@ def stored(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     small, and can split its crowded keys when joining it.
     """
     folder = folder or scratch_folder(rows.sparkSession, "table") / "rows"
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, compression="zstd")
     return folder.spark.read.schema(rows.schema).parquet(folder.path)

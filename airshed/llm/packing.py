@@ -69,8 +69,9 @@ def pack_pieces(
     pools = max(-(-rows.count() // pool_pieces), 1)
 
     def pack(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by("number")
-        sizes = pool["length"].to_pylist()
+        # Rows arrive in any order, and a retried task must pack them in the same way.
+        order = np.argsort(pool["number"].to_numpy())
+        sizes = pool["length"].take(order).to_pylist()
         if not all(size and 0 < size <= capacity for size in sizes):
             raise ValueError(f"Every length must be from 1 to {capacity}.")
         sequence, offset = np.empty((2, len(sizes)), np.int64)
@@ -78,7 +79,8 @@ def pack_pieces(
         for number, items in enumerate(bins, pool["pool"][0].as_py() << 32):
             filled = 0
             for item in items:
-                sequence[item], offset[item], filled = number, filled, filled + sizes[item]
+                sequence[order[item]], offset[order[item]] = number, filled
+                filled += sizes[item]
         return pa.table({"row": pool["row"], "sequence_id": sequence, "offset": offset})
 
     dealt = rows.select("*", "row.length", F.pmod(F.xxhash64("number"), pools).alias("pool"))

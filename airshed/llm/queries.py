@@ -113,12 +113,8 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
-    return packing_plan(read_documents(spark, data_dir), tokenizer_dir)
-
-
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of ``docs``, each with a checksum in place of its ids."""
-    pieces = packing.cut_pieces(docs, vocabulary_file(BYTE_TOKENIZER, tokenizer_dir), end_id=0)
+    tokenizer_file = vocabulary_file(BYTE_TOKENIZER, tokenizer_dir)
+    pieces = packing.cut_pieces(read_documents(spark, data_dir), tokenizer_file, end_id=0)
     return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", _ids_crc32()))
 
 
