@@ -4,11 +4,15 @@ Each stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet und
 checkpoint folder and read again as the next stage's ``docs``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airshed.llm import exact_dedup, quality, queries, secret_scan, simhash
+from airshed.llm import exact_dedup, packing, quality, queries, secret_scan, simhash
 from airshed.llm.frames import stored
 from airshed.llm.vocabularies import vocabulary_file
+from airshed.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +36,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of at most 2048."""
-    return queries.packing_plan(docs)
+    """Every piece of every document with its ids, placed in a sequence of at most 2048 tokens."""
+    pieces = packing.cut_pieces(docs, vocabulary_file(queries.BYTE_TOKENIZER), end_id=0)
+    return packing.pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -51,3 +56,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline as a Spark application."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
