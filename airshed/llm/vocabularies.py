@@ -2,23 +2,23 @@
 
 import base64
 import os
-from functools import partial
-from itertools import chain
+import re
+import string
+from collections.abc import Callable
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from airshed.llm.batches import BATCH_BYTES, PerWorker, balanced_spans, offsets_of, split_bytes
+from airshed.llm.batches import BATCH_BYTES, PerWorker, split_bytes
 from airshed.llm.words import ID_TYPE, WordEncoder
 
 # How byte-level BPE vocabularies in the style of GPT-2 split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The tokenizers library needs some hundred bytes per token, so it gets this many characters a call.
-_CALL_CHARS = 8192
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -50,18 +50,40 @@ def json_encoder(definition: str, batch_bytes: int = BATCH_BYTES) -> WordEncoder
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    added = tokenizer.get_added_tokens_decoder().values()
-    special = "".join(f"a  {it.content} a\n\n{it.content}\n\na " for it in added)
-    return WordEncoder(partial(_encode_each, tokenizer), special, batch_bytes)
-
-
-def _encode_each(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
-    ids, sizes = [], []
-    for start, end in balanced_spans(np.fromiter(map(len, words), np.int64), _CALL_CHARS):
-        encoding = tokenizer.encode(
-            words[start:end], is_pretokenized=True, add_special_tokens=False
-        )
-        ids.append(encoding.ids)
-        sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=end - start))
-    flat = np.fromiter(chain.from_iterable(ids), ID_TYPE)
-    return split_bytes(flat, offsets_of(np.concatenate(sizes)))
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    encode = _with_shortcut(tokenizer, added)
+
+    def encode_each(words: list[str]) -> pa.Array:
+        ids = pa.array(map(encode, words), pa.large_list(pa.uint32()))
+        return split_bytes(ids.values.to_numpy().astype(ID_TYPE), ids.offsets.to_numpy())
+
+    special = "".join(f"a  {content} a\n\n{content}\n\na " for content in added)
+    return WordEncoder(encode_each, special, batch_bytes)
+
+
+def _with_shortcut(tokenizer: Tokenizer, added: list[str]) -> Callable[[str], list[int]]:
+    """Encode a text, handing a plain Latin word straight to the tokenizer's model.
+
+    Normalizing and splitting take three quarters of the library's time, yet mostly just respell
+    such a word letter by letter. The shortcut is used if sample words show that this holds.
+    """
+
+    def respelled(letter: str) -> str:
+        if tokenizer.normalizer:
+            letter = tokenizer.normalizer.normalize_str(letter)
+        if tokenizer.pre_tokenizer:
+            letter = "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+        return letter
+
+    def in_full(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    def shortened(text: str) -> list[int]:
+        if not _PLAIN_WORD.fullmatch(text):
+            return in_full(text)
+        return [token.id for token in merge(text.translate(spelling))]
+
+    merge = tokenizer.model.tokenize
+    spelling = {ord(letter): respelled(letter) for letter in f" {_LETTERS}"}
+    samples = _LETTERS, f" {_LETTERS[::-1]}", " theEnd", *(f"a{content}" for content in added)
+    return shortened if all(shortened(text) == in_full(text) for text in samples) else in_full
