@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.sources.scratch import materialize
+from airshed.sources.scratch import stored
 from airshed.sources.tables import no_rows
 
 # A task looks at this many Arrow batches of edges together: some tens of megabytes.
@@ -47,12 +47,12 @@ def component_labels(edges: DataFrame) -> DataFrame:
         propose = partial(_propose_labels, seed=len(passes))
         proposals = edges.mapInArrow(propose, "node BIGINT, label BIGINT, place BIGINT")
         first = F.min_by("label", "place").alias("label")
-        passes.append(merged := materialize(proposals.groupBy("node").agg(first)))
+        passes.append(merged := stored(proposals.groupBy("node").agg(first)))
         edges = relabel(relabel(edges, "src", merged), "dst", merged)
 
     labels = passes.pop() if passes else no_rows(edges.sparkSession, "node BIGINT, label BIGINT")
     for merged in reversed(passes):
-        labels = materialize(relabel(merged, "label", labels))
+        labels = stored(relabel(merged, "label", labels))
     return labels
 
 
@@ -64,7 +64,7 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
     ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-    return materialize(edges.where("src != dst").select(*ends).distinct())
+    return stored(edges.where("src != dst").select(*ends).distinct())
 
 
 def _propose_labels(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:

@@ -34,3 +34,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives lost executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """Write ``rows`` to a new folder, by default on the shared scratch space, and read them back.
+
+    The result survives lost executors. Spark knows its size, and so broadcasts it only when it is
+    small, and can split its crowded keys when joining it. Loops should use this: a checkpoint keeps
+    the plan's estimated size, whose digits multiply with every join until planning stalls.
+    """
+    folder = folder or scratch_folder(rows.sparkSession, "table") / "rows"
+    rows.write.parquet(folder.path, compression="zstd")
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
