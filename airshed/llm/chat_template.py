@@ -14,7 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airshed.llm.batches import by_bytes
-from airshed.llm.frames import stored, whole_text
+from airshed.llm.frames import whole_text
+from airshed.sources.scratch import stored
 
 FORMATTED = (
     "conv_id BIGINT, part BIGINT, text STRING, loss_spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.llm.frames import document_id, stored, whole_row, whole_text
+from airshed.llm.frames import document_id, whole_row, whole_text
 from airshed.session import configured
 from airshed.sources.files import Folder
-from airshed.sources.scratch import scratch_folder
+from airshed.sources.scratch import scratch_folder, stored
 from airshed.sources.tables import Table
 from airshed.streaming.runner import DEFAULT_INTERVAL, ONCE, start_writer
 

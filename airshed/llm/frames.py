@@ -4,8 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.columns import ColumnOrName, as_column
-from airshed.sources.files import Folder
-from airshed.sources.scratch import scratch_folder
 
 
 def whole_text(text: ColumnOrName = "text") -> Column:
@@ -40,14 +38,3 @@ def with_new_text(rows: DataFrame) -> DataFrame:
         n_chars = F.length(new_text).cast(fields["n_chars"].dataType)
         row = row.withField("n_chars", F.coalesce(n_chars, "row.n_chars"))
     return rows.select(row.alias("row")).select("row.*")
-
-
-def stored(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
-    """Write ``rows`` to a new folder, by default on the shared scratch space, and read them back.
-
-    The result survives lost executors. Spark knows its size, and so broadcasts it only when it is
-    small, and can split its crowded keys when joining it.
-    """
-    folder = folder or scratch_folder(rows.sparkSession, "table") / "rows"
-    rows.write.parquet(folder.path, compression="zstd")
-    return folder.spark.read.schema(rows.schema).parquet(folder.path)

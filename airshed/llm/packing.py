@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 
 from airshed.llm.batches import by_bytes, offsets_of, ranges, split_bytes
 from airshed.llm.bins import best_fit, improve
-from airshed.llm.frames import stored, texts, whole_row
+from airshed.llm.frames import texts, whole_row
 from airshed.llm.vocabularies import shared_encoder
 from airshed.llm.words import with_end_id
+from airshed.sources.scratch import stored
 
 SEQUENCE_TOKENS = 2048
 # Pieces are packed in independent pools of about this many, which bounds a task's time and memory.

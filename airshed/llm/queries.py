@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm import byte_bpe, exact_dedup, packing, quality, secret_scan, sharding, simhash
-from airshed.llm.frames import stored, texts
+from airshed.llm.frames import texts
 from airshed.llm.token_counts import count_tokens
 from airshed.llm.token_store import TokenStore
 from airshed.llm.vocabularies import vocabulary_file
 from airshed.llm.words import ID_BYTES
-from airshed.sources.scratch import scratch_folder
+from airshed.sources.scratch import scratch_folder, stored
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from airshed.functions.columns import ColumnOrName
 from airshed.llm.batches import offsets_of
-from airshed.llm.frames import stored, whole_row, whole_text
+from airshed.llm.frames import whole_row, whole_text
 from airshed.sources.files import Folder
+from airshed.sources.scratch import stored
 
 # What a stored document takes beside its text: an id and a length.
 RECORD_OVERHEAD = 16

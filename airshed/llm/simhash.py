@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from airshed.llm.frames import document_id, stored, whole_row, whole_text
+from airshed.llm.frames import document_id, whole_row, whole_text
 from airshed.llm.pigeonhole import BITS, spanning_links
 from airshed.operators.components import component_labels, relabel
 from airshed.operators.skew import first_per_group
+from airshed.sources.scratch import stored
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
