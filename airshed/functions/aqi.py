@@ -39,10 +39,11 @@ FALLBACK_AQI = 8.5
 MODERATE, UNHEALTHY = PM25_BANDS[1], PM25_BANDS[3]
 
 # US EPA breakpoints of the other pollutants, for the same seven index ranges: PM10 in micrograms
-# per cubic metre, CO in ppm, the rest in ppb. Ozone's last two are those of its one-hour scale.
+# per cubic metre, CO in ppm, the rest in ppb. Neither of ozone's two scales has all ranges.
 _CONCENTRATIONS = {
     "pm10": ((0, 54), (55, 154), (155, 254), (255, 354), (355, 424), (425, 504), (505, 604)),
-    "o3": ((0, 54), (55, 70), (71, 85), (86, 105), (106, 200), (405, 504), (505, 604)),
+    "o3": (None, None, (125, 164), (165, 204), (205, 404), (405, 504), (505, 604)),
+    "o3_8h": ((0, 54), (55, 70), (71, 85), (86, 105), (106, 200), None, None),
     "so2": ((0, 35), (36, 75), (76, 185), (186, 304), (305, 604), (605, 804), (805, 1004)),
     "no2": ((0, 53), (54, 100), (101, 360), (361, 649), (650, 1249), (1250, 1649), (1650, 2049)),
     "co": (
@@ -53,14 +54,16 @@ _CONCENTRATIONS = {
 _MICROGRAMS_PER_UNIT = {
     "pm10": 1.0,
     "o3": 48.00 / 24.45,
+    "o3_8h": 48.00 / 24.45,
     "so2": 64.07 / 24.45,
     "no2": 46.01 / 24.45,
     "co": 28010 / 24.45,
 }
 BANDS = {"pm2_5": PM25_BANDS} | {
     pollutant: tuple(
-        band._replace(low=low * unit, high=high * unit)
-        for band, (low, high) in zip(PM25_BANDS, _CONCENTRATIONS[pollutant])
+        band._replace(low=ends[0] * unit, high=ends[1] * unit)
+        for band, ends in zip(PM25_BANDS, _CONCENTRATIONS[pollutant])
+        if ends
     )
     for pollutant, unit in _MICROGRAMS_PER_UNIT.items()
 }
@@ -103,18 +106,24 @@ def pm25_aqi_decimal(concentration: str = "pm2_5") -> Column:
     return F.expr(f"CAST(CASE {' '.join(cases)} END * 0.01 AS DECIMAL(5, 2))")
 
 
-def sub_index(pollutant: str) -> Column:
+def sub_index(pollutant: str, ozone_mean: str = "o3") -> Column:
     """The index of one pollutant column, given in micrograms per cubic metre.
 
     Unlike :func:`pm25_aqi` it never falls as the concentration rises: a value between two bands
     takes the top of the lower one, and one beyond the scale takes 500. Negative values give null.
+    Ozone takes the higher of its one-hour index and that of its eight-hour ``ozone_mean``.
     """
+    index = _on_scale(pollutant, BANDS[pollutant])
+    return F.greatest(index, _on_scale(ozone_mean, BANDS["o3_8h"])) if pollutant == "o3" else index
+
+
+def _on_scale(value: str, bands: tuple[Band, ...]) -> Column:
     # One formula over a looked-up band: seven inlined formulas for each of six pollutants would
     # make a generated method too large for the JVM to compile.
     cases = " ".join(
-        f"WHEN {pollutant} >= {band.low!r}D THEN struct({band.low!r}D AS low, "
+        f"WHEN {value} >= {band.low!r}D THEN struct({band.low!r}D AS low, "
         f"{band.slope!r}D AS slope, {band.index_low} AS base, {band.index_high} AS top)"
-        for band in reversed(BANDS[pollutant])
+        for band in reversed(bands)
     )
-    line = f"least(band.slope * ({pollutant} - band.low) + band.base, band.top)"
+    line = f"least(band.slope * ({value} - band.low) + band.base, band.top)"
     return F.expr(f"transform(array(CASE {cases} END), band -> {line})[0]")

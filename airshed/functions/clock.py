@@ -1,6 +1,6 @@
 """UTC calendar arithmetic on epoch seconds. No result depends on the session's time zone."""
 
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,16 @@ from airshed.functions.columns import ColumnOrName, as_column
 MINUTE = 60
 HOUR = 3600
 DAY = 86400
+# No timestamp holds more epoch seconds than this, before or after 1970.
+MAX_SECONDS = (2**63 - 1) // 1_000_000
+
+# A date, or its number of days since 1970-01-01. Days that come from data are always numbers: one
+# wrong clock can name a year that Python's dates don't have.
+Day = date | int
+
+_EPOCH = date(1970, 1, 1)
+# The calendar repeats itself every 400 years.
+_CYCLE_DAYS = 146_097
 
 # The parts of an ISO 8601 date-time; the last two are optional.
 _TO_MINUTE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
@@ -17,6 +27,31 @@ _SECONDS = r"(?::\d\d(?:\.\d+)?)"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
+def day_number(day: Day) -> int:
+    """Whole days since 1970-01-01."""
+    return day if isinstance(day, int) else day.toordinal() - _EPOCH.toordinal()
+
+
+def calendar_day(day: Day) -> tuple[int, int, int]:
+    """Year, month and day of the month, also outside the years 1 to 9999."""
+    cycles, days = divmod(day_number(day), _CYCLE_DAYS)
+    alike = _EPOCH + timedelta(days)
+    return alike.year + 400 * cycles, alike.month, alike.day
+
+
+def day_text(day: Day) -> str:
+    """A day in ISO 8601 as Spark writes it: years beyond four digits or before 0 have a sign."""
+    year, month, day_of_month = calendar_day(day)
+    return f"{year:{'04' if 0 <= year <= 9999 else '+05'}}-{month:02}-{day_of_month:02}"
+
+
+def parse_day(text: str) -> int:
+    """The day number of a :func:`day_text`."""
+    year, month, day_of_month = map(int, text.rsplit("-", 2))
+    cycles, years = divmod(year - _EPOCH.year, 400)
+    return cycles * _CYCLE_DAYS + day_number(date(_EPOCH.year + years, month, day_of_month))
+
+
 def epoch_seconds(moment: date | datetime) -> int:
     """Epoch seconds of a date's midnight or of a datetime; UTC unless it names a zone."""
     if not isinstance(moment, datetime):

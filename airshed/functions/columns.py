@@ -1,5 +1,7 @@
 """Small helpers for building expressions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,3 +20,8 @@ def evaluated_once(value: Column) -> Column:
     use. It can't do so below a generator.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

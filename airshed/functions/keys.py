@@ -4,17 +4,17 @@ The hashed ids have 32 bits and do collide on large data. They serve as lookup k
 never grouped or merged by them.
 """
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airshed.functions.clock import Day, calendar_day
 from airshed.functions.columns import ColumnOrName, as_column
 
 
-def date_id_of(day: date) -> int:
+def date_id_of(day: Day) -> int:
     """A date as the number yyyymmdd."""
-    return day.year * 10000 + day.month * 100 + day.day
+    year, month, day_of_month = calendar_day(day)
+    return year * 10000 + month * 100 + day_of_month
 
 
 def date_id(day: ColumnOrName) -> Column:
@@ -25,7 +25,7 @@ def date_id(day: ColumnOrName) -> Column:
 def date_from_id(key: ColumnOrName = "date_id") -> Column:
     """The date behind a ``date_id``, which saves a join to the date dimension."""
     key = as_column(key)
-    parts = (key / 10000, key % 10000 / 100, key % 100)
+    parts = (F.floor(key / 10000), F.pmod(key, 10000) / 100, F.pmod(key, 100))
     return F.make_date(*(part.cast("int") for part in parts))
 
 

@@ -6,38 +6,65 @@ a field of the wrong type costs only that field. Clean documents are parsed once
 take a second pass.
 """
 
+from collections.abc import Callable
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airshed.functions.columns import let
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+# A name that no sender can know.
+_SEAL = f"seal_{uuid4().hex}"
+
+
+def _sealed(text: Column, schema: str, seal: str, unseal: Callable[..., Column]) -> Column:
+    """Parse ``text`` as the first item of a list whose second and last item must be ``seal``.
+
+    Text that goes on after its value lengthens that list, and text that closes it loses the seal.
+    """
+
+    def checked(parsed: Column) -> Column:
+        items = parsed[_SEAL]
+        return F.when(parsed["fault"].isNull() & (F.size(items) == 2), unseal(items[0], items[1]))
+
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
+    parsed = F.from_json(envelope, f"{_SEAL} ARRAY<{schema}>, fault STRING", _STRICT)
+    return let(parsed, checked)
+
+
+def _exact_object(text: Column, fields: str) -> Column:
+    """The struct of ``text`` if it is a valid JSON object that fits ``fields`` throughout."""
+
+    def unseal(value: Column, seal: Column) -> Column:
+        return F.when(seal[_SEAL], value.dropFields(_SEAL))
+
+    return _sealed(text, f"STRUCT<{fields}, {_SEAL}: BOOLEAN>", f'{{"{_SEAL}":true}}', unseal)
 
 
-def _enveloped(text: Column, schema: str) -> Column:
-    """Parse ``text`` inside an outer object whose last field is only reached after valid JSON."""
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    return F.from_json(envelope, f"value {schema}, complete BOOLEAN, fault STRING", _STRICT)
+def parse_array(text: Column) -> Column:
+    """The items of one complete, valid JSON array, each as text; null if it is anything else."""
 
+    def unseal(value: Column, seal: Column) -> Column:
+        return F.when(F.get(seal, 0) == _SEAL, value)
 
-def parse_exactly(text: Column, schema: str) -> Column:
-    """The value of ``text`` if it is valid JSON and fits ``schema`` throughout, else null."""
-    parsed = F.array(_enveloped(text, schema))
-    return F.get(F.filter(parsed, lambda it: it["complete"] & it["fault"].isNull()), 0)["value"]
+    return _sealed(text, "ARRAY<STRING>", f'["{_SEAL}"]', unseal)
 
 
 def is_json_object(text: Column) -> Column:
     """Whether ``text`` is one complete, valid JSON object; never null."""
-    return parse_exactly(text, "STRUCT<any: STRING>").isNotNull()
+    return _exact_object(text, "any: STRING").isNotNull()
 
 
 def parse_object(text: Column, fields: str) -> Column:
     """A JSON object as a struct of ``fields``, those of another type null; null if no object."""
-    schema = f"STRUCT<{fields}>"
-    lenient = F.when(is_json_object(text), _enveloped(text, schema)["value"])
-    return F.coalesce(parse_exactly(text, schema), lenient)
+    lenient = F.when(is_json_object(text), F.from_json(text, fields, _STRICT))
+    return F.coalesce(_exact_object(text, fields), lenient)
 
 
 def parse_listing(text: Column, list_field: str, item_fields: str, *text_fields: str) -> Column:
@@ -49,11 +76,11 @@ def parse_listing(text: Column, list_field: str, item_fields: str, *text_fields:
 
     def listing(item: str) -> Column:
         members = [f"{list_field}: ARRAY<{item}>", *(f"{name}: STRING" for name in text_fields)]
-        return parse_exactly(text, f"STRUCT<{', '.join(members)}>")
+        return _exact_object(text, ", ".join(members))
 
     def parse_items(raw: Column) -> Column:
         items = F.transform(raw[list_field], lambda item: F.from_json(item, item_fields, _STRICT))
         return raw.withField(list_field, items)
 
-    item_by_item = F.transform(F.array(listing("STRING")), parse_items)[0]
+    item_by_item = let(listing("STRING"), parse_items)
     return F.coalesce(listing(f"STRUCT<{item_fields}>"), item_by_item)

@@ -132,6 +132,7 @@ def test_only_one_complete_object_is_json(spark):
     # Deliberately broken documents, made up for the test.
     broken = ['{"a":1', '{"a":1} x', '{"a":1}{"a":2}', "{'a':1}", '{"a":NaN}', '{"a":01}']
     broken += ['{"b":"\\u00","a":1}', '{"a":1,"b":tru}', '[{"a":1}]', "1", "null", "", "ping", None]
+    broken += ['{"a":1},"x":2', '{"a":2},"complete":true}<html>', "{},{}", '{}],"x":[{}', "{}]}"]
     inputs = ["{}", ' {"a":1}\n', *broken]
     valid = evaluate(spark, payloads.is_json_object(F.col("x")), "STRING", inputs)
     parsed = evaluate(spark, payloads.parse_object(F.col("x"), "a INT, b STRING"), "STRING", inputs)
@@ -139,6 +140,21 @@ def test_only_one_complete_object_is_json(spark):
     assert parsed == [{"a": None, "b": None}, {"a": 1, "b": None}] + [None] * len(broken)
 
 
+def test_only_one_complete_array_is_a_file_of_records(spark):
+    # Deliberately broken documents, made up for the test.
+    broken = ["[1", '[1],"x":2', "[1],[2]", '[1]],"x":[[2]', "[1]]}", "[1],", "{}", "null", ""]
+    found = evaluate(spark, payloads.parse_array(F.col("x")), "STRING", ["[]", " [1] ", *broken])
+    assert found == [[], ["1"]] + [None] * len(broken)
+
+
+def test_days_beyond_four_digit_years_are_named_as_spark_names_them(spark):
+    days = [0, 20246, -719163, -719529, 2932896, 2932897, 106751991, -106751992]
+    texts = evaluate(spark, F.date_from_unix_date("x").cast("string"), "INT", days)
+    assert (list(map(clock.day_text, days)), list(map(clock.parse_day, texts))) == (texts, days)
+    ids = map(keys.date_id_of, days)
+    assert evaluate(spark, F.unix_date(keys.date_from_id("x")), "BIGINT", ids) == days
+
+
 def test_field_of_another_type_costs_only_that_field(spark):
     inputs = [f'{{"a":{value},"b":2}}' for value in ('"1.5"', '"NaN"', '""', "[1]", "{}", "true")]
     parsed = payloads.parse_object(F.col("x"), "a DOUBLE, b DOUBLE")
