@@ -1,13 +1,25 @@
 """The views of the lake that everything else starts from: current readings and hourly values."""
 
+import operator
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.aqi import pm25_aqi, pm25_aqi_decimal, sub_index
-from airshed.functions.clock import HOUR, epoch_hour, epoch_seconds, hour_start, utc_date, utc_hour
+from airshed.functions.clock import (
+    DAY,
+    HOUR,
+    Day,
+    day_number,
+    epoch_day,
+    epoch_hour,
+    epoch_seconds,
+    hour_start,
+    utc_date,
+    utc_hour,
+)
 from airshed.functions.columns import ColumnOrName
 from airshed.functions.geo import Point, snap_to_grid
 from airshed.functions.numbers import fixed_point
@@ -16,32 +28,54 @@ from airshed.schemas import FACT_POLLUTANTS, POINT, READING_KEY
 # PM2.5 outside this range, in micrograms per cubic metre, is a fault of the provider.
 PLAUSIBLE_PM25 = (0, 1000)
 
-# This many load ids fit into a long beside the second of the hour.
-_LOAD_IDS = 2**51
+# A month of these years is pushed to the scan as ranges of time. Other years are read and filtered.
+_USUAL_YEARS = range(2020, 2040)
+_DAY_FOLDERS = ("year", "month", "day")
 
 
-def during(readings: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
-    """Readings from the UTC day ``start`` up to, not including, ``end``; pushed to the scan."""
-    if start is not None:
-        readings = readings.where(F.col("dt") >= epoch_seconds(start))
-    if end is not None:
-        readings = readings.where(F.col("dt") < epoch_seconds(end))
+def _in_day_folders(readings: DataFrame) -> bool:
+    return set(_DAY_FOLDERS) <= set(readings.columns)
+
+
+def during(readings: DataFrame, start: Day | None = None, end: Day | None = None) -> DataFrame:
+    """Readings from the UTC day ``start`` up to, not including, ``end``.
+
+    The range is pushed to the scan, and a lake in day folders is pruned to those folders.
+    """
+    for day, holds in ((start, operator.ge), (end, operator.lt)):
+        if day is not None:
+            readings = readings.where(holds(F.col("dt"), day_number(day) * DAY))
+            if _in_day_folders(readings):
+                readings = readings.where(holds(_folder_day(), day_number(day)))
     return readings
 
 
-def on_days(readings: DataFrame, days: Sequence[date]) -> DataFrame:
+def on_days(readings: DataFrame, days: Sequence[Day]) -> DataFrame:
     """Readings of the given UTC days. A lake in day folders is pruned to those folders."""
-    if not days:
+    if not (numbers := sorted(map(day_number, days))):
         return readings.limit(0)
-    partitioned = {"year", "month", "day"} <= set(readings.columns)
-    day = F.make_date("year", "month", "day") if partitioned else utc_date("dt")
-    return during(readings, min(days), max(days) + timedelta(days=1)).where(day.isin(list(days)))
+    day = _folder_day() if _in_day_folders(readings) else epoch_day("dt")
+    return during(readings, numbers[0], numbers[-1] + 1).where(day.isin(numbers))
+
+
+def in_month(readings: DataFrame, month: int) -> DataFrame:
+    """Readings in one calendar month of all years, without scanning the other months."""
+    if _in_day_folders(readings):
+        return readings.where(F.col("month") == month)
+    starts = [epoch_seconds(date(year, month, 1)) for year in _USUAL_YEARS]
+    ranges = " OR ".join(f"dt >= {start} AND dt < {start + 31 * DAY}" for start in starts)
+    pushed = readings.where(f"dt < {starts[0]} OR {ranges} OR dt >= {starts[-1]}")
+    return pushed.where(F.month(utc_date("dt")) == month)
 
 
-def days_of(rows: DataFrame, seconds: ColumnOrName = "dt") -> list[date]:
-    """The distinct UTC days of ``rows``, in order. The calendar bounds this list."""
-    days = rows.select(utc_date(seconds).alias("date")).distinct()
-    return sorted(row.date for row in days.collect() if row.date is not None)
+def _folder_day() -> Column:
+    return F.unix_date(F.make_date(*_DAY_FOLDERS))
+
+
+def days_of(rows: DataFrame, seconds: ColumnOrName = "dt") -> list[int]:
+    """The numbers of the distinct UTC days of ``rows``, in order. The calendar bounds this list."""
+    days = rows.select(F.unix_date(utc_date(seconds))).distinct()
+    return sorted(day for (day,) in days.collect() if day is not None)
 
 
 def at_point(rows: DataFrame, point: Point | None) -> DataFrame:
@@ -51,21 +85,22 @@ def at_point(rows: DataFrame, point: Point | None) -> DataFrame:
     return rows.where((F.col("lat") == point.lat) & (F.col("lon") == point.lon))
 
 
-def latest_readings(readings: DataFrame, precedence: str = "load_id") -> DataFrame:
+def latest_readings(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per time and point: the version of the highest load, nulls included.
 
     This is a hash aggregate, so copies collapse before the shuffle however many there are, and
-    columns that the caller doesn't use are never read.
+    columns that the caller doesn't use are never read. Readings that are already partitioned by
+    the columns ``within``, which time and point must determine, aren't shuffled again.
     """
-    values = [name for name in readings.columns if name not in READING_KEY]
-    return readings.groupBy(*READING_KEY).agg(
-        *(F.expr(f"max_by({name}, {precedence}) AS {name}") for name in values)
+    values = [name for name in readings.columns if name not in (*READING_KEY, *within)]
+    return readings.groupBy(*READING_KEY, *within).agg(
+        *(F.expr(f"max_by({name}, load_id) AS {name}") for name in values)
     )
 
 
-def indexed_readings(readings: DataFrame) -> DataFrame:
+def indexed_readings(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The current readings with their PM2.5 index as ``aqi``."""
-    return latest_readings(readings).withColumn("aqi", pm25_aqi())
+    return latest_readings(readings, within).withColumn("aqi", pm25_aqi())
 
 
 def hourly_readings(readings: DataFrame, *columns: str) -> DataFrame:
@@ -74,25 +109,15 @@ def hourly_readings(readings: DataFrame, *columns: str) -> DataFrame:
     A point that is read every second shrinks to the size of any other, before the shuffle. Windows
     over a point's hourly series therefore hold 8,784 rows a year at most.
     """
+    # Time and then load as one number, which unlike a struct keeps the aggregate hash-based.
+    order = F.expr(f"CAST(pmod(dt, {HOUR}) AS DECIMAL(4)) * {2**64} + load_id")
     return (
-        readings.withColumn("order", _order_within_hour(readings))
+        readings.withColumn("order", order)
         .groupBy(*POINT, epoch_hour("dt").alias("epoch_hour"))
         .agg(*(F.max_by(name, "order").alias(name) for name in columns))
     )
 
 
-def _order_within_hour(readings: DataFrame) -> Column:
-    """A value that orders the readings of one hour by time and then by load.
-
-    As a single number it keeps the aggregate hash-based, more than twice as fast as sorting by a
-    struct. Whether all load ids fit into one is answered by the files' statistics.
-    """
-    load = F.col("load_id")
-    if readings.where((load < 0) | (load >= _LOAD_IDS)).count():
-        return F.struct("dt", load)
-    return F.pmod("dt", F.lit(HOUR)) * _LOAD_IDS + load
-
-
 def hourly_pm25(readings: DataFrame) -> DataFrame:
     """Each point's hourly PM2.5. An hour whose last reading is missing or implausible has none."""
     return hourly_readings(readings, "pm2_5").where(F.col("pm2_5").between(*PLAUSIBLE_PM25))
@@ -118,17 +143,26 @@ def decimal_readings(
 def multi_pollutant_index(readings: DataFrame) -> DataFrame:
     """Per point and hour, the index of each of six pollutants, the highest, and its pollutant.
 
-    As in the warehouse, the bands apply to the hour's reading, not to a longer mean. ``pollutants``
-    counts those with a usable value; without any, the index and its pollutant are null. Ties go to
-    the first of PM2.5, PM10, O3, SO2, NO2 and CO.
+    As in the warehouse, the bands apply to the hour's reading, and implausible PM2.5 is a fault.
+    Ozone, which swings through the day, takes the higher of its eight-hour index, on the mean of
+    the hours that have a value, and its one-hour index. ``pollutants`` counts those with a usable
+    value; without any, the index and its pollutant are null. Ties go to the first of PM2.5, PM10,
+    O3, SO2, NO2 and CO.
     """
+    ozone = F.when(F.col("o3") >= 0, F.col("o3"))
+    eight_hours = Window.partitionBy(*POINT).orderBy("epoch_hour").rangeBetween(-7, 0)
+    concentrations = {
+        "pm2_5": F.when(F.col("pm2_5").between(*PLAUSIBLE_PM25), F.col("pm2_5")),
+        "o3_8h": F.when(ozone.isNotNull(), F.avg(ozone).over(eight_hours)),
+    }
     parts = {f"aqi_{name}": name for name in FACT_POLLUTANTS}
     dominant = F.coalesce(
         *(F.when(F.col(part) == F.col("aqi"), name) for part, name in parts.items())
     )
     return (
         hourly_readings(readings, *FACT_POLLUTANTS)
-        .withColumns({part: sub_index(name) for part, name in parts.items()})
+        .withColumns(concentrations)
+        .withColumns({part: sub_index(name, "o3_8h") for part, name in parts.items()})
         .withColumn("aqi", F.greatest(*parts))
         .select(
             *POINT,

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.clock import DAY
+from airshed.functions.clock import HOUR
 
 
 def number_rows(
@@ -36,7 +36,7 @@ def station_runs(
     same: Sequence[str],
     peaks: Sequence[str] = (),
     wanted: Column | None = None,
-    chunk_seconds: int = DAY,
+    chunk_seconds: int = HOUR,
 ) -> DataFrame:
     """Collapse each station's consecutive readings that agree in the columns ``same``.
 

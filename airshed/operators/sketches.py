@@ -1,12 +1,8 @@
 """Approximate answers from small, mergeable summaries."""
 
 import math
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import utc_date
@@ -19,9 +15,6 @@ ACTIVITY_SUMMARY = "date DATE, row_count BIGINT, stations BINARY, readings BINAR
 # A sketch keeps 2**14 hashes: exact up to that many values, a standard error of 0.8 % beyond.
 _LOG_SKETCH_SIZE = 14
 
-# Tasks receive this module's functions with the job, so executors needn't have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def monthly_percentiles(readings: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Per point and month, the median, 90th and 98th percentile of plausible PM2.5.
@@ -82,40 +75,20 @@ def station_activity(summaries: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def heavy_senders(messages: DataFrame, share: float = 0.02, error: float = 0.002) -> DataFrame:
+def heavy_senders(messages: DataFrame, share: float = 0.02, error: float = 0.001) -> DataFrame:
     """Per topic partition, the keys that may have sent ``share`` or more of its messages.
 
-    Each task keeps 1 / ``error`` counters per topic partition (the Misra-Gries summary), however
-    many keys it sees. Counts are too low by at most ``error`` of the partition's messages, so no
-    heavy key is missed and none below ``share - error`` is reported.
+    Each task keeps a frequent-items sketch of a fixed size per topic partition, however many keys
+    it sees. Counts are off by at most ``error`` of the partition's messages, so no heavy key is
+    missed and none below ``share - 2 * error`` is reported.
     """
-    capacity = math.ceil(1 / error)
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[int, pd.Series] = {}
-        totals: dict[int, int] = {}
-        for batch in batches:
-            for partition, keys in batch.groupby("msg_partition")["key_text"]:
-                counts = keys.value_counts()
-                if partition in counters:
-                    counts = counts.add(counters[partition], fill_value=0).astype("int64")
-                if len(counts) > capacity:
-                    counts -= counts.nlargest(capacity + 1).iloc[-1]
-                counters[partition] = counts[counts > 0]
-                totals[partition] = totals.get(partition, 0) + len(keys)
-        for partition, counts in counters.items():
-            # What the counters dropped goes under a null key, which keeps the total exact.
-            keys, sizes = [*counts.index, None], [*counts, totals[partition] - counts.sum()]
-            yield pd.DataFrame({"msg_partition": partition, "key_text": keys, "messages": sizes})
-
-    total = F.sum("messages").over(Window.partitionBy("msg_partition"))
+    # The sketch's error is at most 3.5 divided by its number of counters.
+    top = f"approx_top_k(key_text, {math.ceil(2 / share)}, {math.ceil(3.5 / error)})"
     return (
         messages.where(F.col("msg_key").isNotNull())
         .select("msg_partition", readable_text("msg_key").alias("key_text"))
-        .mapInPandas(summarize, "msg_partition INT, key_text STRING, messages BIGINT")
-        .groupBy("msg_partition", "key_text")
-        .agg(F.sum("messages").alias("messages"))
-        .withColumn("partition_messages", total)
-        .where(F.col("key_text").isNotNull())
+        .groupBy("msg_partition")
+        .agg(F.expr(top).alias("top"), F.count("*").alias("partition_messages"))
+        .selectExpr("msg_partition", "inline(top) AS (key_text, messages)", "partition_messages")
         .where(F.col("messages") >= (share - error) * F.col("partition_messages"))
     )

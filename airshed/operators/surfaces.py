@@ -1,7 +1,5 @@
 """Ground stations against the grid: comparison, calibration, interpolation and fusion."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +30,7 @@ def cell_readings(log: DataFrame) -> DataFrame:
 def _while_logged(readings: DataFrame, log: DataFrame, days_before: int = 0) -> DataFrame:
     """The part of the lake that the log can match: usually a few days out of years."""
     logged = days_of(log, F.unix_seconds("measured_at"))
-    days = {day - timedelta(days=back) for day in logged for back in range(days_before + 1)}
+    days = {day - back for day in logged for back in range(days_before + 1)}
     return on_days(readings, sorted(days))
 
 

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.functions.clock import parse_day
 from airshed.functions.geo import Point
 from airshed.operators import rasters, readings, reports, storms, trends
 from airshed.operators.star import build_fact, daily_means
@@ -21,9 +22,12 @@ def _daily_means(
 def daily_page_hours(
     spark: SparkSession, data_dir: str, date_id: int = 20250607, location_id: int = 688953053
 ) -> DataFrame:
-    """One location's readings of one day, looked up by warehouse keys."""
-    lake = read_table(spark, data_dir, "lake_readings")
-    facts = build_fact(readings.on_days(lake, [date.fromisoformat(str(date_id))]))
+    """One location's readings of one day, looked up by warehouse keys; none for unknown keys."""
+    try:
+        days = [parse_day(f"{date_id // 10000}-{date_id // 100 % 100}-{date_id % 100}")]
+    except ValueError:
+        days = []
+    facts = build_fact(readings.on_days(read_table(spark, data_dir, "lake_readings"), days))
     return reports.hours_by_key(facts, date_id, location_id)
 
 
