@@ -29,8 +29,9 @@ def check_load(
     # One row per rule and day at most.
     outcome = verdicts.withColumn("load_id", F.lit(load_id)).toArrow()
     state.verdicts.replace_partitions(readings.sparkSession.createDataFrame(outcome).coalesce(1))
+    undated = outcome.select(["rule", "success", "unexpected_count"]).to_pylist()
     for rule in suite.rules:
-        failed = [it for it in outcome.to_pylist() if it["rule"] == rule.name and not it["success"]]
+        failed = [it for it in undated if it["rule"] == rule.name and not it["success"]]
         if rows := sum(verdict["unexpected_count"] for verdict in failed):
             where = f" on {len(failed)} days" if per_day else ""
             logger.warning("Load %d: %d rows%s break %s", load_id, rows, where, rule.name)

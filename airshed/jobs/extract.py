@@ -1,21 +1,27 @@
 """The extract job: from landed provider responses to checked staging files."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.jobs.checks import check_load
 from airshed.operators.history import response_readings
 from airshed.operators.quality import EXTRACT_SUITE
+from airshed.schemas import POINT
 from airshed.sources.staging import Staging
 from airshed.sources.state import JobState
 
+# Landing numbers may start again in each sweep's folder, so they alone don't identify a response.
+_RESPONSE_KEY = ["response_id", *POINT, "window_start", "window_end", "fetched_at"]
 
-def load_id_from(rows: DataFrame, landed_at: str) -> int:
-    """A load's default id: the epoch millisecond at which the last of its input landed.
 
-    Later input gets a higher id, and a retry on the same input gets the same one.
-    """
-    return rows.agg(F.unix_millis(F.max(landed_at))).first()[0] or 0
+def response_loads(
+    responses: DataFrame, state: JobState, job: str
+) -> Iterator[tuple[int, DataFrame]]:
+    """The id and the responses of each load that ``job`` has yet to finish."""
+    for load_id, keys in state.pending_loads(job, responses.select(_RESPONSE_KEY)):
+        yield load_id, responses.join(keys, _RESPONSE_KEY, "left_semi")
 
 
 def stage_responses(responses: DataFrame, staging: Staging, state: JobState, load_id: int) -> None:
@@ -35,7 +41,5 @@ def extract_history(
     responses: DataFrame, staging: Staging, state: JobState, load_id: int | None = None
 ) -> None:
     """Stage and check the responses' readings, and only then move the fetch cursor."""
-    if load_id is None:
-        load_id = load_id_from(responses, "fetched_at")
-    stage_responses(responses, staging, state, load_id)
+    stage_responses(responses, staging, state, state.new_load_id() if load_id is None else load_id)
     advance_fetch_cursor(responses, state)

@@ -1,28 +1,22 @@
 """The jobs that write to the lake: loading staged records, merging responses, and compaction."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.clock import utc_date
+from airshed.functions.clock import Day, utc_date
 from airshed.jobs.checks import check_load
-from airshed.jobs.extract import advance_fetch_cursor, load_id_from
+from airshed.jobs.extract import advance_fetch_cursor, response_loads
 from airshed.operators.history import response_readings
 from airshed.operators.quality import LOAD_SUITE
 from airshed.operators.readings import days_of, latest_readings
-from airshed.operators.records import (
-    has_calendar_time,
-    newest_fetched,
-    rejects,
-    rounded,
-    typed_records,
-)
+from airshed.operators.records import newest_fetched, rejects, rounded, time_fault, typed_records
 from airshed.schemas import READING_COLUMNS, READING_KEY
 from airshed.session import cached, concurrently
 from airshed.sources.lake import COLUMNS, Lake
 from airshed.sources.scratch import materialize
+from airshed.sources.staging import Staging
 from airshed.sources.state import JobState
 
 
@@ -30,6 +24,12 @@ def _as_load(readings: DataFrame, load_id: int) -> DataFrame:
     return readings.select(F.lit(load_id).cast("bigint").alias("load_id"), *READING_COLUMNS)
 
 
+def load_staged(staging: Staging, lake: Lake, state: JobState, newest_only: bool = False) -> None:
+    """Load the staged files that no earlier load has consumed, finishing a stopped load first."""
+    for load_id, files in state.pending_loads("load", staging.files()):
+        load_records(staging.records(files), lake, state, load_id, staging.folder.path, newest_only)
+
+
 def load_records(
     records: DataFrame,
     lake: Lake,
@@ -72,19 +72,28 @@ def load_records(
     )
 
 
-def merge_responses(
-    responses: DataFrame, lake: Lake, state: JobState, load_id: int | None = None
-) -> list[date]:
-    """Merge provider responses straight into the lake, and return the days that were touched.
+def merge_responses(responses: DataFrame, lake: Lake, state: JobState) -> list[int]:
+    """Merge the responses not seen before straight into the lake; return the touched days.
 
     Those days end up with one row per reading, a new one beating any stored one. The files of other
-    days stay as they are. The fetch cursor moves last, so a stopped run is simply run again.
+    days stay as they are. Entries without a usable time go to the quarantine. The fetch cursor
+    moves last, so a stopped run is simply run again.
     """
-    if load_id is None:
-        load_id = load_id_from(responses, "fetched_at")
+    loads = response_loads(responses, state, "merge")
+    return sorted({day for load_id, new in loads for day in _merge(new, lake, state, load_id)})
+
+
+def _merge(responses: DataFrame, lake: Lake, state: JobState, load_id: int) -> list[int]:
     lake.recover()
-    fetched = rounded(response_readings(responses)).where(has_calendar_time())
-    with cached(_as_load(newest_fetched(fetched), load_id)) as new:
+    fetched = rounded(response_readings(responses)).withColumn("reason", time_fault())
+    rejected = fetched.where("reason IS NOT NULL").select(
+        F.lit(load_id).alias("load_id"),
+        F.format_string("response %d", "response_id").alias("file"),
+        "reason",
+        F.to_json(F.struct(*READING_COLUMNS)).alias("text"),
+    )
+    new = _as_load(newest_fetched(fetched.where("reason IS NULL")), load_id)
+    with cached(fetched), cached(new):
         days = days_of(new)
         stored = latest_readings(lake.on(days).select(*COLUMNS))
         merged = stored.join(new, list(READING_KEY), "left_anti").unionByName(new)
@@ -92,6 +101,7 @@ def merge_responses(
             responses.sparkSession,
             lambda: lake.replace_days(merged),
             lambda: check_load(new, LOAD_SUITE, state, load_id, per_day=True),
+            lambda: state.quarantine.replace_partitions(rejected),
         )
     state.record_load(
         load_id,
@@ -118,7 +128,7 @@ def compact_into(readings: DataFrame, lake: Lake) -> DataFrame:
     )
     lake.replace_days(latest_readings(readings.select(*COLUMNS)))
     after = (
-        lake.on([row.date for row in before.select("date").collect()])
+        lake.on([day for (day,) in before.select(F.unix_date("date")).dropna().collect()])
         .groupBy(day)
         .agg(F.count("*").alias("rows_after"), F.count_distinct("load_id").alias("load_count"))
     )
@@ -132,7 +142,7 @@ def compact_into(readings: DataFrame, lake: Lake) -> DataFrame:
     )
 
 
-def compact_lake(lake: Lake, days: Sequence[date] | None = None) -> DataFrame:
+def compact_lake(lake: Lake, days: Sequence[Day] | None = None) -> DataFrame:
     """Compact the given days of a lake in place, or all of them."""
     lake.recover()
     return compact_into(lake.read() if days is None else lake.on(days), lake)

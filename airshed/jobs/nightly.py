@@ -1,10 +1,11 @@
 """The nightly chain: provider responses to staging, lake, warehouse and monthly means."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from airshed.jobs.extract import advance_fetch_cursor, load_id_from, stage_responses
+from airshed.jobs.extract import advance_fetch_cursor, response_loads, stage_responses
 from airshed.jobs.load import load_records
 from airshed.jobs.warehouse import advance_date_cursor, build_days
 from airshed.operators.readings import days_of
@@ -18,29 +19,33 @@ from airshed.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def run_nightly(responses: DataFrame, home: Folder, load_id: int | None = None) -> DataFrame:
-    """Take one sweep's responses through every stage, and return the warehouse's monthly means.
+def run_nightly(responses: DataFrame, home: Folder, today: date | None = None) -> DataFrame:
+    """Take the responses not seen before through every stage; return the monthly means.
 
     ``home`` holds ``staging``, ``lake``, ``warehouse`` and ``state``. Each stage reads what the one
     before wrote and is marked when done, so a stopped run resumes at the stage it was in.
     """
+    for load_id, unseen in response_loads(responses, JobState(home / "state"), "nightly"):
+        _run_stages(unseen, home, load_id, today)
+    return monthly_means(Warehouse(home / "warehouse").daily_avg.read())
+
+
+def _run_stages(responses: DataFrame, home: Folder, load_id: int, today: date | None) -> None:
     staging, lake = Staging(home / "staging"), Lake(home / "lake")
     warehouse, state = Warehouse(home / "warehouse"), JobState(home / "state")
-    if load_id is None:
-        load_id = load_id_from(responses, "fetched_at")
 
     def extract() -> None:
         stage_responses(responses, staging, state, load_id)
 
     def load() -> None:
-        records = Staging(staging.extracted).records("lines")
+        records = Staging(staging.extracted).records()
         load_records(records, lake, state, load_id, staging.folder.path, newest_only=True)
         advance_fetch_cursor(responses, state)
 
     def build() -> None:
         # A sweep starts in the last hour of the sweep before, a day that is behind the cursor.
         days = state.days_of_load(load_id) + days_of(lake.since(state.date_cursor.get()))
-        advance_date_cursor(build_days(lake.on(days), warehouse), state)
+        advance_date_cursor(build_days(lake.on(days), warehouse), state.date_cursor, today)
 
     # The mark of the extract lies among the staged files, and goes when they are replaced.
     progress = state.progress(load_id)
@@ -54,4 +59,3 @@ def run_nightly(responses: DataFrame, home: Folder, load_id: int | None = None)
         logger.info("Load %d: %s", load_id, stage.__name__)
         stage()
         folder.mark(mark)
-    return monthly_means(warehouse.daily_avg.read())

@@ -1,18 +1,18 @@
 """Staged JSON records, and their way into typed, rounded lake readings."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.clock import epoch_seconds
+from airshed.functions.clock import MAX_SECONDS
 from airshed.functions.columns import evaluated_once
 from airshed.functions.numbers import parse_decimal, round_stored
-from airshed.functions.payloads import parse_exactly, parse_object
+from airshed.functions.payloads import parse_array, parse_object
 from airshed.schemas import POINT, POLLUTANTS, READING_COLUMNS, READING_KEY, fields, json_name
 
 # Where a fetched reading came from; a greater value is newer.
 PROVENANCE = ("response_id", "position")
+# How a file that holds one JSON array starts.
+STARTS_ARRAY = r"\A\s*\["
 
 _DOUBLES = (*POINT, *POLLUTANTS)
 _INTEGERS = ("dt", "aqi_level", *PROVENANCE)
@@ -23,13 +23,24 @@ def array_records(files: DataFrame, name: str = "file_id", text: str = "json_tex
 
     A file that isn't a valid array gives one row with its whole text and ``file_readable`` false.
     """
-    records = evaluated_once(parse_exactly(F.col(text), "ARRAY<STRING>"))
-    readable = F.col("records").isNotNull()
-    return files.withColumn("records", records).select(
+    return _exploded(files, name, text, parse_array(F.col(text)))
+
+
+def file_records(files: DataFrame) -> DataFrame:
+    """Like :func:`array_records`, for a ``file`` whose ``text`` may be JSON Lines instead."""
+    text = F.ltrim("text", F.lit("\N{BYTE ORDER MARK}"))
+    lines = F.filter(F.split(text, "[\r\n]"), lambda line: line.rlike(r"\S"))
+    records = F.when(text.rlike(STARTS_ARRAY), parse_array(text)).otherwise(lines)
+    return _exploded(files, "file", "text", records)
+
+
+def _exploded(files: DataFrame, name: str, text: str, records: Column) -> DataFrame:
+    listed = files.withColumn("records", evaluated_once(records)).select(
         F.col(name).cast("string").alias("file"),
-        F.explode(F.coalesce("records", F.array(text))).alias("text"),
-        readable.alias("file_readable"),
+        F.coalesce("records", F.array(text)).alias("records"),
+        F.col("records").isNotNull().alias("file_readable"),
     )
+    return listed.select("file", F.explode("records").alias("text"), "file_readable")
 
 
 def _number(name: str) -> Column:
@@ -44,23 +55,23 @@ def record_values(records: DataFrame) -> DataFrame:
     return parsed.select(*(_number(name).alias(name) for name in READING_COLUMNS))
 
 
-def has_calendar_time() -> Column:
-    """Whether ``dt`` is filled and names a day with a four-digit year, as a lake folder needs."""
-    in_range = F.col("dt").between(epoch_seconds(date.min), epoch_seconds(date.max) - 1)
-    return F.coalesce(in_range, F.lit(False))
+def time_fault() -> Column:
+    """Why ``dt`` can't be stored, or null. Any time that a timestamp holds can, however odd."""
+    in_range = F.col("dt").between(-MAX_SECONDS, MAX_SECONDS)
+    return F.when(F.col("dt").isNull(), "no_time").when(~in_range, "time_out_of_range")
 
 
 def typed_records(records: DataFrame) -> DataFrame:
     """Records as rounded readings. Those that can't be stored get a ``reason`` and keep their text.
 
-    A value that can't be read is null; only a missing time or position sets a record aside.
+    A value that can't be read is null; only an unusable time or position sets a record aside.
     """
     schema = f"{fields(_INTEGERS, 'BIGINT')}, {fields(map(json_name, _DOUBLES), 'STRING')}"
     record = F.when(F.col("file_readable"), parse_object(F.col("text"), schema))
     reason = (
         F.when(~F.col("file_readable"), "unreadable_file")
         .when(F.col("record").isNull(), "unreadable_record")
-        .when(~has_calendar_time(), "no_time")
+        .when(time_fault().isNotNull(), time_fault())
         .when(F.col("lat").isNull() | F.col("lon").isNull(), "no_position")
     )
     values = {name: F.col("record")[name] for name in _INTEGERS}

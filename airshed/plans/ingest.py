@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.geo import HOME_GRID, Grid
-from airshed.jobs.extract import extract_history, load_id_from
+from airshed.jobs.extract import extract_history
 from airshed.jobs.load import compact_into, load_records, merge_responses
 from airshed.jobs.nightly import run_nightly
 from airshed.operators import audits, history
@@ -57,23 +57,24 @@ def staged_record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake that the load job makes of the staged JSON files."""
     home = scratch_folder(spark, "load")
-    lake = Lake(home / "lake")
+    lake, state = Lake(home / "lake"), JobState(home / "state")
     files = read_table(spark, data_dir, "staged_files")
-    load_id = load_id_from(files, "written_at")
-    load_records(array_records(files), lake, JobState(home / "state"), load_id, "staged_files")
+    for load_id, keys in state.pending_loads("load", files.select("file_id", "written_at")):
+        unseen = files.join(keys, keys.columns, "left_semi")
+        load_records(array_records(unseen), lake, state, load_id, "staged_files")
     return lake.read().drop("load_id")
 
 
 def history_to_lake_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's touched days after merging the provider's responses into it."""
     home = scratch_folder(spark, "merge")
-    lake = Lake(home / "lake")
+    lake, state = Lake(home / "lake"), JobState(home / "state")
     stored = read_table(spark, data_dir, "lake_readings")
     lake.append(stored)
-    load_id = (stored.agg(F.max("load_id")).first()[0] or 0) + 1
-    responses = read_table(spark, data_dir, "history_responses")
-    days = merge_responses(responses, lake, JobState(home / "state"), load_id)
-    origin = F.when(F.col("load_id") == load_id, "new").otherwise("stored")
+    last_stored = stored.agg(F.max("load_id")).first()[0] or 0
+    state.load_cursor.advance(last_stored)
+    days = merge_responses(read_table(spark, data_dir, "history_responses"), lake, state)
+    origin = F.when(F.col("load_id") > last_stored, "new").otherwise("stored")
     return lake.on(days).select(*READING_COLUMNS, origin.alias("origin"))
 
 

@@ -6,23 +6,20 @@ the current one. One job writes to a lake at a time.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed import schemas
-from airshed.functions.clock import utc_date
+from airshed.functions.clock import Day, calendar_day, utc_date
+from airshed.operators.readings import during
 from airshed.sources.files import Folder, WorkFolder
 from airshed.sources.tables import Table
 
 PARTITIONS = ("year", "month", "day")
 COLUMNS = ("load_id", *schemas.READING_COLUMNS)
 
-# A stream that starts on a full lake works through it in micro-batches of this size.
-_BATCH_BYTES = 100 * 2**30
-
 _PENDING = "_pending"
 _COMPLETE = "_COMPLETE"
 _APPLIED = "_APPLIED"
@@ -44,18 +41,18 @@ class Lake:
         """Every stored row, with its partition columns."""
         return self._table.read()
 
-    def since(self, first_day: date | None) -> DataFrame:
+    def since(self, first_day: Day | None) -> DataFrame:
         """The rows from ``first_day`` on. Files of earlier days aren't opened."""
-        rows = self.read()
-        return rows if first_day is None else rows.where(F.make_date(*PARTITIONS) >= first_day)
+        return during(self.read(), start=first_day)
 
-    def on(self, days: Sequence[date]) -> DataFrame:
+    def on(self, days: Sequence[Day]) -> DataFrame:
         """The rows of the given days. Folders of other days aren't even listed."""
-        return self._table.read([f"year={d.year}/month={d.month}/day={d.day}" for d in set(days)])
+        folders = {"year={}/month={}/day={}".format(*calendar_day(day)) for day in days}
+        return self._table.read(sorted(folders))
 
     def stream(self) -> DataFrame:
         """The rows as a stream of landing files. A replaced file is skipped for its successor."""
-        return self._table.stream(ignoreMissingFiles=True, maxBytesPerTrigger=_BATCH_BYTES)
+        return self._table.stream(ignoreMissingFiles=True)
 
     def append(self, readings: DataFrame) -> None:
         """Add readings beside the stored files."""

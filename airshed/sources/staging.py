@@ -1,30 +1,35 @@
 """The staging folder: JSON files of readings that wait for the load job."""
 
-import re
 from dataclasses import dataclass
-from typing import Literal
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.records import PROVENANCE, array_records
+from airshed.operators.records import PROVENANCE, STARTS_ARRAY, array_records, file_records
 from airshed.schemas import POINT, POLLUTANTS, READING_COLUMNS, fields, json_name
 from airshed.sources.files import Folder
+from airshed.sources.scratch import materialize
 from airshed.sources.tables import Table
 
-Layout = Literal["lines", "arrays", "mixed"]
+# What tells one staged file from another, also from an earlier one of the same name.
+FILE_KEY = ("file", "size", "written_at")
 
 _STAGED_READING = f"""
     dt BIGINT, {fields(map(json_name, (*POINT, *POLLUTANTS)), "DOUBLE")}, aqi_level BIGINT
 """
+_FILE_COLUMNS = (
+    "_metadata.file_path AS file",
+    "_metadata.file_size AS size",
+    "unix_micros(_metadata.file_modification_time) AS written_at",
+)
 
 
 @dataclass(frozen=True)
 class Staging:
-    """Staged readings anywhere under ``folder``."""
+    """Staged readings anywhere under ``folder``. Files over ``split_bytes`` are read in parts."""
 
     folder: Folder
+    split_bytes: int = 64 << 20
 
     @property
     def extracted(self) -> Folder:
@@ -42,46 +47,47 @@ class Staging:
         return self._table.read().select(*named)
 
     def files(self) -> DataFrame:
-        """The ``file`` name and ``written_at`` time of each staged file, without reading it."""
+        """The ``FILE_KEY`` of each staged file, without reading it."""
         listing = self.folder.spark.read.load(
             self.folder.path, format="binaryFile", recursiveFileLookup=True
         )
-        return listing.selectExpr("path AS file", "modificationTime AS written_at")
+        return listing.selectExpr(*_FILE_COLUMNS)
 
-    def records(self, layout: Layout = "mixed") -> DataFrame:
-        """The raw records of JSON Lines files, of files that hold one JSON array, or of both.
+    def records(self, files: DataFrame | None = None) -> DataFrame:
+        """The raw records of all staged files, or of some of :meth:`files`.
 
-        Naming the layout saves the pass that looks at how each file starts. An array file is read
-        whole by one task, so large inputs belong in JSON Lines or in many files.
+        A file that starts with a bracket holds one JSON array, and any other is JSON Lines. An
+        array is parsed whole by one task, so large inputs belong in JSON Lines or in many files.
         """
-        if layout == "arrays":
-            return self._array_records([self.folder.path])
-        lines = self._text([self.folder.path], whole_files=False).where(F.col("text").rlike(r"\S"))
-        records = lines.withColumn("file_readable", F.lit(True))
-        arrays = _files_starting_an_array(lines) if layout == "mixed" else []
-        if not arrays:
-            return records
-        # Spark reads paths as glob patterns.
-        paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri)) for uri in arrays]
-        return records.where(~F.col("file").isin(arrays)).unionByName(self._array_records(paths))
-
-    def _array_records(self, paths: list[str]) -> DataFrame:
-        return array_records(self._text(paths, whole_files=True), name="file", text="text")
-
-    def _text(self, paths: list[str], whole_files: bool) -> DataFrame:
-        rows = self.folder.spark.read.text(paths, wholetext=whole_files, recursiveFileLookup=True)
-        return rows.selectExpr("_metadata.file_path AS file", "value AS text")
+        is_large = F.col("size") > self.split_bytes
+        small = self._text(whole_files=True).where(~is_large)
+        lines = self._text(whole_files=False).where(is_large & F.col("text").rlike(r"\S"))
+        if files is not None:
+            # Spark applies this filter to its listing, so files of earlier loads stay closed.
+            is_recent = F.col("written_at") >= files.agg(F.min("written_at")).first()[0]
+            small, lines = (
+                rows.where(is_recent).join(files, list(FILE_KEY), "left_semi")
+                for rows in (small, lines)
+            )
+        return file_records(small).unionByName(_records_of_lines(lines))
+
+    def _text(self, whole_files: bool) -> DataFrame:
+        rows = self.folder.spark.read.text(
+            self.folder.path, wholetext=whole_files, recursiveFileLookup=True
+        )
+        return rows.selectExpr(*_FILE_COLUMNS, "_metadata.file_block_start", "value AS text")
 
     @property
     def _table(self) -> Table:
         return Table(self.extracted, _STAGED_READING, format="json")
 
 
-def _files_starting_an_array(lines: DataFrame) -> list[str]:
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    starts = (
-        lines.select("file", place.alias("place"), F.col("text").rlike(r"\A\s*\[").alias("array"))
-        .groupBy("file")
-        .agg(F.min_by("array", "place").alias("array"))
-    )
-    return [row.file for row in starts.where("array").collect()]
+def _records_of_lines(lines: DataFrame) -> DataFrame:
+    """Lines are records, unless their file's first one opens an array; those are joined again."""
+    lines = lines.withColumn("place", F.struct("file_block_start", F.monotonically_increasing_id()))
+    is_array = F.min_by(F.col("text").rlike(STARTS_ARRAY), "place").alias("is_array")
+    told = lines.join(materialize(lines.groupBy("file").agg(is_array)), "file")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
+    arrays = told.where("is_array").groupBy("file").agg(F.array_join(in_order, "\n").alias("text"))
+    records = told.where("NOT is_array").selectExpr("file", "text", "true AS file_readable")
+    return records.unionByName(array_records(arrays, name="file", text="text"))

@@ -1,18 +1,18 @@
-"""What the batch jobs remember between runs: cursors, lineage, verdicts and rejected input."""
+"""What the batch jobs remember between runs: cursors, consumed input, lineage and verdicts."""
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import date
-from typing import Generic, TypeVar
+from hashlib import sha256
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed import __version__, schemas
+from airshed.functions.clock import day_text, parse_day
 from airshed.sources.files import Folder
 from airshed.sources.tables import Table
 
-Position = TypeVar("Position", int, date)
-
 # What every load produces, as named in the lineage table.
 FEATURE_NAME = "aqi"
 FEATURE_VERSION = "v1"
@@ -22,23 +22,24 @@ _REJECT = "load_id BIGINT, file STRING, reason STRING, text STRING"
 
 
 @dataclass(frozen=True)
-class Cursor(Generic[Position]):
+class Cursor:
     """A position that only moves forward.
 
     Every position is the name of an empty file, so a stop can't leave a half-written value.
     """
 
     folder: Folder
-    parse: Callable[[str], Position]
+    parse: Callable[[str], int] = int
+    show: Callable[[int], str] = str
 
-    def get(self) -> Position | None:
+    def get(self) -> int | None:
         """The furthest position reached, or none before the first run."""
         names = [name for name in self.folder.names() if not name.startswith((".", "_"))]
         return max(map(self.parse, names), default=None)
 
-    def advance(self, position: Position) -> None:
+    def advance(self, position: int) -> None:
         """Record that ``position`` was reached."""
-        self.folder.mark(str(position))
+        self.folder.mark(self.show(position))
 
 
 @dataclass(frozen=True)
@@ -48,14 +49,24 @@ class JobState:
     folder: Folder
 
     @property
-    def fetch_cursor(self) -> Cursor[int]:
+    def fetch_cursor(self) -> Cursor:
         """The epoch second at which the next sweep starts."""
-        return Cursor(self.folder / "fetch_cursor", int)
+        return Cursor(self.folder / "fetch_cursor")
+
+    @property
+    def date_cursor(self) -> Cursor:
+        """The number of the first day that the warehouse hasn't processed."""
+        return Cursor(self.folder / "date_cursor", parse_day, day_text)
 
     @property
-    def date_cursor(self) -> Cursor[date]:
-        """The first day that the warehouse hasn't processed."""
-        return Cursor(self.folder / "date_cursor", date.fromisoformat)
+    def load_cursor(self) -> Cursor:
+        """The highest load id given out. Advance it to adopt a lake that was written elsewhere."""
+        return Cursor(self.folder / "load_cursor")
+
+    def sync_cursor(self, target: str) -> Cursor:
+        """The number of the first day that the outside warehouse at ``target`` hasn't been sent."""
+        name = sha256(target.encode()).hexdigest()[:16]
+        return Cursor(self.folder / "sync_cursor" / name, parse_day, day_text)
 
     @property
     def lineage(self) -> Table:
@@ -72,10 +83,41 @@ class JobState:
         """The files and records that a load set aside, with their text."""
         return Table(self.folder / "quarantine", _REJECT, ("load_id",))
 
-    def days_of_load(self, load_id: int) -> list[date]:
+    def new_load_id(self) -> int:
+        """An id above all that were given out before, and no lower than the epoch millisecond."""
+        load_id = max((self.load_cursor.get() or 0) + 1, time.time_ns() // 1_000_000)
+        self.load_cursor.advance(load_id)
+        return load_id
+
+    def pending_loads(self, job: str, offered: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+        """Share the ``offered`` inputs that ``job`` hasn't consumed among loads: (id, inputs).
+
+        ``offered`` has one row of filled, identifying columns per input. Inputs that a stopped
+        load had claimed come first, under its id, and all others make one new load. A load's inputs
+        are consumed once the caller asks for the next load.
+        """
+        schema, key = f"{offered.schema.toNullable().toDDL()}, load_id BIGINT", offered.columns
+        claimed = Table(self.folder / "inputs" / job / "claimed", schema, ("load_id",))
+        consumed = Table(self.folder / "inputs" / job / "consumed", schema, ("load_id",))
+
+        def loads_in(table: Table) -> set[int]:
+            folders = (name.partition("load_id=") for name in table.folder.names())
+            return {int(load_id) for _, found, load_id in folders if found}
+
+        stopped = claimed.read([f"load_id={it}" for it in loads_in(claimed) - loads_in(consumed)])
+        unseen = offered.join(stopped.union(consumed.read()), key, "left_anti")
+        unseen = unseen.withColumn("load_id", F.lit(self.new_load_id()))
+        claimed.replace_partitions(unseen.hint("rebalance"))
+        for load_id in sorted(loads_in(claimed) - loads_in(consumed)):
+            inputs = claimed.read([f"load_id={load_id}"]).join(offered, key, "left_semi")
+            if not inputs.isEmpty():
+                yield load_id, inputs.drop("load_id")
+                consumed.replace_partitions(inputs)
+
+    def days_of_load(self, load_id: int) -> list[int]:
         """The lake days that a load wrote to, known from their verdicts without a search."""
         checked = self.verdicts.read().where(F.col("load_id") == load_id)
-        return sorted({row.date for row in checked.select("date").dropna().collect()})
+        return sorted({day for (day,) in checked.select(F.unix_date("date")).dropna().collect()})
 
     def progress(self, load_id: int) -> Folder:
         """Holds a mark for each finished stage of a load."""

@@ -1,8 +1,8 @@
 """File-backed tables with declared schemas."""
 
 import secrets
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,9 @@ LANDED_TABLES = {
     "storm_tracks": schemas.STORM_FIX,
 }
 
+# A stream works through a backlog in micro-batches of this size.
+_BATCH_BYTES = 32 * 2**30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The landed table ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
@@ -41,6 +44,7 @@ class Table:
     schema: str
     partition_by: Sequence[str] = ()
     format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those in some partition folders, with the columns in declared order."""
@@ -49,12 +53,15 @@ class Table:
         if not paths:
             return no_rows(self.folder.spark, self.schema)
         reader = self.folder.spark.read.option("basePath", self.folder.path)
-        rows = reader.load(paths, self.format, self.schema)
+        rows = reader.load(paths, self.format, self.schema, **self.options)
         return rows.selectExpr(StructType.fromDDL(self.schema).names)
 
     def stream(self, **options: str | int | bool) -> DataFrame:
         """The rows as a stream that picks up files as they land, with file source ``options``."""
         path = self.folder.create().path
+        options = {**options, **self.options}
+        if "maxFilesPerTrigger" not in options:
+            options.setdefault("maxBytesPerTrigger", _BATCH_BYTES)
         return self.folder.spark.readStream.load(path, self.format, self.schema, **options)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -79,5 +86,5 @@ class Table:
         self.append(rows.join(self.read(), list(key), "left_anti").select(rows.columns))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.format(self.format)
+        writer = rows.write.format(self.format).options(**self.options)
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer

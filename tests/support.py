@@ -18,6 +18,7 @@ HOUR = 3600
 DAY = 86400
 # 2025-06-07 00:00 UTC, a Saturday.
 START = 1749254400
+START_DAY = START // DAY
 
 
 def at(hours=0.0, seconds=0.0):

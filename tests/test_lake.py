@@ -1,13 +1,15 @@
 """Loading, merging and compacting the lake, also across stops and retries."""
 
 import json
+import os
 import shutil
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from airshed.jobs.load import compact_lake, load_records, merge_responses
+from airshed.functions.clock import MAX_SECONDS
+from airshed.jobs.load import compact_lake, load_records, load_staged, merge_responses
 from airshed.operators.records import array_records
 from airshed.plans import sql
 from airshed.plans.ingest import staged_record_rejects
@@ -18,6 +20,7 @@ from airshed.sources.tables import Table
 from tests.support import (
     HOUR,
     START,
+    START_DAY,
     entry,
     lake_rows,
     reading,
@@ -66,7 +69,8 @@ def test_load_coerces_rounds_and_quarantines(spark, lake, state):
     assert len(data_files(lake)) == 1
     assert values(state.quarantine.read(), "file", "reason") == [
         ("0", "no_position"),
-        *[("0", "no_time")] * 3,
+        *[("0", "no_time")] * 2,
+        ("0", "time_out_of_range"),
         ("0", "unreadable_record"),
         ("1", "unreadable_file"),
     ]
@@ -115,17 +119,58 @@ def test_append_ignores_the_task_files_of_a_killed_append(spark, lake):
     assert values(lake.read(), "dt") == [START, START + HOUR]
 
 
-def test_staging_folder_may_mix_arrays_and_lines(spark, home, tmp_path, lake, state):
+@pytest.mark.parametrize("split_bytes", [0, 150, 10_000])
+def test_staging_folder_may_mix_arrays_and_lines(home, tmp_path, lake, state, split_bytes):
     folder = tmp_path / "staged files"
     folder.mkdir()
     (folder / "array [1].json").write_text("\n" + json.dumps([record(0), record(1)], indent=1))
     # The cut-off file and the stray line are made up for the test.
     (folder / "cut.json").write_text(json.dumps([record(2), record(3)], indent=1)[:-20])
     (folder / "lines.json").write_text(f"{json.dumps(record(4))}\n\n[oops\n{json.dumps(record(5))}")
-    load_records(Staging(home / "staged files").records(), lake, state, load_id=1)
+    (folder / "more.json").write_text(json.dumps([record(6)]) + ',"x":2')
+    load_staged(Staging(home / "staged files", split_bytes), lake, state)
 
     assert values(lake.read(), "dt") == [START + hour * HOUR for hour in (0, 1, 4, 5)]
-    assert values(state.quarantine.read(), "reason") == ["unreadable_file", "unreadable_record"]
+    reasons = values(state.quarantine.read(), "reason")
+    assert reasons == ["unreadable_file", "unreadable_file", "unreadable_record"]
+
+
+def stage(folder, name, *records):
+    """Stage a file. All have the same time, as after a copy that keeps times."""
+    file = Path(folder.create().path, name)
+    file.write_text(json.dumps(records))
+    os.utime(file, (START, START))
+    return Staging(folder)
+
+
+def test_folders_with_equal_file_times_are_separate_loads(home, lake, state):
+    for hour, name in enumerate("ab"):
+        load_staged(stage(home / name, "file.json", record(hour)), lake, state)
+    assert values(lake.read(), "dt") == [START, START + HOUR]
+    assert state.lineage.read().count() == 2
+
+
+def test_file_that_arrives_during_a_stop_or_later_is_loaded_alone(home, lake, state, stop_once):
+    staging = stage(home / "staging", "first.json", record(0, pm2_5=1))
+    with stop_once(JobState, "record_load"):
+        load_staged(staging, lake, state)
+    for name, pm2_5 in (("second.json", 2), ("third.json", 3), ("third.json", 3)):
+        load_staged(stage(staging.folder, name, record(0, pm2_5=pm2_5)), lake, state)
+    assert [pm2_5 for _, pm2_5 in values(lake.read(), "load_id", "pm2_5")] == [1, 2, 3]
+    assert state.lineage.read().count() == 3
+
+
+def test_any_time_that_a_timestamp_holds_is_stored_merged_and_compacted(spark, lake, state):
+    times = [-MAX_SECONDS, -62135596801, START * 1000, MAX_SECONDS]
+    load_records(staged(spark, json.dumps([record(dt=dt) for dt in times])), lake, state, 1)
+    days = [(-290308, 12, 21), (0, 12, 31), (57401, 9, 1), (294247, 1, 10)]
+    assert values(lake.read(), "year", "month", "day") == days
+
+    entries = [entry(0, 7.0) | {"dt": dt} for dt in (START * 1000, MAX_SECONDS + 1, None)]
+    merge_responses(responses(spark, [response(1, entries)]), lake, state)
+    assert values(lake.read(), "dt", "pm2_5") == list(zip(times, (10, 10, 7, 10)))
+    assert values(state.quarantine.read(), "reason") == ["no_time", "time_out_of_range"]
+    assert values(compact_lake(lake), "rows_before", "rows_after") == [(1, 1)] * 4
 
 
 STORED = [
@@ -149,9 +194,8 @@ MERGED = [
 def test_merge_takes_the_newest_whole_and_leaves_other_days(spark, lake, state):
     lake.append(lake_rows(spark, STORED))
     untouched = data_files(lake, "year=2025/month=6/day=6")
-    for _ in range(2):
-        days = merge_responses(responses(spark, FETCHED), lake, state)
-        assert days == [date(2025, 6, 7), date(2025, 6, 8)]
+    for touched in ([START_DAY, START_DAY + 1], []):
+        assert merge_responses(responses(spark, FETCHED), lake, state) == touched
         assert values(lake.read(), "dt", "pm2_5", "co") == MERGED
     assert data_files(lake, "year=2025/month=6/day=6") == untouched
     assert state.lineage.read().count() == 1
