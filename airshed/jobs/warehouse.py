@@ -5,22 +5,28 @@ that keeps readers safe: dimensions, facts, daily means, and the cursor last.
 """
 
 import logging
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.clock import as_instant, utc_date
+from airshed.functions.clock import Day, as_instant, day_number, utc_date
 from airshed.functions.keys import date_from_id, date_id, date_id_of
 from airshed.operators.audits import colliding_keys, collision_summary, hashed_keys
 from airshed.operators.readings import days_of, during, on_days
-from airshed.operators.star import build_dim_date, build_dim_location, build_fact, daily_means
+from airshed.operators.star import (
+    build_dim_date,
+    build_dim_location,
+    daily_means,
+    facts_by_day,
+    survey_days,
+)
 from airshed.schemas import POINT
 from airshed.session import concurrently
 from airshed.sources.files import Folder
 from airshed.sources.lake import Lake
 from airshed.sources.scratch import materialize
-from airshed.sources.state import JobState
+from airshed.sources.state import Cursor, JobState
 from airshed.sources.tables import Table
 from airshed.sources.warehouse import Warehouse
 
@@ -43,30 +49,27 @@ def report_shared_location_ids(warehouse: Warehouse) -> DataFrame:
     return shared
 
 
-def _of_days(table: Table, days: list[date]) -> DataFrame:
+def _of_days(table: Table, days: list[int]) -> DataFrame:
     return table.read([f"date_id={date_id_of(day)}" for day in days])
 
 
 def build_days(
     readings: DataFrame, warehouse: Warehouse, run_number: int | None = None
-) -> list[date]:
+) -> list[int]:
     """Build, or build again, the warehouse days that ``readings`` hold in full; return them.
 
     All days go through one plan. The daily means are taken from the written facts, which is
     cheaper than resolving the lake's versions a second time.
     """
-    # Both dimensions and the list of days come from one scan of three columns.
-    point_days = readings.groupBy(*POINT, utc_date("dt")).agg(F.min("dt").alias("dt"))
-    point_days = materialize(point_days.select(*POINT, "dt"))
-    days = days_of(point_days)
-    if not days:
+    point_days, rows_per_day = survey_days(readings)
+    if not (days := list(rows_per_day)):
         return days
     concurrently(
         readings.sparkSession,
         lambda: add_locations(point_days, warehouse),
         lambda: warehouse.dim_date.append_unseen(build_dim_date(point_days), ["date_id"]),
     )
-    warehouse.replace_facts(build_fact(readings))
+    warehouse.fact.replace_partitions(facts_by_day(readings, rows_per_day))
     warehouse.replace_daily_means(daily_means(_of_days(warehouse.fact, days)), run_number)
     return days
 
@@ -77,20 +80,24 @@ def build_pending_days(
     state: JobState | None,
     start: date | None = None,
     run_number: int | None = None,
-) -> list[date]:
+    today: date | None = None,
+) -> list[int]:
     """Build the lake's days from ``start`` or the date cursor on, and then move the cursor."""
     lake.recover()
     first_day = start or (state.date_cursor.get() if state else None)
     days = build_days(lake.since(first_day), warehouse, run_number)
     if state:
-        advance_date_cursor(days, state)
+        advance_date_cursor(days, state.date_cursor, today)
     return days
 
 
-def advance_date_cursor(days: list[date], state: JobState) -> None:
-    """Move the date cursor behind the latest of the built ``days``."""
-    if days:
-        state.date_cursor.advance(max(days) + timedelta(days=1))
+def advance_date_cursor(days: list[int], cursor: Cursor, today: date | None = None) -> None:
+    """Move a date cursor behind the latest of the processed ``days``.
+
+    Days after ``today`` don't count, or one wrong clock would make later runs skip all real days.
+    """
+    if days := [day for day in days if today is None or day <= day_number(today)]:
+        cursor.advance(max(days) + 1)
 
 
 def last_load_before(lineage: DataFrame, moment: datetime) -> int | None:
@@ -100,7 +107,7 @@ def last_load_before(lineage: DataFrame, moment: datetime) -> int | None:
 
 
 def refresh_late_loads(
-    readings: DataFrame, warehouse: Warehouse, after_load: int | None, cursor: date | None
+    readings: DataFrame, warehouse: Warehouse, after_load: int | None, cursor: Day | None
 ) -> DataFrame:
     """Build again the days before ``cursor`` that loads later than ``after_load`` wrote to.
 

@@ -1,6 +1,8 @@
 """The tables of the star schema, derived from lake readings."""
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,6 +12,10 @@ from airshed.functions.clock import day_of_week, utc_date, utc_hour
 from airshed.functions.keys import date_id, fact_id, location_id
 from airshed.operators.readings import indexed_readings
 from airshed.schemas import DAILY_MEANS, FACT_POLLUTANTS, POINT, READING_KEY
+from airshed.sources.scratch import materialize
+
+# A day with more readings than this is written by several tasks.
+FILE_ROWS = 2_000_000
 
 
 class Star(NamedTuple):
@@ -45,17 +51,43 @@ def build_dim_date(readings: DataFrame) -> DataFrame:
     )
 
 
-def build_fact(readings: DataFrame) -> DataFrame:
-    """One fact per current reading.
+def build_fact(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One fact per current reading; see :func:`latest_readings` for ``within``.
 
     The ids are functions of the reading, so no dimension is joined and no id can be missing. The
     natural key ``dt``, ``lat``, ``lon`` stays beside them to keep colliding ids apart.
     """
     ids = {"date_id": date_id(utc_date("dt")), "hour": utc_hour("dt"), "location_id": location_id()}
-    facts = indexed_readings(readings).withColumns(ids).withColumn("fact_id", fact_id())
+    facts = indexed_readings(readings, within).withColumns(ids).withColumn("fact_id", fact_id())
     return facts.select(*ids, *FACT_POLLUTANTS, "aqi", "aqi_level", "fact_id", *READING_KEY)
 
 
+def survey_days(readings: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """From one scan of three columns: a reading per point and day, and each day's number of rows.
+
+    The former is all that the two dimensions need.
+    """
+    point_days = readings.groupBy(*POINT, F.unix_date(utc_date("dt")).alias("day_number"))
+    point_days = materialize(point_days.agg(F.min("dt").alias("dt"), F.count("*").alias("rows")))
+    sizes = point_days.groupBy("day_number").sum("rows").dropna().collect()
+    return point_days, dict(sorted(sizes))
+
+
+def facts_by_day(readings: DataFrame, rows_per_day: Mapping[int, int]) -> DataFrame:
+    """The facts in few files per day with points in order, after a single shuffle.
+
+    Readings are dealt out by day and a hash of their key, which also spreads a busy point, and
+    their versions are resolved in that same layout.
+    """
+    large = {day: -(-rows // FILE_ROWS) for day, rows in rows_per_day.items() if rows > FILE_ROWS}
+    files = F.create_map(*map(F.lit, chain(*large.items()))).cast("map<int, int>")
+    day = F.unix_date(utc_date("dt"))
+    share = F.pmod(F.xxhash64(*READING_KEY), F.coalesce(files[day], F.lit(1)))
+    layout = {"day_number": day, "share": share}
+    facts = build_fact(readings.withColumns(layout).repartition(*layout), within=list(layout))
+    return facts.sortWithinPartitions("date_id", *POINT)
+
+
 def daily_means(facts: DataFrame) -> DataFrame:
     """Per date and point, the number of facts and the means of the index and six pollutants.
 

@@ -1,12 +1,15 @@
 """Named queries that build and maintain the star schema."""
 
+from collections import Counter
 from datetime import UTC, date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.aqi import PM25_BANDS
 from airshed.jobs import warehouse as jobs
+from airshed.jobs.sync import send_pending_days
 from airshed.operators.readings import during
 from airshed.operators.star import build_dim_date, build_star
 from airshed.plans.defaults import CURSOR_DAY
@@ -15,7 +18,7 @@ from airshed.sources.lake import Lake
 from airshed.sources.scratch import materialize, scratch_folder
 from airshed.sources.state import JobState
 from airshed.sources.tables import read_table
-from airshed.sources.warehouse import Warehouse, run_sql
+from airshed.sources.warehouse import OutsideWarehouse, Warehouse, run_sql
 
 _CATEGORIES = ("good", "moderate", "sensitive", "unhealthy", "very_unhealthy")
 _LEVELS_BY_CATEGORY = """
@@ -83,10 +86,49 @@ def star_schema_incremental_job(
     for run_number, arrived in enumerate(arrivals, start=1):
         lake.append(arrived)
         jobs.build_pending_days(lake, warehouse, state, run_number=run_number)
-    cursor = F.lit(state.date_cursor.get()).cast("date").alias("next_cursor")
+    cursor = F.date_from_unix_date(F.lit(state.date_cursor.get()).cast("int")).alias("next_cursor")
     return warehouse.daily_avg.read().select("date_id", *POINT, *DAILY_MEANS, "run_number", cursor)
 
 
+def warehouse_connector_sync_job(
+    spark: SparkSession, data_dir: str, second_run_from: date = CURSOR_DAY
+) -> DataFrame:
+    """What three nightly runs send to an append-only warehouse, against what then is in it.
+
+    The later days reach the lake before the second run, which is stopped after its facts and
+    started again. The third run finds nothing new.
+    """
+    readings = read_table(spark, data_dir, "lake_readings")
+    home = scratch_folder(spark, "sync")
+    lake, state = Lake(home / "lake"), JobState(home / "state")
+    target = OutsideWarehouse(spark, (home / "target" / "{table}").path)
+    indexes = {"fact_air_quality": "aqi", "daily_avg": "daily_avg_aqi"}
+
+    def run(run_number: int, *stops_after: str) -> list[DataFrame]:
+        sent = Counter()
+        for stop in (*stops_after, None):
+            for name, rows in send_pending_days(lake, target, state, run_number):
+                sent[name] += rows
+                if name == stop:
+                    break
+        # Reading lists the files now, and appends leave them alone, so these stay as of this run.
+        return [
+            rows.selectExpr(
+                f"{run_number} AS run_number",
+                f"'{name}' AS table_name",
+                f"{sent[name]}L AS rows_sent",
+                "count(*) AS rows_after",
+                f"avg(double({indexes.get(name, 'NULL')})) AS mean_aqi",
+            )
+            for name, rows in target.read()._asdict().items()
+        ]
+
+    lake.append(during(readings, end=second_run_from))
+    accounts = run(1)
+    lake.append(during(readings, start=second_run_from))
+    return reduce(DataFrame.union, [*accounts, *run(2, "fact_air_quality"), *run(3)])
+
+
 def late_load_refresh(
     spark: SparkSession,
     data_dir: str,

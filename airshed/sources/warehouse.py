@@ -1,83 +1,128 @@
-"""The warehouse: a star schema of four tables, and SQL access to it."""
+"""The warehouse: a star schema of four tables, copies of it elsewhere, and SQL access to it."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed import schemas
 from airshed.functions.aqi import pm25_aqi_sql
-from airshed.operators.star import Star
-from airshed.session import configured
+from airshed.operators.star import Star, table_sizes
+from airshed.session import concurrently, configured
+from airshed.sources.connector import OutsideTable, outside_table
 from airshed.sources.files import Folder
 from airshed.sources.tables import Table
 
+# Each table's schema and partition columns.
+_TABLES = {
+    "dim_location": (schemas.DIM_LOCATION, ()),
+    "dim_date": (schemas.DIM_DATE, ()),
+    "fact_air_quality": (schemas.FACT, ("date_id",)),
+    "daily_avg": (schemas.DAILY_AVG, ("date_id",)),
+}
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The four tables under ``folder``, in a self-describing file format such as Parquet or ORC."""
+    """The four tables under ``folder``, in a file ``format`` with its reader and writer options."""
 
     folder: Folder
     format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def dim_location(self) -> Table:
         """One row per point."""
-        return Table(self.folder / "dim_location", schemas.DIM_LOCATION, (), self.format)
+        return self._table("dim_location")
 
     @property
     def dim_date(self) -> Table:
         """One row per date with readings."""
-        return Table(self.folder / "dim_date", schemas.DIM_DATE, (), self.format)
+        return self._table("dim_date")
 
     @property
     def fact(self) -> Table:
         """One row per current reading, partitioned by date."""
-        return Table(self.folder / "fact_air_quality", schemas.FACT, ("date_id",), self.format)
+        return self._table("fact_air_quality")
 
     @property
     def daily_avg(self) -> Table:
         """One row per date and point, partitioned by date."""
-        return Table(self.folder / "daily_avg", schemas.DAILY_AVG, ("date_id",), self.format)
+        return self._table("daily_avg")
 
     def read(self) -> Star:
         """The four tables as they are stored now."""
-        tables = (self.dim_location, self.dim_date, self.fact, self.daily_avg)
-        return Star(*(table.read() for table in tables))
-
-    def replace_facts(self, facts: DataFrame) -> None:
-        """Replace the days of ``facts``."""
-        self.fact.replace_partitions(_laid_out(facts))
+        return Star(*(self._table(name).read() for name in Star._fields))
 
     def replace_daily_means(self, means: DataFrame, run_number: int | None = None) -> None:
         """Replace the days of ``means``, noting the run that wrote them."""
-        stamped = means.withColumn("run_number", F.lit(run_number).cast("int"))
         # These files are small, and one task that wrote them all would mostly wait for storage.
         spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
         with configured(means.sparkSession, spread):
-            self.daily_avg.replace_partitions(_laid_out(stamped))
+            self.daily_avg.replace_partitions(laid_out(with_run_number(means, run_number)))
+
+    def _table(self, name: str) -> Table:
+        return Table(self.folder / name, *_TABLES[name], self.format, self.options)
+
+
+@dataclass(frozen=True)
+class OutsideWarehouse:
+    """The four tables behind any Spark data source.
+
+    ``target`` is a pattern such as ``s3a://bucket/export/{table}``, or ``dataset.{table}`` for a
+    warehouse connector. Option values may hold ``{table}`` too, and an option named like
+    ``daily_avg:clusteredFields`` is for that table only.
+    """
+
+    spark: SparkSession
+    target: str
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if "{table}" not in self.target:
+            raise ValueError(f"The target needs a {{table}} placeholder: {self.target}")
+
+    def table(self, name: str) -> OutsideTable:
+        """One of the four tables."""
+        options = {}
+        for key in sorted(self.options, key=lambda key: ":" in key):
+            only_for, _, option = key.rpartition(":")
+            if only_for in ("", name):
+                options[option] = self.options[key].replace("{table}", name)
+        (schema, partition_by), address = _TABLES[name], self.target.replace("{table}", name)
+        return outside_table(self.spark, address, schema, self.format, options, partition_by)
+
+    def read(self) -> Star:
+        """The four tables as they are stored now."""
+        return Star(*(self.table(name).read() for name in Star._fields))
+
 
+def with_run_number(means: DataFrame, run_number: int | None) -> DataFrame:
+    """Daily means as they are stored, with the run that wrote them."""
+    return means.withColumn("run_number", F.lit(run_number).cast("int"))
 
-def _laid_out(rows: DataFrame) -> DataFrame:
+
+def laid_out(rows: DataFrame) -> DataFrame:
     """Few files per date, a large date split over tasks, and points in order for quick lookups."""
     return rows.hint("rebalance", "date_id").sortWithinPartitions("date_id", *schemas.POINT)
 
 
 def export_star(
     star: Star, target: str, format: str = "parquet", options: Mapping[str, str] | None = None
-) -> None:
-    """Replace each of the four tables at ``target``, through any Spark data source.
+) -> DataFrame:
+    """Replace the tables of an :class:`OutsideWarehouse`, and return their sizes as read back."""
+    outside = OutsideWarehouse(star.dim_date.sparkSession, target, format, options or {})
 
-    ``target`` is a pattern such as ``s3a://bucket/export/{table}``, or ``dataset.{table}`` for a
-    warehouse connector.
-    """
-    if "{table}" not in target:
-        raise ValueError(f"The export target needs a {{table}} placeholder: {target}")
-    for name, rows in star._asdict().items():
-        writer = rows.write.format(format).options(**(options or {}))
-        writer.save(target.replace("{table}", name), mode="overwrite")
+    def send(name: str, rows: DataFrame) -> None:
+        _, partition_by = _TABLES[name]
+        outside.table(name).overwrite(laid_out(rows) if partition_by else rows)
+
+    concurrently(outside.spark, *(partial(send, *table) for table in star._asdict().items()))
+    return table_sizes(outside.read())
 
 
 def run_sql(star: Star, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:

@@ -7,12 +7,15 @@ from types import SimpleNamespace
 import pytest
 
 from airshed.jobs.warehouse import build_days
+from airshed.operators import star
+from airshed.operators.readings import during, hourly_pm25, in_month
 from airshed.operators.reports import yearly_report
-from airshed.plans import reports, series, spatial, stations
+from airshed.plans import forecasts, reports, series, spatial, stations
 from airshed.plans.catalog import named_queries
 from airshed.session import configured
 from airshed.sources.lake import Lake
 from airshed.sources.scratch import shared_folder
+from airshed.sources.tables import read_table
 from airshed.sources.warehouse import Warehouse
 from tests.support import lake_rows, reading
 
@@ -48,11 +51,33 @@ def test_yearly_report_reads_only_its_columns_and_year(spark, sample_dir, plan_o
     assert "GreaterThanOrEqual(dt,1735689600), LessThan(dt,1767225600)" in plan
 
 
+def test_forecast_month_reaches_the_scan(spark, sample_dir, plan_of):
+    plan = plan_of(forecasts.forecast_training_set(spark, sample_dir))
+    assert "And(GreaterThanOrEqual(dt,1743465600),LessThan(dt,1746144000))" in plan
+
+
+def test_hourly_view_opens_no_file_until_it_runs_and_aggregates_by_hash(home, tmp_path, plan_of):
+    (tmp_path / "lake_readings.parquet").write_text("Not Parquet: made up for the test.")
+    plan = plan_of(hourly_pm25(read_table(home.spark, home.path, "lake_readings")))
+    assert set(re.findall(r"\w+Aggregate", plan)) == {"HashAggregate"}
+
+
+def test_facts_are_shuffled_once_and_a_large_day_is_split(spark, sample_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(star, "FILE_ROWS", 100)
+    day = during(read_table(spark, sample_dir, "lake_readings"), date(2025, 6, 7), date(2025, 6, 8))
+    facts = star.facts_by_day(day, star.survey_days(day)[1])
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(facts))) == 1
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert facts.selectExpr("spark_partition_id()").distinct().count() > 2
+
+
 def test_periods_prune_stored_partitions(spark, home, plan_of):
     lake, warehouse = Lake(home / "lake"), Warehouse(home / "warehouse")
     lake.append(lake_rows(spark, [reading()]))
     build_days(lake.read(), warehouse)
     assert re.search("PartitionFilters: .*make_date", plan_of(lake.since(date(2025, 6, 9))))
+    assert re.search("PartitionFilters: .*make_date", plan_of(during(lake.read(), end=20_000)))
+    assert re.search(r"PartitionFilters: .*month#\d+ = 4", plan_of(in_month(lake.read(), 4)))
     report = yearly_report(warehouse.daily_avg.read(), 2025)
     assert re.search("PartitionFilters: .*20250101.*20251231", plan_of(report))
 

@@ -3,6 +3,7 @@
 import struct
 from collections import Counter
 from datetime import date
+from itertools import islice
 from pathlib import Path
 
 import pytest
@@ -10,16 +11,29 @@ import pytest
 from airshed.functions.geo import Point
 from airshed.jobs import nightly
 from airshed.jobs import warehouse as jobs
+from airshed.jobs.sync import send_pending_days
 from airshed.operators import reports
-from airshed.operators.star import build_star, table_sizes
+from airshed.operators.star import build_star
 from airshed.plans import quality as quality_plans
+from airshed.plans import reports as report_plans
 from airshed.plans import warehouse as warehouse_plans
 from airshed.plans.sql import with_shared_steps
 from airshed.sources.lake import Lake
 from airshed.sources.state import Cursor, JobState
-from airshed.sources.warehouse import Warehouse, export_star, run_sql
+from airshed.sources.tables import Table
+from airshed.sources.warehouse import OutsideWarehouse, Warehouse, export_star, run_sql
 from tests import support
-from tests.support import assert_same_rows, entry, lake_rows, murmur3, reading, response, values
+from tests.support import (
+    START,
+    START_DAY,
+    assert_same_rows,
+    entry,
+    lake_rows,
+    murmur3,
+    reading,
+    response,
+    values,
+)
 
 FOUR_READINGS = [reading(0, 6.0), reading(1, 12.0), reading(2, 12.05), reading(24, 35.5)]
 
@@ -115,14 +129,14 @@ def test_increments_survive_a_stop_and_leave_earlier_days(spark, home, warehouse
     lake.append(lake_rows(spark, [reading(48), reading(72, lat=8.1)]))
     with stop_once(Cursor, "advance"):
         jobs.build_pending_days(lake, warehouse, state)
-    assert state.date_cursor.get() == date(2025, 6, 9)
-    assert jobs.build_pending_days(lake, warehouse, state) == [date(2025, 6, 9), date(2025, 6, 10)]
+    assert state.date_cursor.get() == START_DAY + 2
+    assert jobs.build_pending_days(lake, warehouse, state) == [START_DAY + 2, START_DAY + 3]
     assert files("*/date_id=20250607/*") == first_day
     assert_equals_full_build(warehouse, lake.read())
 
     everything = files("**/*")
     assert jobs.build_pending_days(lake, warehouse, state) == []
-    assert (files("**/*"), state.date_cursor.get()) == (everything, date(2025, 6, 11))
+    assert (files("**/*"), state.date_cursor.get()) == (everything, START_DAY + 4)
 
 
 def test_refresh_replaces_only_days_with_late_rows(spark, warehouse):
@@ -143,8 +157,9 @@ def test_refresh_replaces_only_days_with_late_rows(spark, warehouse):
 
 def test_export_leaves_nothing_of_an_older_one(spark, home):
     for rows in ([reading(-48, lat=9.0)], FOUR_READINGS):
-        export_star(build_star(lake_rows(spark, rows)), (home / "{table}").path)
-    assert values(table_sizes(Warehouse(home).read())) == [
+        sizes = export_star(build_star(lake_rows(spark, rows)), (home / "{table}").path)
+    assert (home / "fact_air_quality/date_id=20250608").exists()
+    assert values(sizes) == [
         ("daily_avg", 2, 20250607, 20250608),
         ("dim_date", 2, 20250607, 20250608),
         ("dim_location", 1, None, None),
@@ -152,6 +167,56 @@ def test_export_leaves_nothing_of_an_older_one(spark, home):
     ]
 
 
+def test_export_counts_what_arrived_and_not_what_was_sent(spark, home, monkeypatch):
+    monkeypatch.setattr(Table, "overwrite", lambda *_: None)
+    sizes = export_star(build_star(lake_rows(spark, FOUR_READINGS)), (home / "{table}").path)
+    assert values(sizes, "row_count") == [0] * 4
+
+
+def test_sync_stopped_after_any_append_sends_every_row_once(spark, home):
+    lake, state = Lake(home / "lake"), JobState(home / "state")
+    options = {"compression": "zlib", "daily_avg:compression": "lz4"}
+    target = OutsideWarehouse(spark, (home / "out/{table}").path, "orc", options)
+    lake.append(lake_rows(spark, FOUR_READINGS))
+    assert [rows for _, rows in send_pending_days(lake, target, state)] == [1, 2, 4, 2]
+    first_files = set(Path(home.path, "out").rglob("*.orc"))
+    assert {("daily_avg" in file.parts, file.suffixes[-2]) for file in first_files} == {
+        (False, ".zlib"),
+        (True, ".lz4"),
+    }
+
+    lake.append(lake_rows(spark, [reading(48), reading(48.5), reading(48, lat=9.0)]))
+    sent = Counter()
+    for appends in (1, 2, 3, 4, 5, 5):
+        sent.update(dict(islice(send_pending_days(lake, target, state), appends)))
+    assert list(sent.values()) == [1, 1, 3, 2]
+    assert first_files < set(Path(home.path, "out").rglob("*.orc"))
+    assert_equals_full_build(target, lake.read())
+
+
+def test_sync_through_a_data_source_that_is_named_by_its_class(spark, home):
+    source = "org.apache.spark.sql.execution.datasources.parquet.ParquetFileFormat"
+    lake, target = Lake(home / "lake"), OutsideWarehouse(spark, (home / "{table}").path, source)
+    export_star(Warehouse(home / "none").read(), target.target, source)
+    lake.append(lake_rows(spark, FOUR_READINGS))
+    list(send_pending_days(lake, target, JobState(home / "state")))
+    assert_equals_full_build(target, lake.read())
+
+
+def test_reading_in_milliseconds_is_built_and_leaves_the_cursor_alone(spark, home, warehouse):
+    lake, state = Lake(home / "lake"), JobState(home / "state")
+    lake.append(lake_rows(spark, [reading(0), reading(dt=START * 1000), reading(dt=-(10**11))]))
+    jobs.build_pending_days(lake, warehouse, state, today=date(2025, 6, 8))
+    months = reports.monthly_means(warehouse.daily_avg.read())
+    assert values(months, "year", "month") == [(-1199, 2), (2025, 6), (57401, 9)]
+    assert state.date_cursor.get() == START_DAY + 1
+
+
+def test_key_that_is_no_date_has_no_rows(spark, sample_dir):
+    for key in (20250631, 0, -5):
+        assert report_plans.daily_page_hours(spark, sample_dir, date_id=key).isEmpty()
+
+
 def test_export_refuses_one_target_for_all_tables(spark, home):
     with pytest.raises(ValueError, match="placeholder"):
         export_star(build_star(lake_rows(spark, FOUR_READINGS)), home.path)
@@ -183,7 +248,7 @@ def test_nightly_chain_resumes_at_the_stopped_stage(spark, home, stop_once, monk
     months = nightly.run_nightly(landed, home)
     assert values(months, "days", "readings", "avg_aqi") == [(2, 2, 37.5)]
     state = JobState(home / "state")
-    assert state.date_cursor.get() == date(2025, 6, 9)
+    assert state.date_cursor.get() == START_DAY + 2
     assert set(values(state.verdicts.read(), "suite")) == {"extract", "load"}
     assert state.lineage.read().count() == 1
 
@@ -196,6 +261,15 @@ def test_next_night_revises_the_hour_that_both_sweeps_hold(spark, home):
     assert values(months, "days", "readings", "avg_aqi") == [(2, 2, 50)]
 
 
+def test_response_that_lands_late_is_stored_once(spark, home):
+    early = response(1, [entry(0, 6.0)])
+    late = response(2, [entry(0, 12.0)], lat=9.0, fetched_at=support.at(1))
+    for landed in ([early], [early, late], [early, late]):
+        months = nightly.run_nightly(support.responses(spark, landed), home)
+    assert values(months, "lat", "avg_aqi") == [(9.0, 50), (21.75, 25)]
+    assert Lake(home / "lake").read().count() == 2
+
+
 def sample_rows(sample_dir, text):
     return list(zip(*support.run_sql(sample_dir, with_shared_steps(text)).to_pydict().values()))
 
