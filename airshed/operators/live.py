@@ -71,3 +71,18 @@ def heatmap_frame(
     recent = trailing(log, now, hours)
     minute = _minutes(recent).orderBy("frame_minute").offset(number - 1).limit(1)
     return _weighted_points(recent).where(F.col("frame_minute") == minute.scalar()).drop("uid")
+
+
+def frame_sizes(log: DataFrame) -> DataFrame:
+    """Per minute: the stored rows, the distinct ones that the map draws, and their top weight."""
+    return (
+        _timed(log)
+        .groupBy(*STATION_COLUMNS)
+        .count()
+        .groupBy(floor_minute("measured_at").alias("frame_minute"))
+        .agg(
+            F.sum("count").alias("stored_rows"),
+            F.count("*").alias("points"),
+            F.max(parse_decimal("aqi")).alias("max_weight"),
+        )
+    )

@@ -4,10 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.columns import evaluated_once
-from airshed.functions.payloads import parse_listing
+from airshed.functions.payloads import parse_listing, parse_object
 from airshed.operators.history import HTTP_OK
 
 ITEM_COLUMNS = ("uid", "lat", "lon", "aqi", "time_text", "station")
+FAILURE_COLUMNS = ("poll_id", "feed", "polled_at", "status_code", "failure")
+# What is polled: a feed with one of its boxes.
+SOURCE = ("feed", "lat1", "lon1", "lat2", "lon2")
+# The kinds of failure where the provider did answer: it listed no station, or none that reports.
+QUIET = ("empty", "all_silent")
 
 # The provider's index for a station that reports nothing.
 UNREPORTED = "-"
@@ -18,30 +23,37 @@ _ITEM = """
 
 
 def _parsed(polls: DataFrame) -> DataFrame:
-    """Polls with their parsed ``payload`` in place of the body, and a ``failure`` if any."""
-    answered = F.col("status_code").eqNullSafe(HTTP_OK)
-    payload = F.when(answered, parse_listing(F.col("body"), "data", _ITEM, "status"))
-    refused = F.get_json_object("body", "$.status") != "ok"
+    """Polls with their parsed ``payload``, which is null unless they were answered."""
+    listing = parse_listing(F.col("body"), "data", _ITEM, "status")
+    payload = F.when(F.col("status_code") == HTTP_OK, listing)
+    return polls.withColumn("payload", evaluated_once(payload))
+
+
+def poll_outcomes(polls: DataFrame) -> DataFrame:
+    """Each poll with its number of ``messages`` for a body, and the ``failure`` if it has none."""
+    is_ok = F.col("payload.status") == "ok"
+    reporting = F.array_size(F.filter("payload.data", lambda item: item.aqi != UNREPORTED))
     failure = (
-        F.when(F.col("payload.status") == "ok", None)
+        F.when(F.col("messages") > 0, None)
+        .when(is_ok & (F.array_size("payload.data") > 0), "all_silent")
+        .when(is_ok, "empty")
         .when(F.col("status_code").isNull(), "timeout")
-        .when(~answered, "http_error")
-        .when(refused, "provider_error")
+        .when(F.col("status_code") != HTTP_OK, "http_error")
+        .when(parse_object(F.col("body"), "status STRING").status != "ok", "provider_error")
         .otherwise("unreadable_body")
     )
-    parsed = polls.withColumn("payload", evaluated_once(payload))
-    return parsed.withColumn("failure", failure).drop("body")
+    counted = _parsed(polls).withColumn("messages", F.coalesce(F.when(is_ok, reporting), F.lit(0)))
+    return counted.withColumn("failure", failure).drop("body", "payload")
 
 
 def failed_polls(polls: DataFrame) -> DataFrame:
-    """The polls that gave no list of stations, each with the kind of its ``failure``."""
-    failed = _parsed(polls).where(F.col("failure").isNotNull())
-    return failed.select("poll_id", "feed", "polled_at", "status_code", "failure")
+    """The polls that gave no reporting station, each with the kind of its ``failure``."""
+    return poll_outcomes(polls).where("messages = 0").select(*FAILURE_COLUMNS)
 
 
 def reported_items(polls: DataFrame) -> DataFrame:
     """One row per reporting station of each successful poll, with the poll's feed, box and time."""
-    poll = ("feed", "lat1", "lon1", "lat2", "lon2", "polled_at")
+    poll = (*SOURCE, "polled_at")
     return (
         _parsed(polls)
         .where(F.col("payload.status") == "ok")

@@ -1,11 +1,8 @@
-"""What a station's own readings tell about it: its place, its versions, faults and alerts."""
-
-from collections.abc import Sequence
+"""What a station's own readings tell about it: its place, its versions, faults and baseline."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.aqi import MODERATE, UNHEALTHY
 from airshed.functions.clock import HOUR, epoch_day
 from airshed.functions.columns import evaluated_once
 from airshed.functions.numbers import parse_decimal
@@ -77,21 +74,6 @@ def stuck_runs(log: DataFrame, least_readings: int = 6, least_hours: int = 6) ->
     return runs.select("uid", "first_at", "last_at", "readings", "aqi")
 
 
-def alert_periods(readings: DataFrame, peaks: Sequence[str] = ()) -> DataFrame:
-    """Periods from an unhealthy reading to the first later one that is moderate or better.
-
-    ``readings`` has one numeric index per station and time. Readings between the two limits change
-    nothing, so an alert is simply a run of unhealthy readings among the rest. Columns in ``peaks``
-    are reported by their greatest value during the alert, as the index is.
-    """
-    unhealthy = F.col("aqi") >= UNHEALTHY.index_low
-    decisive = readings.where(unhealthy | (F.col("aqi") <= MODERATE.index_high))
-    classed = decisive.withColumn("open", unhealthy)
-    return station_runs(classed, ["open"], ["aqi", *peaks], wanted=F.col("open")).selectExpr(
-        "uid", "first_at AS raised_at", "next_at AS cleared_at", "aqi AS peak_aqi", *peaks
-    )
-
-
 def index_baselines(log: DataFrame, percent: int = 95, least_readings: int = 24) -> DataFrame:
     """Each station's exact ``percent`` percentile of its index, by nearest rank.
 

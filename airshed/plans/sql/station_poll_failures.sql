@@ -1,10 +1 @@
-SELECT poll_id, feed, make_timestamp(epoch_us(polled_at)) AS polled_at, status_code,
-    CASE
-        WHEN status_code IS NULL THEN 'timeout'
-        WHEN status_code <> 200 THEN 'http_error'
-        WHEN (payload ->> 'status') <> 'ok' THEN 'provider_error'
-        WHEN (payload ->> 'status') IS NULL OR json_type(payload, '$.data') NOT IN ('ARRAY', 'NULL')
-            THEN 'unreadable_body'
-    END AS failure
-FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS payload FROM station_polls)
-WHERE failure IS NOT NULL
+SELECT poll_id, feed, polled_at, status_code, failure FROM poll_outcomes WHERE failure IS NOT NULL

@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed import schemas
-from airshed.operators.live import recent_readings, trailing_days
+from airshed.functions.clock import as_instant
+from airshed.operators.live import frame_sizes, recent_readings, trailing_days
 from airshed.session import concurrently
+from airshed.sources.connector import outside_table
 from airshed.sources.files import Folder
 from airshed.sources.lake import Lake
 from airshed.sources.scratch import scratch_folder
 from airshed.sources.tables import Table, read_table
-from airshed.sources.topic import FolderTopic
+from airshed.sources.topic import FolderTopic, between_offsets
 from airshed.sources.warehouse import Warehouse
-from airshed.streaming import alerts, grid, ingest, stations
+from airshed.streaming import alerts, grid, health, ingest, stations
 from airshed.streaming.runner import ONCE, in_arrival_order, replay
 
 _DELIVERIES = 2
@@ -77,6 +79,50 @@ def station_feed_end_to_end_job(
     return recent_readings(table.read(trailing_days(now)), now)
 
 
+def station_connector_live_job(
+    spark: SparkSession, data_dir: str, attach_at: datetime = datetime(2025, 6, 11, 13, tzinfo=UTC)
+) -> DataFrame:
+    """The map's minutes from an outside station table, after a new consumer has added to it.
+
+    The table starts as the station log. The consumer attaches at the topic's latest position at
+    ``attach_at``, when each partition holds all before its first message sent from then on.
+    """
+    home = scratch_folder(spark, "outside-consumer")
+    topic, checkpoint = FolderTopic(home / "topic"), home / "checkpoint"
+    table = outside_table(spark, (home / "stations").path, ingest.OUTSIDE_STATION_READING)
+    messages = read_table(spark, data_dir, "station_messages")
+    firsts = messages.where(F.col("sent_at") >= as_instant(attach_at)).groupBy("msg_partition")
+    starts = dict(firsts.min("msg_offset").collect())
+    concurrently(
+        spark,
+        lambda: table.append(read_table(spark, data_dir, "station_log")),
+        lambda: topic.publish(between_offsets(messages, end=starts)),
+    )
+    stream = topic.stream_from("latest", checkpoint)
+    later = between_offsets(messages, start=starts).where(F.col("msg_partition").isin(list(starts)))
+    replay(
+        in_arrival_order(later, F.unix_micros("sent_at"), _DELIVERIES),
+        topic.publish,
+        lambda: ingest.start_outside_consumer(stream, table, checkpoint, ONCE),
+    )
+    return frame_sizes(table.read())
+
+
+def stream_feed_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's hourly health after the polls have streamed into the topic."""
+    home = scratch_folder(spark, "health")
+    landing = Table(home / "polls", schemas.STATION_POLL)
+    topic, table = FolderTopic(home / "topic"), health.FeedHealth(home / "health")
+    polls = read_table(spark, data_dir, "station_polls")
+    replay(
+        in_arrival_order(polls, F.unix_micros("polled_at"), _DELIVERIES),
+        landing.append,
+        lambda: ingest.start_producer([landing.stream()], topic, home / "producer", ONCE),
+        lambda: health.start_feed_health([landing.stream()], table, home / "monitor", ONCE),
+    )
+    return table.read()
+
+
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct timely readings of the topic, found with six hours of state."""
     home = scratch_folder(spark, "dedup")

@@ -1,25 +1,26 @@
 """Parquet tables written by micro-batches.
 
 Spark may run a micro-batch again after a failure. Each one therefore has its own partition and
-overwrites it, which makes a replay harmless.
+overwrites it, which makes a replay harmless. Read these tables through their ``read`` methods.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.clock import utc_date
+from airshed.functions.clock import Day, day_text, utc_date
 from airshed.sources.files import Folder
 from airshed.sources.tables import Table
 
-Days = Sequence[date | None] | None
+Days = Sequence[Day | None] | None
+
+# A quarter of an hour at the default trigger, which gives a day the fewest folders.
+FOLD_EVERY = 90
 
-_PARTITIONS = ("date", "writer", "batch")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FINISHED = "_FINISHED_"
 
@@ -42,9 +43,10 @@ def claim(folder: Folder, batch: Batch) -> None:
 
 @dataclass(frozen=True)
 class Generations:
-    """Numbered versions of a table, each derived from the one before.
+    """Numbered versions of a table, each of which makes the one before it obsolete.
 
-    They use two folders in turn. That is enough, as Spark repeats only the last micro-batch.
+    They use two folders in turn. That is enough, as Spark repeats only the last micro-batch, and
+    it leaves a reader's files in place for a whole generation.
     """
 
     folder: Folder
@@ -54,12 +56,13 @@ class Generations:
     def __getitem__(self, number: int) -> Table:
         return Table(self.folder / str(number % 2), self.schema, self.partition_by)
 
-    def finish(self, number: int) -> None:
-        """Open a generation to readers. The mark goes when its folder is overwritten."""
+    def begin(self, number: int, rows: DataFrame) -> None:
+        """Write a generation's first rows and open it to readers."""
+        self[number].overwrite(rows)
         self[number].folder.mark(f"{_FINISHED}{number}")
 
     def latest(self) -> int:
-        """The number of the newest finished generation; before the first, -1, which is empty."""
+        """The number of the newest open generation; before the first, -1, which is empty."""
         names = self[0].folder.names() + self[1].folder.names()
         marks = [name for name in names if name.startswith(_FINISHED)]
         return max((int(mark.removeprefix(_FINISHED)) for mark in marks), default=-1)
@@ -71,11 +74,18 @@ class AppendTable:
 
     Rows lie in folders by the UTC date of the column ``dated_by``. Reading some ``days``, where
     ``None`` stands for the rows without a time, lists no other folder.
+
+    A stream's micro-batches first go to its generation under ``recent``. After ``fold_every`` of
+    them, the generation is rewritten under ``settled`` as few sorted files per day, keeping only
+    the newest row of each ``key`` if there is one. So a row is written twice, a day has a bounded
+    number of folders, and no settled file is ever rewritten.
     """
 
     folder: Folder
     schema: str
     dated_by: str
+    key: Sequence[str] = ()
+    fold_every: int = FOLD_EVERY
 
     def write(self, rows: DataFrame, batch: Batch, many_days: bool = False) -> None:
         """Store the rows of one micro-batch.
@@ -83,15 +93,23 @@ class AppendTable:
         Most batches lie within a day or two and need no shuffle. Rows of ``many_days`` are first
         gathered by day, or every task would write a file for each.
         """
-        place = utc_date(F.unix_seconds(self.dated_by)), F.lit(batch.query), F.lit(batch.number)
-        placed = rows.withColumns(dict(zip(_PARTITIONS, place)))
-        self._table.replace_partitions(placed.hint("rebalance", "date") if many_days else placed)
+        placed = self._dated(rows.withColumn("batch", F.lit(batch.number)))
+        placed = placed.hint("rebalance", "date") if many_days else placed
+        recent, generation = self._recent(batch.query), batch.number // self.fold_every
+        if (latest := recent.latest()) >= generation:
+            recent[latest].replace_partitions(placed)
+            return
+        if latest >= 0:
+            folded = recent[latest].read()
+            self._settle(_newest(folded, self.key) if self.key else folded, batch.query, latest)
+        recent.begin(generation, placed)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows from a batch job, and return them as stored."""
         writer = f"job-{uuid4().hex}"
-        self.write(rows, Batch(writer, 0), many_days=True)
-        return self._table.read().where(F.col("writer") == writer).drop(*_PARTITIONS)
+        self._settle(rows.withColumn("batch", F.lit(0).cast("bigint")), writer, 0)
+        added = self._settled.read().where(F.col("writer") == writer)
+        return added.drop("batch", *self._settled.partition_by)
 
     def read(self, days: Days = None) -> DataFrame:
         """All rows, or those of some days."""
@@ -99,13 +117,35 @@ class AppendTable:
 
     def with_batches(self, days: Days = None) -> DataFrame:
         """The rows of :meth:`read` with the number of the ``batch`` that wrote each."""
-        parts = None if days is None else [f"date={day or _NULL_PARTITION}" for day in days]
-        return self._table.read(parts).drop("date", "writer")
+        parts = None if days is None else sorted(set(map(_day_folder, days)))
+        streams = (self.folder / "recent").names()
+        # Generations are looked up first: one that is folded meanwhile is still read exactly once.
+        latest = {stream: self._recent(stream).latest() for stream in streams}
+        rows = self._settled.read(parts)
+        for stream, generation in latest.items():
+            rows = rows.where((F.col("writer") != stream) | (F.col("generation") < generation))
+        rows = rows.drop("writer", "generation")
+        for stream, generation in latest.items():
+            rows = rows.unionByName(self._recent(stream)[generation].read(parts))
+        return rows.drop("date")
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("date", utc_date(F.unix_seconds(self.dated_by)))
+
+    def _settle(self, rows: DataFrame, writer: str, generation: int) -> None:
+        origin = {"writer": F.lit(writer), "generation": F.lit(generation)}
+        gathered = self._dated(rows).withColumns(origin).hint("rebalance", "date")
+        ordered = gathered.sortWithinPartitions(*self._settled.partition_by, self.dated_by)
+        self._settled.replace_partitions(ordered)
+
+    def _recent(self, stream: str) -> Generations:
+        schema = f"{self.schema}, date DATE, batch BIGINT"
+        return Generations(self.folder / "recent" / stream, schema, ("date", "batch"))
 
     @property
-    def _table(self) -> Table:
-        schema = f"{self.schema}, date DATE, writer STRING, batch BIGINT"
-        return Table(self.folder, schema, _PARTITIONS)
+    def _settled(self) -> Table:
+        schema = f"{self.schema}, batch BIGINT, date DATE, writer STRING, generation BIGINT"
+        return Table(self.folder / "settled", schema, ("date", "writer", "generation"))
 
 
 @dataclass(frozen=True)
@@ -120,6 +160,7 @@ class UpsertTable:
     schema: str
     key: Sequence[str]
     dated_by: str
+    fold_every: int = FOLD_EVERY
 
     def write(self, changed: DataFrame, batch: Batch) -> None:
         """Insert or replace the rows of one micro-batch."""
@@ -128,11 +169,11 @@ class UpsertTable:
 
     def read(self, days: Days = None) -> DataFrame:
         """The current rows, or those of some days."""
-        return _newest(self._versions.with_batches(days), self.key)
+        return _newest(self._versions.with_batches(days), self.key).drop("batch")
 
     @property
     def _versions(self) -> AppendTable:
-        return AppendTable(self.folder, self.schema, self.dated_by)
+        return AppendTable(self.folder, self.schema, self.dated_by, self.key, self.fold_every)
 
 
 @dataclass(frozen=True)
@@ -158,19 +199,27 @@ class CurrentTable:
             return
         earlier = self._generations[generation - 1].read()
         whole = _newest(earlier.unionByName(changed.withColumn("batch", number)), self.key)
-        self._generations[generation].overwrite(whole.withColumn("batch", number))
-        self._generations.finish(generation)
+        self._generations.begin(generation, whole.withColumn("batch", number))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return _newest(self._generations[self._generations.latest()].read(), self.key)
+        return _newest(self._generations[self._generations.latest()].read(), self.key).drop("batch")
+
+    def before(self, batch: Batch) -> DataFrame:
+        """The rows as a micro-batch finds them, also when it is repeated."""
+        generation = (batch.number - 1) // self.fold_every
+        parts = [f"batch={number}" for number in range(generation * self.fold_every, batch.number)]
+        return _newest(self._generations[generation].read(parts), self.key).drop("batch")
 
     @property
     def _generations(self) -> Generations:
         return Generations(self.folder, f"{self.schema}, batch BIGINT", ["batch"])
 
 
+def _day_folder(day: Day | None) -> str:
+    return f"date={_NULL_PARTITION if day is None else day_text(day)}"
+
+
 def _newest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    columns = versions.drop("batch").columns
-    values = [F.max_by(name, "batch").alias(name) for name in columns if name not in key]
-    return versions.groupBy(*key).agg(*values).select(columns)
+    values = [F.max_by(name, "batch").alias(name) for name in versions.columns if name not in key]
+    return versions.groupBy(*key).agg(*values).select(versions.columns)

@@ -1,9 +1,10 @@
-"""The station topic, on Kafka or in a folder of Parquet files. Both give the same columns."""
+"""The station topic, on Kafka or in a folder of files. Both give the same columns."""
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from airshed.sources.files import Folder
 from airshed.sources.tables import Table
 
 Offsets = Mapping[int, int]
+# Where a stream with a new checkpoint starts.
+Start = Literal["earliest", "latest"] | Offsets
 
 _KAFKA_SCHEME = "kafka://"
 _KAFKA_COLUMNS = {
@@ -46,6 +49,8 @@ class FolderTopic:
     """
 
     folder: Folder
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, start: Offsets | None = None, end: Offsets | None = None) -> DataFrame:
         """The stored messages, optionally between offsets."""
@@ -55,6 +60,26 @@ class FolderTopic:
         """The messages as a stream, from the first one on."""
         return self._table.stream()
 
+    def stream_from(self, start: Start | None, checkpoint: Folder) -> DataFrame:
+        """The messages as a stream from ``start``, or from where ``checkpoint`` first started.
+
+        As messages may lack offsets, the latest position is the list of files that are there now.
+        """
+        pinned = checkpoint / "start"
+        passed = Table(pinned, "file STRING, msg_partition INT, msg_offset BIGINT")
+        file = F.col("_metadata.file_path").alias("file")
+        if not (pinned / "_PINNED").exists():
+            if start == "latest" and self.folder.exists():
+                passed.overwrite(self._table.read().select(file).distinct())
+            else:
+                firsts = start.items() if isinstance(start, Mapping) else []
+                rows = [(None, partition, offset) for partition, offset in firsts]
+                passed.overwrite(pinned.spark.createDataFrame(rows, passed.schema))
+            pinned.mark("_PINNED")
+        offsets = dict(passed.read().select(*schemas.MESSAGE_KEY).dropna().collect())
+        unseen = self.stream().select("*", file).join(passed.read(), "file", "left_anti")
+        return between_offsets(unseen.drop("file"), offsets)
+
     def publish(self, messages: DataFrame) -> None:
         """Add a batch of messages."""
         if (self.folder / "_spark_metadata").exists():
@@ -67,31 +92,43 @@ class FolderTopic:
 
     @property
     def _table(self) -> Table:
-        return Table(self.folder, schemas.MESSAGE)
+        return Table(self.folder, schemas.MESSAGE, (), self.format, self.options)
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs the ``spark-sql-kafka`` package; publishing is at least once."""
+    """A Kafka topic. Needs the ``spark-sql-kafka`` package; publishing is at least once.
+
+    ``options`` go to every reader and writer, and replace the defaults of the same name.
+    """
 
     spark: SparkSession
     servers: str
     name: str
-    stream_from: str = "latest"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, start: Offsets | None = None, end: Offsets | None = None) -> DataFrame:
         """The retained messages. Kafka wants bounds for all partitions or for none."""
-        reader = self.spark.read.format("kafka").options(
-            **self._subscription,
-            startingOffsets=json.dumps({self.name: start}) if start else "earliest",
-            endingOffsets=json.dumps({self.name: end}) if end else "latest",
-        )
+        bounds = {
+            "startingOffsets": self._position(start or "earliest"),
+            "endingOffsets": self._position(end or "latest"),
+        }
+        reader = self.spark.read.format("kafka").options(**bounds | self._subscription)
         return from_kafka(reader.load())
 
     def stream(self) -> DataFrame:
-        """The messages as a stream; a new checkpoint starts at ``stream_from``."""
-        reader = self.spark.readStream.format("kafka").options(**self._subscription)
-        return from_kafka(reader.option("startingOffsets", self.stream_from).load())
+        """The messages as a stream; a new checkpoint starts at the latest offsets."""
+        return self.stream_from("latest")
+
+    def stream_from(self, start: Start | None, checkpoint: Folder | None = None) -> DataFrame:
+        """The messages as a stream from ``start``. The source keeps that in the checkpoint."""
+        position = {
+            "startingOffsets": self._position(start or "latest"),
+            # A backlog is worked through in micro-batches of this many messages.
+            "maxOffsetsPerTrigger": "100000000",
+        }
+        reader = self.spark.readStream.format("kafka").options(**position | self._subscription)
+        return from_kafka(reader.load())
 
     def publish(self, messages: DataFrame) -> None:
         """Send a batch of messages."""
@@ -101,6 +138,9 @@ class KafkaTopic:
         """A writer that sends a stream of messages."""
         return to_kafka(messages).writeStream.format("kafka").options(**self._publication)
 
+    def _position(self, start: Start) -> str:
+        return start if isinstance(start, str) else json.dumps({self.name: start})
+
     @property
     def _subscription(self) -> dict[str, str]:
         return {
@@ -108,11 +148,13 @@ class KafkaTopic:
             "subscribe": self.name,
             # The topic is keyed by station, so one partition may need several tasks.
             "maxRecordsPerPartition": "500000",
+            **self.options,
         }
 
     @property
     def _publication(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}
+        target = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        return {**target, "kafka.acks": "all", **self.options}
 
 
 Topic = FolderTopic | KafkaTopic
@@ -128,11 +170,16 @@ def to_kafka(messages: DataFrame) -> DataFrame:
     return messages.selectExpr("msg_key AS key", "msg_value AS value")
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or in the folder of any other path."""
+def open_topic(
+    spark: SparkSession,
+    address: str,
+    format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> Topic:
+    """The topic at ``kafka://host:port[,host:port]/name``, or a folder of files in ``format``."""
     if not address.startswith(_KAFKA_SCHEME):
-        return FolderTopic(Folder(spark, address))
+        return FolderTopic(Folder(spark, address), format, options or {})
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"Expected kafka://host:port/topic, got {address}")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(spark, servers, name, options or {})

@@ -1,87 +1,145 @@
 """Alerts that open when a station turns unhealthy and clear when its air is moderate again.
 
-A timely reading may still arrive six hours late and move an alert's start or end. So each
-micro-batch derives the alerts anew from the readings of those hours, carried from batch to batch.
-What lies before them is settled, and an alert still open there is carried as a single reading.
-
-Per-key state functions would hand all of a station's readings to one task. Here they stay in
-DataFrames, where a busy station is split by time.
+A timely reading may still arrive six hours late and move an alert's start or end. Spark's
+watermarked state holds the readings of those hours, per station and ten minutes, so a busy station
+is spread over tasks. A chunk that changed is reduced to its *turns*: the readings at which the air
+became unhealthy or good again, each with the peak up to the next. Only the stations of such chunks
+have their alerts derived again.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.functions.clock import HOUR
+from airshed.functions.aqi import MODERATE, UNHEALTHY
+from airshed.functions.clock import HOUR, MINUTE
+from airshed.functions.columns import let
 from airshed.operators.messages import LIVE_HOURS, decode_messages, is_timely
-from airshed.operators.stations import alert_periods, highest_per_time, numeric_readings
-from airshed.session import cached, concurrently
+from airshed.operators.stations import numeric_readings
+from airshed.session import cached
 from airshed.sources.files import Folder
-from airshed.sources.sinks import AppendTable, Batch, Generations, claim
+from airshed.sources.sinks import AppendTable, Batch, CurrentTable, claim
 from airshed.streaming.runner import DEFAULT_INTERVAL, start_batches
 
-_READING = "uid STRING, measured_at TIMESTAMP, aqi DOUBLE"
-_ALERT = "uid STRING, raised_at TIMESTAMP, cleared_at TIMESTAMP, peak_aqi DOUBLE"
+_CHUNK_SECONDS = 10 * MINUTE
+
+_ALERT = "raised_at TIMESTAMP, cleared_at TIMESTAMP, peak_aqi DOUBLE"
+_STATION = f"""
+    uid STRING, turns ARRAY<STRUCT<measured_at TIMESTAMP, aqi DOUBLE>>,
+    alerts ARRAY<STRUCT<{_ALERT}>>
+"""
 
 
 @dataclass(frozen=True)
 class AlertTable:
-    """The alerts of one stream, and the readings that it carries."""
+    """The alerts of one stream: those that are final, and per station those that may change."""
 
     folder: Folder
 
     def read(self) -> DataFrame:
-        """One row per alert as of the last finished micro-batch; open ones aren't cleared."""
-        last = self._recent.latest()
-        settled = self._settled.with_batches().where(F.col("batch") <= last).drop("batch")
-        return settled.union(self._recent[last].read().where("NOT settled").select(settled.columns))
+        """One row per alert; open ones aren't cleared."""
+        final = self._final.read()
+        recent = self._stations.read().select("uid", F.inline("alerts"))
+        return final.unionByName(recent.join(final, ["uid", "raised_at"], "left_anti"))
 
-    def write(self, arrived: DataFrame, batch: Batch) -> None:
-        """Take in the timely readings of one micro-batch."""
+    def write(self, chunks: DataFrame, batch: Batch) -> None:
+        """Take in the ``turns`` of the chunks that one micro-batch changed."""
         claim(self.folder, batch)
-        number = batch.number
-        with cached(highest_per_time(arrived.union(self._carried_out_of(number - 1)))) as readings:
-            (newest,) = readings.agg(F.unix_seconds(F.max("measured_at"))).first()
-            horizon = F.timestamp_seconds(F.lit((newest or 0) - LIVE_HOURS * HOUR))
-            unsettled = F.col("measured_at") >= horizon
-            marked = readings.withColumn("settled_peak", F.when(~unsettled, F.col("aqi")))
-            settled = F.coalesce(F.col("cleared_at") < horizon, F.lit(False))
-            alerts = alert_periods(marked, ["settled_peak"]).withColumn("settled", settled)
-            concurrently(
-                arrived.sparkSession,
-                lambda: self._carried[number].overwrite(readings.where(unsettled)),
-                lambda: self._recent[number].overwrite(alerts),
-            )
-        final = self._recent[number].read().where("settled").drop("settled", "settled_peak")
-        self._settled.write(final, batch)
-        self._recent.finish(number)
-
-    def _carried_out_of(self, number: int) -> DataFrame:
-        """A batch's unsettled readings, and for each alert open before them its start and peak."""
-        open_before = self._recent[number].read().where("NOT settled AND settled_peak IS NOT NULL")
-        stand_ins = open_before.select("uid", "raised_at", "settled_peak")
-        return self._carried[number].read().union(stand_ins)
+        changed = chunks.groupBy("uid").agg(
+            F.collect_list("chunk").alias("chunks"), F.flatten(F.collect_list("turns")).alias("new")
+        )
+        unchanged = F.filter("turns", lambda turn: ~F.array_contains("chunks", _chunk(turn)))
+        turns = F.sort_array(F.concat(F.coalesce(unchanged, F.array()), "new"))
+        # No timely reading can fall before this chunk any more.
+        horizon = F.array_max("chunks") - LIVE_HOURS * HOUR // _CHUNK_SECONDS
+        stations = changed.join(self._stations.before(batch), "uid", "left").select(
+            "uid",
+            _turns(F.filter(turns, lambda turn: _chunk(turn) < horizon)).alias("settled"),
+            F.filter(turns, lambda turn: _chunk(turn) >= horizon).alias("unsettled"),
+        )
+        with cached(stations):
+            final = stations.select("uid", F.inline(_alerts(F.col("settled"))))
+            self._final.write(final.where("cleared_at IS NOT NULL"), batch)
+            kept = F.concat(F.slice("settled", -1, 1), "unsettled")
+            current = stations.select("uid", kept, _alerts(_turns(kept)))
+            self._stations.write(current.toDF("uid", "turns", "alerts"), batch)
 
     @property
-    def _settled(self) -> AppendTable:
-        return AppendTable(self.folder / "settled", _ALERT, dated_by="cleared_at")
+    def _final(self) -> AppendTable:
+        return AppendTable(self.folder / "final", f"uid STRING, {_ALERT}", dated_by="cleared_at")
 
     @property
-    def _recent(self) -> Generations:
-        schema = f"{_ALERT}, settled_peak DOUBLE, settled BOOLEAN"
-        return Generations(self.folder / "recent", schema)
-
-    @property
-    def _carried(self) -> Generations:
-        return Generations(self.folder / "carried", _READING)
+    def _stations(self) -> CurrentTable:
+        return CurrentTable(self.folder / "stations", _STATION, ["uid"])
 
 
 def start_alerts(
     messages: DataFrame, table: AlertTable, checkpoint: Folder, interval: str = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Keep the alert table up to date from timely messages, which must arrive in sending order."""
-    timely = numeric_readings(decode_messages(messages).where(is_timely()))
-    readings = timely.select("uid", "measured_at", "aqi")
-    return start_batches(readings, table.write, checkpoint, interval)
+    readings = F.col("readings")
+    chunks = (
+        numeric_readings(decode_messages(messages).where(is_timely()))
+        .select("uid", "measured_at", F.struct("measured_at", "aqi").alias("reading"))
+        .withWatermark("measured_at", f"{LIVE_HOURS} hours 1 second")
+        .groupBy("uid", F.window("measured_at", f"{_CHUNK_SECONDS} seconds"))
+        .agg(F.collect_set("reading").alias("readings"))
+        .select("uid", _chunk(readings[0]), _turns(_decisive(readings)))
+        .toDF("uid", "chunk", "turns")
+    )
+    return start_batches(chunks, table.write, checkpoint, interval, mode="update")
+
+
+def _chunk(reading: Column) -> Column:
+    return F.floor(F.unix_seconds(reading.measured_at) / _CHUNK_SECONDS)
+
+
+def _is_unhealthy(reading: Column) -> Column:
+    return reading.aqi >= UNHEALTHY.index_low
+
+
+def _decisive(readings: Column) -> Column:
+    """In time order, each time's highest reading, unless it lies between the two limits."""
+
+    def of(ordered: Column) -> Column:
+        def decides(reading: Column, index: Column) -> Column:
+            is_highest = ~reading.measured_at.eqNullSafe(F.get(ordered, index + 1).measured_at)
+            return is_highest & (_is_unhealthy(reading) | (reading.aqi <= MODERATE.index_high))
+
+        return F.filter(ordered, decides)
+
+    return let(F.sort_array(readings), of)
+
+
+def _turns(readings: Column) -> Column:
+    """The first of each run of unhealthy or of good readings, with the run's highest index."""
+
+    def of(ordered: Column) -> Column:
+        def start(reading: Column, index: Column) -> Column:
+            before = _is_unhealthy(F.get(ordered, index - 1))
+            return F.when(~before.eqNullSafe(_is_unhealthy(reading)), index)
+
+        def run(first: Column, following: Column) -> Column:
+            rows = F.slice(ordered, first + 1, F.coalesce(following, F.size(ordered)) - first)
+            return F.get(ordered, first).withField("aqi", F.array_max(rows.aqi))
+
+        starts = F.array_compact(F.transform(ordered, start))
+        return let(starts, lambda them: F.zip_with(them, _but_first(them), run))
+
+    return let(readings, of)
+
+
+def _alerts(turns: Column) -> Column:
+    """An alert from each unhealthy turn to the next turn."""
+
+    def alert(turn: Column, following: Column) -> Column:
+        ends = turn.measured_at.alias("raised_at"), following.measured_at.alias("cleared_at")
+        return F.when(_is_unhealthy(turn), F.struct(*ends, turn.aqi.alias("peak_aqi")))
+
+    return F.array_compact(let(turns, lambda them: F.zip_with(them, _but_first(them), alert)))
+
+
+def _but_first(items: Column) -> Column:
+    return F.slice(items, 2, F.size(items))

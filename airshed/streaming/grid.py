@@ -1,26 +1,27 @@
 """Live results on the grid that accept any lateness.
 
-No watermark can bound their state, so they keep what they received in storage, by day. A
-micro-batch reads back only the days and hours that it touches.
+No watermark can bound their state, so they keep what they received in journals by day, which fold
+their micro-batches as they grow. A micro-batch lists only the days that it touches, reads only
+those hours of them, and works only on its own cells.
 """
 
-from datetime import UTC, datetime
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.functions.clock import HOUR, epoch_hour, hour_start
+from airshed.functions.clock import HOUR, epoch_hour, hour_of_day, hour_start
 from airshed.functions.geo import snap_to_grid
 from airshed.operators.lattice import on_grid
 from airshed.operators.messages import decode_messages
 from airshed.operators.readings import days_of
+from airshed.operators.records import time_fault
 from airshed.operators.star import build_fact, daily_means
 from airshed.operators.stations import located_readings
 from airshed.schemas import MESSAGE_KEY, POINT
 from airshed.session import cached, concurrently
 from airshed.sources.files import Folder
 from airshed.sources.lake import Lake
+from airshed.sources.scratch import materialize
 from airshed.sources.sinks import AppendTable, Batch, UpsertTable
 from airshed.sources.warehouse import Warehouse
 from airshed.streaming.runner import DEFAULT_INTERVAL, start_batches
@@ -42,20 +43,30 @@ def _with_cell_hour(readings: DataFrame) -> DataFrame:
     return readings.withColumns({"hour_start": hour, **cell})
 
 
-def _journal(folder: Folder, fields: str) -> AppendTable:
-    return AppendTable(folder, f"{_CELL_HOUR_FIELDS}, {fields}", dated_by="hour_start")
+class _Journal:
+    """Rows by cell and hour. They also store the hour of the day, which Parquet can skip by."""
+
+    def __init__(self, folder: Folder, fields: str, fold_every: int) -> None:
+        schema = f"{_CELL_HOUR_FIELDS}, {fields}, hour INT"
+        self._table = AppendTable(folder, schema, "hour_start", fold_every=fold_every)
+
+    def write(self, rows: DataFrame, batch: Batch, many_days: bool = False) -> None:
+        self._table.write(rows.withColumn("hour", hour_of_day(_hour())), batch, many_days)
+
+    def recall(self, touched: DataFrame) -> DataFrame:
+        """All rows in the cells and hours of ``touched``, with the ``batch`` that brought each."""
+        times = F.collect_set(F.floor(_hour() / 24)), F.collect_set(hour_of_day(_hour()))
+        days, hours = touched.agg(*times).first()
+        rows = self._table.with_batches(days).where(F.col("hour").isin(hours)).drop("hour")
+        return rows.join(touched, _CELL_HOUR, "left_semi")
 
 
-def _hours_of(rows: DataFrame) -> list[int]:
-    """The distinct hour starts of ``rows`` in epoch seconds. The calendar bounds this list."""
-    return [row[0] for row in rows.select(F.unix_seconds("hour_start")).distinct().collect()]
+def _touched(rows: DataFrame) -> DataFrame:
+    return materialize(rows.select(_CELL_HOUR).distinct())
 
 
-def _recall(journal: AppendTable, hours: list[int]) -> DataFrame:
-    """All that a journal holds for some hours, with the ``batch`` that brought each row."""
-    days = sorted({datetime.fromtimestamp(hour, UTC).date() for hour in hours})
-    listed = ", ".join(map(str, hours)) or "NULL"
-    return journal.with_batches(days).where(f"unix_seconds(hour_start) IN ({listed})")
+def _hour() -> Column:
+    return epoch_hour(F.unix_seconds("hour_start"))
 
 
 def cell_table(folder: Folder) -> UpsertTable:
@@ -72,14 +83,14 @@ def start_cell_index(
 ) -> StreamingQuery:
     """Keep the hourly station index of each grid cell, over the distinct readings."""
     fields = "uid STRING, measured_at TIMESTAMP, lat DOUBLE, lon DOUBLE, aqi DOUBLE"
-    journal = _journal(checkpoint / "readings", fields)
+    journal = _Journal(checkpoint / "readings", fields, table.fold_every)
 
     def write(arrived: DataFrame, batch: Batch) -> None:
         with cached(arrived):
-            hours = _hours_of(arrived)
             journal.write(arrived, batch)
+            touched = _touched(arrived)
         cells = (
-            _recall(journal, hours)
+            journal.recall(touched)
             .drop("batch")
             .distinct()
             .groupBy(_CELL_HOUR)
@@ -112,13 +123,13 @@ def start_grid_pairing(
 
     A pair is appended by the micro-batch that first brings the later of its two sides.
     """
-    message_journal = _journal(checkpoint / "messages", _MESSAGE_FIELDS)
-    grid_journal = _journal(checkpoint / "grid", "load_id BIGINT, pm2_5 DOUBLE")
+    message_journal = _Journal(checkpoint / "messages", _MESSAGE_FIELDS, table.fold_every)
+    grid_journal = _Journal(checkpoint / "grid", "load_id BIGINT, pm2_5 DOUBLE", table.fold_every)
     message_columns = (*MESSAGE_KEY, "uid", "measured_at", "aqi")
 
     def write(arrived: DataFrame, batch: Batch) -> None:
         with cached(arrived):
-            hours = _hours_of(arrived)
+            touched = _touched(arrived)
             sent = arrived.where("uid IS NOT NULL").drop("load_id", "pm2_5")
             landed = arrived.where("uid IS NULL").drop(*message_columns)
             concurrently(
@@ -126,9 +137,9 @@ def start_grid_pairing(
                 lambda: message_journal.write(sent, batch),
                 lambda: grid_journal.write(landed, batch, many_days=True),
             )
-        candidates = _recall(message_journal, hours)
+        candidates = message_journal.recall(touched)
         versions = (
-            _recall(grid_journal, _hours_of(candidates))
+            grid_journal.recall(_touched(candidates))
             .groupBy(*_CELL_HOUR, "load_id", "pm2_5")
             .agg(F.min("batch").alias("first_batch"))
         )
@@ -140,7 +151,7 @@ def start_grid_pairing(
     station_side = _with_cell_hour(located).select(*_CELL_HOUR, *message_columns)
     grid_side = (
         on_grid(readings)
-        .where(F.col("dt") == epoch_hour("dt") * HOUR)
+        .where(time_fault().isNull() & (F.col("dt") % HOUR == 0))
         .select(F.timestamp_seconds("dt"), *POINT, "load_id", "pm2_5")
         .toDF(*_CELL_HOUR, "load_id", "pm2_5")
     )

@@ -19,11 +19,15 @@ from airshed.operators.messages import (
 from airshed.operators.polls import reported_items
 from airshed.schemas import STATION_COLUMNS
 from airshed.session import cached, concurrently
+from airshed.sources.connector import OutsideTable
 from airshed.sources.files import Folder
 from airshed.sources.sinks import AppendTable, Batch
 from airshed.sources.topic import Topic
 from airshed.streaming.runner import DEFAULT_INTERVAL, start_batches, start_writer
 
+# An outside station table also notes which micro-batch sent a row. Other writers leave that null.
+OUTSIDE_STATION_READING = f"{schemas.STATION_READING}, delivery STRING"
+
 
 def station_table(folder: Folder) -> AppendTable:
     """An append-only table of station readings."""
@@ -77,6 +81,32 @@ def start_consumer(
     return start_batches(readings, table.write, checkpoint, interval)
 
 
+def start_outside_consumer(
+    messages: DataFrame,
+    table: OutsideTable,
+    checkpoint: Folder,
+    interval: str = DEFAULT_INTERVAL,
+) -> StreamingQuery:
+    """Like :func:`start_consumer`, into a table that can only be read and appended to.
+
+    Only the first micro-batch after a start can be a repeated one. It sends just those of its
+    rows that the table doesn't have under its ``delivery``.
+    """
+    may_repeat = True
+
+    def send(readings: DataFrame, batch: Batch) -> None:
+        nonlocal may_repeat
+        delivery = f"{batch.query}/{batch.number}"
+        rows = readings.withColumn("delivery", F.lit(delivery))
+        if may_repeat:
+            arrived = table.read().where(F.col("delivery") == delivery)
+            rows, may_repeat = rows if arrived.isEmpty() else rows.exceptAll(arrived), False
+        table.append(rows)
+
+    readings = decode_messages(messages).select(*STATION_COLUMNS)
+    return start_batches(readings, send, checkpoint, interval)
+
+
 def start_dead_letter_split(
     messages: DataFrame,
     usable: AppendTable,

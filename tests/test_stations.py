@@ -45,11 +45,16 @@ def test_publishing_skips_silent_stations_and_reports_failed_polls(spark, home):
         poll(4, body='{"status":"error","data":"over quota"}'),
         poll(5, body=poll(items=listed)["body"][:-3]),
         poll(6, body=None),
+        poll(7, body=poll(items=listed)["body"] + ',"x":2'),
+        poll(8),
+        poll(9, body='{"status":"ok"}'),
+        poll(10, listed[3:]),
     ]
     folder = topic.FolderTopic(home / "topic")
     failures = publish_polls(polls(spark, landed), folder)
 
-    assert failures == {"timeout": 1, "http_error": 1, "provider_error": 1, "unreadable_body": 2}
+    broken = {"timeout": 1, "http_error": 1, "provider_error": 1, "unreadable_body": 3}
+    assert failures == broken | {"empty": 2, "all_silent": 1}
     sent = values(folder.read(), "msg_key", "msg_value")
     assert [key for key, _ in sent] == [b"7", b"7", b"None"]
     empty = dict.fromkeys(("uid", "lat", "lon", "time", "station"))
@@ -121,6 +126,15 @@ def test_kafka_offsets_are_given_under_the_topic_name():
     assert (options["subscribe"], options["endingOffsets"]) == ("aqi", "latest")
 
 
+def test_kafka_stream_takes_its_start_and_options():
+    session = Mock()
+    # The broker name is made up for the test.
+    topic.KafkaTopic(session, "a:1", "aqi", {"maxOffsetsPerTrigger": "9"}).stream_from({0: 5})
+    options = session.readStream.format("kafka").options.call_args.kwargs
+    assert json.loads(options["startingOffsets"]) == {"aqi": {"0": 5}}
+    assert options["maxOffsetsPerTrigger"] == "9"
+
+
 def test_kafka_columns_map_both_ways(spark):
     sent = messages(spark, [message()])
     stamps = {"offset": F.lit(0).cast("bigint"), "partition": F.lit(0), "timestamp": F.lit(at())}
@@ -240,4 +254,4 @@ def test_heavy_senders_among_far_more_keys_than_counters(spark):
     totals = [(partition, key, total) for partition, key, _, total in found]
     assert totals == [(0, "None", 30_000), (0, "big", 30_000), (1, "", 1)]
     for _, key, estimate, total in found[:2]:
-        assert 0 <= Counter(keys)[key.encode()] - estimate <= 0.002 * total
+        assert abs(Counter(keys)[key.encode()] - estimate) <= 0.001 * total

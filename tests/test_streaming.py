@@ -1,19 +1,23 @@
 """The streaming jobs on awkward arrivals, with a restart and a replayed micro-batch in each."""
 
 import json
+import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from airshed import schemas
+from airshed.jobs.stations import backfill_station_log
 from airshed.session import configured
+from airshed.sources.connector import outside_table
 from airshed.sources.lake import Lake
-from airshed.sources.sinks import Batch, CurrentTable
+from airshed.sources.sinks import AppendTable, Batch, CurrentTable
 from airshed.sources.tables import Table
 from airshed.sources.topic import FolderTopic
 from airshed.sources.warehouse import Warehouse
-from airshed.streaming import alerts, grid, ingest, stations
+from airshed.streaming import alerts, grid, health, ingest, stations
 from airshed.streaming.runner import ONCE
 from tests import support
 from tests.support import (
@@ -153,6 +157,78 @@ def test_upserts_are_folded_so_that_readers_skip_old_batches(spark, home):
     assert len(list(Path(table.folder.path).glob("*/batch=*"))) == 4
 
 
+def test_many_small_batches_leave_few_files_and_none_is_folded_twice(spark, home, stop_once):
+    table = AppendTable(home / "table", "n INT, at TIMESTAMP", "at", fold_every=4)
+
+    def write(number):
+        rows = support.table(spark, table.schema, [{"n": number, "at": at()}])
+        table.write(rows, Batch("query", number))
+
+    settled = set()
+    for number in range(14):
+        if number == 8:
+            with stop_once(Table, "overwrite"):
+                write(number)
+            assert values(table.read(), "n") == list(range(8))
+        for _ in range(1 + number % 4 // 3):
+            write(number)
+        assert settled <= (settled := set(Path(table.folder.path, "settled").rglob("*.parquet")))
+    day = table.read([at().date()])
+    assert (values(day, "n"), len(day.inputFiles())) == (list(range(14)), 3 + 2)
+
+
+def test_times_beyond_four_digit_years_stop_no_stream(spark, home, deliver):
+    sent = [message(time="0001-01-01T00:00:00+07:00"), message(time="9999-12-31T23:00:00-07:00")]
+    sent.append(message(time="0000-01-01T00:00:00+07:00"))
+    cells, pairs = grid.cell_table(home / "cells"), grid.pair_table(home / "pairs")
+    deliver(grid.start_cell_index, cells, deliveries=[sent])
+    assert values(cells.read(), "readings") == [1, 1, 1]
+
+    lake, topic = Lake(home / "lake"), FolderTopic(home / "topic")
+    lake.append(lake_rows(spark, [reading(dt=dt, lat=21.0) for dt in (-62135622000, 36 * 10**15)]))
+    streams = topic.stream(), lake.stream()
+    grid.start_grid_pairing(*streams, pairs, home / "pairing", ONCE).awaitTermination()
+    assert values(pairs.read(), "msg_offset") == [0]
+
+    log = ingest.station_table(home / "log")
+    assert [backfill_station_log(topic.read(), log).count() for _ in range(2)] == [3, 0]
+
+
+def test_outside_table_gets_each_message_once_even_after_half_an_append(spark, home, deliver):
+    table = outside_table(spark, (home / "log").path, ingest.OUTSIDE_STATION_READING)
+    table.append(support.log_rows(spark, [logged("0")]))
+    deliver(ingest.start_outside_consumer, table, deliveries=[[message(1), raw_message(None)]])
+    before, topic = set(table.read().inputFiles()), FolderTopic(home / "topic")
+    topic.publish(support.messages(spark, [message(1)]))
+    deliver(ingest.start_outside_consumer, table, deliveries=[[message(1)]])
+    Path(max(set(table.read().inputFiles()) - before).removeprefix("file://")).unlink()
+    forget_last_commit(home / "checkpoint")
+    deliver(ingest.start_outside_consumer, table, deliveries=[[message(2)]])
+    assert values(table.read(), "uid") == [None, "0", "1", "1", "1", "2"]
+
+
+def test_feed_health_tells_dead_failing_and_silent_feeds_apart(spark, home):
+    feed, table = Table(home / "polls", schemas.STATION_POLL), health.FeedHealth(home / "health")
+
+    def catch_up():
+        health.start_feed_health([feed.stream()], table, home / "monitor", ONCE).awaitTermination()
+
+    first = [poll(1, polled_at=at(9), status_code=503), poll(2, [item(1, "-")])]
+    late = [poll(3, [item(1), item(1)], feed="south"), poll(4, status_code=None)]
+    for landed in (first, late):
+        feed.append(support.polls(spark, landed))
+        catch_up()
+    forget_last_commit(home / "monitor")
+    catch_up()
+    assert values(table.read().drop("lat1", "lon1", "lat2", "lon2")) == [
+        ("north", at(0), 2, 1, 1, 0, "silent"),
+        ("north", at(9), 1, 1, 0, 0, "failing"),
+        ("south", at(0), 1, 0, 0, 2, "delivering"),
+        ("south", at(9), 0, 0, 0, 0, "dead"),
+    ]
+    assert values(table.failures.read(), "failure") == ["all_silent", "http_error", "timeout"]
+
+
 def test_upsert_table_refuses_another_checkpoint(home, deliver):
     table = stations.latest_table(home / "latest")
     deliver(stations.start_latest_readings, table, deliveries=[[message()]])
@@ -213,6 +289,27 @@ def test_alerts_follow_delayed_readings_and_outlast_silence(home, deliver):
     ]
 
 
+def test_alerts_of_jumbled_readings_rewrite_only_the_stations_that_changed(spark, home, deliver):
+    draw, table = random.Random(1), alerts.AlertTable(home / "alerts")
+    times = [(draw.choice("abc"), draw.randrange(600) / 32) for _ in range(900)]
+    readings = [(*when, draw.choice([40, 120, 160, 200, 300])) for when in times]
+    sent = [message(uid, hour, str(aqi), hour + draw.uniform(0, 6)) for uid, hour, aqi in readings]
+    sent.sort(key=lambda it: it["sent_at"])
+    deliveries = [sent[:300], sent[300:600], sent[600:], [message("d", 30)]]
+    deliver(alerts.start_alerts, table, deliveries=deliveries)
+
+    expected, still_open = [], {}
+    for (uid, hour), aqi in {(uid, hour): aqi for uid, hour, aqi in sorted(readings)}.items():
+        if aqi >= 151 and uid not in still_open:
+            expected.append(still_open.setdefault(uid, [uid, at(hour), None, aqi]))
+        elif aqi <= 100 and uid in still_open:
+            still_open.pop(uid)[2] = at(hour)
+        elif uid in still_open:
+            still_open[uid][3] = max(still_open[uid][3], aqi)
+    assert values(table.read()) == list(map(tuple, expected))
+    assert values(spark.read.parquet((table.folder / "stations/0/batch=3").path), "uid") == ["d"]
+
+
 def test_baselines_stay_as_first_learned(spark, home, deliver):
     past = [logged("1", hour, str(hour + 1)) for hour in range(40)] * 2
     past += [logged("2", hour, "1") for hour in range(23)]
@@ -226,7 +323,7 @@ def test_baselines_stay_as_first_learned(spark, home, deliver):
 
 
 def test_cell_index_takes_in_a_reading_a_year_late(home, deliver):
-    table = grid.cell_table(home / "cells")
+    table = replace(grid.cell_table(home / "cells"), fold_every=2)
     first = [message(1, 0, "10"), message(1, 0.5, "20"), message(1, 9000, "5")]
     second = [message(1, 0, "10.0", sent=9000), message(2, 0.9, "60", sent=9000, lat=21.1)]
     deliver(grid.start_cell_index, table, deliveries=[first, [message(aqi="-")], second])
@@ -237,7 +334,7 @@ def test_cell_index_takes_in_a_reading_a_year_late(home, deliver):
 
 
 def test_pairs_appear_once_whichever_side_comes_first(spark, home, deliver):
-    lake, table = Lake(home / "lake"), grid.pair_table(home / "pairs")
+    lake, table = Lake(home / "lake"), replace(grid.pair_table(home / "pairs"), fold_every=1)
     early, copy = reading(0, 1.0, lat=21.0), reading(0, 1.0, lat=21.0)
     arrivals = [
         ([early, copy, reading(0.5, 9.0, lat=21.0)], [message(1, 0.5), message(1, 100)]),
