@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import day_of_week, epoch_day
-from airshed.models.examples import SEED, WEEK_FEATURES, pool_examples, with_holdout
+from airshed.models.examples import SEED, WEEK_FEATURES, draw, with_holdout
 from airshed.schemas import POINT
 from airshed.session import concurrently
 from airshed.sources.files import Folder
@@ -28,9 +28,8 @@ logger = logging.getLogger(__name__)
 TREES = 100
 # The deepest trees that MLlib grows; 168 weekday-hours never need more.
 UNLIMITED_DEPTH = 30
-POOLS = 16
 
-_POOLS_PER_TASK = 50_000
+_EXAMPLES_PER_TASK = 500_000
 _TRIAL = """
     max_depth INT, fold INT, train_rows BIGINT, test_rows BIGINT, baseline_mse DOUBLE, mse DOUBLE,
     chosen BOOLEAN
@@ -45,7 +44,7 @@ class Training(NamedTuple):
 
 
 class ForestInput(NamedTuple):
-    """Pooled examples that are ready to be fitted, and the range of their labels."""
+    """Examples that are ready to be fitted, and the range of their labels."""
 
     rows: DataFrame
     assembler: VectorAssembler
@@ -53,19 +52,20 @@ class ForestInput(NamedTuple):
     highest: float
 
 
-def forest_input(pools: DataFrame, features: Sequence[str]) -> ForestInput | None:
-    """Prepare pooled examples for any number of fits; none without any.
+def forest_input(examples: DataFrame, features: Sequence[str]) -> ForestInput | None:
+    """Prepare all ``examples`` for any number of fits; none without any.
 
     The bootstrap is drawn per task and row, so the rows are put in an order that depends on nothing
     but themselves.
     """
-    size, lowest, highest = pools.selectExpr("count(*)", "min(lowest)", "max(highest)").first()
+    size, lowest, highest = examples.selectExpr("count(*)", "min(aqi)", "max(aqi)").first()
     if not size:
         return None
-    key = (*features, "pool", "weight", "lowest", "highest")
-    ordered = pools.repartition(math.ceil(size / _POOLS_PER_TASK), *key).sortWithinPartitions(*key)
+    # Every task sends statistics for every node, so tasks grow in both number and size.
+    tasks = 1 + max(math.isqrt(size) // 64, size // _EXAMPLES_PER_TASK)
+    ordered = examples.repartition(tasks, draw("order")).sortWithinPartitions(draw("order"))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    rows = materialize(assembler.transform(ordered).select("features", "aqi", "weight"))
+    rows = materialize(assembler.transform(ordered).select("features", "aqi"))
     return ForestInput(rows, assembler, lowest, highest)
 
 
@@ -75,7 +75,6 @@ def fit_forest(
     """A model that adds ``predicted_aqi``, which never leaves the range of the training labels."""
     forest = RandomForestRegressor(
         labelCol="aqi",
-        weightCol="weight",
         numTrees=trees,
         maxDepth=max_depth,
         featureSubsetStrategy="all",
@@ -94,8 +93,7 @@ def train_forecaster(examples: DataFrame) -> Training:
     The report has each example with ``is_test``, its prediction and the holdout's ``test_mse``.
     """
     examples = materialize(with_holdout(examples))
-    pools = materialize(pool_examples(examples, ("is_test", *WEEK_FEATURES), POOLS))
-    training = forest_input(pools.where("NOT is_test"), WEEK_FEATURES)
+    training = forest_input(examples.where("NOT is_test"), WEEK_FEATURES)
     if training is None:
         unknown = F.lit(None).cast("double")
         return Training(None, examples.withColumns({"predicted_aqi": unknown, "test_mse": unknown}))
@@ -105,7 +103,7 @@ def train_forecaster(examples: DataFrame) -> Training:
         "CAST(id DIV 24 + 1 AS INT) AS day_of_week", "CAST(id % 24 AS INT) AS hour"
     )
     predictions = F.broadcast(materialize(model.transform(week)))
-    holdout = pools.where("is_test").join(predictions, list(WEEK_FEATURES))
+    holdout = examples.where("is_test").join(predictions, list(WEEK_FEATURES))
     (test_mse,) = holdout.agg(_mean_squared_error(F.col("predicted_aqi"))).first()
     logger.info("Forecaster's mean squared error on the holdout: %s", test_mse)
     scored = examples.join(predictions, list(WEEK_FEATURES)).select(
@@ -115,9 +113,7 @@ def train_forecaster(examples: DataFrame) -> Training:
 
 
 def _mean_squared_error(prediction: Column) -> Column:
-    """The exact error over the examples behind some pools."""
-    per_example = F.col("variance") + F.pow(F.col("aqi") - prediction, 2)
-    return F.sum(F.col("weight") * per_example) / F.sum("weight")
+    return F.avg(F.pow(F.col("aqi") - prediction, 2))
 
 
 def save_forecaster(model: PipelineModel, folder: Folder) -> None:
@@ -158,7 +154,7 @@ def forecast_day(
 
 
 def select_depth(
-    examples: DataFrame, depths: Sequence[int] = (2, 5, 10), folds: int = 3, trees: int = 20
+    examples: DataFrame, depths: Sequence[int] = (2, 5, 10), folds: int = 3, trees: int = TREES
 ) -> Training:
     """Choose the depth of one forest for the whole grid by cross-validation, and refit it on all.
 
@@ -166,20 +162,19 @@ def select_depth(
     The report has one row per depth and fold, beside the error of predicting the training mean.
     """
     spark, features = examples.sparkSession, (*WEEK_FEATURES, *POINT)
-    folded = examples.withColumn("fold", F.pmod(epoch_day("dt"), F.lit(folds)))
-    pools = materialize(pool_examples(folded, ("fold", *features)))
-    sizes = pools.groupBy("fold").agg(F.sum("weight"), F.expr("sum(weight * aqi)")).collect()
+    folded = materialize(examples.withColumn("fold", F.pmod(epoch_day("dt"), F.lit(folds))))
+    sizes = folded.groupBy("fold").agg(F.count("*"), F.sum("aqi")).collect()
     if len(sizes) < 2:
         return Training(None, no_rows(spark, _TRIAL))
     all_rows, all_sum = sum(size[1] for size in sizes), sum(size[2] for size in sizes)
 
     def try_depths(fold: int, test_rows: int, test_sum: float) -> list[dict]:
-        training = forest_input(pools.where(F.col("fold") != fold), features)
+        training = forest_input(folded.where(F.col("fold") != fold), features)
         train_rows = all_rows - test_rows
 
         def trial(depth: int) -> dict:
             model = fit_forest(training, trees, depth)
-            errors = model.transform(pools.where(F.col("fold") == fold)).agg(
+            errors = model.transform(folded.where(F.col("fold") == fold)).agg(
                 _mean_squared_error(F.lit((all_sum - test_sum) / train_rows)).alias("baseline_mse"),
                 _mean_squared_error(F.col("predicted_aqi")).alias("mse"),
             )
@@ -192,5 +187,5 @@ def select_depth(
     trials = [trial for by_depth in zip(*by_fold) for trial in by_depth]
     best = min(sorted(depths), key=lambda d: fmean(t["mse"] for t in trials if t["max_depth"] == d))
     report = pa.Table.from_pylist([t | {"chosen": t["max_depth"] == best} for t in trials])
-    model = fit_forest(forest_input(pools, features), trees, best)
+    model = fit_forest(forest_input(folded, features), trees, best)
     return Training(model, spark.createDataFrame(report, _TRIAL))

@@ -1,11 +1,16 @@
 """A weekday-and-hour forest for every grid point.
 
-MLlib spreads one model over the cluster, but here there are as many small models as points. Spark
-reduces each point's examples to a bounded number of pools and spreads the points over the tasks.
+MLlib spreads one model over the cluster, but here there are as many small models as points. Every
+example gets a Poisson weight for each tree, which is that tree's bootstrap. A regression tree needs
+only the weighted counts and sums by weekday and hour, so however many examples a point has, its
+task gets 168 rows.
 """
 
+import math
 import sys
+from collections.abc import Iterator
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import day_of_week
-from airshed.models.examples import SEED, WEEK_FEATURES, pool_examples
-from airshed.models.forecast import POOLS, TREES
+from airshed.models.examples import SEED, draw
+from airshed.models.forecast import TREES
 from airshed.schemas import POINT
 
 _WEEK = (7, 24)
+_TOTALS = """
+    lat DOUBLE, lon DOUBLE, slot INT, examples BIGINT, lowest DOUBLE, highest DOUBLE,
+    counts ARRAY<INT>, sums ARRAY<DOUBLE>
+"""
+# The chance that a Poisson weight of mean 1 is at most 0, 1, 2 and so on.
+_POISSON = np.cumsum([1 / math.e / math.factorial(weight) for weight in range(20)])
 _FORECAST = """
     lat DOUBLE, lon DOUBLE, day_of_week INT, hour INT, examples BIGINT, predicted_aqi DOUBLE
 """
@@ -32,27 +43,34 @@ def weekly_forecasts(
 ) -> DataFrame:
     """Each point's forest as its 168 predictions, which is all that such a model can say."""
 
-    def fit(pools: pa.Table) -> pa.Table:
-        pools = pools.sort_by([(name, "ascending") for name in (*WEEK_FEATURES, "pool")])
-        column = {name: pools[name].to_numpy() for name in pools.column_names}
-        slots = np.ravel_multi_index((column["day_of_week"] - 1, column["hour"]), _WEEK)
-        week = forest_week(slots, column["weight"], column["aqi"], trees, seed).ravel()
+    def fit(totals: pa.Table) -> pa.Table:
+        column = {name: totals[name].combine_chunks() for name in totals.column_names}
+        counts, sums = both = np.zeros((2, np.prod(_WEEK), trees))
+        for by_slot, name in zip(both, ("counts", "sums")):
+            by_tree = column[name].flatten().to_numpy().reshape(-1, trees)
+            np.add.at(by_slot, column["slot"].to_numpy(), by_tree)
+        grown = counts.any(axis=0)
+        week = grow_trees(*(it.T[grown].reshape(-1, *_WEEK) for it in (counts, sums))).mean(axis=0)
         days, hours = np.indices(_WEEK, dtype=np.int32).reshape(2, -1)
+        labels = np.min(column["lowest"]), np.max(column["highest"])
         return pa.table(
             {
-                **{axis: np.full(week.size, column[axis][0]) for axis in POINT},
+                **{axis: pa.repeat(column[axis][0], week.size) for axis in POINT},
                 "day_of_week": days + 1,
                 "hour": hours,
-                "examples": np.full(week.size, column["weight"].sum()),
-                "predicted_aqi": week.clip(column["lowest"].min(), column["highest"].max()),
+                "examples": np.full(week.size, column["examples"].sum().as_py()),
+                "predicted_aqi": week.ravel().clip(*labels),
             }
         )
 
     # A fixed task count: adaptive execution sees few bytes here and not the fitting they cause.
     tasks = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slot = F.expr("(day_of_week - 1) * 24 + hour AS slot")
     return (
-        pool_examples(examples, (*POINT, *WEEK_FEATURES), POOLS, seed)
-        .drop("variance")
+        examples.select(*POINT, slot, "aqi", draw("bootstrap", seed).alias("draw"))
+        .repartition(tasks, *POINT, "slot")
+        .sortWithinPartitions(*POINT, "slot", "draw")
+        .mapInArrow(partial(_bootstrap_totals, trees=trees), _TOTALS)
         .repartition(tasks, *POINT)
         .groupBy(*POINT)
         .applyInArrow(fit, _FORECAST)
@@ -65,17 +83,30 @@ def forecast_map(forecasts: DataFrame, day: date) -> DataFrame:
     return forecasts.where(F.col("day_of_week") == day_of_week(F.lit(day))).drop("day_of_week")
 
 
-def forest_week(
-    slots: np.ndarray, weights: np.ndarray, means: np.ndarray, trees: int, seed: int
-) -> np.ndarray:
-    """The 7 by 24 predictions of a forest, each tree grown on a bootstrap sample of the pools."""
-    drawn = np.random.default_rng(seed).integers(len(slots), size=(trees, len(slots)))
-    places = (np.arange(trees)[:, None] * np.prod(_WEEK) + slots[drawn]).ravel()
-    counts, sums = (
-        np.bincount(places, amounts[drawn].ravel(), trees * np.prod(_WEEK)).reshape(trees, *_WEEK)
-        for amounts in (weights, weights * means)
-    )
-    return grow_trees(counts, sums).mean(axis=0)
+def poisson_weights(draws: np.ndarray, trees: int) -> np.ndarray:
+    """Each example's weight in each tree, from the SplitMix64 sequence that its draw seeds."""
+    state = draws.view(np.uint64)[:, None] + np.arange(trees, dtype=np.uint64) * 0x9E3779B97F4A7C15
+    state = (state ^ state >> 30) * 0xBF58476D1CE4E5B9
+    state = (state ^ state >> 27) * 0x94D049BB133111EB
+    return np.searchsorted(_POISSON, (state >> 11) / 2**53)
+
+
+def _bootstrap_totals(batches: Iterator[pa.RecordBatch], trees: int) -> Iterator[pa.RecordBatch]:
+    """Per run of examples with one point and slot, each tree's weighted count and sum."""
+    for batch in batches:
+        keys, labels = batch.select([*POINT, "slot"]), batch["aqi"].to_numpy()
+        starts = np.flatnonzero(np.diff(keys.columns, prepend=np.inf).any(axis=0))
+        weights = poisson_weights(batch["draw"].to_numpy(), trees)
+        offsets = np.arange(len(starts) + 1) * trees
+        counts, sums = (np.add.reduceat(it, starts) for it in (weights, weights * labels[:, None]))
+        totals = {
+            "examples": np.diff(starts, append=len(batch)),
+            "lowest": np.minimum.reduceat(labels, starts),
+            "highest": np.maximum.reduceat(labels, starts),
+            "counts": pa.ListArray.from_arrays(offsets, counts.astype(np.int32).ravel()),
+            "sums": pa.ListArray.from_arrays(offsets, sums.ravel()),
+        }
+        yield pa.record_batch(dict(zip(keys.column_names, keys.take(starts).columns)) | totals)
 
 
 def grow_trees(counts: np.ndarray, sums: np.ndarray) -> np.ndarray:

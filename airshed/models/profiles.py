@@ -45,8 +45,8 @@ def cluster_profiles(readings: DataFrame, clusters: int = 3, seed: int = SEED) -
         model = KMeans(k=clusters, seed=start, maxIter=500, tol=1e-9).fit(vectors)
         centres = _by_least_point(profiles, [centre.tolist() for centre in model.clusterCenters()])
         if len(centres) == clusters:
-            break
-    return _assign(profiles, centres)
+            return _assign(profiles, centres)
+    raise ValueError(f"k-means left one of {clusters} clusters empty in all {_STARTS} starts.")
 
 
 def _by_least_point(profiles: DataFrame, centres: Centres) -> Centres:

@@ -105,6 +105,17 @@ def test_trees_against_recursive_splitting():
     assert point_forests.grow_trees(counts, sums) == pytest.approx(np.array(expected))
 
 
+def test_forests_are_fitted_on_every_example(spark):
+    examples = june_examples(spark, [reading(step / 3600) for step in range(500)])
+    assert forecast.forest_input(examples, WEEK_FEATURES).rows.count() == 500
+
+
+def test_every_tree_resamples_the_examples_independently():
+    weights = point_forests.poisson_weights(np.arange(20_000), trees=10)
+    assert np.cov(weights.T) == pytest.approx(np.eye(10), abs=0.05)
+    assert (weights.mean(), (weights == 0).mean()) == pytest.approx((1, 1 / np.e), abs=0.01)
+
+
 def test_each_point_learns_from_its_own_examples_only(spark):
     rows = [reading(hour, 6.0 if hour % 24 < 12 else 12.0) for hour in range(24 * 21)]
     rows += [reading(hour, 1.2, lat=9.0) for hour in range(48, 72)]
@@ -145,17 +156,19 @@ def test_fold_is_kept_out_of_its_own_training(spark):
     assert values(trials, "max_depth", "mse", "chosen") == expected
 
 
-def test_day_ahead_beats_the_day_before_and_never_looks_ahead(spark, sample_dir):
+def test_day_ahead_beats_the_day_before_and_never_looks_ahead(spark, sample_dir, home):
     readings = read_table(spark, sample_dir, "lake_readings")
-    tested = frame(forecasts.next_day_lag_forecast(spark, sample_dir))
+    tested = frame(forecasts.next_day_lag_forecast(spark, sample_dir, scores=home / "scores"))
     assert (tested.predicted_pm2_5 >= 0).all()
     persistence = squared_error(tested.day_before_pm2_5, tested.actual_pm2_5)
-    assert squared_error(tested.predicted_pm2_5, tested.actual_pm2_5) < persistence
+    assert (error := squared_error(tested.predicted_pm2_5, tested.actual_pm2_5)) < persistence
+    stored = spark.read.parquet((home / "scores").path)
+    assert values(stored) == [pytest.approx((len(tested), error, persistence))]
 
     changed_from = epoch_seconds(CURSOR_DAY) + DAY
     halved = F.col("pm2_5") / F.when(F.col("dt") >= changed_from, 2).otherwise(1)
-    again = frame(day_ahead.backtest_day_ahead(readings.withColumn("pm2_5", halved), CURSOR_DAY))
-    both = tested.merge(again, on=["lat", "lon", "hour_start"])
+    again = day_ahead.backtest_day_ahead(readings.withColumn("pm2_5", halved), CURSOR_DAY)
+    both = tested.merge(frame(again.predictions), on=["lat", "lon", "hour_start"])
     unaffected = both.hour_start.map(lambda hour: hour.timestamp()) < changed_from + DAY
     same = np.isclose(both.predicted_pm2_5_x, both.predicted_pm2_5_y, rtol=1e-9)
     assert same[unaffected].all()
@@ -184,7 +197,7 @@ def test_lag_features_against_looking_back_by_hand(spark):
 @pytest.mark.parametrize("first_hour", [-24, -26, -96])
 def test_day_ahead_with_little_or_constant_history_repeats_it(spark, first_hour):
     rows = lake_rows(spark, [reading(hour, 7.0) for hour in range(first_hour, 3)])
-    predicted = day_ahead.backtest_day_ahead(rows, date(2025, 6, 7))
+    predicted, _ = day_ahead.backtest_day_ahead(rows, date(2025, 6, 7))
     assert values(predicted, "predicted_pm2_5") == pytest.approx([7.0] * 3)
 
 
@@ -196,7 +209,7 @@ def test_level_classifier_learns_only_from_earlier_valid_levels(spark):
     rows = [complete(-hour, *example) for hour, example in enumerate(earlier, 1)]
     rows += [complete(0, 5.0, 4), complete(1, 85.0, None), complete(2, 85.0, 0)]
     rows += [complete(3, 5.0, 1, co=None), complete(4, 5.0, 1, o3=-9999.0)]
-    predicted = levels.predict_levels(lake_rows(spark, rows), date(2025, 6, 7))
+    predicted, _ = levels.predict_levels(lake_rows(spark, rows), date(2025, 6, 7))
     assert values(predicted, "aqi_level", "predicted_level") == [(None, 5), (0, 5), (4, 1)]
 
 
@@ -206,6 +219,9 @@ def test_level_classifier_is_accurate_on_later_days(spark, sample_dir):
     assert predicted.predicted_level.between(1, 5).all()
     assert len(valid) < len(predicted)
     assert (valid.predicted_level == valid.aqi_level).mean() > 0.85
+    card = forecasts.model_scorecard(spark, sample_dir).where("model = 'level_classifier'")
+    accuracy = (valid.predicted_level == valid.aqi_level).mean()
+    assert values(card, "test_rows", "accuracy") == [pytest.approx((len(valid), accuracy))]
 
 
 def test_level_classifier_needs_earlier_levels(spark):
