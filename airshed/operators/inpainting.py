@@ -1,6 +1,7 @@
 """Filling the holes in each hour's PM2.5 map by harmonic interpolation."""
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import hour_start
-from airshed.operators.components import least_connected
 from airshed.operators.lattice import (
     EAST,
     LATER,
@@ -18,13 +18,14 @@ from airshed.operators.lattice import (
     cell_point,
     cell_step,
     find_cells,
+    label_cells,
     on_grid,
 )
 from airshed.operators.readings import hourly_pm25
+from airshed.sources.scratch import materialize
 
-# Hours of a small map are solved together, up to about this many cells per task.
-_BLOCK_CELLS = 50_000
-# Solving stops when no hole is further than this from the balance with its neighbours.
+_SIDES = (-NORTH, -EAST, EAST, NORTH)
+# A hole is solved when none of its cells is further than this from balance with its neighbours.
 _TOLERANCE = 1e-12
 
 # Tasks receive this module's functions with the job, so executors needn't have the package.
@@ -34,57 +35,77 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def inpaint_holes(readings: DataFrame) -> DataFrame:
     """A value for each map point that lacks one in an hour: the mean of its four neighbours.
 
-    Neighbours may be holes themselves, so this is a linear system per hour, solved to convergence.
-    Holes that no chain of neighbours links to a value stay open.
-
-    The map is every grid point that occurs in the lake. The globe bounds it to some megabytes, so
-    it is broadcast, and a task's share of hours is bounded in the same way.
+    The map is every grid point that occurs in the lake. Neighbours may lack a value themselves, so
+    each connected hole is a linear system of its own, and a task holds no more than a batch of
+    small holes or a single large one. Holes that touch no value stay open.
     """
     readings = on_grid(readings)
-    points = readings.select(cell_at(F.lit(0)).alias("cell")).distinct().toArrow()["cell"]
-    shared_map = readings.sparkSession.sparkContext.broadcast(np.sort(points.to_numpy()))
-    hours_per_block = max(1, _BLOCK_CELLS // max(1, len(points)))
-
-    def fill_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by("cell")
-        known, values = block["cell"].to_numpy(), block["pm2_5"].to_numpy()
-        hours = np.unique(known // LATER)
-        everywhere = (hours[:, None] * LATER + shared_map.value).ravel()
-        holes, filled = _fill(everywhere[find_cells(known, everywhere) < 0], known, values)
-        return pa.table({"cell": holes, "pm2_5": filled})
-
-    block = F.floor(F.col("epoch_hour") / hours_per_block)
+    known = materialize(hourly_pm25(readings).select(cell_at("epoch_hour").alias("cell"), "pm2_5"))
+    # The calendar bounds this list of the hours that have any value.
+    hours = known.agg(F.collect_set(cell_step("cell"))).scalar()
+    # A fixed task count: adaptive execution sees few points here and not the hours of each.
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = readings.select(cell_at(F.lit(0)).alias("point")).distinct().repartition(tasks)
+    lacking = (
+        points.withColumn("hour", F.explode(hours))
+        .select((F.col("hour") * LATER + F.col("point")).alias("cell"))
+        .join(known, "cell", "left_anti")
+    )
+    rims = (
+        lacking.withColumn("side", F.explode(F.array(*(F.col("cell") + side for side in _SIDES))))
+        .join(known.toDF("side", "pm2_5"), "side", "left")
+        .groupBy("cell")
+        .agg(F.count("pm2_5").alias("rim_sides"), F.zeroifnull(F.sum("pm2_5")).alias("rim_sum"))
+    )
     return (
-        hourly_pm25(readings)
-        .select(block.alias("block"), cell_at("epoch_hour").alias("cell"), "pm2_5")
-        .groupBy("block")
-        .applyInArrow(fill_block, "cell BIGINT, pm2_5 DOUBLE")
+        label_cells(rims, (EAST, NORTH))
+        .repartition("label")
+        .sortWithinPartitions("label")
+        .mapInArrow(_fill_holes, "cell BIGINT, pm2_5 DOUBLE")
         .select(hour_start(cell_step("cell")).alias("hour_start"), *cell_point("cell"), "pm2_5")
     )
 
 
-def _fill(
-    holes: np.ndarray, known: np.ndarray, values: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ``holes`` that reach a ``known`` cell, and their values, by conjugate gradients."""
-    if not len(holes):
-        return holes, np.zeros(0)
-    around = holes[:, None] + np.array([-NORTH, -EAST, EAST, NORTH])
-    open_sides, known_sides = find_cells(holes, around), find_cells(known, around)
-    is_open, is_known = open_sides >= 0, known_sides >= 0
-    neighbours = (is_open | is_known).sum(axis=1)
+def _fill_holes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cells arrive hole by hole, so only a batch's last hole can go on in the next."""
+    waiting = []
+    for batch in batches:
+        labels = batch["label"].to_numpy()
+        last = int(np.searchsorted(labels, labels[-1]))
+        if last:
+            yield from _solve(pa.Table.from_batches([*waiting, batch[:last]]))
+            waiting = []
+        waiting.append(batch[last:])
+    if waiting:
+        yield from _solve(pa.Table.from_batches(waiting))
+
+
+def _solve(holes: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Conjugate gradients, preconditioned by each cell's number of neighbours.
+
+    The holes advance side by side, each with its own steps, and leave as they converge.
+    """
+    holes = holes.sort_by("cell")
+    cells, labels, sides, residual = (
+        holes[name].to_numpy() for name in ("cell", "label", "rim_sides", "rim_sum")
+    )
+    _, hole = np.unique(labels, return_inverse=True)
+    solution, direction, error = np.zeros(len(cells)), np.zeros(len(cells)), np.ones(len(cells))
+    going_on = np.bincount(hole, sides)[hole] > 0
 
-    solution = np.zeros(len(holes))
-    residual = (values[known_sides] * is_known).sum(axis=1)
-    direction, error = residual.copy(), residual @ residual
-    while np.abs(residual).max() > _TOLERANCE:
-        imbalance = neighbours * direction - (direction[open_sides] * is_open).sum(axis=1)
-        step = error / (direction @ imbalance)
-        solution += step * direction
-        residual -= step * imbalance
-        error, previous_error = residual @ residual, error
-        direction = residual + error / previous_error * direction
+    def per_hole(values: np.ndarray) -> np.ndarray:
+        return np.bincount(hole, values)[hole]
 
-    patch = least_connected(len(holes), np.nonzero(is_open)[0], open_sides[is_open])
-    anchored = np.isin(patch, patch[is_known.any(axis=1)])
-    return holes[anchored], solution[anchored]
+    while going_on.any():
+        cells, hole, sides, residual, solution, direction, error = (
+            it[going_on] for it in (cells, hole, sides, residual, solution, direction, error)
+        )
+        around = find_cells(cells, cells[:, None] + np.array(_SIDES))
+        neighbours = sides + (around >= 0).sum(axis=1)
+        while (going_on := per_hole(np.abs(residual) > _TOLERANCE) > 0).all():
+            error, previous_error = per_hole(residual**2 / neighbours), error
+            direction = residual / neighbours + error / previous_error * direction
+            imbalance = neighbours * direction - np.append(direction, 0)[around].sum(axis=1)
+            step = error / per_hole(direction * imbalance)
+            solution, residual = solution + step * direction, residual - step * imbalance
+        yield pa.record_batch({"cell": cells[~going_on], "pm2_5": solution[~going_on]})

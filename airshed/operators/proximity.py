@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airshed.functions.geo import GRID_STEP, KM_PER_DEGREE, degree_reach, distance_km
 from airshed.operators.skew import first_per_group, join_summary
 from airshed.schemas import POINT
-from airshed.sources.scratch import materialize
+from airshed.sources.scratch import materialize, stored
 
 CELL = ("cell_row", "cell_col")
 
@@ -16,6 +16,14 @@ CELL = ("cell_row", "cell_col")
 DIAGONAL_KM = math.sqrt(2) * KM_PER_DEGREE
 # Halving a 25 km cell this often leaves less than a metre, the unit of reported distances.
 _FINEST_LEVEL = 15
+# A place is compared with this many stations of a cell before the cell is split four by four.
+_PROBES = 64
+# After this many splits a cell is too small for doubles to tell its points apart.
+_DEEPEST_SPLIT = 18
+
+_LEVEL_CELL = ["level", *CELL]
+_AS_NEIGHBOUR = {"uid": "neighbour_uid", "lat": "to_lat", "lon": "to_lon"}
+_ORDER = ("distance_m", "neighbour_uid")
 
 
 def with_cell(rows: DataFrame, size: Column) -> DataFrame:
@@ -23,6 +31,13 @@ def with_cell(rows: DataFrame, size: Column) -> DataFrame:
     return rows.withColumns({line: F.floor(F.col(axis) / size) for line, axis in zip(CELL, POINT)})
 
 
+def quartered(rows: DataFrame, *lines: str) -> DataFrame:
+    """Repeat each row for both halves of each of the cell rows and columns in ``lines``."""
+    for line in lines:
+        rows = rows.withColumn(line, F.explode(F.array(F.col(line) * 2, F.col(line) * 2 + 1)))
+    return rows
+
+
 def with_cells_in_reach(rows: DataFrame, size: Column, radius_km: Column) -> DataFrame:
     """Repeat each row for every map cell that can hold a point within ``radius_km`` of it."""
     for line, axis, reach in zip(CELL, POINT, degree_reach("lat", radius_km)):
@@ -56,7 +71,7 @@ def nearest_stations(positions: DataFrame, count: int = 3, within_m: int = 25_00
     size = within_m / 1000 / KM_PER_DEGREE / F.pow(F.lit(2.0), "level")
     levels = F.explode(F.sequence(F.lit(0), F.lit(_FINEST_LEVEL)))
     cells = with_cell(eligible.withColumn("level", levels), size)
-    key = ["level", *CELL]
+    key = _LEVEL_CELL
     too_fine = (
         first_per_group(cells, key, ["uid"], count + 1)
         .withColumn("stations", F.count("*").over(Window.partitionBy(key)))
@@ -71,19 +86,12 @@ def nearest_stations(positions: DataFrame, count: int = 3, within_m: int = 25_00
 
     # The extra metre takes in stations that tie with the last one after rounding.
     radius_km = F.least(size * DIAGONAL_KM, F.lit(within_m / 1000)) + 0.001
-    others = cells.withColumnsRenamed({"uid": "neighbour_uid", "lat": "to_lat", "lon": "to_lon"})
-    metres = F.floor(distance_km(*POINT, "to_lat", "to_lon") * 1000 + 0.5)
-    order = ("distance_m", "neighbour_uid")
-    candidates = (
-        with_cells_in_reach(places, size, radius_km)
-        .join(others, key)
-        .select(*POINT, "neighbour_uid", metres.alias("distance_m"))
-    )
+    pairs = with_cells_in_reach(places, size, radius_km)
     nearest = (
-        first_per_group(candidates, POINT, order, count + 1)
+        _search_cells(pairs, cells, size, count + 1, within_m)
         .where(F.col("distance_m") <= within_m)
         .groupBy(*POINT)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("nearest"))
+        .agg(F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("nearest"))
     )
     but_itself = F.filter("nearest", lambda other: other["neighbour_uid"] != F.col("uid"))
     return (
@@ -91,3 +99,43 @@ def nearest_stations(positions: DataFrame, count: int = 3, within_m: int = 25_00
         .select("uid", F.posexplode(F.slice(but_itself, 1, count)))
         .selectExpr("uid", "pos + 1 AS position", "col.neighbour_uid", "col.distance_m")
     )
+
+
+def _search_cells(
+    pairs: DataFrame, members: DataFrame, size: Column, wanted: int, within_m: int
+) -> DataFrame:
+    """Each place's ``wanted`` nearest among the ``members`` of the cells it is paired with.
+
+    Only a cell's least uids are compared. Its other stations can win only by being a whole metre
+    nearer, which around one mast they can't. Where they might, the cell is split.
+    """
+    probes, found = max(_PROBES, wanted + 1), None
+    rank = F.row_number().over(Window.partitionBy(_LEVEL_CELL).orderBy("uid"))
+    km = distance_km(*POINT, "to_lat", "to_lon")
+    # For a cell's last probe: how near the stations after it could be.
+    rest_m = F.when(F.col("rank") == probes, _metres(km - size * DIAGONAL_KM * (1 + 1e-9)))
+    for _ in range(_DEEPEST_SPLIT):
+        firsts = members.withColumn("rank", rank).where(F.col("rank") <= probes)
+        compared = pairs.join(firsts.withColumnsRenamed(_AS_NEIGHBOUR), _LEVEL_CELL).withColumns(
+            {"distance_m": _metres(km), "rest_m": rest_m}
+        )
+        compared = stored(compared.drop("to_lat", "to_lon", "rank"))
+        candidates = compared.select(*POINT, *_ORDER)
+        candidates = candidates if found is None else candidates.union(found).distinct()
+        found = stored(first_per_group(candidates, POINT, _ORDER, wanted))
+
+        to_beat = found.groupBy(*POINT).agg(F.max(F.struct(*_ORDER)).alias("to_beat"))
+        crowded = compared.where(F.col("rest_m") <= within_m).join(to_beat, list(POINT))
+        undecided = crowded.where(F.struct("rest_m", "neighbour_uid") < F.col("to_beat"))
+        undecided = undecided.select(*POINT, *_LEVEL_CELL)
+        if undecided.isEmpty():
+            return found
+        finer = {"level": F.col("level") + 2}
+        members = members.join(undecided.select(_LEVEL_CELL).distinct(), _LEVEL_CELL)
+        members = stored(with_cell(members.withColumns(finer), size))
+        pairs = quartered(undecided, *CELL, *CELL).withColumns(finer)
+    raise ValueError("Some stations are too close together to tell which of them is nearer.")
+
+
+def _metres(km: Column) -> Column:
+    return F.greatest(F.floor(km * 1000 + 0.5), F.lit(0))

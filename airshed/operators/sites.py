@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from airshed.functions.geo import distance_km
 from airshed.operators.components import component_labels, relabel
-from airshed.operators.proximity import CELL, DIAGONAL_KM, with_cell, with_cells_in_reach
+from airshed.operators.proximity import CELL, DIAGONAL_KM, quartered, with_cell, with_cells_in_reach
 from airshed.operators.skew import first_per_group, join_summary
 from airshed.schemas import POINT
-from airshed.sources.scratch import materialize
+from airshed.sources.scratch import materialize, stored
 
 _OTHER_CELL = ("other_row", "other_col")
 
@@ -61,15 +61,15 @@ def _cell_labels(places: DataFrame, size: float, link_km: float, direct: int) ->
     for splits in range(_DEEPEST_SPLIT + 1):
         ends = {"src": _cell_id(*CELL, splits), "dst": _cell_id(*_OTHER_CELL, splits)}
         compared = _compare_cells(pairs, places, size / 2**splits, link_km, direct)
-        verdicts = materialize(compared.withColumns(ends))
+        verdicts = stored(compared.withColumns(ends))
         found.append(verdicts.where("linked").select(*ends))
-        labels = materialize(component_labels(reduce(DataFrame.union, found)))
+        labels = component_labels(reduce(DataFrame.union, found))
         partial = verdicts.where("NOT linked AND NOT whole")
         undecided = relabel(relabel(partial, "src", labels), "dst", labels).where("src != dst")
         if undecided.isEmpty():
-            break
+            return labels
         pairs = _quarters_in_range(undecided, size / 2 ** (splits + 1), link_km)
-    return labels
+    raise ValueError(f"Some stations are too near {link_km} km apart to tell if they are linked.")
 
 
 def _compare_cells(
@@ -101,8 +101,7 @@ def _compare_cells(
 
 def _quarters_in_range(pairs: DataFrame, size: float, link_km: float) -> DataFrame:
     """The pairs of quarter cells, ``size`` degrees wide, whose nearest edges are within range."""
-    for line in (*CELL, *_OTHER_CELL):
-        pairs = pairs.withColumn(line, F.explode(F.array(F.col(line) * 2, F.col(line) * 2 + 1)))
+    pairs = quartered(pairs, *CELL, *_OTHER_CELL)
     north, east = (
         F.greatest(F.abs(F.col(ours) - F.col(theirs)) - 1, F.lit(0)) * size
         for ours, theirs in zip(CELL, _OTHER_CELL)

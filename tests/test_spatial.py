@@ -14,8 +14,8 @@ from airshed.operators.sites import station_sites
 from airshed.plans import spatial
 from airshed.plans.sql import with_shared_steps
 from airshed.schemas import STORM_FIX
-from airshed.sources.tables import read_table
 from airshed.session import configured
+from airshed.sources.tables import read_table
 from tests.support import (
     assert_same_rows,
     at,
@@ -151,8 +151,9 @@ def test_inpainting_solves_large_holes_and_leaves_islands(spark):
             known = draw.random() < known_share
             cells[at(hour), *point] = draw.choice([0.0, draw.uniform(0, 1000)]) if known else None
     cells[at(9), 0.0, 0.0] = 0.0
-    found = inpainting.inpaint_holes(as_readings(spark, cells))
-    assert_same_rows(values(found), expected_fill(cells))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = values(inpainting.inpaint_holes(as_readings(spark, cells)))
+    assert_same_rows(found, expected_fill(cells))
 
 
 def test_inpainting_of_the_sample(spark, sample_dir):
@@ -177,7 +178,9 @@ def as_positions(spark, stations):
     return table(spark, "uid STRING, lat DOUBLE, lon DOUBLE", rows)
 
 
-def test_nearest_stations_against_all_pairs(spark):
+@pytest.mark.parametrize("probes", [64, 20])
+def test_nearest_stations_against_all_pairs(spark, monkeypatch, probes):
+    monkeypatch.setattr(proximity, "_PROBES", probes)
     stations, expected = scattered_stations(), []
     for uid, place in stations.items():
         others = [(round(great_circle_km(place, to) * 1000), it) for it, to in stations.items()]
@@ -186,6 +189,20 @@ def test_nearest_stations_against_all_pairs(spark):
     assert values(proximity.nearest_stations(as_positions(spark, stations))) == sorted(expected)
 
 
+def test_stations_around_one_mast_are_not_compared_pair_by_pair(spark, monkeypatch):
+    draw, sizes, stored = random.Random(6), [], proximity.stored
+    stations = {f"{uid:04}": (draw.uniform(0, 3e-6), draw.uniform(0, 3e-6)) for uid in range(2000)}
+
+    def counted(rows):
+        sizes.append((rows := stored(rows)).count())
+        return rows
+
+    monkeypatch.setattr(proximity, "stored", counted)
+    found = proximity.nearest_stations(as_positions(spark, stations)).where("uid = '1234'")
+    assert values(found, "neighbour_uid", "distance_m") == [("0000", 0), ("0001", 0), ("0002", 0)]
+    assert sum(sizes) < 100 * len(stations)
+
+
 @pytest.mark.parametrize("direct_positions", [32, 1])
 def test_sites_against_all_pairs(spark, direct_positions):
     stations = scattered_stations()
