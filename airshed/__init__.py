@@ -1,3 +1,3 @@
 """Air-quality data engineering on Apache Spark: lake, warehouse, station streams and forecasts."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

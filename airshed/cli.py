@@ -20,7 +20,7 @@ from airshed.functions.geo import Grid, Point
 from airshed.plans.catalog import named_queries
 from airshed.session import build_session
 from airshed.sources.files import Folder
-from airshed.sources.topic import Offsets
+from airshed.sources.topic import Offsets, Start
 
 
 def _numbers(text: str) -> list[float]:
@@ -31,6 +31,10 @@ def _offsets(text: str) -> Offsets:
     return {int(partition): offset for partition, offset in json.loads(text).items()}
 
 
+def _start(text: str) -> Start:
+    return text if text in ("earliest", "latest") else _offsets(text)
+
+
 # How an option of each type is read, and how the help shows it.
 _OPTION_TYPES: dict[Any, tuple[Callable[[str], Any], str]] = {
     str: (str, "TEXT"),
@@ -79,6 +83,8 @@ def _add_subcommand(subcommands: Any, name: str, function: Callable) -> None:
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     kind = parameter.annotation
     option = {"required": parameter.default is parameter.empty, "default": parameter.default}
+    if kind in (Start, Start | None):
+        return option | {"type": _start, "metavar": 'earliest|latest|{"PARTITION":OFFSET}'}
     if get_origin(kind) is UnionType:
         kind = get_args(kind)[0]
     if get_origin(kind) is list:
@@ -91,6 +97,16 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     return option | {"type": read, "metavar": shown}
 
 
+def _await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until all streams have ended, or until one fails; then the others are stopped."""
+    try:
+        while running := [query for query in queries if not query.awaitTermination(1)]:
+            queries = running
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one subcommand to its end."""
     options = build_parser().parse_args(arguments)
@@ -107,6 +123,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
+    elif isinstance(result, list):
+        _await_all(result)
     elif result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:

@@ -1,39 +1,47 @@
 """The jobs of an installation as entry points that take locations. A scheduler calls these.
 
 Streaming commands run a micro-batch every ``interval``. If that is ``once``, they catch up and end.
+Options of a data source are given as NAME=VALUE. Where a command only reads a ``warehouse``, that
+is its folder, or a pattern with {table} for the tables behind the connector ``format``.
 """
 
 from datetime import UTC, date, datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed import schemas
 from airshed.functions.geo import HOME_GRID, Grid, Point
+from airshed.functions.keys import date_id_of
 from airshed.jobs import warehouse as warehouse_jobs
 from airshed.jobs.checks import run_checkpoint
-from airshed.jobs.extract import extract_history, load_id_from
-from airshed.jobs.load import compact_lake, load_records, merge_responses
+from airshed.jobs.extract import extract_history
+from airshed.jobs.load import compact_lake, load_staged, merge_responses
 from airshed.jobs.nightly import run_nightly
 from airshed.jobs.stations import backfill_station_log, publish_polls
+from airshed.jobs.sync import send_pending_days
 from airshed.models import forecast as forecaster
 from airshed.models.examples import training_examples
 from airshed.operators import history, live, quality, reports
 from airshed.operators.messages import LIVE_HOURS
+from airshed.operators.readings import at_point
 from airshed.operators.records import record_values
-from airshed.operators.star import table_sizes
+from airshed.operators.star import Star
+from airshed.sources.connector import outside_table
 from airshed.sources.files import Folder
 from airshed.sources.lake import Lake
-from airshed.sources.staging import Layout, Staging
+from airshed.sources.staging import Staging
 from airshed.sources.state import JobState
 from airshed.sources.tables import Table
-from airshed.sources.topic import open_topic
-from airshed.sources.warehouse import Warehouse, export_star, run_sql
-from airshed.streaming import alerts, grid, ingest, stations
+from airshed.sources.topic import Start, Topic, open_topic
+from airshed.sources.warehouse import OutsideWarehouse, Warehouse, export_star, run_sql
+from airshed.streaming import alerts, grid, health, ingest, stations
 from airshed.streaming.runner import DEFAULT_INTERVAL
 
 View = Literal["log", "latest", "sliding", "sessions", "alerts", "cells"]
+StreamTable = Literal[View, "set-aside", "excesses", "pairs"]
 
 _VIEWS = {
     "log": (ingest.start_consumer, ingest.station_table),
@@ -43,6 +51,11 @@ _VIEWS = {
     "alerts": (alerts.start_alerts, alerts.AlertTable),
     "cells": (grid.start_cell_index, grid.cell_table),
 }
+_TABLES = {view: open_table for view, (_, open_table) in _VIEWS.items()} | {
+    "set-aside": ingest.set_aside_table,
+    "excesses": stations.excess_table,
+    "pairs": grid.pair_table,
+}
 
 
 def _landed(folder: Folder, schema: str) -> DataFrame:
@@ -53,6 +66,19 @@ def _pairs(assignments: list[str] | None) -> dict[str, str]:
     return dict(assignment.split("=", 1) for assignment in assignments or [])
 
 
+def _star(spark: SparkSession, warehouse: str, format: str, options: list[str] | None) -> Star:
+    target = warehouse if "{table}" in warehouse else f"{warehouse}/{{table}}"
+    return OutsideWarehouse(spark, target, format, _pairs(options)).read()
+
+
+def _topic(spark: SparkSession, address: str, options: list[str] | None) -> Topic:
+    return open_topic(spark, address, options=_pairs(options))
+
+
+def _today() -> date:
+    return datetime.now(UTC).date()
+
+
 def plan_sweep(
     spark: SparkSession,
     responses: Folder,
@@ -72,28 +98,15 @@ def extract(spark: SparkSession, responses: Folder, staging: Folder, state: Fold
 
 
 def load(
-    spark: SparkSession,
-    staging: Folder,
-    lake: Folder,
-    state: Folder,
-    layout: Layout = "mixed",
-    load_id: int | None = None,
-    newest_only: bool = False,
+    spark: SparkSession, staging: Folder, lake: Folder, state: Folder, newest_only: bool = False
 ) -> None:
-    """Load a folder of JSON array or JSON Lines files into the lake."""
-    staged = Staging(staging)
-    if load_id is None:
-        load_id = load_id_from(staged.files(), "written_at")
-    records = staged.records(layout)
-    load_records(records, Lake(lake), JobState(state), load_id, staging.path, newest_only)
+    """Load a folder's new JSON array or JSON Lines files into the lake."""
+    load_staged(Staging(staging), Lake(lake), JobState(state), newest_only)
 
 
-def merge(
-    spark: SparkSession, responses: Folder, lake: Folder, state: Folder, load_id: int | None = None
-) -> None:
-    """Merge landed provider responses straight into the lake's days."""
-    landed = _landed(responses, schemas.HISTORY_RESPONSE)
-    merge_responses(landed, Lake(lake), JobState(state), load_id)
+def merge(spark: SparkSession, responses: Folder, lake: Folder, state: Folder) -> None:
+    """Merge newly landed provider responses straight into the lake's days."""
+    merge_responses(_landed(responses, schemas.HISTORY_RESPONSE), Lake(lake), JobState(state))
 
 
 def compact(spark: SparkSession, lake: Folder, days: list[date] | None = None) -> DataFrame:
@@ -113,12 +126,14 @@ def build(
     lake: Folder,
     warehouse: Folder,
     format: str = "parquet",
+    options: list[str] | None = None,
     state: Folder | None = None,
     start: date | None = None,
 ) -> None:
     """Build the warehouse: all days, or those from ``start`` or the stored cursor on."""
     jobs_state = JobState(state) if state else None
-    warehouse_jobs.build_pending_days(Lake(lake), Warehouse(warehouse, format), jobs_state, start)
+    target = Warehouse(warehouse, format, _pairs(options))
+    warehouse_jobs.build_pending_days(Lake(lake), target, jobs_state, start, today=_today())
 
 
 def refresh(
@@ -128,21 +143,19 @@ def refresh(
     state: Folder,
     built_at: datetime,
     format: str = "parquet",
+    options: list[str] | None = None,
 ) -> DataFrame:
     """Repair the days behind the cursor that loads since ``built_at`` completed or revised."""
     jobs_state, readings = JobState(state), Lake(lake)
     readings.recover()
     cut = warehouse_jobs.last_load_before(jobs_state.lineage.read(), built_at)
-    return warehouse_jobs.refresh_late_loads(
-        readings.read(), Warehouse(warehouse, format), cut, jobs_state.date_cursor.get()
-    )
+    target, cursor = Warehouse(warehouse, format, _pairs(options)), jobs_state.date_cursor.get()
+    return warehouse_jobs.refresh_late_loads(readings.read(), target, cut, cursor)
 
 
-def nightly(
-    spark: SparkSession, responses: Folder, home: Folder, load_id: int | None = None
-) -> DataFrame:
-    """Take provider responses through staging, lake and warehouse, resuming a stopped run."""
-    return run_nightly(_landed(responses, schemas.HISTORY_RESPONSE), home, load_id)
+def nightly(spark: SparkSession, responses: Folder, home: Folder) -> DataFrame:
+    """Take new provider responses through staging, lake and warehouse, resuming a stopped run."""
+    return run_nightly(_landed(responses, schemas.HISTORY_RESPONSE), home, _today())
 
 
 def export(
@@ -153,76 +166,114 @@ def export(
     target_format: str = "parquet",
     options: list[str] | None = None,
 ) -> DataFrame:
-    """Copy the four tables to a pattern with {table}, given connector ``options`` as NAME=VALUE."""
-    star = Warehouse(warehouse, format).read()
-    export_star(star, target, target_format, _pairs(options))
-    return table_sizes(star)
+    """Replace the four tables at a pattern with {table}, and count what arrived there."""
+    return export_star(Warehouse(warehouse, format).read(), target, target_format, _pairs(options))
+
+
+def sync(
+    spark: SparkSession,
+    lake: Folder,
+    target: str,
+    state: Folder,
+    format: str = "parquet",
+    options: list[str] | None = None,
+) -> DataFrame:
+    """Append the lake's new days to a pattern with {table}; TABLE:NAME=VALUE is for one table."""
+    outside = OutsideWarehouse(spark, target, format, _pairs(options))
+    sent = send_pending_days(Lake(lake), outside, JobState(state), today=_today())
+    return spark.createDataFrame(list(sent), "table_name STRING, rows_sent BIGINT")
 
 
 def sql(
     spark: SparkSession,
-    warehouse: Folder,
+    warehouse: str,
     text: str,
     parameters: list[str] | None = None,
     format: str = "parquet",
+    options: list[str] | None = None,
 ) -> DataFrame:
     """Run SQL over the warehouse tables, with ``parameters`` bound as NAME=VALUE."""
-    return run_sql(Warehouse(warehouse, format).read(), text, _pairs(parameters))
+    return run_sql(_star(spark, warehouse, format, options), text, _pairs(parameters))
 
 
 def daily_page(
     spark: SparkSession,
-    warehouse: Folder,
+    warehouse: str,
     day: date,
     point: Point | None = None,
+    statistics: bool = False,
     format: str = "parquet",
+    options: list[str] | None = None,
 ) -> DataFrame:
-    """Report one day's readings by hour."""
-    return reports.hourly_profile(Warehouse(warehouse, format).read(), day, point)
+    """Report one day's readings by hour, or the ``statistics`` of their index."""
+    star = _star(spark, warehouse, format, options)
+    if not statistics:
+        return reports.hourly_profile(star, day, point)
+    facts = star.fact_air_quality.where(F.col("date_id") == date_id_of(day))
+    return reports.daily_summary(at_point(facts, point))
 
 
 def monthly_page(
     spark: SparkSession,
-    warehouse: Folder,
+    warehouse: str,
     year: int,
     month: int,
     point: Point | None = None,
     format: str = "parquet",
+    options: list[str] | None = None,
 ) -> DataFrame:
     """Report one month's daily means."""
-    return reports.monthly_report(Warehouse(warehouse, format).daily_avg.read(), year, month, point)
+    daily = _star(spark, warehouse, format, options).daily_avg
+    return reports.monthly_report(daily, year, month, point)
 
 
 def yearly_page(
     spark: SparkSession,
-    warehouse: Folder,
+    warehouse: str,
     year: int,
     point: Point | None = None,
     format: str = "parquet",
+    options: list[str] | None = None,
 ) -> DataFrame:
     """Report one year's monthly means."""
-    return reports.yearly_report(Warehouse(warehouse, format).daily_avg.read(), year, point)
+    return reports.yearly_report(_star(spark, warehouse, format, options).daily_avg, year, point)
 
 
 def live_page(
-    spark: SparkSession, table: Folder, now: datetime | None = None, hours: float = LIVE_HOURS
+    spark: SparkSession,
+    table: str,
+    now: datetime | None = None,
+    hours: float = LIVE_HOURS,
+    frame: int | None = None,
+    format: str | None = None,
+    options: list[str] | None = None,
 ) -> DataFrame:
-    """Report the station table's distinct readings of the last hours."""
+    """Report the distinct readings of the last hours, or one ``frame`` of their heat map, from 1.
+
+    ``table`` is one that ``consume`` keeps or, given its ``format``, one that ``forward`` feeds.
+    """
     now = now or datetime.now(UTC)
-    log = ingest.station_table(table).read(live.trailing_days(now, hours))
-    return live.recent_readings(log, now, hours)
+    if format:
+        schema = ingest.OUTSIDE_STATION_READING
+        log = outside_table(spark, table, schema, format, _pairs(options)).read()
+    else:
+        log = ingest.station_table(Folder(spark, table)).read(live.trailing_days(now, hours))
+    if frame is None:
+        return live.recent_readings(log, now, hours)
+    return live.heatmap_frame(log, now, frame, hours)
 
 
 def train(
     spark: SparkSession,
-    warehouse: Folder,
+    warehouse: str,
     model: Folder,
     point: Point,
     month: int,
     format: str = "parquet",
+    options: list[str] | None = None,
 ) -> DataFrame:
     """Train one point's forecaster on a calendar month of all years, and save it."""
-    facts = Warehouse(warehouse, format).fact.read()
+    facts = _star(spark, warehouse, format, options).fact_air_quality
     training = forecaster.train_forecaster(training_examples(facts, month, point))
     if training.model is None:
         raise ValueError(f"The warehouse has no examples at {point} in month {month}.")
@@ -238,14 +289,19 @@ def forecast(spark: SparkSession, model: Folder, day: date) -> DataFrame:
     return forecaster.forecast_day(spark, saved, day)
 
 
-def publish(spark: SparkSession, polls: Folder, topic: str) -> None:
+def publish(
+    spark: SparkSession, polls: Folder, topic: str, topic_options: list[str] | None = None
+) -> None:
     """Send landed station polls to the topic: kafka://host:port/name, or a folder."""
-    publish_polls(_landed(polls, schemas.STATION_POLL), open_topic(spark, topic))
+    publish_polls(_landed(polls, schemas.STATION_POLL), _topic(spark, topic, topic_options))
 
 
-def backfill(spark: SparkSession, topic: str, table: Folder) -> DataFrame:
+def backfill(
+    spark: SparkSession, topic: str, table: Folder, topic_options: list[str] | None = None
+) -> DataFrame:
     """Add the topic's readings that the station table lacks."""
-    return backfill_station_log(open_topic(spark, topic).read(), ingest.station_table(table))
+    messages = _topic(spark, topic, topic_options).read()
+    return backfill_station_log(messages, ingest.station_table(table))
 
 
 def produce(
@@ -253,11 +309,26 @@ def produce(
     feeds: list[str],
     topic: str,
     checkpoint: Folder,
+    health_table: Folder | None = None,
+    topic_options: list[str] | None = None,
     interval: str = DEFAULT_INTERVAL,
-) -> StreamingQuery:
-    """Stream the polls that land in the feeds' folders into the topic."""
+) -> list[StreamingQuery]:
+    """Stream the polls that land in the feeds' folders into the topic, and keep the feeds' health.
+
+    The ``health_table`` defaults to the folder health in the checkpoint.
+    """
     polls = [Table(Folder(spark, feed), schemas.STATION_POLL).stream() for feed in feeds]
-    return ingest.start_producer(polls, open_topic(spark, topic), checkpoint, interval)
+    table = health.FeedHealth(health_table or checkpoint / "health")
+    return [
+        ingest.start_producer(polls, _topic(spark, topic, topic_options), checkpoint, interval),
+        health.start_feed_health(polls, table, checkpoint / "monitor", interval),
+    ]
+
+
+def feed_health(spark: SparkSession, health_table: Folder, failures: bool = False) -> DataFrame:
+    """Report each feed's hourly health, or the ``failures``: the polls that gave no message."""
+    table = health.FeedHealth(health_table)
+    return table.failures.read() if failures else table.read()
 
 
 def consume(
@@ -266,17 +337,47 @@ def consume(
     table: Folder,
     checkpoint: Folder,
     view: View = "log",
+    start: Start | None = None,
+    topic_options: list[str] | None = None,
     interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
-    """Stream the topic into the station table, or keep another ``view`` of it up to date."""
-    start, open_table = _VIEWS[view]
-    return start(open_topic(spark, topic).stream(), open_table(table), checkpoint, interval)
+    """Stream the topic into the station table, or keep another ``view`` of it up to date.
 
+    Without a ``start``, a new checkpoint reads a folder from its beginning and Kafka from its end.
+    """
+    messages = _topic(spark, topic, topic_options).stream_from(start, checkpoint)
+    start_view, open_table = _VIEWS[view]
+    return start_view(messages, open_table(table), checkpoint, interval)
 
-def read_view(spark: SparkSession, table: Folder, view: View = "log") -> DataFrame:
-    """Read the current rows of a table that ``consume`` keeps; of sessions, the closed ones."""
-    _, open_table = _VIEWS[view]
-    return open_table(table).read()
+
+def forward(
+    spark: SparkSession,
+    topic: str,
+    table: str,
+    checkpoint: Folder,
+    start: Start = "latest",
+    topic_format: str = "parquet",
+    topic_options: list[str] | None = None,
+    format: str = "parquet",
+    options: list[str] | None = None,
+    interval: str = DEFAULT_INTERVAL,
+) -> StreamingQuery:
+    """Stream the topic into an outside station table, which is only read and appended to."""
+    source = open_topic(spark, topic, topic_format, _pairs(topic_options))
+    target = outside_table(spark, table, ingest.OUTSIDE_STATION_READING, format, _pairs(options))
+    messages = source.stream_from(start, checkpoint)
+    return ingest.start_outside_consumer(messages, target, checkpoint, interval)
+
+
+def read_view(
+    spark: SparkSession, table: Folder, view: StreamTable = "log", checkpoint: Folder | None = None
+) -> DataFrame:
+    """Read the current rows of a table that a stream keeps. Sessions need its ``checkpoint``."""
+    if view != "sessions":
+        return _TABLES[view](table).read()
+    if checkpoint is None:
+        raise ValueError("Open sessions are in the stream's state, so name its checkpoint.")
+    return stations.all_sessions(stations.session_table(table), checkpoint)
 
 
 def split(
@@ -286,12 +387,13 @@ def split(
     set_aside: Folder,
     checkpoint: Folder,
     keep: Literal["usable", "distinct"] = "usable",
+    topic_options: list[str] | None = None,
     interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Stream the usable or the distinct timely readings into a table; set the rest aside."""
     start = ingest.start_dead_letter_split if keep == "usable" else ingest.start_deduplication
     tables = ingest.station_table(table), ingest.set_aside_table(set_aside)
-    return start(open_topic(spark, topic).stream(), *tables, checkpoint, interval)
+    return start(_topic(spark, topic, topic_options).stream(), *tables, checkpoint, interval)
 
 
 def flag_excesses(
@@ -300,10 +402,11 @@ def flag_excesses(
     log: Folder,
     table: Folder,
     checkpoint: Folder,
+    topic_options: list[str] | None = None,
     interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Stream the messages above their station's usual index in the station table ``log``."""
-    messages, past = open_topic(spark, topic).stream(), ingest.station_table(log).read()
+    messages, past = _topic(spark, topic, topic_options).stream(), ingest.station_table(log).read()
     excesses = stations.excess_table(table)
     return stations.start_baseline_excesses(messages, past, excesses, checkpoint, interval)
 
@@ -314,10 +417,11 @@ def pair_with_grid(
     lake: Folder,
     table: Folder,
     checkpoint: Folder,
+    topic_options: list[str] | None = None,
     interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Stream pairs of a station message and a grid reading of its cell and hour."""
-    streams = open_topic(spark, topic).stream(), Lake(lake).stream()
+    streams = _topic(spark, topic, topic_options).stream(), Lake(lake).stream()
     return grid.start_grid_pairing(*streams, grid.pair_table(table), checkpoint, interval)
 
 
@@ -327,10 +431,12 @@ def follow_lake(
     warehouse: Folder,
     checkpoint: Folder,
     format: str = "parquet",
+    options: list[str] | None = None,
     interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Keep the warehouse's daily means current as files land in the lake."""
-    return grid.start_daily_means(Lake(lake), Warehouse(warehouse, format), checkpoint, interval)
+    target = Warehouse(warehouse, format, _pairs(options))
+    return grid.start_daily_means(Lake(lake), target, checkpoint, interval)
 
 
 COMMANDS = (
@@ -344,6 +450,7 @@ COMMANDS = (
     refresh,
     nightly,
     export,
+    sync,
     sql,
     daily_page,
     monthly_page,
@@ -354,7 +461,9 @@ COMMANDS = (
     publish,
     backfill,
     produce,
+    feed_health,
     consume,
+    forward,
     read_view,
     split,
     flag_excesses,

@@ -74,6 +74,11 @@ def test_grid_chain(spark, home, airshed):
     airshed(f"export --warehouse @star {as_csv}")
     assert spark.read.csv((home / "csv/fact_air_quality").path, header=True).count() == 2
 
+    sent = airshed("sync --lake @lake --state @state --target @o/{table} --format orc --output @n")
+    assert values(sent, "rows_sent") == [1, 1, 1, 2]
+    page = "daily-page --warehouse @o/{table} --format orc --day 2025-06-07 --statistics"
+    assert values(airshed(f"{page} --output @figures"), "min_aqi", "max_aqi") == [(25, 50)]
+
 
 def test_forecast_from_a_nightly_run(spark, home, airshed):
     fetched = response(1, [entry(hour, 6.0) for hour in range(24)])
@@ -92,6 +97,10 @@ def test_station_chain(spark, home, airshed):
     airshed("consume --topic @topic --table @log --checkpoint @consumer --interval once")
     recent = airshed("live-page --table @log --now 2025-06-07T06:00 --output @recent")
     assert values(recent, "station_id", "aqi") == [("1", "57")]
+    heat = airshed("live-page --table @log --now 2025-06-07T06:00 --frame 1 --output @heat")
+    assert values(heat, "lat", "weight") == [(21.0, 57)]
+    health = airshed("feed-health --health-table @producer/health --output @health")
+    assert values(health, "messages", "status") == [(2, "delivering")]
 
     airshed("publish --polls @polls --topic @archive")
     assert airshed("backfill --topic @archive --table @log --output @added").isEmpty()
@@ -109,13 +118,34 @@ def test_streams_beside_the_station_table(spark, home, airshed):
         "flag-excesses --topic @t --log @log --table @excesses",
         "pair-with-grid --topic @t --lake @lake --table @pairs",
         "follow-lake --lake @lake --warehouse @star",
+        "consume --topic @t --table @sessions --view sessions",
     ]
     for number, command in enumerate(commands):
         airshed(f"{command} --checkpoint @checkpoint{number} --interval once")
 
     assert values(airshed("read-view --table @latest --view latest --output @now"), "uid") == ["1"]
-    sizes = {"distinct": 2, "excesses": 2, "pairs": 3, "star/daily_avg": 1}
-    assert {name: spark.read.parquet((home / name).path).count() for name in sizes} == sizes
+    sizes = {
+        "@distinct": 2,
+        "@excesses --view excesses": 2,
+        "@pairs --view pairs": 3,
+        "@sessions --view sessions --checkpoint @checkpoint5": 2,
+    }
+    for number, (view, size) in enumerate(sizes.items()):
+        assert airshed(f"read-view --table {view} --output @view{number}").count() == size
+    assert spark.read.parquet((home / "star/daily_avg").path).count() == 1
+
+
+@pytest.mark.parametrize(
+    ("start", "uids"), [("latest", "3"), ("earliest", "123"), ('{"0":1}', "23")]
+)
+def test_forwarding_starts_where_it_first_attached(spark, home, airshed, start, uids):
+    forward = "forward --topic @t --table @log --format json --checkpoint @state --interval once"
+    messages(spark, [message(1), message(2)]).write.parquet((home / "t").path)
+    airshed(f"{forward} --start {start}")
+    messages(spark, [message(3)], first_offset=2).write.parquet((home / "t").path, "append")
+    airshed(forward)
+    page = airshed("live-page --table @log --format json --now 2025-06-07T06:00 --output @page")
+    assert values(page, "station_id") == list(uids)
 
 
 def test_named_query_takes_its_parameters(airshed, sample_dir, capsys):
