@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet under the shared
-checkpoint folder and read again as the next stage's ``docs``.
+checkpoint folder and read again as the next stage's ``docs``. Every stage reads texts of any length
+whole, treats a null id like any other, and gives no rows for no rows. All but the last keep the
+columns of their input, whatever their names and nulls.
 """
 
 import argparse
@@ -16,27 +18,42 @@ from airshed.sources.scratch import stored
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that aren't prose, and the documents that the rules reject."""
+    """Remove the lines that aren't prose, and the documents that the rules reject.
+
+    Null and empty texts are rejected. Repeated rows are judged alike, and so stay repeated.
+    """
     return quality.clean_documents(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that are equal but for white space."""
+    """Keep one of the documents that are equal but for white space, or of repeated rows.
+
+    The longest stays, then the least id, with null ids last. Null and blank texts are all equal.
+    """
     return exact_dedup.deduplicate(docs).kept()
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of close SimHash fingerprints."""
+    """Keep one document of each group of close SimHash fingerprints, or of repeated rows.
+
+    The least id stays, with null ids last. Null and blank texts have the fingerprint zero.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials and other random strings by a mask."""
+    """Replace credentials and other random strings by a mask.
+
+    All rows stay, repeated ones too. Texts without secrets, null and empty ones too, are unchanged.
+    """
     return secret_scan.mask_secrets(docs, vocabulary_file(queries.BYTE_RANKS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its ids, placed in a sequence of at most 2048 tokens."""
+    """Every piece of every document with its ids, placed in a sequence of at most 2048 tokens.
+
+    A null or empty text is the end id alone. Repeated rows are each packed. Other columns go.
+    """
     pieces = packing.cut_pieces(docs, vocabulary_file(queries.BYTE_TOKENIZER), end_id=0)
     return packing.pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
