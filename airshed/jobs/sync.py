@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from airshed.functions.keys import date_id_of
 from airshed.jobs.warehouse import advance_date_cursor
+from airshed.operators.readings import during
 from airshed.operators.star import (
     build_dim_date,
     build_dim_location,
     daily_means,
     facts_by_day,
-    survey_days,
+    scan_days,
 )
 from airshed.schemas import POINT
 from airshed.session import cached
@@ -33,12 +34,12 @@ def send_pending_days(
 
     Every append must arrive whole or not at all. The target is then its own record of progress:
     a restart skips the days and points that a table already has, so no row is sent twice. The
-    cursor moves after the last table. Rows that reach the lake for a day already sent stay behind,
-    as appends can't revise its means.
+    cursor moves after the last table. Appends can't revise a day's means, so rows that reach the
+    lake for a day already sent stay behind, and days from ``today`` on wait until they are over.
     """
     lake.recover()
     cursor = state.sync_cursor(target.target)
-    point_days, rows_per_day = survey_days(lake.since(cursor.get()))
+    point_days, rows_per_day = scan_days(during(lake.read(), cursor.get(), end=today))
 
     def lacking(name: str) -> list[int]:
         stored = on_days(target.table(name).read(), list(rows_per_day)).select("date_id")
@@ -63,4 +64,4 @@ def send_pending_days(
     # The means come from the facts that were sent, in case the lake has grown since.
     facts = on_days(target.table("fact_air_quality").read(), lacking("daily_avg"))
     yield send("daily_avg", laid_out(with_run_number(daily_means(facts), run_number)))
-    advance_date_cursor(list(rows_per_day), cursor, today)
+    advance_date_cursor(list(rows_per_day), cursor)

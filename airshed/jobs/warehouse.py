@@ -19,7 +19,7 @@ from airshed.operators.star import (
     build_dim_location,
     daily_means,
     facts_by_day,
-    survey_days,
+    scan_days,
 )
 from airshed.schemas import POINT
 from airshed.session import concurrently
@@ -61,7 +61,7 @@ def build_days(
     All days go through one plan. The daily means are taken from the written facts, which is
     cheaper than resolving the lake's versions a second time.
     """
-    point_days, rows_per_day = survey_days(readings)
+    point_days, rows_per_day = scan_days(readings)
     if not (days := list(rows_per_day)):
         return days
     concurrently(

@@ -78,6 +78,8 @@ def fit_forest(
         numTrees=trees,
         maxDepth=max_depth,
         featureSubsetStrategy="all",
+        # Rows remember their nodes, so the growing trees aren't sent to the tasks at every level.
+        cacheNodeIds=True,
         seed=SEED,
     )
     clamped = f"least(greatest(prediction, {training.lowest!r}D), {training.highest!r}D)"

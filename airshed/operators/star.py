@@ -62,7 +62,7 @@ def build_fact(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return facts.select(*ids, *FACT_POLLUTANTS, "aqi", "aqi_level", "fact_id", *READING_KEY)
 
 
-def survey_days(readings: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+def scan_days(readings: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     """From one scan of three columns: a reading per point and day, and each day's number of rows.
 
     The former is all that the two dimensions need.

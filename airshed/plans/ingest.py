@@ -14,7 +14,7 @@ from airshed.operators.records import array_records, rejects, typed_records
 from airshed.plans.defaults import CURSOR_DAY
 from airshed.schemas import POINT, READING_COLUMNS
 from airshed.sources.lake import Lake
-from airshed.sources.scratch import scratch_folder
+from airshed.sources.scratch import materialize, scratch_folder, temporary_folder
 from airshed.sources.staging import Staging
 from airshed.sources.state import JobState
 from airshed.sources.tables import read_table
@@ -86,9 +86,10 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_lake_days(spark: SparkSession, data_dir: str, cursor: date = CURSOR_DAY) -> DataFrame:
     """The lake's day folders that the warehouse still has to process, newest first."""
-    lake = Lake(scratch_folder(spark, "pending") / "lake")
-    lake.append(read_table(spark, data_dir, "lake_readings"))
-    return audits.pending_days(lake.since(cursor))
+    with temporary_folder(spark, "lake") as folder:
+        lake = Lake(folder)
+        lake.append(read_table(spark, data_dir, "lake_readings"))
+        return materialize(audits.pending_days(lake.since(cursor)))
 
 
 def provider_to_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from airshed.session import concurrently
 from airshed.sources.connector import outside_table
 from airshed.sources.files import Folder
 from airshed.sources.lake import Lake
-from airshed.sources.scratch import scratch_folder
+from airshed.sources.scratch import scratch_folder, temporary_folder
 from airshed.sources.tables import Table, read_table
 from airshed.sources.topic import FolderTopic, between_offsets
 from airshed.sources.warehouse import Warehouse
@@ -207,11 +207,12 @@ def stream_station_grid_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_avg_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily means after every load has landed, late and revised readings included."""
-    home = scratch_folder(spark, "daily-means")
-    lake, warehouse = Lake(home / "lake"), Warehouse(home / "warehouse")
-    replay(
-        _reading_parts(spark, data_dir),
-        lake.append,
-        lambda: grid.start_daily_means(lake, warehouse, home / "checkpoint", ONCE),
-    )
+    warehouse = Warehouse(scratch_folder(spark, "daily-means"))
+    with temporary_folder(spark, "landing") as home:
+        lake = Lake(home / "lake")
+        replay(
+            _reading_parts(spark, data_dir),
+            lake.append,
+            lambda: grid.start_daily_means(lake, warehouse, home / "checkpoint", ONCE),
+        )
     return warehouse.daily_avg.read().drop("location_id", "run_number")

@@ -15,7 +15,7 @@ from airshed.operators.star import build_dim_date, build_star
 from airshed.plans.defaults import CURSOR_DAY
 from airshed.schemas import DAILY_MEANS, POINT, READING_KEY
 from airshed.sources.lake import Lake
-from airshed.sources.scratch import materialize, scratch_folder
+from airshed.sources.scratch import materialize, scratch_folder, temporary_folder
 from airshed.sources.state import JobState
 from airshed.sources.tables import read_table
 from airshed.sources.warehouse import OutsideWarehouse, Warehouse, run_sql
@@ -80,12 +80,12 @@ def star_schema_incremental_job(
     """The daily means after two cursor-driven runs, between which the later days reach the lake."""
     readings = read_table(spark, data_dir, "lake_readings")
     home = scratch_folder(spark, "incremental")
-    lake, state = Lake(home / "lake"), JobState(home / "state")
-    warehouse = Warehouse(home / "warehouse")
+    warehouse, state = Warehouse(home / "warehouse"), JobState(home / "state")
     arrivals = during(readings, end=second_run_from), during(readings, start=second_run_from)
-    for run_number, arrived in enumerate(arrivals, start=1):
-        lake.append(arrived)
-        jobs.build_pending_days(lake, warehouse, state, run_number=run_number)
+    with temporary_folder(spark, "lake") as folder:
+        for run_number, arrived in enumerate(arrivals, start=1):
+            Lake(folder).append(arrived)
+            jobs.build_pending_days(Lake(folder), warehouse, state, run_number=run_number)
     cursor = F.date_from_unix_date(F.lit(state.date_cursor.get()).cast("int")).alias("next_cursor")
     return warehouse.daily_avg.read().select("date_id", *POINT, *DAILY_MEANS, "run_number", cursor)
 
@@ -100,19 +100,18 @@ def warehouse_connector_sync_job(
     """
     readings = read_table(spark, data_dir, "lake_readings")
     home = scratch_folder(spark, "sync")
-    lake, state = Lake(home / "lake"), JobState(home / "state")
+    state = JobState(home / "state")
     target = OutsideWarehouse(spark, (home / "target" / "{table}").path)
     indexes = {"fact_air_quality": "aqi", "daily_avg": "daily_avg_aqi"}
 
-    def run(run_number: int, *stops_after: str) -> list[DataFrame]:
+    def run(lake: Lake, run_number: int, *stops_after: str) -> DataFrame:
         sent = Counter()
         for stop in (*stops_after, None):
             for name, rows in send_pending_days(lake, target, state, run_number):
                 sent[name] += rows
                 if name == stop:
                     break
-        # Reading lists the files now, and appends leave them alone, so these stay as of this run.
-        return [
+        accounts = [
             rows.selectExpr(
                 f"{run_number} AS run_number",
                 f"'{name}' AS table_name",
@@ -122,11 +121,14 @@ def warehouse_connector_sync_job(
             )
             for name, rows in target.read()._asdict().items()
         ]
-
-    lake.append(during(readings, end=second_run_from))
-    accounts = run(1)
-    lake.append(during(readings, start=second_run_from))
-    return reduce(DataFrame.union, [*accounts, *run(2, "fact_air_quality"), *run(3)])
+        return materialize(reduce(DataFrame.union, accounts))
+
+    with temporary_folder(spark, "lake") as folder:
+        lake = Lake(folder)
+        lake.append(during(readings, end=second_run_from))
+        first = run(lake, 1)
+        lake.append(during(readings, start=second_run_from))
+        return first.union(run(lake, 2, "fact_air_quality")).union(run(lake, 3))
 
 
 def late_load_refresh(

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the shared folder that the cluster names in its settings."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,16 @@ def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
     return WorkFolder(shared_folder(spark), f"{label}-{uuid4().hex}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[WorkFolder]:
+    """A :func:`scratch_folder` that is removed after the block."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives lost executors."""
     shared_folder(rows.sparkSession)

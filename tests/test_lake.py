@@ -143,6 +143,21 @@ def stage(folder, name, *records):
     return Staging(folder)
 
 
+def test_thousands_of_files_load_without_collecting_their_names(home, lake, state, monkeypatch):
+    folder, frame, collected = (home / "many").create(), type(home.spark.range(0)), []
+    for hour in range(2000):
+        content = [record(hour % 48)] if hour % 2 else record(hour % 48)
+        Path(folder.path, f"{hour}.json").write_text(json.dumps(content))
+
+    def collect(rows, original=frame.collect):
+        collected.extend(found := original(rows))
+        return found
+
+    monkeypatch.setattr(frame, "collect", collect)
+    load_staged(Staging(folder), lake, state)
+    assert (lake.read().count(), len(collected) < 10) == (2000, True)
+
+
 def test_folders_with_equal_file_times_are_separate_loads(home, lake, state):
     for hour, name in enumerate("ab"):
         load_staged(stage(home / name, "file.json", record(hour)), lake, state)

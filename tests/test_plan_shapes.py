@@ -65,7 +65,7 @@ def test_hourly_view_opens_no_file_until_it_runs_and_aggregates_by_hash(home, tm
 def test_facts_are_shuffled_once_and_a_large_day_is_split(spark, sample_dir, plan_of, monkeypatch):
     monkeypatch.setattr(star, "FILE_ROWS", 100)
     day = during(read_table(spark, sample_dir, "lake_readings"), date(2025, 6, 7), date(2025, 6, 8))
-    facts = star.facts_by_day(day, star.survey_days(day)[1])
+    facts = star.facts_by_day(day, star.scan_days(day)[1])
     assert len(re.findall(r"\(\d+\) Exchange", plan_of(facts))) == 1
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert facts.selectExpr("spark_partition_id()").distinct().count() > 2

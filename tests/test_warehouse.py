@@ -194,6 +194,15 @@ def test_sync_stopped_after_any_append_sends_every_row_once(spark, home):
     assert_equals_full_build(target, lake.read())
 
 
+def test_sync_holds_back_a_day_that_is_not_over(spark, home):
+    lake, state = Lake(home / "lake"), JobState(home / "state")
+    target = OutsideWarehouse(spark, (home / "{table}").path)
+    for arrived, today in (([reading(0), reading(24)], 8), ([reading(25)], 9)):
+        lake.append(lake_rows(spark, arrived))
+        list(send_pending_days(lake, target, state, today=date(2025, 6, today)))
+    assert_equals_full_build(target, lake.read())
+
+
 def test_sync_through_a_data_source_that_is_named_by_its_class(spark, home):
     source = "org.apache.spark.sql.execution.datasources.parquet.ParquetFileFormat"
     lake, target = Lake(home / "lake"), OutsideWarehouse(spark, (home / "{table}").path, source)
