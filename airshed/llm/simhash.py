@@ -84,8 +84,9 @@ def _simhash(text: bytes, shingle_words: int) -> int:
 
 def _identity() -> Column:
     """Tells documents apart even if their ids are null or equal, and orders them by preference."""
-    unnamed, text_hash = F.isnull("doc_id").alias("unnamed"), F.xxhash64(whole_text())
-    return F.struct(unnamed, document_id(), text_hash.alias("text_hash")).alias("identity")
+    identity = F.struct(F.isnull("doc_id"), document_id(), F.xxhash64(whole_text()))
+    # With the very type that it has when stored, joining on it needs no cast and no new shuffle.
+    return identity.cast("struct<unnamed: boolean, doc_id: long, hash: long>").alias("identity")
 
 
 def _hashed(docs: DataFrame, shingle_words: int) -> DataFrame:
