@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from airshed.llm.batches import by_bytes, offsets_of, ranges, split_bytes
 from airshed.llm.bins import best_fit, improve
@@ -59,7 +58,7 @@ def pack_pieces(
 
     The pieces are dealt into random pools, so that each has the whole corpus's mix of lengths and
     no id or source can crowd one. A pool is packed by best fit and then improved by exchanges
-    between its underfull sequences (see :mod:`airshed.llm.bins`).
+    between its underfull sequences (see :mod:`airshed.llm.bins`). Only the lengths take part.
 
     Every row is placed once, repeated ones too, with all its columns; any named like the two new
     ones are replaced. An empty table gives no rows. A ``length`` that is null or not from 1 to
@@ -71,8 +70,8 @@ def pack_pieces(
 
     def pack(pool: pa.Table) -> pa.Table:
         # Rows arrive in any order, and a retried task must pack them in the same way.
-        order = np.argsort(pool["number"].to_numpy())
-        sizes = pool["length"].take(order).to_pylist()
+        pool = pool.sort_by("number")
+        sizes = pool["length"].to_pylist()
         if not all(size and 0 < size <= capacity for size in sizes):
             raise ValueError(f"Every length must be from 1 to {capacity}.")
         sequence, offset = np.empty((2, len(sizes)), np.int64)
@@ -80,15 +79,15 @@ def pack_pieces(
         for number, items in enumerate(bins, pool["pool"][0].as_py() << 32):
             filled = 0
             for item in items:
-                sequence[order[item]], offset[order[item]] = number, filled
+                sequence[item], offset[item] = number, filled
                 filled += sizes[item]
-        return pa.table({"row": pool["row"], "sequence_id": sequence, "offset": offset})
+        return pa.table({"number": pool["number"], "sequence_id": sequence, "offset": offset})
 
-    dealt = rows.select("*", "row.length", F.pmod(F.xxhash64("number"), pools).alias("pool"))
-    schema = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
+    dealt = rows.select("number", "row.length", F.pmod(F.xxhash64("number"), pools).alias("pool"))
+    schema = "number BIGINT, sequence_id BIGINT, offset BIGINT"
     # A stated number of partitions keeps Spark from merging these small but slow ones.
-    packed = dealt.repartition(2 * pools, "pool").groupBy("pool").applyInArrow(pack, schema)
-    return packed.select("row.*", "sequence_id", "offset")
+    places = dealt.repartition(pools, "pool").groupBy("pool").applyInArrow(pack, schema)
+    return rows.join(places, "number").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
