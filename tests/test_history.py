@@ -68,6 +68,13 @@ def test_request_plan_on_a_grid_of_tenths(spark):
     assert set(values(plan, "window_start")) == {START + 30 * HOUR}
 
 
+def test_text_after_a_value_fails_a_response(spark):
+    # The body is deliberately broken, made up for the test.
+    body = response(entries=[entry()])["body"] + ',"cod":200'
+    triaged = history.triage_responses(responses(spark, [response(body=body)]))
+    assert values(triaged, "outcome") == ["failed"]
+
+
 def test_undelivered_windows_against_counting_hours(spark):
     draw, rows, requested, delivered = random.Random(3), [], set(), set()
     for number in range(120):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import epoch_hour, hour_start
-from airshed.operators import components, inpainting, lattice, proximity, storms, surfaces
+from airshed.operators import components, inpainting, lattice, proximity, sites, storms, surfaces
 from airshed.operators.sites import station_sites
 from airshed.plans import spatial
 from airshed.plans.sql import with_shared_steps
@@ -219,6 +219,14 @@ def test_sites_against_all_pairs(spark, direct_positions):
     assert values(found) == sorted((uid, min(site), len(site)) for site in sites for uid in site)
 
 
+def test_searches_that_run_out_of_splits_say_so(spark, monkeypatch):
+    roads = {f"{lat}/{step}": (lat, step / 20_000) for lat in (10.0, 10.0091) for step in range(9)}
+    for module, search in ((sites, station_sites), (proximity, proximity.nearest_stations)):
+        monkeypatch.setattr(module, "_DEEPEST_SPLIT", 0)
+        with pytest.raises(ValueError, match="to tell"):
+            search(as_positions(spark, roads), 1, 1)
+
+
 def test_interpolation_reaches_further_east_in_the_north(spark):
     stations = {(70.01, -20.1): 10, (70.0, -20.0): 100}
     rows = [logged(str(it), 0.5, str(it), lat=lat, lon=lon) for (lat, lon), it in stations.items()]

@@ -102,6 +102,13 @@ def test_replay_shows_bytes_as_sent(spark):
     ]
 
 
+def test_text_after_a_value_makes_a_message_unreadable(spark):
+    # Deliberately broken messages, made up for the test.
+    texts = b'{"uid":1,"aqi":"5"},"x":2', b'{"uid":2},"complete":true}<html>'
+    decoded = decode_messages(messages(spark, map(raw_message, texts)))
+    assert values(decoded, "readable", "uid", "aqi") == [(False, None, None)] * 2
+
+
 def test_replay_between_offsets(spark, home):
     folder = topic.FolderTopic(home / "topic")
     folder.publish(messages(spark, [message() | {"msg_partition": n % 3} for n in range(9)]))
