@@ -125,7 +125,8 @@ class ExactDedup:
         content = _located(reader.parquet(*((self._content / name).path for name, in deliveries)))
         fetched = _rows_at(content, wanted, work / "wanted")
         variant = without_blanks(whole_text("row.text")).alias("variant")
-        fetched = stored(fetched.select("locator", variant), work / "fetched")
+        # Copies compress so well that their files' size must not decide on a broadcast.
+        fetched = stored(fetched.select("locator", variant), work / "fetched").hint("merge")
         compared = hits.join(fetched, "locator").join(fetched.toDF("first", "expected"), "first")
         return compared.where("variant != expected").select("locator", "variant")
 
@@ -168,9 +169,9 @@ def _rows_at(content: DataFrame, locators: DataFrame, folder: Folder | None = No
     them and leave the texts where they are.
     """
     index = F.col("locator.index")
-    block = F.col("locator").withField("index", F.shiftright(index, 6)).alias("block")
-    masks = locators.groupBy(block).agg(
+    block = F.col("locator").withField("index", F.shiftright(index, 6))
+    masks = locators.groupBy(block.alias("block")).agg(
         F.expr("bit_or(shiftleft(1L, int(locator.index % 64))) AS mask")
     )
-    marked = content.select("*", block).join(stored(masks, folder), "block")
-    return marked.where(F.getbit("mask", (index % 64).cast("int")) == 1)
+    is_marked = (block == F.col("block")) & (F.getbit("mask", (index % 64).cast("int")) == 1)
+    return content.join(stored(masks, folder), is_marked, "left_semi")

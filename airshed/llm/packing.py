@@ -87,7 +87,8 @@ def pack_pieces(
     schema = "number BIGINT, sequence_id BIGINT, offset BIGINT"
     # A stated number of partitions keeps Spark from merging these small but slow ones.
     places = dealt.repartition(pools, "pool").groupBy("pool").applyInArrow(pack, schema)
-    return rows.join(places, "number").select("row.*", "sequence_id", "offset")
+    # In a left join only the places can be broadcast, however well the pieces compress.
+    return rows.join(places, "number", "left").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
