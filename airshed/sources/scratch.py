@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from airshed.sources.files import Folder, WorkFolder
 
 SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -28,8 +31,8 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
-    """A new, empty folder on shared storage."""
-    return WorkFolder(shared_folder(spark), f"{label}-{uuid4().hex}")
+    """A new, empty folder on shared storage, inside the current :func:`scratch_scope` if any."""
+    return WorkFolder(_scope.get() or shared_folder(spark), f"{label}-{uuid4().hex}")
 
 
 @contextmanager
@@ -42,6 +45,20 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[WorkFolder]:
         folder.remove()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, after the block, the scratch folders and stored tables that this thread made in it.
+
+    What has to outlast the block must be written to a folder that was made before it.
+    """
+    with temporary_folder(spark, "scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives lost executors."""
     shared_folder(rows.sparkSession)
