@@ -1,5 +1,6 @@
 """Byte-level BPE as relational queries, which an embedded DuckDB runs inside each task."""
 
+import sys
 from collections.abc import Iterator
 from itertools import chain
 
@@ -8,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,11 +111,35 @@ FROM ids JOIN vocabulary USING (token) GROUP BY part ORDER BY part
 """
 
 
+class Splitter:
+    """Finds the matches of a pattern as tiktoken does.
+
+    The ``regex`` module may know a later Unicode version, and so see letters where tiktoken sees
+    unassigned code points. While matching, those are swapped for one that is never assigned.
+    """
+
+    def __init__(self, pattern: str) -> None:
+        self._pattern = regex.compile(pattern)
+        codes = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes()
+        assigned = regex.sub(r"[\p{Cn}\p{Co}]+", "", codes.decode("utf-32-le", "ignore"))
+        ranks = {bytes([byte]): byte for byte in range(256)}
+        sieve = tiktoken.Encoding("", pat_str=r"\p{Cn}", mergeable_ranks=ranks, special_tokens={})
+        self._too_new = frozenset(sieve.decode(sieve.encode_ordinary(assigned)))
+        self._stand_ins = dict.fromkeys(map(ord, self._too_new), "\uffff")
+
+    def words(self, text: str) -> list[str]:
+        """The matches in ``text``, from left to right."""
+        if self._too_new.isdisjoint(text):
+            return self._pattern.findall(text)
+        matches = self._pattern.finditer(text.translate(self._stand_ins))
+        return [text[match.start() : match.end()] for match in matches]
+
+
 class Codec:
     """One worker's in-memory database with the vocabulary and its merge table."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        self._ranks, self._pattern = ranks, regex.compile(pattern)
+        self._ranks, self._splitter = ranks, Splitter(pattern)
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._joinable = np.zeros((256, 256), bool)
         for pair in {pair for token in ranks for pair in zip(token, token[1:])}:
@@ -142,7 +168,7 @@ class Codec:
         return join_bytes(parts, np.searchsorted(cuts, offsets))
 
     def _encode_each(self, passages: list[str]) -> pa.Array:
-        matches = list(map(self._pattern.findall, passages))
+        matches = list(map(self._splitter.words, passages))
         words = pa.array(chain.from_iterable(matches), pa.large_binary()).dictionary_encode()
         ids = self._encode_words(words.dictionary).take(words.indices)
         return join_bytes(ids, offsets_of(np.fromiter(map(len, matches), np.int64)))

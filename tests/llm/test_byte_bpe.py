@@ -2,6 +2,7 @@
 
 import random
 from hashlib import sha256
+from itertools import batched
 
 import pyarrow as pa
 import pytest
@@ -81,3 +82,11 @@ def test_sample(spark, sample_dir, ranks):
         for ids in [ranks.ids(text)]
     ]
     assert_same_rows(values(queries.byte_bpe_round_trip(spark, sample_dir)), expected)
+
+
+def test_letters_of_every_unicode_version_split_as_in_tiktoken(codec, ranks):
+    # A contraction is one token after a letter or a digit, and falls apart after other signs.
+    codes = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 97)]
+    texts = ["".join(f"{chr(code)}'s" for code in some) for some in batched(codes, 50)]
+    found = codec.encode(pa.array(texts)).to_pylist()
+    assert [text for text, ids in zip(texts, found) if as_ids(ids) != ranks.ids(text)] == []
