@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airshed.llm.batches import by_bytes
-from airshed.llm.frames import whole_text
+from airshed.llm.frames import in_ranges, whole_text
 from airshed.sources.scratch import stored
 
 FORMATTED = (
@@ -81,7 +81,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     role, text = whole_text("role").alias("role"), whole_text().alias("text")
     turns = stored(turns.select(conv_id, "position", "step", role, text))
     order = "conv_id", F.asc_nulls_last("position"), "step", "role", "text"
-    ordered = turns.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = in_ranges(turns, *order).sortWithinPartitions(*order)
     head = F.concat(F.lit(template.opening), template.escape(role), F.lit(template.separator))
     rendered = ordered.select(
         "conv_id",

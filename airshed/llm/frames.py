@@ -26,6 +26,15 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def in_ranges(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """``rows`` dealt out in consecutive ranges of ``order``, however many of them tie.
+
+    Tied rows are told apart by the partition they come from, so a range can end among them.
+    """
+    marked = rows.withColumn("origin", F.spark_partition_id())
+    return marked.repartitionByRange(*order, "origin").drop("origin")
+
+
 def with_new_text(rows: DataFrame) -> DataFrame:
     """The documents in ``row`` with their text replaced by ``new_text`` wherever that is filled.
 

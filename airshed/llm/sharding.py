@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.columns import ColumnOrName
 from airshed.llm.batches import offsets_of
-from airshed.llm.frames import whole_row, whole_text
+from airshed.llm.frames import in_ranges, whole_row, whole_text
 from airshed.sources.files import Folder
 from airshed.sources.scratch import stored
 
@@ -28,7 +28,7 @@ def prefix_sums(rows: DataFrame, order: Sequence[ColumnOrName]) -> tuple[DataFra
     The rows are stored in ranges of ``order``, so that the ranges can't change between passes.
     Only one total per range is collected; each range then adds up its own rows.
     """
-    ranged = stored(rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
+    ranged = stored(in_ranges(rows, *order).withColumn("part", F.spark_partition_id()))
     totals = ranged.groupBy("part").agg(F.sum("size"), F.count("*")).collect()
     parts, sizes, counts = np.array(sorted(totals), np.int64).reshape(-1, 3).T
     starts = pa.table(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.batches import by_bytes, offsets_of, split_bytes
-from airshed.llm.frames import texts
+from airshed.llm.frames import in_ranges, texts
 from airshed.llm.sharding import prefix_sums
 from airshed.llm.vocabularies import shared_encoder
 from airshed.llm.wavelet import BitPlane, WaveletMatrix
@@ -94,7 +94,7 @@ class TokenStore:
 
         order = F.asc_nulls_last("doc_id"), "text_hash"
         hashed = texts(docs).withColumn("text_hash", F.xxhash64("text"))
-        ordered = hashed.repartitionByRange(*order).sortWithinPartitions(*order)
+        ordered = in_ranges(hashed, *order).sortWithinPartitions(*order)
         writer = ordered.mapInArrow(write_shards, SHARD).write.option("maxRecordsPerFile", 1)
         writer.option("parquet.enable.dictionary", False).parquet(
             (self.folder / "shards").path, compression="zstd"
