@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from airshed.llm import exact_dedup, packing, quality, queries, secret_scan, simhash
 from airshed.llm.vocabularies import vocabulary_file
 from airshed.session import build_session
-from airshed.sources.scratch import stored
+from airshed.sources.scratch import scratch_folder, scratch_scope, stored
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,10 +68,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in ``sf_dir``, giving the packed pieces."""
-    docs = queries.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    """Apply all stages to the ``documents`` table in ``sf_dir``, giving the packed pieces.
+
+    Once a stage is stored, its working tables and the result of the stage before it are removed.
+    """
+    docs, previous = queries.read_documents(spark, sf_dir), None
+    for name, stage in STAGES:
+        output = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            docs = stored(stage(spark, docs, sf_dir), output / "rows")
+        if previous:
+            previous.remove()
+        previous = output
     return docs
 
 
