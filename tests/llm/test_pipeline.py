@@ -1,7 +1,7 @@
 """The whole pipeline, stage by stage."""
 
 import corpus_pipeline
-from airshed.sources.scratch import stored
+from airshed.sources.scratch import shared_folder, stored
 from tests.llm.corpus import as_bytes, checksum, documents, prose
 from tests.llm.test_packing import fills_of, pieces_of
 from tests.support import assert_same_rows, values
@@ -36,3 +36,13 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, byte_vocabulary):
 def test_no_documents(spark, home):
     documents(spark, []).write.parquet((home / "documents.parquet").path)
     assert values(corpus_pipeline.run(spark, home.path)) == []
+
+
+def test_a_run_leaves_only_its_result(spark, home):
+    source = home / "documents.parquet"
+    documents(spark, [(1, prose(40)), (2, prose(40)), (3, prose(50, 3))]).write.parquet(source.path)
+    before = set(shared_folder(spark).names())
+    packed = corpus_pipeline.run(spark, home.path)
+    (left,) = set(shared_folder(spark).names()) - before
+    assert left.startswith("best_fit_packing")
+    assert (values(packed, "doc_id"), spark.read.parquet(source.path).count()) == ([1, 3], 3)
