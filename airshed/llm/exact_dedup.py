@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from airshed.llm.frames import document_id, whole_row, whole_text
 from airshed.session import configured
 from airshed.sources.files import Folder
-from airshed.sources.scratch import scratch_folder, stored
-from airshed.sources.tables import Table
+from airshed.sources.scratch import scratch_folder, scratch_scope, stored
+from airshed.sources.tables import Table, no_rows
 from airshed.streaming.runner import DEFAULT_INTERVAL, ONCE, start_writer
 
 # State lives on disk, and all stores of an executor share one bounded cache.
@@ -51,6 +51,7 @@ class ExactDedup:
     each digest the stream keeps, for good, the id and the locator of the first document that had
     it. A later document with that digest is a hit: both texts are fetched and compared in full.
     If they differ, the hit is filed under its whole content, so no digest can merge two texts.
+    Equal bytes collapse in the tasks that fetch them, so a common text is shuffled once per task.
 
     Of equal texts, the one with the most code points stays, then the least id, with null ids
     last. Null, empty and blank texts are all equal. Exactly one of repeated rows stays. Texts of
@@ -107,28 +108,38 @@ class ExactDedup:
 
         Every join reads stored tables, so that Spark can split the copies of a common text.
         """
-        work = scratch_folder(self.home.spark, "dedup-batch")
-        both = stored(both, work / "both")
-        firsts = both.where("first IS NOT NULL").select("digest", "first_id", "first")
-        arrivals = both.where("first IS NULL").drop("first_id", "first")
-        matched = stored(arrivals.join(firsts, "digest"), work / "matched")
-        collisions = self._collisions(matched.where("locator != first"), work)
-        filed = matched.join(stored(collisions, work / "collisions"), "locator", "left")
-        self._ledger.replace_partitions(filed.withColumn("batch", F.lit(batch)))
-        work.remove()
-
-    def _collisions(self, hits: DataFrame, work: Folder) -> DataFrame:
+        with scratch_scope(self.home.spark):
+            both = stored(both)
+            firsts = both.where("first IS NOT NULL").select("digest", "first_id", "first")
+            arrivals = both.where("first IS NULL").drop("first_id", "first")
+            matched = stored(arrivals.join(firsts, "digest"))
+            collisions = self._collisions(matched.where("locator != first"))
+            filed = matched.join(collisions, "locator", "left")
+            self._ledger.replace_partitions(filed.withColumn("batch", F.lit(batch)))
+
+    def _collisions(self, hits: DataFrame) -> DataFrame:
         """The hits whose bytes differ from their first document's, with those as ``variant``."""
+        contents = self._fetch(hits).select("digest", "variant").distinct()
+        disputed = stored(contents.groupBy("digest").count().where("count > 1"))
+        if disputed.isEmpty():
+            return no_rows(self.home.spark, f"locator {_LOCATOR}, variant STRING")
+
+        suspects = hits.join(disputed, "digest", "left_semi")
+        # Copies compress so well that their files' size must not decide on a broadcast.
+        fetched = stored(self._fetch(suspects).drop("digest")).hint("merge")
+        expected = fetched.toDF("first", "expected")
+        compared = suspects.join(fetched, "locator").join(expected, "first")
+        differing = compared.where("variant != expected").select("locator", "variant")
+        return stored(differing).hint("merge")
+
+    def _fetch(self, hits: DataFrame) -> DataFrame:
+        """The ``locator``, ``digest`` and compared bytes of hits and of their first documents."""
         wanted = hits.select(F.explode(F.array("locator", "first")).alias("locator"))
         deliveries = wanted.select("locator.delivery").distinct().collect()
-        reader = self.home.spark.read.schema("row STRUCT<text: STRING>")
+        reader = self.home.spark.read.schema("digest BINARY, row STRUCT<text: STRING>")
         content = _located(reader.parquet(*((self._content / name).path for name, in deliveries)))
-        fetched = _rows_at(content, wanted, work / "wanted")
         variant = without_blanks(whole_text("row.text")).alias("variant")
-        # Copies compress so well that their files' size must not decide on a broadcast.
-        fetched = stored(fetched.select("locator", variant), work / "fetched").hint("merge")
-        compared = hits.join(fetched, "locator").join(fetched.toDF("first", "expected"), "first")
-        return compared.where("variant != expected").select("locator", "variant")
+        return _rows_at(content, wanted).select("locator", "digest", variant)
 
     def _decisions(self) -> DataFrame:
         members = self._ledger.read().withColumn("group", F.struct("first", "variant"))
@@ -162,7 +173,7 @@ def _located(content: DataFrame) -> DataFrame:
     return content.select("*", locator.alias("locator"))
 
 
-def _rows_at(content: DataFrame, locators: DataFrame, folder: Folder | None = None) -> DataFrame:
+def _rows_at(content: DataFrame, locators: DataFrame) -> DataFrame:
     """The rows of ``content`` at ``locators``.
 
     The locators are packed into a bit per row, which is mostly small enough for Spark to broadcast
@@ -174,4 +185,4 @@ def _rows_at(content: DataFrame, locators: DataFrame, folder: Folder | None = No
         F.expr("bit_or(shiftleft(1L, int(locator.index % 64))) AS mask")
     )
     is_marked = (block == F.col("block")) & (F.getbit("mask", (index % 64).cast("int")) == 1)
-    return content.join(stored(masks, folder), is_marked, "left_semi")
+    return content.join(stored(masks), is_marked, "left_semi")
