@@ -16,7 +16,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, batch_bytes: int = BATCH_
 
     An Arrow function splits long texts at word gaps, where no token can span the cut, encodes
     the parts in batches of about ``batch_bytes`` and returns only their lengths. No special token
-    is added, and those spelled out in a text count as one each.
+    is added. Those spelled out in a text count as one each by a JSON tokenizer, and as plain text
+    by a SentencePiece ``.model``, as in their libraries.
 
     Every input row gives one row, also with a null or repeated id. A null or empty text has no
     bytes and no tokens, and a text of any length is counted whole. Other columns are ignored.

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from airshed.llm.batches import BATCH_BYTES, PerWorker, split_bytes
+from airshed.llm.sentence_pieces import PieceEncoder
 from airshed.llm.words import ID_TYPE, WordEncoder
 
 # How byte-level BPE vocabularies in the style of GPT-2 split a text before merging.
@@ -37,10 +38,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def shared_encoder(
     spark: SparkSession, tokenizer_file: str, batch_bytes: int = BATCH_BYTES
-) -> PerWorker[WordEncoder]:
-    """An encoder for tasks, by a JSON file of the tokenizers library."""
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    return PerWorker(spark, json_encoder, definition, batch_bytes)
+) -> PerWorker[WordEncoder | PieceEncoder]:
+    """An encoder for tasks, by a SentencePiece ``.model`` or the tokenizers library's JSON file."""
+    file = Path(tokenizer_file)
+    if file.suffix == ".model":
+        return PerWorker(spark, PieceEncoder, file.read_bytes(), batch_bytes)
+    return PerWorker(spark, json_encoder, file.read_text(encoding="utf-8"), batch_bytes)
 
 
 def json_encoder(definition: str, batch_bytes: int = BATCH_BYTES) -> WordEncoder:

@@ -2,6 +2,7 @@
 
 import pytest
 import tiktoken
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from airshed.llm.queries import BYTE_RANKS, BYTE_TOKENIZER, WORD_TOKENIZER
@@ -16,6 +17,8 @@ class Vocabulary:
         if name.endswith(".json"):
             tokenizer = Tokenizer.from_file(self.file)
             self._encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        elif name.endswith(".model"):
+            self._encode = SentencePieceProcessor(model_file=self.file).encode
         else:
             ranks = read_ranks(self.file)
             self._encode = tiktoken.Encoding(
