@@ -10,6 +10,7 @@ from airshed.functions.geo import KM_PER_DEGREE, distance_km
 from airshed.operators.proximity import CELL, with_cell, with_cells_in_reach
 from airshed.operators.readings import hourly_pm25
 from airshed.operators.sequences import number_rows
+from airshed.operators.skew import spread
 from airshed.schemas import POINT
 
 # A day's maps run from 00:00 to this UTC hour; later fixes go with no map.
@@ -53,9 +54,11 @@ def storm_exposure(tracks: DataFrame, readings: DataFrame, radius_km: float = 50
         .withColumnsRenamed({"lat": "storm_lat", "lon": "storm_lon"})
     )
     same_hour = F.col("epoch_hour") == hour
+    key = ["epoch_hour", *CELL]
     return (
-        with_cell(hourly_pm25(readings), size)
-        .join(probes, ["epoch_hour", *CELL])
+        spread(with_cell(hourly_pm25(readings), size), *key, like=readings)
+        # Spark takes the probes for as small as the fixes, and would broadcast some twenty per fix.
+        .join(probes.hint("merge"), key)
         .where(distance_km("storm_lat", "storm_lon", *POINT) <= radius_km)
         .groupBy("storm_id", "storm_hour", *POINT)
         .agg(
