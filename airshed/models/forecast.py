@@ -1,4 +1,4 @@
-"""The random-forest forecast of the index from weekday and hour, on Spark MLlib."""
+"""The random-forest forecast of the index from weekday and hour, as a Spark ML pipeline."""
 
 import logging
 import math
@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import day_of_week, epoch_day
-from airshed.models.examples import SEED, WEEK_FEATURES, draw, with_holdout
+from airshed.models.binned_forest import fit_binned_forest
+from airshed.models.examples import SEED, TREES, WEEK_FEATURES, draw, with_holdout
 from airshed.schemas import POINT
 from airshed.session import concurrently
 from airshed.sources.files import Folder
@@ -25,7 +26,6 @@ from airshed.sources.tables import no_rows
 
 logger = logging.getLogger(__name__)
 
-TREES = 100
 # The deepest trees that MLlib grows; 168 weekday-hours never need more.
 UNLIMITED_DEPTH = 30
 
@@ -162,6 +162,7 @@ def select_depth(
 
     Folds are whole days, as hours of one day resemble each other and would flatter a deep forest.
     The report has one row per depth and fold, beside the error of predicting the training mean.
+    A fold's trees are grown once, as the shallower forests are the tops of the deepest.
     """
     spark, features = examples.sparkSession, (*WEEK_FEATURES, *POINT)
     folded = materialize(examples.withColumn("fold", F.pmod(epoch_day("dt"), F.lit(folds))))
@@ -171,11 +172,12 @@ def select_depth(
     all_rows, all_sum = sum(size[1] for size in sizes), sum(size[2] for size in sizes)
 
     def try_depths(fold: int, test_rows: int, test_sum: float) -> list[dict]:
-        training = forest_input(folded.where(F.col("fold") != fold), features)
+        training = folded.where(F.col("fold") != fold)
+        deepest = fit_binned_forest(training, features, trees, max(depths))
         train_rows = all_rows - test_rows
 
         def trial(depth: int) -> dict:
-            model = fit_forest(training, trees, depth)
+            model = deepest.cut_to(depth)
             errors = model.transform(folded.where(F.col("fold") == fold)).agg(
                 _mean_squared_error(F.lit((all_sum - test_sum) / train_rows)).alias("baseline_mse"),
                 _mean_squared_error(F.col("predicted_aqi")).alias("mse"),
@@ -189,5 +191,5 @@ def select_depth(
     trials = [trial for by_depth in zip(*by_fold) for trial in by_depth]
     best = min(sorted(depths), key=lambda d: fmean(t["mse"] for t in trials if t["max_depth"] == d))
     report = pa.Table.from_pylist([t | {"chosen": t["max_depth"] == best} for t in trials])
-    model = fit_forest(forest_input(folded, features), trees, best)
+    model = PipelineModel([fit_binned_forest(folded, features, trees, best)])
     return Training(model, spark.createDataFrame(report, _TRIAL))

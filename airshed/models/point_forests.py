@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import day_of_week
-from airshed.models.examples import SEED, draw
-from airshed.models.forecast import TREES
+from airshed.models.examples import SEED, TREES, draw
 from airshed.schemas import POINT
 
 _WEEK = (7, 24)

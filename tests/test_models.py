@@ -4,11 +4,14 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import epoch_seconds
-from airshed.models import day_ahead, forecast, levels, point_forests, profiles
+from airshed.models import binned_forest, day_ahead, forecast, levels, point_forests, profiles
 from airshed.models.examples import WEEK_FEATURES, training_examples, with_holdout
+from airshed.models.examples import draw as example_draw
 from airshed.operators.star import build_fact
 from airshed.plans import forecasts
 from airshed.plans.defaults import CURSOR_DAY, FORECAST_POINT
@@ -156,6 +159,51 @@ def test_fold_is_kept_out_of_its_own_training(spark):
     assert values(trials, "max_depth", "mse", "chosen") == expected
 
 
+def varied_examples(spark):
+    draw = np.random.default_rng(3)
+    rows = [
+        reading(step / 4, draw.uniform(0, 4) + step % 96 / 20 + lat, lat=float(lat))
+        for step in range(4 * 24 * 6)
+        for lat in range(3)
+    ]
+    return june_examples(spark, rows)
+
+
+def test_binned_tree_is_mllibs_tree_on_the_same_bootstrap(spark):
+    examples, features = varied_examples(spark), [*WEEK_FEATURES, "lat", "lon"]
+    forest = binned_forest.fit_binned_forest(examples, features, trees=1, max_depth=5)
+    drawn = frame(examples.withColumn("draw", example_draw("bootstrap")))
+    drawn["weight"] = point_forests.poisson_weights(drawn.draw.to_numpy(), trees=1)[:, 0]
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    vectors = assembler.transform(spark.createDataFrame(drawn))
+    for depth in (2, 5):
+        tree = DecisionTreeRegressor(labelCol="aqi", weightCol="weight", maxDepth=depth)
+        both = forest.cut_to(depth).transform(tree.fit(vectors).transform(vectors))
+        both = frame(both.select("prediction", "predicted_aqi"))
+        assert list(both.predicted_aqi) == pytest.approx(list(both.prediction))
+
+
+def test_many_values_share_bins_of_equal_counts(spark):
+    rows = spark.range(320).selectExpr("id AS many", "least(id, 2) AS few", "1 AS constant")
+    edges = binned_forest.bin_edges(rows, rows.columns)
+    assert edges == {"many": list(np.arange(9.5, 310, 10)), "few": [0.5, 1.5], "constant": []}
+
+
+def test_selection_grows_each_fold_once_and_saves_a_forest_of_all(spark, home, monkeypatch):
+    examples, fits = varied_examples(spark), []
+
+    def noted(rows, features, trees, max_depth):
+        fits.append((rows.count(), trees))
+        return binned_forest.fit_binned_forest(rows, features, trees, max_depth)
+
+    monkeypatch.setattr(forecast, "fit_binned_forest", noted)
+    model = forecast.select_depth(examples, depths=(1, 3), folds=2).model
+    assert fits == [(864, 100), (864, 100), (1728, 100)]
+    forecast.save_forecaster(model, home)
+    loaded = forecast.load_forecaster(home)
+    assert values(loaded.transform(examples)) == values(model.transform(examples))
+
+
 def test_day_ahead_beats_the_day_before_and_never_looks_ahead(spark, sample_dir, home):
     readings = read_table(spark, sample_dir, "lake_readings")
     tested = frame(forecasts.next_day_lag_forecast(spark, sample_dir, scores=home / "scores"))
