@@ -20,6 +20,7 @@ from airshed.functions.geo import GRID_STEP
 from airshed.operators.components import component_labels, least_connected, relabel
 from airshed.operators.readings import hourly_pm25
 from airshed.operators.series import lower_median
+from airshed.operators.skew import spread
 from airshed.schemas import POINT
 from airshed.sources.scratch import materialize
 
@@ -177,11 +178,13 @@ def spatial_outliers(
     own = value_at.pop(0)
     pm2_5, median = F.col("pm2_5"), F.col("neighbour_median")
     direction = F.when(pm2_5 > median * factor, "high").when(pm2_5 < median / factor, "low")
-    return (
+    values = (
         hourly_pm25(on_grid(readings))
         .select(cell_at("epoch_hour").alias("cell"), "pm2_5")
         .withColumn("strip", F.explode(strips))
-        .repartition("strip")
+    )
+    return (
+        spread(values, "strip", like=readings)
         .sortWithinPartitions(cell)
         .withColumn("offset", F.explode(F.lit(around)))
         .where(strip(receiver) == F.col("strip"))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from airshed.operators import skew
+from airshed.operators.lattice import spatial_outliers
 from airshed.operators.storms import storm_exposure
 from airshed.schemas import POLLUTANTS, STORM_FIX
 from airshed.sources.tables import read_table
@@ -67,3 +68,13 @@ def test_cells_around_storms_are_not_broadcast(spark, lake, home, capsys):
     exposure.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert values(exposure) == [("A", 9, 9, 10.0, 10.0)]
+
+
+@pytest.fixture
+def dealt(spark):
+    """The ``steps`` of dealing the lake out by its size and only then aggregating it."""
+    return [max(TASKS, spark.sparkContext.defaultParallelism), *AGGREGATE]
+
+
+def test_hours_and_strips_of_the_map_are_dealt_out_by_size(lake, steps, dealt):
+    assert steps(spatial_outliers(lake)) == dealt * 2
