@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from airshed.functions.clock import day_of_week, utc_date, utc_hour
 from airshed.functions.keys import date_id, fact_id, location_id
 from airshed.operators.readings import indexed_readings
+from airshed.operators.skew import spread
 from airshed.schemas import DAILY_MEANS, FACT_POLLUTANTS, POINT, READING_KEY
 from airshed.sources.scratch import materialize
 
@@ -56,10 +57,19 @@ def build_fact(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
     The ids are functions of the reading, so no dimension is joined and no id can be missing. The
     natural key ``dt``, ``lat``, ``lon`` stays beside them to keep colliding ids apart.
+
+    Without ``within``, readings are dealt out by date and point, which serves daily means as well.
     """
-    ids = {"date_id": date_id(utc_date("dt")), "hour": utc_hour("dt"), "location_id": location_id()}
-    facts = indexed_readings(readings, within).withColumns(ids).withColumn("fact_id", fact_id())
-    return facts.select(*ids, *FACT_POLLUTANTS, "aqi", "aqi_level", "fact_id", *READING_KEY)
+    dated = readings.withColumn("date_id", date_id(utc_date("dt")))
+    if not within:
+        dated = spread(dated, "date_id", *POINT, like=readings)
+    ids = {"hour": utc_hour("dt"), "location_id": location_id()}
+    return (
+        indexed_readings(dated, [*within, "date_id"])
+        .withColumns(ids)
+        .withColumn("fact_id", fact_id())
+        .select("date_id", *ids, *FACT_POLLUTANTS, "aqi", "aqi_level", "fact_id", *READING_KEY)
+    )
 
 
 def scan_days(readings: DataFrame) -> tuple[DataFrame, dict[int, int]]:

@@ -6,6 +6,7 @@ import pytest
 
 from airshed.operators import skew
 from airshed.operators.lattice import spatial_outliers
+from airshed.operators.star import build_star
 from airshed.operators.storms import storm_exposure
 from airshed.schemas import POLLUTANTS, STORM_FIX
 from airshed.sources.tables import read_table
@@ -78,3 +79,10 @@ def dealt(spark):
 
 def test_hours_and_strips_of_the_map_are_dealt_out_by_size(lake, steps, dealt):
     assert steps(spatial_outliers(lake)) == dealt * 2
+
+
+def test_facts_and_their_daily_means_take_one_shuffle(lake, steps, dealt):
+    star = build_star(lake)
+    assert steps(star.fact_air_quality) == dealt
+    assert steps(star.daily_avg) == dealt + AGGREGATE
+    assert values(star.daily_avg, "readings", "daily_avg_pm2_5") == [(24, 10.0)] * 18
