@@ -1,14 +1,17 @@
 """A larger lake gets more tasks and not larger ones, and is shuffled no more than it must be."""
 
 import re
+from datetime import date
 
 import pytest
 
+from airshed.models import levels
 from airshed.operators import skew
 from airshed.operators.lattice import spatial_outliers
 from airshed.operators.star import build_star
 from airshed.operators.storms import storm_exposure
 from airshed.schemas import POLLUTANTS, STORM_FIX
+from airshed.sources.scratch import materialize
 from airshed.sources.tables import read_table
 from tests.support import at, lake_rows, reading, table, values
 
@@ -86,3 +89,27 @@ def test_facts_and_their_daily_means_take_one_shuffle(lake, steps, dealt):
     assert steps(star.fact_air_quality) == dealt
     assert steps(star.daily_avg) == dealt + AGGREGATE
     assert values(star.daily_avg, "readings", "daily_avg_pm2_5") == [(24, 10.0)] * 18
+
+
+@pytest.fixture
+def stored_steps(steps, monkeypatch):
+    """Gives a list that collects the ``steps`` of all that some modules materialize."""
+
+    def watch(*modules):
+        plans = []
+
+        def noted(rows):
+            plans.append(steps(rows))
+            return materialize(rows)
+
+        for module in modules:
+            monkeypatch.setattr(module, "materialize", noted)
+        return plans
+
+    return watch
+
+
+def test_classifier_deals_out_both_periods_before_resolving_versions(lake, stored_steps, dealt):
+    plans = stored_steps(levels)
+    assert values(levels.predict_levels(lake, date(2025, 6, 8)).scores) == [(216, 1.0)]
+    assert plans == [dealt] * 2
