@@ -5,11 +5,12 @@ from datetime import date
 
 import pytest
 
-from airshed.models import levels
+from airshed.models import day_ahead, levels
 from airshed.operators import skew
 from airshed.operators.lattice import spatial_outliers
 from airshed.operators.star import build_star
 from airshed.operators.storms import storm_exposure
+from airshed.plans.forecasts import model_scorecard
 from airshed.schemas import POLLUTANTS, STORM_FIX
 from airshed.sources.scratch import materialize
 from airshed.sources.tables import read_table
@@ -113,3 +114,10 @@ def test_classifier_deals_out_both_periods_before_resolving_versions(lake, store
     plans = stored_steps(levels)
     assert values(levels.predict_levels(lake, date(2025, 6, 8)).scores) == [(216, 1.0)]
     assert plans == [dealt] * 2
+
+
+def test_scorecard_aggregates_in_no_scan(lake, lake_folder, stored_steps, dealt):
+    plans = stored_steps(day_ahead, levels)
+    card = model_scorecard(lake.sparkSession, str(lake_folder.parent), date(2025, 6, 8))
+    assert values(card, "test_rows") == [216, 216]
+    assert [plan[:3] for plan in plans] == [dealt] * 3
