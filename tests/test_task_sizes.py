@@ -7,6 +7,7 @@ import pytest
 
 from airshed.models import day_ahead, levels
 from airshed.operators import skew
+from airshed.operators.correlations import complete_readings
 from airshed.operators.lattice import spatial_outliers
 from airshed.operators.star import build_star
 from airshed.operators.storms import storm_exposure
@@ -121,3 +122,8 @@ def test_scorecard_aggregates_in_no_scan(lake, lake_folder, stored_steps, dealt)
     card = model_scorecard(lake.sparkSession, str(lake_folder.parent), date(2025, 6, 8))
     assert values(card, "test_rows") == [216, 216]
     assert [plan[:3] for plan in plans] == [dealt] * 3
+
+
+def test_complete_readings_are_dealt_out_before_resolving_versions(lake, steps, dealt):
+    assert steps(complete_readings(lake)) == dealt
+    assert values(complete_readings(lake.union(lake)), "pm2_5") == [10.0] * 432
