@@ -12,6 +12,7 @@ from airshed.operators.history import response_readings
 from airshed.operators.quality import LOAD_SUITE
 from airshed.operators.readings import days_of, latest_readings
 from airshed.operators.records import newest_fetched, rejects, rounded, time_fault, typed_records
+from airshed.operators.skew import spread
 from airshed.schemas import READING_COLUMNS, READING_KEY
 from airshed.session import cached, concurrently
 from airshed.sources.lake import COLUMNS, Lake
@@ -121,9 +122,13 @@ def compact_into(readings: DataFrame, lake: Lake) -> DataFrame:
     """
     day = utc_date("dt").alias("date")
     before = materialize(
-        readings.groupBy(day).agg(
-            F.count("*").alias("rows_before"),
-            F.count_distinct(*READING_KEY, "load_id").alias("versions"),
+        spread(readings, *READING_KEY)
+        .groupBy(*READING_KEY, "load_id")
+        .agg(F.count("*").alias("copies"))
+        .groupBy(day)
+        .agg(
+            F.sum("copies").alias("rows_before"),
+            F.expr(f"count({', '.join(READING_KEY)}, load_id)").alias("versions"),
         )
     )
     lake.replace_days(latest_readings(readings.select(*COLUMNS)))

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from airshed.jobs import load
 from airshed.models import day_ahead, levels
 from airshed.operators import skew
 from airshed.operators.correlations import complete_readings
@@ -13,6 +14,7 @@ from airshed.operators.star import build_star
 from airshed.operators.storms import storm_exposure
 from airshed.plans.forecasts import model_scorecard
 from airshed.schemas import POLLUTANTS, STORM_FIX
+from airshed.sources.lake import Lake
 from airshed.sources.scratch import materialize
 from airshed.sources.tables import read_table
 from tests.support import at, lake_rows, reading, table, values
@@ -127,3 +129,10 @@ def test_scorecard_aggregates_in_no_scan(lake, lake_folder, stored_steps, dealt)
 def test_complete_readings_are_dealt_out_before_resolving_versions(lake, steps, dealt):
     assert steps(complete_readings(lake)) == dealt
     assert values(complete_readings(lake.union(lake)), "pm2_5") == [10.0] * 432
+
+
+def test_compaction_deals_readings_out_before_counting_versions(lake, home, stored_steps, dealt):
+    plans = stored_steps(load)
+    account = load.compact_into(lake, Lake(home / "lake"))
+    assert values(account.drop("date")) == [(432, 0, 216, 216, 1)] * 2
+    assert [plan[:4] for plan in plans] == [[*dealt, "Aggregate"]]
