@@ -136,3 +136,7 @@ def test_compaction_deals_readings_out_before_counting_versions(lake, home, stor
     account = load.compact_into(lake, Lake(home / "lake"))
     assert values(account.drop("date")) == [(432, 0, 216, 216, 1)] * 2
     assert [plan[:4] for plan in plans] == [[*dealt, "Aggregate"]]
+
+
+def test_series_for_lags_are_dealt_out_by_size(lake, steps, dealt):
+    assert steps(day_ahead.lag_features(lake)) == [*dealt, dealt[0], "Window", "Window"]
