@@ -10,6 +10,7 @@ from airshed.models import day_ahead, levels
 from airshed.operators import skew
 from airshed.operators.correlations import complete_readings
 from airshed.operators.lattice import spatial_outliers
+from airshed.operators.readings import multi_pollutant_index
 from airshed.operators.star import build_star
 from airshed.operators.storms import storm_exposure
 from airshed.plans.forecasts import model_scorecard
@@ -140,3 +141,7 @@ def test_compaction_deals_readings_out_before_counting_versions(lake, home, stor
 
 def test_series_for_lags_are_dealt_out_by_size(lake, steps, dealt):
     assert steps(day_ahead.lag_features(lake)) == [*dealt, dealt[0], "Window", "Window"]
+
+
+def test_series_for_the_ozone_mean_are_dealt_out_by_size(lake, steps, dealt):
+    assert steps(multi_pollutant_index(lake)) == [*dealt, dealt[0], "Window"]
