@@ -18,6 +18,9 @@ from airshed.schemas import POLLUTANTS, STORM_FIX
 from airshed.sources.lake import Lake
 from airshed.sources.scratch import materialize
 from airshed.sources.tables import read_table
+from airshed.sources.warehouse import Warehouse
+from airshed.streaming.grid import start_daily_means
+from airshed.streaming.runner import ONCE
 from tests.support import at, lake_rows, reading, table, values
 
 TASKS = 20
@@ -145,3 +148,13 @@ def test_series_for_lags_are_dealt_out_by_size(lake, steps, dealt):
 
 def test_series_for_the_ozone_mean_are_dealt_out_by_size(lake, steps, dealt):
     assert steps(multi_pollutant_index(lake)) == [*dealt, dealt[0], "Window"]
+
+
+def test_micro_batch_shuffles_its_days_once_for_their_means(lake, home, steps, monkeypatch):
+    plans, landing = [], Lake(home / "lake")
+    monkeypatch.setattr(
+        Warehouse, "replace_daily_means", lambda _, means, run_number: plans.append(steps(means))
+    )
+    landing.append(lake)
+    start_daily_means(landing, Warehouse(home / "out"), home / "state", ONCE).awaitTermination()
+    assert [plan[1:] for plan in plans] == [AGGREGATE * 2]
