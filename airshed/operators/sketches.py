@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airshed.functions.clock import utc_date
 from airshed.operators.messages import readable_text
 from airshed.operators.readings import PLAUSIBLE_PM25, latest_readings
+from airshed.operators.skew import spread
 from airshed.schemas import POINT
 
 ACTIVITY_SUMMARY = "date DATE, row_count BIGINT, stations BINARY, readings BINARY"
@@ -20,13 +21,16 @@ def monthly_percentiles(readings: DataFrame, rank_error: float = 0.001) -> DataF
     """Per point and month, the median, 90th and 98th percentile of plausible PM2.5.
 
     Each is a value of the group whose rank is off by at most ``rank_error`` of the group's size.
+    Readings are shuffled once, by point and month, which the seconds of a month bound.
     """
     percents, day = (50, 90, 98), utc_date("dt")
     estimates = F.percentile_approx("pm2_5", [p / 100 for p in percents], math.ceil(1 / rank_error))
+    month = {"year": F.year(day), "month": F.month(day)}
+    by_month = spread(readings.withColumns(month), *POINT, *month, like=readings)
     return (
-        latest_readings(readings)
+        latest_readings(by_month, within=list(month))
         .where(F.col("pm2_5").between(*PLAUSIBLE_PM25))
-        .groupBy(*POINT, F.year(day).alias("year"), F.month(day).alias("month"))
+        .groupBy(*POINT, *month)
         .agg(
             F.count("*").alias("readings"),
             *(estimates[place].alias(f"p{percent}") for place, percent in enumerate(percents)),

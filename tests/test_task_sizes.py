@@ -11,6 +11,7 @@ from airshed.operators import skew
 from airshed.operators.correlations import complete_readings
 from airshed.operators.lattice import spatial_outliers
 from airshed.operators.readings import multi_pollutant_index
+from airshed.operators.sketches import monthly_percentiles
 from airshed.operators.star import build_star
 from airshed.operators.storms import storm_exposure
 from airshed.plans.forecasts import model_scorecard
@@ -158,3 +159,9 @@ def test_micro_batch_shuffles_its_days_once_for_their_means(lake, home, steps, m
     landing.append(lake)
     start_daily_means(landing, Warehouse(home / "out"), home / "state", ONCE).awaitTermination()
     assert [plan[1:] for plan in plans] == [AGGREGATE * 2]
+
+
+def test_versions_and_monthly_percentiles_share_one_shuffle(lake, steps, dealt):
+    percentiles = monthly_percentiles(lake)
+    assert steps(percentiles) == dealt + AGGREGATE
+    assert values(percentiles, "readings", "p50", "p98") == [(48, 10.0, 10.0)] * 9
