@@ -136,6 +136,11 @@ def test_complete_readings_are_dealt_out_before_resolving_versions(lake, steps,
     assert values(complete_readings(lake.union(lake)), "pm2_5") == [10.0] * 432
 
 
+def test_a_lake_that_fits_one_task_collapses_in_its_scan(spark, lake_folder, steps):
+    small = read_table(spark, str(lake_folder.parent), "lake_readings")
+    assert steps(complete_readings(small)) == ["Aggregate", 8, "Aggregate"]
+
+
 def test_compaction_deals_readings_out_before_counting_versions(lake, home, stored_steps, dealt):
     plans = stored_steps(load)
     account = load.compact_into(lake, Lake(home / "lake"))
